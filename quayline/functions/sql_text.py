@@ -1,0 +1,57 @@
+"""Spell names, values and schemas safely in Spark SQL."""
+
+from __future__ import annotations
+
+from collections.abc import Iterable, Mapping
+from datetime import date, datetime
+
+
+def quoted(name: str) -> str:
+    """Quote a column name, so that spaces and dots are part of it."""
+    return "`" + name.replace("`", "``") + "`"
+
+
+def literal(value: object) -> str:
+    """Spell a Python value as a SQL literal. A datetime is taken as wall-clock time."""
+    if value is None:
+        return "NULL"
+    if isinstance(value, (bool, int)):
+        return str(value)
+    if isinstance(value, float):
+        return f"CAST('{value}' AS DOUBLE)"
+    if isinstance(value, datetime):
+        return f"TIMESTAMP_NTZ '{value.replace(tzinfo=None).isoformat(' ')}'"
+    if isinstance(value, date):
+        return f"DATE '{value.isoformat()}'"
+    if isinstance(value, str):
+        # Spark would expand ${...} as a variable even inside quotes.
+        escaped = value.replace("\\", "\\\\").replace("'", "\\'").replace("${", "$\\{")
+        return f"'{escaped}'"
+    raise TypeError(f"No SQL literal for a {type(value).__name__}")
+
+
+def is_in(expression: str, values: Iterable[object]) -> str:
+    """Test membership in a fixed list, which may be empty."""
+    listed = ", ".join(map(literal, values))
+    return f"{expression} IN ({listed})" if listed else "false"
+
+
+def struct_of(names: Iterable[str]) -> str:
+    """Pack columns into a struct, which sorts by its fields from left to right."""
+    return f"struct({', '.join(map(quoted, names))})"
+
+
+def all_present(names: Iterable[str]) -> str:
+    """True when none of the columns is null."""
+    return " AND ".join(f"{quoted(name)} IS NOT NULL" for name in names) or "true"
+
+
+def labels_where(conditions: Mapping[str, str]) -> str:
+    """Join with commas the labels whose condition is true, or give null if none is."""
+    labels = "".join(f", IF({test}, {literal(label)}, NULL)" for label, test in conditions.items())
+    return f"nullif(concat_ws(','{labels}), '')"
+
+
+def ddl(columns: Mapping[str, str]) -> str:
+    """Spell a mapping of column names to types as a schema string."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())

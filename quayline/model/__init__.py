@@ -1,0 +1 @@
+"""What the data looks like: source columns, the seven store tables and their rules."""

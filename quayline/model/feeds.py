@@ -1,0 +1,97 @@
+"""The columns of the operational sources."""
+
+from __future__ import annotations
+
+# Position of a row in its file. "First" and "last" always mean lowest and highest position.
+ROW_SEQ = "row_seq"
+
+# One feed row mixes a day's demand and stock reading with an order and a shipment event.
+FEED_COLUMNS = {
+    "date": "date",
+    "sku_id": "string",
+    "product_type": "string",
+    "warehouse_id": "string",
+    "location": "string",
+    "vendor_id": "string",
+    "supplier_name": "string",
+    "defect_rate": "double",
+    "lead_time_days": "bigint",
+    "po_id": "string",
+    "po_date": "date",
+    "promised_delivery_date": "date",
+    "inspection_results": "string",
+    "manufacturing_costs": "double",
+    "actual_receipt_qty": "double",
+    "stock_available": "bigint",
+    "on_hand_qty": "bigint",
+    "in_transit_qty": "bigint",
+    "reorder_point": "bigint",
+    "safety_stock": "bigint",
+    "shipment_id": "string",
+    "order_id": "string",
+    "origin_lat": "double",
+    "origin_lng": "double",
+    "destination_lat": "double",
+    "destination_lng": "double",
+    "status": "string",
+    "event_timestamp": "timestamp_ntz",
+    "estimated_delivery_date": "date",
+    "actual_delivery_date": "date",
+    "delay_hours": "double",
+    "shipping_carrier": "string",
+    "shipping_time_days": "bigint",
+    "shipping_cost": "double",
+    "price": "double",
+    "discount_percent": "double",
+    "competitor_price": "double",
+    "web_traffic": "bigint",
+    "units_sold": "bigint",
+    "shipping_carrier_original": "string",
+    "shipping_cost_original": "double",
+    "production_volumes": "bigint",
+    "manufacturing_lead_time": "bigint",
+    "supplier_name_original": "string",
+    "inspection_results_original": "string",
+    "defect_rates_original": "double",
+}
+
+# The order register is the authority on which purchase orders exist.
+REGISTER_COLUMNS = {
+    "po_id": "string",
+    "sku_id": "string",
+    "vendor_id": "string",
+    "po_date": "date",
+    "po_qty": "double",
+    "promised_delivery_date": "date",
+}
+
+STOCK_QUANTITIES = (
+    "stock_available",
+    "on_hand_qty",
+    "in_transit_qty",
+    "reorder_point",
+    "safety_stock",
+)
+DEMAND_MEASURES = ("price", "discount_percent", "competitor_price", "web_traffic", "units_sold")
+
+ORIGIN = ("origin_lat", "origin_lng")
+DESTINATION = ("destination_lat", "destination_lng")
+
+# The status of a shipment event that gives none.
+DEFAULT_STATUS = "pending"
+
+
+def feed_columns(*names: str) -> dict[str, str]:
+    """The named feed columns with their types, in the order given."""
+    return {name: FEED_COLUMNS[name] for name in names}
+
+
+# What senders deliver as raw CSV files, by source name.
+CSV_SOURCES = {
+    "feed": FEED_COLUMNS,
+    "inventory": feed_columns("warehouse_id", "sku_id", *STOCK_QUANTITIES),
+    "demand": feed_columns("date", "sku_id", *DEMAND_MEASURES),
+}
+
+# Type inference takes only these columns for dates, however the others look.
+CSV_DATE_COLUMNS = ("date", "po_date", "promised_delivery_date")

@@ -1,0 +1,123 @@
+"""Integrity rules and table definitions, declared as data.
+
+Parquet enforces no constraint, so loads and checks evaluate these declarations themselves.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass, field
+
+from quayline.functions.sql_text import is_in, literal, quoted
+
+REQUIRED = "required"
+BOUNDS = "bounds"
+ALLOWED = "allowed"
+DATE_ORDER = "date_order"
+REFERENCE = "reference"
+UNIQUE = "unique"
+
+AUDIT_COLUMNS = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
+
+
+@dataclass(frozen=True)
+class Rule:
+    """A SQL condition that valid rows keep, and the column to blame when one does not."""
+
+    kind: str
+    column: str
+    condition: str
+
+    @property
+    def name(self) -> str:
+        """The label written beside violating rows, such as ``bounds:price``."""
+        return f"{self.kind}:{self.column}"
+
+    @property
+    def broken(self) -> str:
+        """SQL that is true for violating rows. As in a CHECK clause, an unknown result passes."""
+        return f"(({self.condition}) IS FALSE)"
+
+
+def required(*columns: str) -> list[Rule]:
+    """The columns may not be null. Blank text is a value."""
+    return [Rule(REQUIRED, column, f"{quoted(column)} IS NOT NULL") for column in columns]
+
+
+def not_negative(*columns: str) -> list[Rule]:
+    """The columns are at least 0."""
+    return [Rule(BOUNDS, column, f"{quoted(column)} >= 0") for column in columns]
+
+
+def positive(column: str) -> Rule:
+    """The column is strictly above 0."""
+    return Rule(BOUNDS, column, f"{quoted(column)} > 0")
+
+
+def between(column: str, low: float, high: float) -> Rule:
+    """The column lies from ``low`` to ``high``, both included."""
+    return Rule(BOUNDS, column, f"{quoted(column)} BETWEEN {literal(low)} AND {literal(high)}")
+
+
+def one_of(column: str, *values: str) -> Rule:
+    """The column is exactly one of the values; case and white space matter."""
+    return Rule(ALLOWED, column, is_in(quoted(column), values))
+
+
+def not_before(column: str, earlier: str) -> Rule:
+    """The column's day is not before that of ``earlier``; the time of day is ignored."""
+    condition = f"CAST({quoted(column)} AS DATE) >= CAST({quoted(earlier)} AS DATE)"
+    return Rule(DATE_ORDER, column, condition)
+
+
+@dataclass(frozen=True)
+class ForeignKey:
+    """A column that holds the key of a parent table. Deleting the parent row deletes the child.
+
+    With ``drop_orphans`` a load counts and drops rows whose parent is absent instead of
+    rejecting them, for inputs that are known to mix in rows meant for another system.
+    """
+
+    column: str
+    parent: str
+    parent_key: str
+    drop_orphans: bool = False
+
+    @property
+    def flag(self) -> str:
+        """The working column that says whether the parent was found."""
+        return f"_known_{self.column}"
+
+    @property
+    def rule(self) -> Rule:
+        """The rule that a non-null value has a parent, stated on ``flag``."""
+        return Rule(REFERENCE, self.column, f"{quoted(self.column)} IS NULL OR {quoted(self.flag)}")
+
+
+@dataclass(frozen=True, eq=False)
+class TableSpec:
+    """A table's columns, key and rules.
+
+    ``defaults`` fill a column that an input lacks altogether, never a null in one that it has.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    key: tuple[str, ...]
+    rules: tuple[Rule, ...] = ()
+    foreign_keys: tuple[ForeignKey, ...] = ()
+    defaults: Mapping[str, object] = field(default_factory=dict)
+
+    @property
+    def stored_columns(self) -> dict[str, str]:
+        """The declared columns followed by the audit columns."""
+        return {**self.columns, **AUDIT_COLUMNS}
+
+    @property
+    def parents(self) -> set[str]:
+        """The names of the tables that this one refers to."""
+        return {link.parent for link in self.foreign_keys}
+
+    def rules_of(self, *kinds: str) -> list[Rule]:
+        """The row rules of the given kinds."""
+        return [rule for rule in self.rules if rule.kind in kinds]
