@@ -1,4 +1,4 @@
-"""Demand patterns and simple projections, from the demand table.
+"""Demand patterns, from the demand table.
 
 The table has one row per SKU and day. A window over one SKU is therefore bounded by the calendar,
 a few thousand rows for a decade, however popular the SKU is.
@@ -6,38 +6,30 @@ a few thousand rows for a decade, however popular the SKU is.
 
 from __future__ import annotations
 
-import math
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from pyspark.sql import DataFrame
-
-from quayline.frames import derive, summarize
 from quayline.functions.dates import iso_weekday
 from quayline.functions.pricing import net_price, promotion_flag
-from quayline.functions.sql_text import literal
 from quayline.operators.joins import lookup
-
-_BY_DAY = "PARTITION BY sku_id ORDER BY date"
+from quayline.operators.shaping import drop_nulls
 
 
 def weekly_summary(demand: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and promoted rows per product type and ISO week; unknown SKUs have no type."""
-    per_sku = summarize(
-        derive(demand, week_start="date_sub(date, weekday(date))"),
-        ["sku_id", "week_start"],
-        row_count="count(*)",
-        promoted_rows=f"sum({promotion_flag()})",
-        units_sold="sum(units_sold)",
-        revenue=f"sum(units_sold * {net_price()})",
+    monday = F.date_sub("date", F.weekday("date")).alias("week_start")
+    per_sku = demand.groupBy("sku_id", monday).agg(
+        F.count("*").alias("row_count"),
+        F.sum(promotion_flag()).alias("promoted_rows"),
+        F.sum("units_sold").alias("units_sold"),
+        F.sum(F.col("units_sold") * net_price()).alias("revenue"),
     )
-    return summarize(
-        lookup(per_sku, products.select("sku_id", "product_type"), ["sku_id"]),
-        ["product_type", "week_start"],
-        week="weekofyear(week_start)",
-        sku_count="count(*)",
-        row_count="sum(row_count)",
-        promoted_rows="sum(promoted_rows)",
-        units_sold="sum(units_sold)",
-        revenue="sum(revenue)",
+    typed = lookup(per_sku, products.select("sku_id", "product_type"), ["sku_id"])
+    sums = ("row_count", "promoted_rows", "units_sold", "revenue")
+    return typed.groupBy("product_type", "week_start").agg(
+        F.weekofyear("week_start").alias("week"),
+        F.count("*").alias("sku_count"),
+        *(F.sum(name).alias(name) for name in sums),
     )
 
 
@@ -47,88 +39,94 @@ def daily_series(demand: DataFrame) -> DataFrame:
     Each row expands into the days up to the next one, so no calendar is joined and the whole
     series takes a single shuffle.
     """
-    spans = derive(
-        demand,
-        span_end=f"coalesce(date_sub(lead(date) OVER ({_BY_DAY}), 1), date)",
-        price=f"last(price, true) OVER ({_BY_DAY})",
-    )
-    days = spans.selectExpr("*", "explode(sequence(date, span_end)) AS day").selectExpr(
+    by_day = Window.partitionBy("sku_id").orderBy("date")
+    spans = demand.withColumns(
+        {
+            "span_end": F.coalesce(F.date_sub(F.lead("date").over(by_day), 1), "date"),
+            "price": F.last("price", ignorenulls=True).over(by_day),
+        }
+    )
+    observed = F.col("day") == F.col("date")
+    days = spans.withColumn("day", F.explode(F.sequence("date", "span_end"))).select(
         "sku_id",
-        "day AS date",
-        "day = date AS observed",
-        "IF(day = date, coalesce(units_sold, 0), 0) AS units_sold",
+        F.col("day").alias("date"),
+        observed.alias("observed"),
+        F.when(observed, F.zeroifnull("units_sold")).otherwise(0).alias("units_sold"),
         "price",
     )
-    return derive(
-        days,
-        mean_7=f"avg(units_sold) OVER ({_BY_DAY} ROWS 6 PRECEDING)",
-        mean_28=f"avg(units_sold) OVER ({_BY_DAY} ROWS 27 PRECEDING)",
+    return days.withColumns(
+        {
+            f"mean_{length}": F.avg("units_sold").over(by_day.rowsBetween(1 - length, 0))
+            for length in (7, 28)
+        }
     )
 
 
 def seasonality(demand: DataFrame) -> DataFrame:
     """Each SKU's mean sales per weekday and per month, relative to its mean over all days."""
-    periods = demand.where("units_sold IS NOT NULL").selectExpr(
-        "sku_id",
-        "units_sold",
-        f"stack(2, 'weekday', {iso_weekday('date')}, 'month', month(date))"
-        " AS (period_kind, period_number)",
+    days = drop_nulls(demand, ["units_sold"]).withColumns(
+        {"weekday": iso_weekday(F.col("date")), "month": F.month("date")}
     )
-    means = summarize(
-        periods,
-        ["sku_id", "period_kind", "period_number"],
-        observed_days="count(*)",
-        mean_units="avg(units_sold)",
-        units="sum(double(units_sold))",
+    means = (
+        days.unpivot(["sku_id", "units_sold"], ["weekday", "month"], "period_kind", "period_number")
+        .groupBy("sku_id", "period_kind", "period_number")
+        .agg(
+            F.count("*").alias("observed_days"),
+            F.avg("units_sold").alias("mean_units"),
+            F.sum(F.col("units_sold").cast("double")).alias("units"),
+        )
     )
-    all_periods = "OVER (PARTITION BY sku_id, period_kind)"
-    overall_mean = f"sum(units) {all_periods} / sum(observed_days) {all_periods}"
-    return derive(means, seasonal_index=f"try_divide(mean_units, {overall_mean})").drop("units")
+    all_periods = Window.partitionBy("sku_id", "period_kind")
+    overall = F.sum("units").over(all_periods) / F.sum("observed_days").over(all_periods)
+    return means.withColumn("seasonal_index", F.try_divide("mean_units", overall)).drop("units")
 
 
 def spikes(
     demand: DataFrame, lookback_days: int = 28, min_baseline_days: int = 7, factor: float = 3
 ) -> DataFrame:
     """The days on which a SKU sold more than ``factor`` times its mean of the weeks before."""
-    weeks_before = (
-        "OVER (PARTITION BY sku_id ORDER BY day_number"
-        f" RANGE BETWEEN {lookback_days:d} PRECEDING AND 1 PRECEDING)"
-    )
-    days = derive(
-        derive(demand.where("units_sold IS NOT NULL"), day_number="unix_date(date)"),
-        baseline_days=f"count(*) {weeks_before}",
-        baseline_units=f"sum(double(units_sold)) {weeks_before}",
-    )
-    # Cross-multiplied, because a rounded mean could tip a day that sits exactly on the limit.
-    spiking = days.where(
-        f"baseline_days >= {min_baseline_days:d} AND baseline_units > 0"
-        f" AND double(units_sold) * baseline_days > {literal(factor)} * baseline_units"
-    )
-    return derive(spiking, baseline_mean="baseline_units / baseline_days").selectExpr(
+    units = F.col("units_sold").cast("double")
+    before = Window.partitionBy("sku_id").orderBy("day_number").rangeBetween(-lookback_days, -1)
+    days = drop_nulls(demand, ["units_sold"]).withColumn("day_number", F.unix_date("date"))
+    days = days.withColumns(
+        {"baseline_days": F.count("*").over(before), "baseline_units": F.sum(units).over(before)}
+    )
+    baseline_days, baseline_units = F.col("baseline_days"), F.col("baseline_units")
+    has_baseline = (baseline_days >= min_baseline_days) & (baseline_units > 0)
+    # Cross-multiplied, because an inexact mean could tip a day that sits exactly on the limit.
+    exceeds = units * baseline_days > factor * baseline_units
+    baseline_mean = baseline_units / baseline_days
+    return days.where(has_baseline & exceeds).select(
         "sku_id",
         "date",
         "units_sold",
         "baseline_days",
-        "baseline_mean",
-        "units_sold / baseline_mean AS spike_ratio",
-        f"{promotion_flag()} AS promotions",
+        baseline_mean.alias("baseline_mean"),
+        (units / baseline_mean).alias("spike_ratio"),
+        promotion_flag().alias("promotions"),
         "web_traffic",
     )
 
 
 def promotion_lift(demand: DataFrame) -> DataFrame:
     """Each SKU's mean sales on promoted days against those on regular days."""
-    days = derive(demand.where("units_sold IS NOT NULL"), promoted=f"{promotion_flag()} = 1")
-    means = summarize(
-        days,
-        ["sku_id"],
-        promoted_days="count_if(promoted)",
-        regular_days="count_if(NOT promoted)",
-        promoted_mean="avg(units_sold) FILTER (WHERE promoted)",
-        regular_mean="avg(units_sold) FILTER (WHERE NOT promoted)",
-        mean_discount="avg(discount_percent) FILTER (WHERE promoted)",
+
+    def mean_where(condition: Column, name: str) -> Column:
+        return F.avg(F.when(condition, F.col(name)))
+
+    promoted = promotion_flag() == 1
+    return (
+        drop_nulls(demand, ["units_sold"])
+        .groupBy("sku_id")
+        .agg(
+            F.count_if(promoted).alias("promoted_days"),
+            F.count_if(~promoted).alias("regular_days"),
+            mean_where(promoted, "units_sold").alias("promoted_mean"),
+            mean_where(~promoted, "units_sold").alias("regular_mean"),
+            mean_where(promoted, "discount_percent").alias("mean_discount"),
+        )
+        .withColumn("lift", F.try_divide("promoted_mean", "regular_mean"))
     )
-    return derive(means, lift="try_divide(promoted_mean, regular_mean)")
 
 
 def price_elasticity(
@@ -138,81 +136,18 @@ def price_elasticity(
 
     The slope is null where the logged price varies less than ``min_price_spread``.
     """
-    logged = demand.where(f"{net_price()} > 0 AND units_sold > 0").selectExpr(
-        "sku_id", f"ln({net_price()}) AS log_price", "ln(units_sold) AS log_units"
+    logged = demand.where((net_price() > 0) & (F.col("units_sold") > 0)).withColumns(
+        {"log_price": F.ln(net_price()), "log_units": F.ln("units_sold")}
     )
-    return summarize(
-        logged,
-        ["sku_id"],
-        observed_days="count(*)",
-        elasticity=f"""CASE
-            WHEN stddev_pop(log_price) < {literal(min_price_spread)} THEN NULL
-            WHEN min(log_units) = max(log_units) THEN 0
-            ELSE regr_slope(log_units, log_price) END""",
-        typical_price="exp(avg(log_price))",
-        typical_units="exp(avg(log_units))",
-    ).where(f"observed_days >= {min_days:d}")
-
-
-def _linear_recurrence(trace: float, determinant: float, steps: str) -> str:
-    """Term ``steps`` of u(0) = 0, u(1) = 1, u(k+1) = trace * u(k) - determinant * u(k-1)."""
-    centre, spread = trace / 2, trace * trace / 4 - determinant
-    if abs(spread) < 1e-14:
-        return f"({steps} * pow({literal(centre)}, greatest({steps} - 1, 0)))"
-    root = math.sqrt(abs(spread))
-    if spread > 0:
-        high, low = (f"pow({literal(centre + sign * root)}, {steps})" for sign in (1, -1))
-        return f"(({high} - {low}) / {literal(2 * root)})"
-    radius, angle = literal(math.hypot(centre, root)), literal(math.atan2(root, centre))
-    return f"(pow({radius}, {steps}) * sin({angle} * {steps}) / {literal(root)})"
-
-
-def smoothed_forecast(
-    demand: DataFrame, alpha: float = 0.2, beta: float = 0.05, horizon_days: int = 7
-) -> DataFrame:
-    """Project each SKU's next days by Holt's exponential smoothing of level and trend.
-
-    ``alpha`` and ``beta`` are how fast level and trend follow new data. Absent days count as 0.
-
-    The daily update is linear, so the final level and trend are weighted sums of the sales, with
-    weights that depend only on a day's age. That turns a recursion over every calendar day into
-    one aggregate over the rows that exist.
-    """
-    days = demand.selectExpr(
-        "sku_id",
-        "date",
-        "coalesce(units_sold, 0) AS units",
-        "min(date) OVER (PARTITION BY sku_id) AS first_date",
-        "max(date) OVER (PARTITION BY sku_id) AS last_date",
-    )
-    # What a day adds to level and trend on that day. The first day sets the level outright.
-    gain, keep = alpha * beta, 1 - alpha
-    days = derive(
-        days,
-        age="datediff(last_date, date)",
-        level=f"units * IF(date = first_date, 1, {literal(alpha)})",
-        trend=f"units * IF(date = first_date, 0, {literal(gain)})",
-    )
-    # A day later (level, trend) has been multiplied by M = [[keep, keep], [-gain, 1 - gain]], and
-    # by Cayley-Hamilton M^age = u(age + 1) * I + u(age) * (M - trace * I).
-    trace = keep + 1 - gain
-    days = derive(
-        days,
-        u=_linear_recurrence(trace, keep, "age"),
-        u_next=_linear_recurrence(trace, keep, "(age + 1)"),
+    slope = (
+        F.when(F.stddev_pop("log_price") < min_price_spread, None)
+        .when(F.min("units_sold") == F.max("units_sold"), 0)
+        .otherwise(F.regr_slope("log_units", "log_price"))
     )
-    level_drift = f"{literal(gain - 1)} * level + {literal(keep)} * trend"
-    trend_drift = f"{literal(-gain)} * level - {literal(keep)} * trend"
-    final = summarize(
-        days,
-        ["sku_id", "last_date"],
-        level=f"sum(u_next * level + u * ({level_drift}))",
-        trend=f"sum(u_next * trend + u * ({trend_drift}))",
-    )
-    ahead = final.selectExpr("*", f"explode(sequence(1, {horizon_days:d})) AS horizon_days")
-    return ahead.selectExpr(
-        "sku_id",
-        "horizon_days",
-        "date_add(last_date, horizon_days) AS forecast_date",
-        "greatest(level + horizon_days * trend, 0) AS forecast_units",
+    fits = logged.groupBy("sku_id").agg(
+        F.count("*").alias("observed_days"),
+        slope.alias("elasticity"),
+        F.exp(F.avg("log_price")).alias("typical_price"),
+        F.exp(F.avg("log_units")).alias("typical_units"),
     )
+    return fits.where(F.col("observed_days") >= min_days)

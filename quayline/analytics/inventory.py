@@ -2,48 +2,49 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
+from quayline.functions.columns import all_of
 from quayline.functions.dates import calendar_days
-from quayline.functions.sql_text import literal
-from quayline.model.feeds import ROW_SEQ
 from quayline.operators.dedup import keep_last
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
+from quayline.schema.feeds import ROW_SEQ
 
 PAIR = ["warehouse_id", "sku_id"]
 
 # The normal quantile for meeting demand in 95% of replenishment cycles.
 SERVICE_FACTOR = 1.645
 
-_PAIR_BY_DAY = "PARTITION BY warehouse_id, sku_id ORDER BY date"
 
+def stock_position() -> Column:
+    """The stock that is available or already on its way."""
+    return F.col("stock_available") + F.col("in_transit_qty")
 
-def safety_stock(service_factor: float = SERVICE_FACTOR) -> str:
+
+def safety_stock(service_factor: float = SERVICE_FACTOR) -> Column:
     """The buffer against variation in both demand and lead time.
 
     It reads ``mean_demand``, ``demand_variance``, ``mean_lead_days`` and ``lead_variance``.
     """
-    variance = "mean_lead_days * demand_variance + mean_demand * mean_demand * lead_variance"
-    return f"({literal(service_factor)} * sqrt({variance}))"
+    from_demand = F.col("mean_lead_days") * F.col("demand_variance")
+    from_lead_time = F.col("mean_demand") ** 2 * F.col("lead_variance")
+    return service_factor * F.sqrt(from_demand + from_lead_time)
 
 
 def reorder_alerts(inventory: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Stock positions at or below their reorder point, with the vendor last used for the SKU."""
-    low = derive(inventory, stock_position="stock_available + in_transit_qty").where(
-        "stock_position <= reorder_point"
-    )
-    last_used = summarize(
-        orders, ["sku_id"], vendor_id="min_by(vendor_id, struct(-unix_date(po_date), vendor_id))"
-    )
+    shortfall = F.col("reorder_point") - stock_position()
+    latest_first = F.struct(-F.unix_date("po_date"), "vendor_id")
+    last_used = orders.groupBy("sku_id").agg(F.min(latest_first)["vendor_id"].alias("vendor_id"))
     suppliers = lookup(last_used, vendors.select("vendor_id", "lead_time_days"), ["vendor_id"])
-    return lookup(low, suppliers, ["sku_id"]).selectExpr(
+    return lookup(inventory.where(shortfall >= 0), suppliers, ["sku_id"]).select(
         *PAIR,
-        "stock_position",
+        stock_position().alias("stock_position"),
         "reorder_point",
-        "reorder_point - stock_position AS shortfall",
-        "stock_available < safety_stock AS below_safety_stock",
+        shortfall.alias("shortfall"),
+        (F.col("stock_available") < F.col("safety_stock")).alias("below_safety_stock"),
         "vendor_id",
         "lead_time_days",
     )
@@ -56,85 +57,90 @@ def safety_stock_plan(
     service_factor: float = SERVICE_FACTOR,
 ) -> DataFrame:
     """Size each SKU's safety stock and reorder point, beside the safety stock it has now."""
-    sales = summarize(
-        demand.where("units_sold >= 0"),
-        ["sku_id"],
-        observed_days="count(*)",
-        mean_demand="avg(units_sold)",
-        demand_variance="var_pop(units_sold)",
-    ).where("observed_days >= 2")
-    promised = derive(orders, lead_days=calendar_days("po_date", "promised_delivery_date"))
-    lead_times = summarize(
-        promised.where("lead_days >= 0"),
-        ["sku_id"],
-        mean_lead_days="avg(lead_days)",
-        lead_variance="var_pop(lead_days)",
+    units, lead_days = F.col("units_sold"), calendar_days("po_date", "promised_delivery_date")
+    sales = (
+        demand.where(units >= 0)
+        .groupBy("sku_id")
+        .agg(
+            F.count("*").alias("observed_days"),
+            F.avg(units).alias("mean_demand"),
+            F.var_pop(units).alias("demand_variance"),
+        )
+        .where(F.col("observed_days") >= 2)
     )
-    held = summarize(inventory, ["sku_id"], held="sum(safety_stock)")
-    planned = derive(
-        sales.join(lead_times, "sku_id").join(held, "sku_id", "left"),
-        planned_safety_stock=safety_stock(service_factor),
+    lead_times = (
+        orders.where(lead_days >= 0)
+        .groupBy("sku_id")
+        .agg(F.avg(lead_days).alias("mean_lead_days"), F.var_pop(lead_days).alias("lead_variance"))
     )
-    return planned.selectExpr(
+    held = inventory.groupBy("sku_id").agg(F.sum("safety_stock").alias("held"))
+    planned = sales.join(lead_times, "sku_id").join(held, "sku_id", "left")
+    buffer = safety_stock(service_factor)
+    return planned.select(
         "sku_id",
         "mean_demand",
         "mean_lead_days",
-        "planned_safety_stock",
-        "mean_demand * mean_lead_days + planned_safety_stock AS planned_reorder_point",
-        "coalesce(held, 0) AS current_safety_stock",
+        buffer.alias("planned_safety_stock"),
+        (F.col("mean_demand") * F.col("mean_lead_days") + buffer).alias("planned_reorder_point"),
+        F.zeroifnull("held").alias("current_safety_stock"),
     )
 
 
 def stock_cover(inventory: DataFrame, demand: DataFrame, recent_days: int = 28) -> DataFrame:
     """The value of each SKU's stock at its latest price, and the days of recent sales it covers."""
-    dated = demand.withColumn("latest_date", demand.selectExpr("max(date)").scalar())
-    sales = summarize(
-        dated,
-        ["sku_id"],
-        price="max_by(price, date) FILTER (WHERE price IS NOT NULL)",
-        recent=f"sum(units_sold) FILTER (WHERE datediff(latest_date, date) < {recent_days:d})",
+    age = F.datediff(demand.select(F.max("date")).scalar(), "date")
+    priced_on = F.when(F.col("price").isNotNull(), F.col("date"))
+    sales = (
+        demand.withColumn("recent", F.when(age < recent_days, F.col("units_sold")))
+        .groupBy("sku_id")
+        .agg(F.max_by("price", priced_on).alias("price"), F.sum("recent").alias("recent"))
     )
-    held = summarize(
-        inventory, ["sku_id"], warehouse_count="count(*)", on_hand_qty="sum(on_hand_qty)"
+    on_hand, recent = F.col("on_hand_qty"), F.col("recent")
+    held = inventory.groupBy("sku_id").agg(
+        F.count("*").alias("warehouse_count"), F.sum(on_hand).alias("on_hand_qty")
     )
-    return held.join(sales, "sku_id", "left").selectExpr(
-        "sku_id",
-        "warehouse_count",
-        "on_hand_qty",
+    return held.join(sales, "sku_id", "left").select(
+        *held.columns,
         "price",
-        "on_hand_qty * price AS stock_value",
-        "coalesce(recent, 0) AS recent_units",
-        f"IF(recent > 0, double(on_hand_qty) * {recent_days:d} / recent, NULL) AS days_of_cover",
+        (on_hand * F.col("price")).alias("stock_value"),
+        F.zeroifnull(recent).alias("recent_units"),
+        F.when(recent > 0, on_hand.cast("double") * recent_days / recent).alias("days_of_cover"),
     )
 
 
+def plausible_readings(feed: DataFrame, *quantities: str) -> DataFrame:
+    """The feed rows with a warehouse, a SKU, a date and all the quantities, none negative."""
+    dated = drop_nulls(feed, [*PAIR, "date"]).select(ROW_SEQ, *PAIR, "date", *quantities)
+    return dated.where(all_of(F.col(name) >= 0 for name in quantities))
+
+
 def _daily_readings(feed: DataFrame, *quantities: str) -> DataFrame:
     """Each day's last plausible reading per warehouse and SKU.
 
     This bounds a pair's rows by the calendar, which makes windows over a pair safe.
     """
-    day = [*PAIR, "date"]
-    usable = drop_nulls(feed, day).where(" AND ".join(f"{name} >= 0" for name in quantities))
-    return keep_last(usable.select(*day, ROW_SEQ, *quantities), day, [ROW_SEQ]).drop(ROW_SEQ)
+    return keep_last(plausible_readings(feed, *quantities), [*PAIR, "date"], [ROW_SEQ])
 
 
 def stockout_episodes(feed: DataFrame) -> DataFrame:
     """Each run of readings in which a warehouse had none of a SKU, and when it was restocked."""
-    readings = derive(
-        _daily_readings(feed, "stock_available"),
-        # Empty readings belong together as long as no stocked reading comes between them.
-        episode=f"count_if(stock_available > 0) OVER ({_PAIR_BY_DAY})",
-        next_date=f"lead(date) OVER ({_PAIR_BY_DAY})",
+    by_day, in_stock = Window.partitionBy(*PAIR).orderBy("date"), F.col("stock_available") > 0
+    # Empty readings belong together as long as no stocked reading comes between them.
+    readings = _daily_readings(feed, "stock_available").withColumns(
+        {"episode": F.count_if(in_stock).over(by_day), "next_date": F.lead("date").over(by_day)}
     )
-    episodes = summarize(
-        readings.where("stock_available = 0"),
-        [*PAIR, "episode"],
-        start_date="min(date)",
-        last_date="max(date)",
-        readings="count(*)",
-        restocked_date="max_by(next_date, date)",
+    return (
+        readings.where(~in_stock)
+        .groupBy(*PAIR, "episode")
+        .agg(
+            F.min("date").alias("start_date"),
+            F.max("date").alias("last_date"),
+            F.count("*").alias("readings"),
+            F.max_by("next_date", "date").alias("restocked_date"),
+        )
+        .withColumn("days_out", calendar_days("start_date", "restocked_date"))
+        .drop("episode")
     )
-    return derive(episodes, days_out=calendar_days("start_date", "restocked_date")).drop("episode")
 
 
 def stock_at_order_time(register: DataFrame, feed: DataFrame) -> DataFrame:
@@ -144,27 +150,23 @@ def stock_at_order_time(register: DataFrame, feed: DataFrame) -> DataFrame:
     becomes its change from the one before, and a running sum of those changes per SKU and day
     gives the total over all warehouses, which an order then finds by equality.
     """
-    day = ["sku_id", "date"]
-    totals = ("warehouse_count", "stock_available", "reorder_point")
-    readings = derive(_daily_readings(feed, *totals[1:]), warehouse_count="1L")
-    changes = readings.selectExpr(
-        *day,
-        *(
-            f"{name} - IF(row_number() OVER ({_PAIR_BY_DAY}) = 1, 0,"
-            f" lag({name}) OVER ({_PAIR_BY_DAY})) AS {name}"
-            for name in totals
-        ),
-    )
-    order_days = drop_nulls(register.selectExpr("sku_id", "po_date AS date", "true AS asked"), day)
-    timeline = summarize(
-        changes.unionByName(order_days, allowMissingColumns=True),
-        day,
-        asked="bool_or(asked)",
-        **{name: f"sum({name})" for name in totals},
+    day, quantities = ["sku_id", "date"], ["stock_available", "reorder_point"]
+    totals = ["warehouse_count", *quantities]
+    per_pair = Window.partitionBy(*PAIR).orderBy("date")
+    per_sku = Window.partitionBy("sku_id").orderBy("date")
+
+    changes = (
+        _daily_readings(feed, *quantities)
+        .withColumns({name: F.col(name) - F.lag(name, 1, 0).over(per_pair) for name in quantities})
+        .withColumn("warehouse_count", (F.row_number().over(per_pair) == 1).cast("int"))
+        .select(*day, *totals)
     )
-    known = derive(
-        timeline,
-        **{name: f"sum({name}) OVER (PARTITION BY sku_id ORDER BY date)" for name in totals},
+    order_days = drop_nulls(register.select("sku_id", "po_date").toDF(*day), day)
+    known = (
+        changes.unionByName(order_days.withColumn("asked", F.lit(True)), allowMissingColumns=True)
+        .groupBy(*day)
+        .agg(F.bool_or("asked").alias("asked"), *(F.sum(name).alias(name) for name in totals))
+        .withColumns({name: F.sum(name).over(per_sku) for name in totals})
     )
     return lookup(
         register.select(ROW_SEQ, "po_id", "sku_id", "po_date"),

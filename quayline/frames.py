@@ -9,24 +9,30 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.functions.sql_text import ddl, literal, quoted
+from quayline.functions.columns import quoted
 
+# Column names with their SQL types, in order.
+ColumnTypes = Mapping[str, str]
 
-def column_types(rows: DataFrame) -> dict[str, str]:
-    """Map each column to its SQL type."""
-    return dict(rows.dtypes)
 
+def ddl(columns: ColumnTypes) -> str:
+    """Spell columns and their types as a schema string."""
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
 
-def empty_frame(spark: SparkSession, columns: Mapping[str, str]) -> DataFrame:
-    """Return a frame without rows, which the optimizer knows to be empty."""
-    nulls = ", ".join(f"CAST(NULL AS {kind}) AS {quoted(name)}" for name, kind in columns.items())
-    return spark.sql(f"SELECT {nulls} WHERE false")
+
+def empty_frame(spark: SparkSession, columns: ColumnTypes) -> DataFrame:
+    """A frame without rows, which the optimizer knows to be empty."""
+    nulls = F.lit(None).cast(f"struct<{ddl(columns)}>")
+    return spark.range(1).limit(0).select(nulls.alias("row")).select("row.*")
 
 
 def small_frame(
-    spark: SparkSession, records: Sequence[Sequence[object]], columns: Mapping[str, str]
+    spark: SparkSession, records: Sequence[Sequence[object]], columns: ColumnTypes
 ) -> DataFrame:
-    """Turn a few Python tuples, such as one report line per table, into a frame."""
+    """Turn a few Python tuples, such as one report line per table, into a frame.
+
+    They travel through Arrow, which spares starting Python workers on the executors.
+    """
     if not records:
         return empty_frame(spark, columns)
     table = pa.table({name: list(values) for name, values in zip(columns, zip(*records))})
@@ -34,23 +40,10 @@ def small_frame(
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
-    """Concatenate frames by column name."""
-    return reduce(DataFrame.unionByName, frames)
+    """Concatenate frames by column name, with nulls for the columns that a frame lacks."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
 def union_labelled(frames: Mapping[str, DataFrame], label: str) -> DataFrame:
     """Concatenate frames, with each one's name in a leading ``label`` column."""
-    return union_all(
-        rows.selectExpr(f"{literal(name)} AS {quoted(label)}", "*") for name, rows in frames.items()
-    )
-
-
-def derive(rows: DataFrame, /, **expressions: str) -> DataFrame:
-    """``withColumns`` for SQL expressions. Each one sees only the columns of ``rows``."""
-    return rows.withColumns({name: F.expr(text) for name, text in expressions.items()})
-
-
-def summarize(rows: DataFrame, keys: Sequence[str], /, **aggregates: str) -> DataFrame:
-    """``groupBy(keys).agg(...)`` for SQL expressions."""
-    measures = [F.expr(f"{text} AS {quoted(name)}") for name, text in aggregates.items()]
-    return rows.groupBy(*map(quoted, keys)).agg(*measures)
+    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in frames.items())

@@ -1 +1 @@
-"""Scalar expressions, returned as Spark SQL text for ``selectExpr``, ``where`` and ``expr``."""
+"""Column expressions made of Spark's built-in functions only, so they run inside the JVM."""

@@ -6,9 +6,11 @@ exactly which line is wrong, and why, needs the stricter tests here.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable
 
-from quayline.functions.sql_text import is_in
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 # The spellings of a missing value.
 MISSING_TOKENS = ("", "NA", "N/A", "NULL", "NaN", "None")
@@ -30,70 +32,70 @@ FITS_DOUBLE = 2
 FITS_TIMESTAMP = 4
 
 
-def _matches(text: str, pattern: str) -> str:
-    return rf"{text} RLIKE r'\A{pattern}\z'"
+def _matches(text: Column, pattern: str) -> Column:
+    return text.rlike(rf"\A{pattern}\z")
 
 
-def split_fields(line: str) -> str:
+def _unquoted(field: Column) -> Column:
+    inside = F.replace(F.substr(field, F.lit(2), F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inside).otherwise(field)
+
+
+def split_fields(line: Column) -> Column:
     """The line's unquoted fields as an array, or null if its quoting is broken."""
-    raw_fields = f"regexp_extract_all(concat({line}, ','), r'({FIELD_PATTERN}),', 1)"
-    inner_text = """replace(substr(field, 2, length(field) - 2), '""', '"')"""
-    return f"""CASE
-        WHEN NOT contains({line}, '"') THEN split({line}, ',', -1)
-        WHEN {_matches(line, f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+")}
-            THEN transform({raw_fields}, field -> IF(startswith(field, '"'), {inner_text}, field))
-        END"""
+    well_quoted = _matches(line, f"{FIELD_PATTERN}(?:,{FIELD_PATTERN})*+")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({FIELD_PATTERN}),"))
+    plain_fields = F.when(~line.contains('"'), F.split(line, ","))
+    return plain_fields.when(well_quoted, F.transform(fields, _unquoted))
 
 
-def null_if_missing(text: str, tokens: Iterable[str] = MISSING_TOKENS) -> str:
+def null_if_missing(text: Column, tokens: Iterable[str] = MISSING_TOKENS) -> Column:
     """Turn the spellings of a missing value into null."""
-    return f"IF({is_in(text, tokens)}, NULL, {text})"
+    return F.when(~text.isin(*tokens), text)
 
 
-def convert(text: str, kind: str) -> str:
+def convert(text: Column, kind: str) -> Column:
     """Convert text to a SQL type, or to null if it does not convert. ``7.0`` is the bigint 7."""
     if kind == "string":
         return text
     if kind == "bigint":
-        text = f"IF(endswith({text}, '.0'), left({text}, length({text}) - 2), {text})"
-    return f"try_cast({text} AS {kind})"
+        text = F.when(text.endswith(".0"), F.left(text, F.length(text) - 2)).otherwise(text)
+    return text.try_cast(kind)
 
 
-def is_valid(text: str, kind: str) -> str:
-    """Whether non-null text is a value of the type, spelled in the strict format."""
-    if kind == "string":
-        return "true"
+def is_valid(text: Column, kind: str) -> Column:
+    """Whether text is a number, date or time of the type, spelled in the strict format."""
     if kind == "bigint":
-        return f"({_matches(text, WHOLE_NUMBER_PATTERN)} AND {convert(text, kind)} IS NOT NULL)"
+        return _matches(text, WHOLE_NUMBER_PATTERN) & convert(text, kind).isNotNull()
     if kind == "double":
-        finite = f"abs({convert(text, kind)}) < CAST('Infinity' AS DOUBLE)"
-        return f"({_matches(text, DECIMAL_NUMBER_PATTERN)} AND {finite})"
+        return _matches(text, DECIMAL_NUMBER_PATTERN) & (F.abs(convert(text, kind)) < math.inf)
     if kind in ("date", "timestamp_ntz"):
-        return f"({_matches(text, MOMENT_PATTERN)} AND {convert(text, 'date')} IS NOT NULL)"
-    raise ValueError(f"CSV fields cannot be of type {kind}")
+        return _matches(text, MOMENT_PATTERN) & convert(text, "date").isNotNull()
+    raise ValueError(f"CSV fields cannot be checked against the type {kind}")
 
 
-def fitting_types(text: str) -> str:
+def fitting_types(text: Column) -> Column:
     """The ``FITS_`` bits of a field. A missing one (null) rules out only bigint."""
-    return f"""CASE
-        WHEN {text} IS NULL THEN {FITS_DOUBLE | FITS_TIMESTAMP}
-        WHEN NOT contains({text}, '.') AND {is_valid(text, "bigint")}
-            THEN {FITS_BIGINT | FITS_DOUBLE}
-        WHEN {is_valid(text, "double")} THEN {FITS_DOUBLE}
-        WHEN {is_valid(text, "timestamp_ntz")} THEN {FITS_TIMESTAMP}
-        ELSE 0 END"""
+    return (
+        F.when(text.isNull(), FITS_DOUBLE | FITS_TIMESTAMP)
+        .when(~text.contains(".") & is_valid(text, "bigint"), FITS_BIGINT | FITS_DOUBLE)
+        .when(is_valid(text, "double"), FITS_DOUBLE)
+        .when(is_valid(text, "timestamp_ntz"), FITS_TIMESTAMP)
+        .otherwise(0)
+    )
 
 
-def inferred_type(fits: str, may_be_timestamp: str = "false") -> str:
+def inferred_type(fits: Column, may_be_timestamp: Column | bool = False) -> Column:
     """Name the narrowest type left in a column's ``FITS_`` bits; without evidence it is string."""
-    return f"""CASE
-        WHEN ({fits} & {FITS_BIGINT}) > 0 THEN 'bigint'
-        WHEN ({fits} & {FITS_DOUBLE}) > 0 THEN 'double'
-        WHEN ({fits} & {FITS_TIMESTAMP}) > 0 AND {may_be_timestamp} THEN 'timestamp'
-        ELSE 'string' END"""
+    return (
+        F.when(fits.bitwiseAND(FITS_BIGINT) > 0, "bigint")
+        .when(fits.bitwiseAND(FITS_DOUBLE) > 0, "double")
+        .when((fits.bitwiseAND(FITS_TIMESTAMP) > 0) & may_be_timestamp, "timestamp")
+        .otherwise("string")
+    )
 
 
-def part_number(file_name: str) -> str:
+def part_number(file_name: Column) -> Column:
     """The task number in a name like ``part-00012-...``, which outgrows its zero padding."""
-    number = f"try_cast(split_part({file_name}, '-', 2) AS INT)"
-    return f"IF(startswith({file_name}, 'part-'), {number}, NULL)"
+    digits = F.substring_index(F.substring_index(file_name, "-", 2), "-", -1)
+    return F.when(file_name.startswith("part-"), digits.try_cast("bigint"))

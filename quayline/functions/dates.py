@@ -1,37 +1,46 @@
-"""Calendar expressions. None of them depends on the session's time zone."""
+"""Calendar expressions. On dates and zone-less timestamps they ignore the session's time zone."""
 
 from __future__ import annotations
 
+from datetime import datetime
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def calendar_parts(day: str) -> dict[str, str]:
+def wall_clock(moment: datetime) -> Column:
+    """A zone-less timestamp literal; ``lit`` alone would apply the machine's time zone."""
+    return F.lit(moment.isoformat(" ")).cast("timestamp_ntz")
+
+
+def calendar_parts(day: Column) -> dict[str, Column]:
     """Day of the month, ISO 8601 week (2021-01-01 is in week 53) and month, by column name."""
-    return {"day": f"dayofmonth({day})", "week": f"weekofyear({day})", "month": f"month({day})"}
+    return {"day": F.dayofmonth(day), "week": F.weekofyear(day), "month": F.month(day)}
 
 
-def iso_weekday(day: str) -> str:
+def iso_weekday(day: Column) -> Column:
     """1 for Monday to 7 for Sunday."""
-    return f"(weekday({day}) + 1)"
+    return F.weekday(day) + 1
 
 
-def seconds_between(start: str, end: str) -> str:
+def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from ``start`` to ``end`` on a clock without daylight saving."""
-    elapsed = f"CAST({end} AS TIMESTAMP_NTZ) - CAST({start} AS TIMESTAMP_NTZ)"
-    return f"CAST({elapsed} AS DECIMAL(18, 6))"
+    return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(18, 6)")
 
 
-def hours_between(start: str, end: str) -> str:
+def hours_between(start: Column, end: Column) -> Column:
     """Fractional hours from ``start`` to ``end``."""
-    return f"(CAST({seconds_between(start, end)} AS DOUBLE) / {SECONDS_PER_HOUR})"
+    return seconds_between(start, end).cast("double") / SECONDS_PER_HOUR
 
 
-def days_between(start: str, end: str) -> str:
+def days_between(start: Column, end: Column) -> Column:
     """Whole days elapsed between two dates or times: two hours are 0 days, minus two are -1."""
-    return f"CAST(floor({seconds_between(start, end)} / {SECONDS_PER_DAY}) AS BIGINT)"
+    return F.floor(seconds_between(start, end) / SECONDS_PER_DAY).cast("bigint")
 
 
-def calendar_days(start: str, end: str) -> str:
+def calendar_days(start: Column | str, end: Column | str) -> Column:
     """Midnights from ``start`` to ``end``; the cheap form of ``days_between`` for dates."""
-    return f"CAST(datediff({end}, {start}) AS BIGINT)"
+    return F.datediff(end, start).cast("bigint")

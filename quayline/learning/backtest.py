@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from quayline.sources.files import Folder
+from quayline.workspace import write_and_reread
 
 log = logging.getLogger(__name__)
 
@@ -27,10 +28,8 @@ def record_backtest(
     predictions: DataFrame, assess: Callable[[DataFrame], Quality], model_dir: str
 ) -> Backtest:
     """Write ``predictions`` and ``quality.json`` into the model's folder."""
-    spark, path = predictions.sparkSession, f"{model_dir}/predictions"
-    predictions.write.parquet(path)
-    written = spark.read.schema(predictions.schema).parquet(path)
+    written = write_and_reread(predictions, f"{model_dir}/predictions")
     quality = assess(written)
-    Folder(spark, model_dir).add_json("quality.json", quality)
+    Folder(written.sparkSession, model_dir).add_json("quality.json", quality)
     log.info("Held-out quality of %s: %s", model_dir, quality)
     return Backtest(written, quality)

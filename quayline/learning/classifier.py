@@ -3,16 +3,20 @@
 from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
+from quayline.frames import small_frame
+from quayline.learning.backtest import Quality
 from quayline.learning.features import FEATURES, FeatureSet
+from quayline.operators.shaping import drop_nulls
 
 RIDGE_PENALTY = 0.01
 
-# The ROC curve is drawn through this many equal ranges of probability.
-ROC_BINS = 10_000
+# Each step is a pass over the examples. Closer fits do not change the held-out quality.
+CONVERGENCE_TOLERANCE = 1e-3
 
 
 def fit_classifier(examples: DataFrame, features: FeatureSet, label: str, path: str) -> None:
@@ -21,10 +25,13 @@ def fit_classifier(examples: DataFrame, features: FeatureSet, label: str, path:
     One featureless example of each outcome is added, as in Laplace smoothing, so that the fit
     exists even when history holds only one outcome or none.
     """
-    prior = examples.sparkSession.range(0, 2, numPartitions=1).selectExpr(f"id = 1 AS {label}")
-    known = examples.where(f"{label} IS NOT NULL").unionByName(prior, allowMissingColumns=True)
-    training = features.add_to(known).selectExpr(FEATURES, f"double({label}) AS label")
-    LogisticRegression(family="binomial", regParam=RIDGE_PENALTY).fit(training).save(path)
+    prior = small_frame(examples.sparkSession, [(True,), (False,)], {label: "boolean"}).coalesce(1)
+    known = drop_nulls(examples, [label]).unionByName(prior, allowMissingColumns=True)
+    training = features.add_to(known).select(FEATURES, F.col(label).cast("double").alias("label"))
+    regression = LogisticRegression(
+        family="binomial", regParam=RIDGE_PENALTY, tol=CONVERGENCE_TOLERANCE
+    )
+    regression.fit(training).save(path)
 
 
 def with_probability(rows: DataFrame, features: FeatureSet, path: str, name: str) -> DataFrame:
@@ -33,25 +40,15 @@ def with_probability(rows: DataFrame, features: FeatureSet, path: str, name: str
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def classifier_quality(scored: DataFrame, label: str, probability: str) -> dict[str, float | None]:
-    """The area under the ROC curve and the calibration, over the rows whose label is known."""
-    known = derive(scored.where(f"{label} IS NOT NULL"), bin=f"floor({probability} * {ROC_BINS})")
-    bins = summarize(
-        known,
-        ["bin"],
-        yes=f"count_if({label})",
-        no=f"count_if(NOT {label})",
-        expected=f"sum({probability})",
-    ).collect()
-    all_yes = all_no = 0
-    rightly_ordered = 0.0
-    for _, yes, no, _ in sorted(bins):
-        rightly_ordered += yes * (all_no + no / 2)
-        all_yes, all_no = all_yes + yes, all_no + no
-    labelled = all_yes + all_no
-    return {
-        "labelled_rows": labelled,
-        "area_under_roc": rightly_ordered / (all_yes * all_no) if all_yes and all_no else None,
-        "mean_probability": sum(row.expected for row in bins) / labelled if labelled else None,
-        "observed_share": all_yes / labelled if labelled else None,
-    }
+def classifier_quality(scored: DataFrame, label: str, probability: str) -> Quality:
+    """The calibration and the area under the ROC curve, over the rows whose label is known."""
+    known = drop_nulls(scored, [label]).withColumn("label", F.col(label).cast("double"))
+    calibration = known.agg(
+        F.count("*").alias("labelled_rows"),
+        F.avg(probability).alias("mean_probability"),
+        F.avg("label").alias("observed_share"),
+    ).first()
+    has_both_outcomes = 0 < (calibration.observed_share or 0) < 1
+    evaluator = BinaryClassificationEvaluator(rawPredictionCol=probability)
+    area = evaluator.evaluate(known) if has_both_outcomes else None
+    return {**calibration.asDict(), "area_under_roc": area}

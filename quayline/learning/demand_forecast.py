@@ -8,65 +8,82 @@ so the number of SKUs is unlimited, and a SKU with a short history borrows from
 from __future__ import annotations
 
 from pyspark.ml.regression import LinearRegression, LinearRegressionModel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
-from quayline.functions.pricing import promotion_flag
-from quayline.functions.sql_text import ddl, literal
+from quayline.frames import ddl
+from quayline.functions.columns import aliased
+from quayline.functions.pricing import paid_share, promotion_flag
 from quayline.learning.backtest import Backtest, Quality, record_backtest
 from quayline.learning.features import FEATURES, FeatureSet
 from quayline.operators.joins import lookup
+from quayline.operators.shaping import drop_nulls
 from quayline.sources.files import Folder
 
 RIDGE_PENALTY = 0.001
 
-SIGNALS = {
-    "list_price": "ln(price)",
-    "markdown": "ln(1 - coalesce(discount_percent, 0) / 100)",
-    "promoted": promotion_flag(),
-    "price_gap": "ln(competitor_price) - ln(price)",
-    "traffic": "ln(1 + double(web_traffic))",
-}
-_LOG_SALES = "ln(1 + double(greatest(units_sold, 0)))"
-_PROFILE = {
-    "baseline_units": "avg(units_sold)",
-    "usual_sales": f"avg({_LOG_SALES})",
-    **{f"usual_{name}": f"avg({signal})" for name, signal in SIGNALS.items()},
-}
-
-DAY_FEATURES = FeatureSet(
-    numbers={name: f"{signal} - usual_{name}" for name, signal in SIGNALS.items()},
-    categories={
-        "weekday": "weekday(date)",
-        "type_weekday": "concat(lower(trim(product_type)), '/', weekday(date))",
-        "type_month": "concat(lower(trim(product_type)), '/', month(date))",
-    },
-)
+# No 64-bit count has a greater logarithm, so capping at this only keeps predictions finite.
+MAX_LOG_SALES = 44
+
+
+def _log_sales() -> Column:
+    return F.log1p(F.greatest("units_sold", F.lit(0)))
+
+
+def _signals() -> dict[str, Column]:
+    return {
+        "list_price": F.ln("price"),
+        "markdown": F.ln(paid_share()),
+        "promoted": promotion_flag(),
+        "price_gap": F.ln("competitor_price") - F.ln("price"),
+        "traffic": F.log1p("web_traffic"),
+    }
+
+
+def _profile() -> dict[str, Column]:
+    return {
+        "baseline_units": F.avg("units_sold"),
+        "usual_sales": F.avg(_log_sales()),
+        **{f"usual_{name}": F.avg(signal) for name, signal in _signals().items()},
+    }
+
+
+def _day_features() -> FeatureSet:
+    product_type, weekday = F.lower(F.trim("product_type")), F.weekday("date")
+    return FeatureSet(
+        numbers={name: signal - F.col(f"usual_{name}") for name, signal in _signals().items()},
+        categories={
+            "weekday": weekday,
+            "type_weekday": F.concat_ws("/", product_type, weekday),
+            "type_month": F.concat_ws("/", product_type, F.month("date")),
+        },
+    )
 
 
 def _with_features(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
     """Give each day its SKU's profile, or that of all SKUs together for a new one."""
     spark = days.sparkSession
-    schema = ddl({"sku_id": "string", **dict.fromkeys(_PROFILE, "double")})
-    profiles = spark.read.schema(schema).parquet(f"{model_dir}/sku_profiles")
     overall = Folder(spark, model_dir).read_json("overall_profile.json")
+    schema = ddl({"sku_id": "string", **dict.fromkeys(overall, "double")})
+    profiles = spark.read.schema(schema).parquet(f"{model_dir}/sku_profiles")
     skus = profiles.join(products.select("sku_id", "product_type"), "sku_id", "full")
-    fallbacks = {name: f"coalesce({name}, {literal(overall[name])}, 0)" for name in _PROFILE}
-    return DAY_FEATURES.add_to(derive(lookup(days, skus, ["sku_id"]), **fallbacks))
+    fallbacks = {name: usual or 0.0 for name, usual in overall.items()}
+    return _day_features().add_to(lookup(days, skus, ["sku_id"]).fillna(fallbacks))
 
 
 def fit(demand: DataFrame, products: DataFrame, model_dir: str) -> None:
     """Learn from the days with known sales; save profiles and regression in a new folder."""
-    spark, history = demand.sparkSession, demand.where("units_sold IS NOT NULL")
-    summarize(history, ["sku_id"], **_PROFILE).write.parquet(f"{model_dir}/sku_profiles")
-    overall = summarize(history, [], **_PROFILE).first().asDict()
+    spark, profile = demand.sparkSession, aliased(_profile())
+    history = drop_nulls(demand, ["units_sold"])
+    history.groupBy("sku_id").agg(*profile).write.parquet(f"{model_dir}/sku_profiles")
+    overall = history.agg(*profile).first().asDict()
     Folder(spark, model_dir).add_json("overall_profile.json", overall)
 
     if overall["baseline_units"] is None:
         # A regression cannot be fitted to nothing. One blank day gives a model that predicts 0.
         history = history.unionByName(spark.range(1).select(), allowMissingColumns=True)
-    examples = _with_features(history, products, model_dir).selectExpr(
-        FEATURES, f"{_LOG_SALES} - usual_sales AS label"
+    examples = _with_features(history, products, model_dir).select(
+        FEATURES, (_log_sales() - F.col("usual_sales")).alias("label")
     )
     regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
     regression.fit(examples).save(f"{model_dir}/regression")
@@ -75,32 +92,32 @@ def fit(demand: DataFrame, products: DataFrame, model_dir: str) -> None:
 def predict(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
     """Add the saved model's ``predicted_units`` and, to compare, the mean ``baseline_units``."""
     model = LinearRegressionModel.load(f"{model_dir}/regression")
-    # No 64-bit count has a logarithm above 44, so the cap only keeps the result finite.
-    return model.transform(_with_features(days, products, model_dir)).selectExpr(
-        *days.columns,
-        "baseline_units",
-        "greatest(expm1(least(usual_sales + prediction, 44)), 0) AS predicted_units",
-    )
+    log_sales = F.least(F.col("usual_sales") + F.col("prediction"), F.lit(MAX_LOG_SALES))
+    predicted = F.greatest(F.expm1(log_sales), F.lit(0)).alias("predicted_units")
+    scored = model.transform(_with_features(days, products, model_dir))
+    return scored.select(*days.columns, "baseline_units", predicted)
 
 
 def _quality(predictions: DataFrame) -> Quality:
-    errors = summarize(
-        predictions,
-        [],
-        labelled_rows="count(units_sold)",
-        model_error="sum(abs(predicted_units - units_sold))",
-        baseline_error="sum(abs(baseline_units - units_sold))",
+    sold = F.col("units_sold")
+    model_error = F.sum(F.abs(F.col("predicted_units") - sold))
+    baseline_error = F.sum(F.abs(F.col("baseline_units") - sold))
+    errors = predictions.agg(
+        F.count(sold).alias("labelled_rows"),
+        model_error.alias("model_error"),
+        baseline_error.alias("baseline_error"),
+        F.try_divide(model_error, baseline_error).alias("error_ratio"),
     )
-    return derive(errors, error_ratio="try_divide(model_error, baseline_error)").first().asDict()
+    return errors.first().asDict()
 
 
 def backtest(
     demand: DataFrame, products: DataFrame, model_dir: str, held_out_days: int = 28
 ) -> Backtest:
     """Learn from all but the table's latest days, and predict those."""
-    last_day = demand.selectExpr("coalesce(unix_date(max(date)), 0)").first()[0]
-    held_out = f"date > date_from_unix_date({last_day - held_out_days})"
-    fit(demand.where(f"NOT ({held_out})"), products, model_dir)
+    last_day = demand.agg(F.unix_date(F.max("date"))).first()[0] or 0
+    held_out = F.col("date") > F.date_from_unix_date(F.lit(last_day - held_out_days))
+    fit(demand.where(~held_out), products, model_dir)
     predictions = predict(demand.where(held_out), products, model_dir).select(
         "date", "sku_id", "units_sold", "baseline_units", "predicted_units"
     )

@@ -1,4 +1,4 @@
-"""Turn SQL expressions into the feature vectors that Spark ML takes."""
+"""Turn column expressions into the feature vectors that Spark ML takes."""
 
 from __future__ import annotations
 
@@ -6,9 +6,8 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
-from pyspark.sql import DataFrame
-
-from quayline.frames import derive
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 FEATURES = "features"
 
@@ -16,7 +15,12 @@ FEATURES = "features"
 NUMBER_LIMIT = 20
 
 
-@dataclass(frozen=True)
+def _tamed(number: Column) -> Column:
+    known = F.nanvl(F.zeroifnull(number.cast("double")), F.lit(0.0))
+    return F.greatest(F.least(known, F.lit(NUMBER_LIMIT)), F.lit(-NUMBER_LIMIT))
+
+
+@dataclass(frozen=True, eq=False)
 class FeatureSet:
     """Named numeric and categorical expressions.
 
@@ -24,21 +28,17 @@ class FeatureSet:
     ``category_slots`` columns, so null inputs and unseen categories need no special handling.
     """
 
-    numbers: Mapping[str, str]
-    categories: Mapping[str, str]
+    numbers: Mapping[str, Column]
+    categories: Mapping[str, Column]
     category_slots: int = 1024
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector."""
-        numbers = {
-            f"_number_{name}": f"greatest(least(nanvl(coalesce(double({value}), 0), 0),"
-            f" {NUMBER_LIMIT}), -{NUMBER_LIMIT})"
-            for name, value in self.numbers.items()
-        }
-        categories = {f"_is_{name}": f"string({value})" for name, value in self.categories.items()}
+        numbers = {f"_number_{name}": _tamed(value) for name, value in self.numbers.items()}
+        labels = {f"_is_{name}": value.cast("string") for name, value in self.categories.items()}
         hasher = FeatureHasher(
-            inputCols=list(categories), outputCol="_hashed", numFeatures=self.category_slots
+            inputCols=list(labels), outputCol="_hashed", numFeatures=self.category_slots
         )
         assembler = VectorAssembler(inputCols=[*numbers, "_hashed"], outputCol=FEATURES)
-        vectors = assembler.transform(hasher.transform(derive(rows, **numbers, **categories)))
-        return vectors.drop(*numbers, *categories, "_hashed")
+        vectors = assembler.transform(hasher.transform(rows.withColumns(numbers | labels)))
+        return vectors.drop(*numbers, *labels, "_hashed")

@@ -5,32 +5,37 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.analytics.vendors import FAILED_INSPECTION
-from quayline.frames import derive, summarize
-from quayline.functions.sql_text import literal
+from quayline.analytics.vendors import failed_inspection
 from quayline.learning.backtest import Backtest, record_backtest
 from quayline.learning.classifier import classifier_quality, fit_classifier, with_probability
 from quayline.learning.features import FeatureSet
 from quayline.operators.joins import lookup
+from quayline.operators.shaping import drop_nulls
 
 _RECORD_SCHEMA = "vendor_id string, past_failures bigint, past_passes bigint"
 
 # A vendor's record counts half once it holds this many inspections.
 HALF_TRUST_INSPECTIONS = 20
-_TRUST = f"(past_failures + past_passes) / (past_failures + past_passes + {HALF_TRUST_INSPECTIONS})"
 
-ORDER_FEATURES = FeatureSet(
-    numbers={
-        "stated_defects": "ln((defect_rate + 0.001) / 0.03)",
-        "record_size": _TRUST,
-        "record": f"{_TRUST} * ln((past_failures + 1) / (past_passes + 1))",
-        "rating": "quality_score - 4.5",
-        "quantity": "ln(po_qty / 100)",
-        "haste": "(lead_time_days - datediff(promised_delivery_date, po_date)) / 10",
-    },
-    categories={"product_type": "lower(trim(product_type))"},
-)
+
+def _order_features() -> FeatureSet:
+    """Sizes are measured from those of a typical order, which a missing one is taken to be."""
+    failures, passes = F.col("past_failures"), F.col("past_passes")
+    trust = (failures + passes) / (failures + passes + HALF_TRUST_INSPECTIONS)
+    days_allowed = F.datediff("promised_delivery_date", "po_date")
+    return FeatureSet(
+        numbers={
+            "stated_defects": F.ln((F.col("defect_rate") + 0.001) / 0.03),
+            "record_size": trust,
+            "record": trust * F.ln((failures + 1) / (passes + 1)),
+            "rating": F.col("quality_score") - 4.5,
+            "quantity": F.ln(F.col("po_qty") / 100),
+            "haste": (F.col("lead_time_days") - days_allowed) / 10,
+        },
+        categories={"product_type": F.lower(F.trim("product_type"))},
+    )
 
 
 def _with_context(
@@ -44,27 +49,24 @@ def _with_context(
 
 def fit(orders: DataFrame, vendors: DataFrame, products: DataFrame, model_dir: str) -> None:
     """Learn from the inspected orders; save the model and the vendors' records in a new folder."""
-    inspected = derive(orders, failed=FAILED_INSPECTION).where("failed IS NOT NULL")
-    summarize(
-        inspected,
-        ["vendor_id"],
-        past_failures="count_if(failed)",
-        past_passes="count_if(NOT failed)",
-    ).write.parquet(f"{model_dir}/vendor_records")
+    inspected = drop_nulls(orders.withColumn("failed", failed_inspection()), ["failed"])
+    tallied = {"past_failures": F.col("failed"), "past_passes": ~F.col("failed")}
+    records = inspected.groupBy("vendor_id").agg(
+        *(F.count_if(counts).alias(name) for name, counts in tallied.items())
+    )
+    records.write.parquet(f"{model_dir}/vendor_records")
     # An order's own result is taken out of the record it sees, or the model would learn to copy it.
-    examples = derive(
-        _with_context(inspected, vendors, products, model_dir),
-        past_failures="past_failures - int(failed)",
-        past_passes="past_passes - int(NOT failed)",
+    examples = _with_context(inspected, vendors, products, model_dir).withColumns(
+        {name: F.col(name) - counts.cast("int") for name, counts in tallied.items()}
     )
-    fit_classifier(examples, ORDER_FEATURES, "failed", f"{model_dir}/classifier")
+    fit_classifier(examples, _order_features(), "failed", f"{model_dir}/classifier")
 
 
 def score(orders: DataFrame, vendors: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
     """Add each order's ``failure_probability`` under the saved model."""
     scored = with_probability(
         _with_context(orders, vendors, products, model_dir),
-        ORDER_FEATURES,
+        _order_features(),
         f"{model_dir}/classifier",
         "failure_probability",
     )
@@ -75,10 +77,11 @@ def backtest(
     orders: DataFrame, vendors: DataFrame, products: DataFrame, cutoff: date, model_dir: str
 ) -> Backtest:
     """Learn from the orders placed before ``cutoff`` and score all the later ones."""
-    fit(orders.where(f"po_date < {literal(cutoff)}"), vendors, products, model_dir)
-    scored = score(orders.where(f"po_date >= {literal(cutoff)}"), vendors, products, model_dir)
+    placed = F.col("po_date")
+    fit(orders.where(placed < cutoff), vendors, products, model_dir)
+    scored = score(orders.where(placed >= cutoff), vendors, products, model_dir)
     return record_backtest(
-        scored.selectExpr("po_id", f"{FAILED_INSPECTION} AS failed", "failure_probability"),
+        scored.select("po_id", failed_inspection().alias("failed"), "failure_probability"),
         lambda rows: classifier_quality(rows, "failed", "failure_probability"),
         model_dir,
     )

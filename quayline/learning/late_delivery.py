@@ -5,51 +5,53 @@ from __future__ import annotations
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.analytics.logistics import IS_LATE
-from quayline.frames import derive
+from quayline.analytics.logistics import is_late
 from quayline.functions.geo import great_circle_km, grid_cell
-from quayline.functions.sql_text import literal
 from quayline.learning.backtest import Backtest, record_backtest
 from quayline.learning.classifier import classifier_quality, fit_classifier, with_probability
 from quayline.learning.features import FeatureSet
-from quayline.model.feeds import DESTINATION, ORIGIN
-
-_KM = great_circle_km(ORIGIN, DESTINATION)
-
-DISPATCH_FEATURES = FeatureSet(
-    numbers={
-        "distance": f"ln((1 + {_KM}) / 200)",
-        "days_allowed": "ln((1 + datediff(estimated_delivery_date, event_timestamp)) / 3)",
-        "cost": "ln((1 + shipping_cost) / 20)",
-    },
-    categories={
-        "carrier": "shipping_carrier",
-        "weekday": "weekday(event_timestamp)",
-        "origin": grid_cell(ORIGIN),
-    },
-    category_slots=4096,
-)
+from quayline.schema.feeds import DESTINATION, ORIGIN
+
+
+def _dispatch_features() -> FeatureSet:
+    """Sizes are logarithms relative to a typical shipment, which a missing one is taken to be."""
+    days_allowed = F.datediff("estimated_delivery_date", "event_timestamp")
+    return FeatureSet(
+        numbers={
+            "distance": F.ln((1 + great_circle_km(ORIGIN, DESTINATION)) / 200),
+            "days_allowed": F.ln((1 + days_allowed) / 3),
+            "cost": F.ln((1 + F.col("shipping_cost")) / 20),
+        },
+        categories={
+            "carrier": F.col("shipping_carrier"),
+            "weekday": F.weekday("event_timestamp"),
+            "origin": grid_cell(ORIGIN),
+        },
+        category_slots=4096,
+    )
 
 
 def fit(shipments: DataFrame, model_dir: str) -> None:
     """Learn from the delivered shipments and save the model in a new folder."""
-    examples = derive(shipments, is_late=IS_LATE)
-    fit_classifier(examples, DISPATCH_FEATURES, "is_late", f"{model_dir}/classifier")
+    examples = shipments.withColumn("is_late", is_late())
+    fit_classifier(examples, _dispatch_features(), "is_late", f"{model_dir}/classifier")
 
 
 def score(shipments: DataFrame, model_dir: str) -> DataFrame:
     """Add each shipment's ``late_probability`` under the saved model."""
     path = f"{model_dir}/classifier"
-    return with_probability(shipments, DISPATCH_FEATURES, path, "late_probability")
+    return with_probability(shipments, _dispatch_features(), path, "late_probability")
 
 
 def backtest(shipments: DataFrame, cutoff: date, model_dir: str) -> Backtest:
     """Learn from the shipments dispatched before ``cutoff`` and score all the later ones."""
-    fit(shipments.where(f"event_timestamp < {literal(cutoff)}"), model_dir)
-    scored = score(shipments.where(f"event_timestamp >= {literal(cutoff)}"), model_dir)
+    dispatched = F.col("event_timestamp")
+    fit(shipments.where(dispatched < cutoff), model_dir)
+    scored = score(shipments.where(dispatched >= cutoff), model_dir)
     return record_backtest(
-        scored.selectExpr("shipment_id", f"{IS_LATE} AS is_late", "late_probability"),
+        scored.select("shipment_id", is_late().alias("is_late"), "late_probability"),
         lambda rows: classifier_quality(rows, "is_late", "late_probability"),
         model_dir,
     )

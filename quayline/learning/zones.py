@@ -2,7 +2,8 @@
 
 Spark runs Lloyd's iteration over all destinations; a pass returns one row per zone. To need few
 passes, and to avoid a poor local optimum, it starts from the best of several clusterings of a
-one-degree histogram, which has at most 181 x 361 cells however many shipments there are.
+one-degree histogram, which has at most 181 x 361 cells however many shipments there are. Spark
+ML's ``KMeans`` is not used because it may leave zones empty and cannot be given a start.
 """
 
 from __future__ import annotations
@@ -11,12 +12,12 @@ import math
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, small_frame, summarize
+from quayline.frames import small_frame
 from quayline.functions.geo import on_globe
-from quayline.functions.sql_text import literal
-from quayline.model.feeds import DESTINATION
+from quayline.schema.feeds import DESTINATION
 
 Centre = tuple[float, float]
 
@@ -24,13 +25,15 @@ SEEDING_TRIALS = 12
 SEEDING_STEPS = 25
 
 
-def _nearest(centres: Sequence[Centre]) -> str:
+def _nearest(centres: Sequence[Centre]) -> Column:
     """A struct with the squared distance (``gap``) to the nearest centre and its ``zone_id``."""
+    lat, lng = map(F.col, DESTINATION)
     options = []
-    for zone_id, centre in enumerate(centres, start=1):
-        north, east = (f"({axis} - {literal(value)})" for axis, value in zip(DESTINATION, centre))
-        options.append(f"struct({north} * {north} + {east} * {east} AS gap, {zone_id} AS zone_id)")
-    return options[0] if len(options) == 1 else f"least({', '.join(options)})"
+    for zone_id, (centre_lat, centre_lng) in enumerate(centres, start=1):
+        north, east = lat - centre_lat, lng - centre_lng
+        gap = north * north + east * east
+        options.append(F.struct(gap.alias("gap"), F.lit(zone_id).alias("zone_id")))
+    return options[0] if len(options) == 1 else F.least(*options)
 
 
 def _starting_centres(cells: np.ndarray, zones: int, seed: int) -> list[Centre]:
@@ -69,32 +72,25 @@ def fit_centres(
     """
     lat, lng = DESTINATION
     points = shipments.where(on_globe(DESTINATION)).select(lat, lng)
-    means = {"lat": f"avg({lat})", "lng": f"avg({lng})"}
-    squares = derive(points, band=f"floor({lat})", sector=f"floor({lng})")
-    cells = sorted(summarize(squares, ["band", "sector"], **means, weight="count(*)").collect())
+    means = F.avg(lat).alias("lat"), F.avg(lng).alias("lng")
+    cells = sorted(points.groupBy(F.floor(lat), F.floor(lng)).agg(*means, F.count("*")).collect())
     if not cells:
         return []
 
     centres = sorted(_starting_centres(np.array(cells, dtype=float)[:, 2:], zones, seed))
+    # Every pass lowers the summed squared distance, so the loop ends.
     while True:
-        members = summarize(
-            derive(points, nearest=_nearest(centres)).select(lat, lng, "nearest.*"),
-            ["zone_id"],
-            **means,
-            widest="max(gap)",
-        ).collect()
-        if len(members) < zones and any(zone.widest > 0 for zone in members):
+        assigned = points.withColumn("nearest", _nearest(centres)).select(lat, lng, "nearest.*")
+        found = assigned.groupBy("zone_id").agg(*means, F.max("gap").alias("widest")).collect()
+        moves = {centres[zone.zone_id - 1]: (zone.lat, zone.lng) for zone in found}
+        if len(found) < zones and any(zone.widest > 0 for zone in found):
             # A zone is unused, so the worst-served destination starts a new one.
-            outlier = f"max(struct({_nearest(centres)}.gap, {lat}, {lng}))"
-            used = [centres[zone.zone_id - 1] for zone in members]
-            centres = sorted([*used, tuple(points.selectExpr(outlier).first()[0][1:])])
-        elif all(
-            math.dist(centres[zone.zone_id - 1], (zone.lat, zone.lng)) <= tolerance
-            for zone in members
-        ):
-            return sorted(centres[zone.zone_id - 1] for zone in members)
+            outlier = assigned.orderBy(F.desc("gap"), lat, lng).first()
+            centres = sorted([*moves, (outlier[lat], outlier[lng])])
+        elif all(math.dist(centre, mean) <= tolerance for centre, mean in moves.items()):
+            return sorted(moves)
         else:
-            centres = sorted((zone.lat, zone.lng) for zone in members)
+            centres = sorted(moves.values())
 
 
 def centres_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
@@ -108,11 +104,11 @@ def centres_table(spark: SparkSession, centres: Sequence[Centre]) -> DataFrame:
 
 def assign_zones(shipments: DataFrame, centres: Sequence[Centre]) -> DataFrame:
     """Give every shipment with a real destination its nearest zone and that zone's centre."""
-    zone = f"{_nearest(centres)}.zone_id" if centres else "int(NULL)"
-    zoned = shipments.where(on_globe(DESTINATION)).selectExpr("shipment_id", f"{zone} AS zone_id")
+    zone = _nearest(centres)["zone_id"] if centres else F.lit(None).cast("int")
+    zoned = shipments.where(on_globe(DESTINATION)).select("shipment_id", zone.alias("zone_id"))
 
-    def coordinate(axis: int) -> str:
-        values = ", ".join(literal(centre[axis]) for centre in centres)
-        return f"double(get(array({values}), zone_id - 1))"
+    def coordinate(axis: int) -> Column:
+        values = F.lit([centre[axis] for centre in centres]).cast("array<double>")
+        return F.get(values, F.col("zone_id") - 1)
 
-    return derive(zoned, centre_lat=coordinate(0), centre_lng=coordinate(1))
+    return zoned.withColumns({"centre_lat": coordinate(0), "centre_lng": coordinate(1)})

@@ -7,53 +7,57 @@ hot key costs one row per partition. Null keys equal each other.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
-from quayline.functions.sql_text import quoted, struct_of
+from quayline.functions.columns import aliased, named, quoted, struct_of
 from quayline.operators.joins import lookup, suffix_clashes
-from quayline.operators.ordering import accumulate_earlier, with_blocks
-from quayline.operators.shaping import require_columns
+from quayline.operators.ordering import accumulate_earlier, running_min, running_sum, with_blocks
+from quayline.operators.shaping import FRACTIONAL_TYPES, project, require_columns
 
 # JSON would cut timestamps to milliseconds, and so make different rows look alike.
-_LOSSLESS_JSON = (
-    "map('timestampFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSSXXX',"
-    " 'timestampNTZFormat', 'yyyy-MM-dd HH:mm:ss.SSSSSS')"
-)
+_LOSSLESS_JSON = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
 
 
 def distinct_rows(rows: DataFrame, columns: Sequence[str], position: str) -> DataFrame:
     """One row per distinct combination of ``columns``, at the position where it first occurs."""
     require_columns(rows, [position, *columns])
-    earliest = summarize(rows, columns, **{position: f"min({quoted(position)})"})
-    return earliest.selectExpr(*map(quoted, [position, *columns]))
+    earliest = rows.groupBy(*map(quoted, columns)).agg(F.min(named(position)).alias(position))
+    return project(earliest, [position, *columns])
 
 
 def _keep_one(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], pick: str, count_as: str | None
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: Sequence[str],
+    pick: Callable[[Column], Column],
+    totals: Mapping[str, Column],
 ) -> DataFrame:
-    others = [name for name in rows.columns if name not in keys and name not in order]
-    counter = {count_as: "count(*)"} if count_as else {}
+    kept = [name for name in rows.columns if name not in totals]
+    others = [name for name in kept if name not in keys and name not in order]
     # A struct compares by its leading fields, so the extreme struct is the first or last row.
-    picked = summarize(rows, keys, _kept=f"{pick}({struct_of([*order, *others])})", **counter)
-    fields = [quoted(name) if name in keys else f"_kept.{quoted(name)}" for name in rows.columns]
-    return picked.selectExpr(*fields, *map(quoted, counter))
+    whole_row = pick(struct_of([*order, *others])).alias("_kept")
+    picked = rows.groupBy(*map(quoted, keys)).agg(whole_row, *aliased(totals))
+    return project(picked.select("*", "_kept.*"), [*kept, *totals])
 
 
 def keep_first(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
-    """Keep each key's first row whole, nulls included, and optionally count the key's rows."""
-    return _keep_one(rows, keys, order, "min", count_as)
+    """Keep each key's first row whole, nulls included, with any ``totals`` over all its rows."""
+    return _keep_one(rows, keys, order, F.min, totals)
 
 
 def keep_last(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], count_as: str | None = None
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
-    """Keep each key's last row whole, nulls included, and optionally count the key's rows."""
-    return _keep_one(rows, keys, order, "max", count_as)
+    """Keep each key's last row whole, nulls included, with any ``totals`` over all its rows."""
+    return _keep_one(rows, keys, order, F.max, totals)
 
 
 def enrich_with_last(
@@ -69,30 +73,49 @@ def enrich_with_last(
 
 
 def mark_duplicates(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], flag: str = "is_duplicate"
+    rows: DataFrame, keys: Sequence[str], position: str, flag: str = "is_duplicate"
 ) -> DataFrame:
     """Add a Boolean ``flag`` that is true for every row after the first of its key."""
-    position = struct_of(order)
-    repeated = summarize(rows, keys, _first=f"min({position})", _rows="count(*)").where("_rows > 1")
-    marked = lookup(rows, repeated.drop("_rows"), keys, match_nulls=True)
-    return derive(marked, **{flag: f"coalesce({position} > _first, false)"}).drop("_first")
+    place = named(position)
+    sizes = rows.groupBy(*map(quoted, keys)).agg(
+        F.min(place).alias("_first"), F.count("*").alias("_rows")
+    )
+    marked = lookup(rows, sizes.where(F.col("_rows") > 1), keys, match_nulls=True)
+    is_later = F.coalesce(place > F.col("_first"), F.lit(False))
+    return marked.withColumn(flag, is_later).drop("_first", "_rows")
 
 
-def count_surplus(rows: DataFrame, keys: Sequence[str] | None = None) -> DataFrame:
-    """One row with ``surplus_rows``: rows minus distinct keys. No keys means all columns."""
-    sizes = summarize(rows, keys or rows.columns, _rows="count(*)")
-    return summarize(sizes, [], surplus_rows="coalesce(sum(_rows - 1), 0)")
+def count_surplus(
+    rows: DataFrame,
+    keys: Sequence[str] | None = None,
+    per: Sequence[str] = (),
+    weight: Column | int = 1,
+) -> DataFrame:
+    """``surplus_rows``, the rows minus the distinct keys, overall or for each group of ``per``.
+
+    No keys means all columns. A row counts ``weight`` times.
+    """
+    grouping = dict.fromkeys([*per, *(keys or rows.columns)])
+    sizes = rows.groupBy(*map(quoted, grouping)).agg(F.sum(F.lit(weight)).alias("_rows"))
+    surplus = F.coalesce(F.sum(F.col("_rows") - 1), F.lit(0))
+    return sizes.groupBy(*map(quoted, per)).agg(surplus.alias("surplus_rows"))
 
 
 def first_surplus_rows(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], limit: int, per: Sequence[str] = ()
 ) -> DataFrame:
-    """The first ``limit`` rows that repeat an earlier row's key, as a sample for a warning."""
-    keyed, ordered = ", ".join(map(quoted, keys)), ", ".join(map(quoted, order))
-    ranked = derive(rows, _rank=f"row_number() OVER (PARTITION BY {keyed} ORDER BY {ordered})")
-    # The upper bound lets Spark cut every key to a few rows per partition before the shuffle.
-    candidates = ranked.where(f"_rank <= {limit + 1} AND _rank > 1").drop("_rank")
-    return candidates.orderBy(*map(quoted, order)).limit(limit)
+    """The first ``limit`` rows that repeat an earlier row's key, overall or per group.
+
+    They are numbered in ``sample_position``. Both rankings are bounded, which lets Spark cut
+    every group to a few rows per partition before it shuffles.
+    """
+
+    def leading(candidates: DataFrame, group: Sequence[str], count: int, name: str) -> DataFrame:
+        window = Window.partitionBy(*map(quoted, group)).orderBy(*map(quoted, order))
+        return candidates.withColumn(name, F.row_number().over(window)).where(F.col(name) <= count)
+
+    surplus = leading(rows, [*per, *keys], limit + 1, "_rank").where(F.col("_rank") > 1)
+    return leading(surplus.drop("_rank"), per, limit, "sample_position")
 
 
 def number_copies(rows: DataFrame, position: str) -> DataFrame:
@@ -102,22 +125,22 @@ def number_copies(rows: DataFrame, position: str) -> DataFrame:
     Rows travel as SHA-256 digests, so the shuffle does not grow with their width.
     """
     # Adding zero turns -0.0 into 0.0, which it equals although it is spelled differently.
-    values = ", ".join(
-        f"{quoted(name)} + 0 AS {quoted(name)}" if kind in ("double", "float") else quoted(name)
+    values = [
+        (named(name) + 0).alias(name) if kind in FRACTIONAL_TYPES else named(name)
         for name, kind in rows.dtypes
         if name != position
-    )
-    place = quoted(position)
-    digests = rows.selectExpr(
-        place, f"unhex(sha2(to_json(struct({values}), {_LOSSLESS_JSON}), 256)) AS _digest"
-    )
+    ]
+    place = named(position)
+    digest = F.unhex(F.sha2(F.to_json(F.struct(*values), _LOSSLESS_JSON), 256))
     numbered = accumulate_earlier(
-        with_blocks(digests, place),
+        with_blocks(rows.select(place, digest.alias("_digest")), place),
         ["_digest"],
         [position],
-        _earlier=("sum", "1"),
-        _first=("min", place),
+        _earlier=running_sum(F.lit(1)),
+        _first=running_min(place),
     )
-    return numbered.selectExpr(
-        place, f"coalesce(_first, {place}) AS first_seq", "_earlier + 1 AS occurrence"
+    return numbered.select(
+        place,
+        F.coalesce("_first", place).alias("first_seq"),
+        (F.col("_earlier") + 1).alias("occurrence"),
     )

@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from itertools import count
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
 from quayline.operators.joins import lookup
 from quayline.workspace import materialize
 
+_ENDS = ("source", "target")
+
+
+def _without_loops(edges: DataFrame) -> DataFrame:
+    return edges.where(F.col("source") != F.col("target"))
+
 
-def _materialize_counting(rows: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Checkpoint the rows and, in the same pass, count those that meet the condition."""
+def _materialize_counting(rows: DataFrame, wanted: Column | bool = True) -> tuple[DataFrame, int]:
+    """Checkpoint the rows and, in the same pass, count the wanted ones."""
     tally = Observation()
-    saved = materialize(rows.observe(tally, F.expr(f"count_if({condition}) AS found")))
+    saved = materialize(rows.observe(tally, F.count_if(F.lit(wanted)).alias("found")))
     return saved, tally.get["found"]
 
 
@@ -29,36 +32,36 @@ def connected_components(edges: DataFrame) -> DataFrame:
     share of the nodes whatever the graph's shape, so even a long chain takes O(log n) steps,
     each on less data than the one before.
     """
-    both_ways = edges.where("source != target").selectExpr(
-        "inline(array(struct(source, target), struct(target AS source, source AS target)))"
-    )
-    links, remaining = _materialize_counting(both_ways.distinct())
-    merges = []
-    for step in count():
-        lowest = ", ".join(
-            f"struct(xxhash64({step}, {end}) AS draw, {end} AS node)"
-            for end in ("source", "target")
-        )
-        merge = summarize(links, ["source"], component=f"min(least({lowest})).node")
-        merges.append(merge.withColumnRenamed("source", "node"))
+    one_way = _without_loops(edges).select(*_ENDS)
+    both_ways = one_way.union(one_way.select(*reversed(_ENDS))).distinct()
+    links, remaining = _materialize_counting(both_ways)
+    merges = [_lowest_neighbours(links, seed=0)]
+    while remaining:
+        links, remaining = _materialize_counting(_contract(links, merges[-1]))
         if remaining:
-            links, remaining = _materialize_counting(_contract(links, merges[-1]))
-        if not remaining:
-            break
+            merges.append(_lowest_neighbours(links, seed=len(merges)))
 
     components = merges.pop()
     for merge in reversed(merges):
-        components = lookup(
-            merge, components.toDF("component", "later_component"), ["component"]
-        ).selectExpr("node", "coalesce(later_component, component) AS component")
+        followed = lookup(merge, components.toDF("component", "later"), ["component"])
+        components = followed.select("node", F.coalesce("later", "component").alias("component"))
     return components
 
 
+def _lowest_neighbours(links: DataFrame, seed: int) -> DataFrame:
+    draws = (
+        F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+        for end in _ENDS
+    )
+    lowest = F.min(F.least(*draws))["node"]
+    return links.groupBy(F.col("source").alias("node")).agg(lowest.alias("component"))
+
+
 def _contract(links: DataFrame, merge: DataFrame) -> DataFrame:
-    for end in ("source", "target"):
+    for end in _ENDS:
         moved = lookup(links, merge, {end: "node"}, "inner")
-        links = derive(moved, **{end: "component"}).drop("component")
-    return links.where("source != target").distinct()
+        links = moved.withColumn(end, F.col("component")).drop("component")
+    return _without_loops(links).distinct()
 
 
 def cheapest_paths(edges: DataFrame) -> DataFrame:
@@ -70,29 +73,36 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     that the step before improved, until none does. Dead ends cannot shorten anything, so they are
     left out until a last extension.
     """
-    edges = materialize(edges.where("source != target").select("source", "target", "cost"))
+    edges = materialize(_without_loops(edges).select(*_ENDS, "cost"))
     senders = edges.select("source").distinct()
     onward, improved = _materialize_counting(
         lookup(edges, senders, {"target": "source"}, "left_semi")
     )
-    best = derive(onward, improved="true")
+    best = onward.withColumn("improved", F.lit(True))
     while improved:
-        offers = derive(_extend(best.where("improved"), onward), known="CAST(NULL AS DOUBLE)")
-        compared = summarize(
-            offers.unionByName(best.selectExpr("source", "target", "cost", "cost AS known")),
-            ["source", "target"],
-            cost="min(cost)",
-            improved="coalesce(min(cost) < min(known), true)",
+        compared = _cheapest(best, _extend(best.where("improved"), onward), "known")
+        is_better = F.col("known").isNull() | (F.col("cost") < F.col("known"))
+        best, improved = _materialize_counting(
+            compared.select(*_ENDS, "cost", is_better.alias("improved")), F.col("improved")
         )
-        best, improved = _materialize_counting(compared, "improved")
-    paths = derive(edges, direct="cost").unionByName(_extend(best, edges), allowMissingColumns=True)
-    return summarize(paths, ["source", "target"], cost="min(cost)", direct_cost="min(direct)")
+    return _cheapest(edges, _extend(best, edges), "direct_cost")
+
+
+def _cheapest(known: DataFrame, offers: DataFrame, known_cost: str) -> DataFrame:
+    """Each pair's least ``cost`` among all paths, beside the least among the ``known`` ones."""
+    paths = known.select(*_ENDS, "cost", F.col("cost").alias(known_cost))
+    return (
+        paths.unionByName(offers, allowMissingColumns=True)
+        .groupBy(*_ENDS)
+        .agg(F.min("cost").alias("cost"), F.min(known_cost).alias(known_cost))
+    )
 
 
 def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
     hops = edges.toDF("target", "next_stop", "hop_cost")
-    return (
-        lookup(paths, hops, ["target"], "inner")
-        .where("source != next_stop")
-        .selectExpr("source", "next_stop AS target", "cost + hop_cost AS cost")
+    longer = lookup(paths, hops, ["target"], "inner").select(
+        "source",
+        F.col("next_stop").alias("target"),
+        (F.col("cost") + F.col("hop_cost")).alias("cost"),
     )
+    return _without_loops(longer)

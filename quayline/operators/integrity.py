@@ -2,51 +2,53 @@
 
 from __future__ import annotations
 
-from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
-from quayline.functions.sql_text import labels_where, literal, quoted
-from quayline.model.rules import AUDIT_COLUMNS, UNIQUE, ForeignKey, Rule
+from quayline.functions.columns import any_of, labels_where, named, quoted
+from quayline.functions.dates import wall_clock
 from quayline.operators.joins import flag_known
 from quayline.operators.shaping import drop_nulls
+from quayline.schema.rules import AUDIT_COLUMNS, UNIQUE, ForeignKey, Rule
 
 BROKEN_RULES = "broken_rules"
+BROKEN_COLUMNS = "broken_columns"
 REPEATED_KEY = "_repeated_key"
 
 
-def with_broken_rules(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``broken_rules``: the names of the rules a row breaks, joined by commas, or null."""
-    return derive(rows, **{BROKEN_RULES: _violations_by(rules, "name")})
+    return rows.withColumn(BROKEN_RULES, _sorted_labels([(rule.name, rule) for rule in rules]))
 
 
-def with_broken_columns(rows: DataFrame, rules: Iterable[Rule]) -> DataFrame:
+def with_broken_columns(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Add ``broken_columns``: the offending columns, sorted and joined by commas, or null."""
-    return derive(rows, broken_columns=_violations_by(rules, "column"))
+    return rows.withColumn(BROKEN_COLUMNS, _sorted_labels([(rule.column, rule) for rule in rules]))
 
 
-def _violations_by(rules: Iterable[Rule], label: str) -> str:
-    tests = defaultdict(list)
-    for rule in rules:
-        tests[getattr(rule, label)].append(rule.broken)
-    return labels_where({name: " OR ".join(tests[name]) for name in sorted(tests)})
+def _sorted_labels(labelled: Sequence[tuple[str, Rule]]) -> Column:
+    tests: dict[str, list[Column]] = {}
+    for label, rule in labelled:
+        tests.setdefault(label, []).append(rule.is_broken())
+    return labels_where({label: any_of(tests[label]) for label in sorted(tests)})
 
 
-def breaks(rule: Rule) -> str:
-    """SQL that is true for the rows whose ``broken_rules`` include the rule."""
-    return f"find_in_set({literal(rule.name)}, {BROKEN_RULES}) > 0"
+def breaks(rule: Rule) -> Column:
+    """True for the rows whose ``broken_rules`` include the rule."""
+    return F.find_in_set(F.lit(rule.name), BROKEN_RULES) > 0
 
 
 def per_broken_rule(rows: DataFrame) -> DataFrame:
-    """Repeat a row for each of its ``broken_rules``, given as ``rule_kind`` and ``column_name``."""
-    return derive(
-        rows.selectExpr("*", f"explode(split({BROKEN_RULES}, ',')) AS _rule"),
-        column_name="substr(_rule, instr(_rule, ':') + 1)",
-        rule_kind="substring_index(_rule, ':', 1)",
-    ).drop("_rule", BROKEN_RULES)
+    """Repeat a row for each of its ``broken_rules``, given as ``column_name`` and ``rule_kind``."""
+    parts = F.split("_rule", ":", 2)
+    return (
+        rows.withColumn("_rule", F.explode(F.split(BROKEN_RULES, ",")))
+        .withColumns({"column_name": parts[1], "rule_kind": parts[0]})
+        .drop("_rule", BROKEN_RULES)
+    )
 
 
 def with_parent_flags(
@@ -58,14 +60,14 @@ def with_parent_flags(
     return rows
 
 
-def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The complete (null-free) key values held by several rows, with their ``row_count``."""
-    return summarize(drop_nulls(rows, key), key, row_count="count(*)").where("row_count > 1")
+def with_repeat_flag(rows: DataFrame, key: Sequence[str], weight: Column | int = 1) -> DataFrame:
+    """Add the flag that ``unique_rule`` tests: do several rows hold this row's key?
 
-
-def with_repeat_flag(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Add the flag that ``unique_rule`` tests: does another row hold the same key?"""
-    return flag_known(rows, repeated_keys(rows, key), key, REPEATED_KEY)
+    A row counts ``weight`` times. A key with a null in it is never a repeat.
+    """
+    holders = F.sum(F.lit(weight)).alias("_rows")
+    sizes = drop_nulls(rows, key).groupBy(*map(quoted, key)).agg(holders)
+    return flag_known(rows, sizes.where(F.col("_rows") > 1), key, REPEATED_KEY)
 
 
 def unique_rule(key: Sequence[str]) -> Rule:
@@ -73,10 +75,10 @@ def unique_rule(key: Sequence[str]) -> Rule:
     return Rule(UNIQUE, "+".join(key), f"NOT {REPEATED_KEY}")
 
 
-def key_as_text(key: Sequence[str]) -> list[str]:
-    """Expressions for ``key_1`` and ``key_2``, which let one report cover different tables."""
-    first, second = [*map(quoted, key), "NULL"][:2]
-    return [f"CAST({first} AS STRING) AS key_1", f"CAST({second} AS STRING) AS key_2"]
+def key_as_text(key: Sequence[str]) -> list[Column]:
+    """``key_1`` and ``key_2``, which let one report cover tables with different keys."""
+    first, second = [*map(named, key), F.lit(None)][:2]
+    return [first.cast("string").alias("key_1"), second.cast("string").alias("key_2")]
 
 
 def audit_time(load_time: datetime | None = None) -> datetime:
@@ -90,4 +92,4 @@ def audit_time(load_time: datetime | None = None) -> datetime:
 
 def stamp(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
     """Set both audit columns to one fixed time, so that retried tasks write the same rows."""
-    return derive(rows, **dict.fromkeys(AUDIT_COLUMNS, literal(audit_time(load_time))))
+    return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(audit_time(load_time))))

@@ -16,11 +16,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import derive, empty_frame, summarize
-from quayline.functions.sql_text import all_present, literal, quoted
+from quayline.frames import small_frame
+from quayline.functions.columns import named, quoted
+from quayline.operators.shaping import drop_nulls, project
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
+FAILED_FILTER = "_failed_filter"
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", *, match_nulls: bool = False
@@ -33,9 +36,9 @@ def lookup(
     pairs = dict(on) if isinstance(on, Mapping) else {name: name for name in on}
     aliases = {theirs: f"_lookup_key_{index}" for index, theirs in enumerate(pairs.values())}
     if not match_nulls:
-        table = table.where(all_present(aliases))
-    equal = " AND ".join(f"{quoted(ours)} <=> {aliases[theirs]}" for ours, theirs in pairs.items())
-    return rows.join(table.withColumnsRenamed(aliases), F.expr(equal), how).drop(*aliases.values())
+        table = drop_nulls(table, aliases)
+    equal = [named(ours).eqNullSafe(F.col(aliases[theirs])) for ours, theirs in pairs.items()]
+    return rows.join(table.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
 def flag_known(
@@ -43,9 +46,9 @@ def flag_known(
 ) -> DataFrame:
     """Add a Boolean ``flag``: is the row's key in ``unique_keys``, which holds no key twice?"""
     theirs = on.values() if isinstance(on, Mapping) else on
-    marked = unique_keys.selectExpr(*map(quoted, theirs), f"true AS {quoted(flag)}")
+    marked = unique_keys.select(*map(quoted, theirs), F.lit(True).alias(flag))
     found = lookup(rows, marked, on, match_nulls=match_nulls)
-    return derive(found, **{flag: f"{quoted(flag)} IS NOT NULL"})
+    return found.withColumn(flag, named(flag).isNotNull())
 
 
 def suffix_clashes(
@@ -71,8 +74,8 @@ def enrich(
     either side may hold the hot key, so matched and unmatched rows are found separately.
     """
     rows, attributes = suffix_clashes(rows, attributes, keys, suffixes)
-    known_keys = attributes.select(*map(quoted, keys)).distinct()
     matched = lookup(rows, attributes, keys, "inner", match_nulls=True)
+    known_keys = project(attributes, keys).distinct()
     unmatched = lookup(rows, known_keys, keys, "left_anti", match_nulls=True)
     return matched.unionByName(unmatched, allowMissingColumns=True)
 
@@ -80,8 +83,8 @@ def enrich(
 def _allowed_values(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """The distinct first column of each frame, for the filters whose column ``rows`` has."""
     return {
-        column: keys.select(quoted(keys.columns[0])).toDF(column).distinct()
-        for column, keys in allowed.items()
+        column: project(values, values.columns[:1]).toDF(column).distinct()
+        for column, values in allowed.items()
         if column in rows.columns
     }
 
@@ -96,17 +99,26 @@ def keep_known(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> DataFrame:
     return rows
 
 
+def with_failed_filter(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> DataFrame:
+    """Add ``FAILED_FILTER``: the first column for which ``keep_known`` would drop the row."""
+    flags = {}
+    for column, values in _allowed_values(rows, allowed).items():
+        flags[column] = f"_allowed_{column}"
+        rows = flag_known(rows, values, [column], flags[column])
+    failures = (F.when(~named(flag), column) for column, flag in flags.items())
+    first_failure = F.coalesce(*failures, F.lit(None).cast("string"))
+    return rows.withColumn(FAILED_FILTER, first_failure).drop(*flags.values())
+
+
 def count_orphans(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> DataFrame:
     """Count what ``keep_known`` removes, charging each row to the first filter it fails."""
-    filters = _allowed_values(rows, allowed)
-    if not filters:
-        return empty_frame(rows.sparkSession, {"column_name": "string", "orphan_rows": "bigint"})
-    tallies = summarize(rows, list(filters), _rows="count(*)")
-    counts, passed = [], "true"
-    for index, (column, values) in enumerate(filters.items()):
-        flag = f"_known_{index}"
-        tallies = flag_known(tallies, values, [column], flag)
-        removed = f"coalesce(sum(_rows) FILTER (WHERE {passed} AND NOT {flag}), 0)"
-        counts.append(f"struct({literal(column)} AS column_name, {removed} AS orphan_rows)")
-        passed += f" AND {flag}"
-    return tallies.selectExpr(f"inline(array({', '.join(counts)}))")
+    columns = [column for column in allowed if column in rows.columns]
+    tallies = rows.groupBy(*map(quoted, columns)).agg(F.count("*").alias("orphan_rows"))
+    failed = drop_nulls(with_failed_filter(tallies, allowed), [FAILED_FILTER])
+    zeros = small_frame(
+        rows.sparkSession,
+        [(column, 0) for column in columns],
+        {"column_name": "string", "orphan_rows": "bigint"},
+    )
+    counts = zeros.union(failed.select(FAILED_FILTER, "orphan_rows"))
+    return counts.groupBy("column_name").agg(F.sum("orphan_rows").alias("orphan_rows"))

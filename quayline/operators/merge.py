@@ -7,10 +7,10 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import derive
-from quayline.functions.sql_text import literal, quoted, struct_of
-from quayline.model.rules import AUDIT_COLUMNS, TableSpec
+from quayline.functions.columns import struct_of
+from quayline.functions.dates import wall_clock
 from quayline.operators.integrity import audit_time
+from quayline.schema.rules import AUDIT_COLUMNS, TableSpec
 
 CHANGE_KINDS = ("inserted", "updated", "unchanged", "retained")
 
@@ -23,23 +23,21 @@ def merge_by_key(
     An incoming row replaces its stored row whole, nulls included, and a null key matches a null
     key. Neither side holds a key twice, so the join has no hot key.
     """
-    values = struct_of(spec.columns)
-    old = stored.selectExpr(f"{values} AS old", *AUDIT_COLUMNS)
-    new = incoming.selectExpr(f"{values} AS new")
-    same_key = " AND ".join(f"old.{name} <=> new.{name}" for name in map(quoted, spec.key))
-    compared = derive(
-        old.join(new, F.expr(same_key), "full"),
-        merged="coalesce(new, old)",
-        change_kind="""CASE
-            WHEN old IS NULL THEN 'inserted'
-            WHEN new IS NULL THEN 'retained'
-            WHEN old <=> new THEN 'unchanged'
-            ELSE 'updated' END""",
+    values, old, new = struct_of(spec.columns), F.col("old"), F.col("new")
+    paired = stored.select(values.alias("old"), *AUDIT_COLUMNS).join(
+        incoming.select(values.alias("new")),
+        [old[name].eqNullSafe(new[name]) for name in spec.key],
+        "full",
     )
-    now = literal(audit_time(load_time))
-    return compared.selectExpr(
-        "merged.*",
-        f"IF(change_kind = 'inserted', {now}, created_at) AS created_at",
-        f"IF(change_kind IN ('inserted', 'updated'), {now}, updated_at) AS updated_at",
-        "change_kind",
+    change = (
+        F.when(old.isNull(), "inserted")
+        .when(new.isNull(), "retained")
+        .when(old.eqNullSafe(new), "unchanged")
+        .otherwise("updated")
+    )
+    now, kind = wall_clock(audit_time(load_time)), F.col("change_kind")
+    created_at = F.when(kind == "inserted", now).otherwise(F.col("created_at"))
+    updated_at = F.when(kind.isin("inserted", "updated"), now).otherwise(F.col("updated_at"))
+    return paired.withColumns({"merged": F.coalesce(new, old), "change_kind": change}).select(
+        "merged.*", created_at.alias("created_at"), updated_at.alias("updated_at"), kind
     )

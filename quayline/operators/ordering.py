@@ -3,28 +3,21 @@
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayline.frames import derive, small_frame, summarize
-from quayline.functions.sql_text import quoted, struct_of
+from quayline.frames import small_frame
+from quayline.functions.columns import aliased, any_of, quoted, struct_of
 from quayline.workspace import materialize
 
 BLOCK = "_block"
-BLOCKS_PER_CORE = 4
+BLOCKS_PER_TASK = 4
 MAX_BLOCKS = 10_000
 
-# How two partial results of each running aggregate combine.
-_COMBINED = {
-    "sum": "coalesce({0}, 0) + coalesce({1}, 0)",
-    "min": "least({0}, {1})",
-    "max": "greatest({0}, {1})",
-}
-_EARLIER_ROWS = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-
 
 def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     """Sort ascending with nulls last in each column; text sorts by code point."""
@@ -32,74 +25,101 @@ def sort_rows(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
-    """Sort the rows and number them from 1, without gaps.
+    """Sort the rows and number them from 1, without gaps. The result stays in that order.
 
     Every sorted partition numbers its own rows. Only one count per partition is collected, and
     broadcast back as that partition's offset.
     """
     ordered = materialize(
-        sort_rows(rows, order).selectExpr(
-            "*", "spark_partition_id() AS _part", "monotonically_increasing_id() AS _id"
+        sort_rows(rows, order).withColumns(
+            {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
     )
-    sizes = summarize(ordered, ["_part"], first_id="min(_id)", size="count(*)").collect()
+    sizes = ordered.groupBy("_part").agg(F.min("_id"), F.count("*")).collect()
     shifts, next_position = [], 1
     for part, first_id, size in sorted(sizes):
         shifts.append((part, next_position - first_id))
         next_position += size
     offsets = small_frame(rows.sparkSession, shifts, {"_part": "int", "_shift": "bigint"})
-    return ordered.join(F.broadcast(offsets), "_part").selectExpr(
-        f"_id + _shift AS {quoted(name)}", *map(quoted, rows.columns)
-    )
+    position = (F.col("_id") + F.col("_shift")).alias(name)
+    return ordered.join(F.broadcast(offsets), "_part").select(position, *map(quoted, rows.columns))
+
+
+def _blocks_for_cluster(spark: SparkSession) -> int:
+    shuffle_tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tasks = max(shuffle_tasks, spark.sparkContext.defaultParallelism)
+    return min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
 
 
-def with_blocks(rows: DataFrame, number: str, blocks: int | None = None) -> DataFrame:
+def with_blocks(rows: DataFrame, number: Column, blocks: int | None = None) -> DataFrame:
     """Add ``BLOCK``, which cuts the rows into ranges of about equal size along ``number``.
 
-    ``number`` is a numeric expression that is never null. The cuts are its approximate
-    quantiles, so gaps and clusters in its values do not unbalance the blocks.
+    ``number`` is never null. The cuts are its approximate quantiles, so gaps and clusters in its
+    values do not unbalance the blocks. By default a block is a fraction of one task's share.
     """
-    if blocks is None:
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        blocks = min(BLOCKS_PER_CORE * cores, MAX_BLOCKS)
-    placed = derive(rows, _place=f"CAST({number} AS DOUBLE)")
+    blocks = blocks or _blocks_for_cluster(rows.sparkSession)
+    placed = rows.withColumn("_place", number.cast("double"))
     shares = [index / blocks for index in range(1, blocks)]
-    cuts = placed.approxQuantile("_place", shares, 0.1 / blocks) if shares else []
+    cuts = set(filter(math.isfinite, placed.approxQuantile("_place", shares, 0.1 / blocks)))
     if not cuts:
-        return derive(rows, **{BLOCK: "0"})
-    splits = [-math.inf, *sorted(set(cuts)), math.inf]
+        return rows.withColumn(BLOCK, F.lit(0))
+    splits = [-math.inf, *sorted(cuts), math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol=BLOCK).transform(placed)
-    return derive(bucketed, **{BLOCK: f"CAST({BLOCK} AS INT)"}).drop("_place")
+    return bucketed.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_place")
+
+
+class Running(NamedTuple):
+    """An ``aggregate`` of ``value``, and how to ``combine`` two partial results of it."""
+
+    value: Column
+    aggregate: Callable[[Column], Column]
+    combine: Callable[[Column, Column], Column]
+
+
+def running_sum(value: Column) -> Running:
+    """The sum over the earlier rows, or 0 without any. The sum of 1 counts them."""
+    zero = F.lit(0)
+    return Running(value, F.sum, lambda one, other: F.coalesce(one, zero) + F.coalesce(other, zero))
+
+
+def running_min(value: Column) -> Running:
+    """The least value among the earlier rows, or null without any."""
+    return Running(value, F.min, F.least)
+
+
+def running_max(value: Column) -> Running:
+    """The greatest earlier value; for a struct led by the order columns, the previous row."""
+    return Running(value, F.max, F.greatest)
 
 
 def accumulate_earlier(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: tuple[str, str]
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **measures: Running
 ) -> DataFrame:
     """Add aggregates over the earlier rows of each row's group, however large a group is.
 
-    A measure is ``(function, expression)`` with ``sum``, ``min`` or ``max``. ``("sum", "1")``
-    counts the earlier rows, and the ``max`` of a struct that starts with the order columns is the
-    previous row. Without earlier rows a sum is 0 and the others are null. Null keys form a group.
-
-    ``rows`` needs a ``BLOCK`` column that never decreases along ``order`` (see ``with_blocks``).
-    One window runs inside each block of a group, and a second over one subtotal per block.
+    Rows are ordered by ``BLOCK`` (see ``with_blocks``) and then by ``order``. One window runs
+    inside each block of a group, and a second over one subtotal per block, so neither holds the
+    whole group. Null keys form a group.
     """
-    sliced = derive(
-        rows, _slice=f"struct({struct_of(keys)} AS members, {BLOCK} AS block)"
-    ).repartition("_slice")
-    inside = f"PARTITION BY _slice ORDER BY {', '.join(map(quoted, order))} {_EARLIER_ROWS}"
-    across = f"PARTITION BY _slice.members ORDER BY _slice.block {_EARLIER_ROWS}"
+    members = struct_of(keys) if keys else F.lit(True)
+    # One struct column as the key lets the window, the subtotals and the join share one shuffle.
+    sliced = rows.withColumn("_slice", F.struct(members.alias("members"), BLOCK))
+    sliced = sliced.repartition("_slice")
+
+    earlier = Window.rowsBetween(Window.unboundedPreceding, -1)
+    in_block = earlier.partitionBy("_slice").orderBy(*map(quoted, order))
+    across_blocks = earlier.partitionBy("_slice.members").orderBy(f"_slice.{BLOCK}")
 
     local, subtotals, carried, combined = {}, {}, {}, {}
-    for name, (function, expression) in measures.items():
+    for name, (value, aggregate, combine) in measures.items():
         carry = f"_carried_{name}"
-        local[name] = f"{function}({expression}) OVER ({inside})"
-        subtotals[carry] = f"{function}({expression})"
-        carried[carry] = f"{function}({carry}) OVER ({across})"
-        combined[name] = _COMBINED[function].format(name, carry)
+        local[name] = aggregate(value).over(in_block)
+        subtotals[carry] = aggregate(value)
+        carried[carry] = aggregate(F.col(carry)).over(across_blocks)
+        combined[name] = combine(F.col(name), F.col(carry))
 
-    carries = derive(summarize(sliced, ["_slice"], **subtotals), **carried)
+    carries = sliced.groupBy("_slice").agg(*aliased(subtotals)).withColumns(carried)
     # Most groups fit in one block and carry nothing, which keeps this side of the join small.
-    carries = carries.where(" OR ".join(f"{carry} IS NOT NULL" for carry in carried))
-    joined = derive(sliced, **local).join(carries, "_slice", "left")
-    return derive(joined, **combined).drop("_slice", BLOCK, *carried)
+    carries = carries.where(any_of(F.col(carry).isNotNull() for carry in carried))
+    joined = sliced.withColumns(local).join(carries, "_slice", "left")
+    return joined.withColumns(combined).drop("_slice", BLOCK, *carried)

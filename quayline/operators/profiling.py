@@ -5,36 +5,41 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.frames import derive, small_frame, summarize, union_all, union_labelled
-from quayline.functions.sql_text import literal, quoted
-from quayline.operators.shaping import conform
+from quayline.frames import small_frame, union_all, union_labelled
+from quayline.functions.columns import named, quoted
+from quayline.operators.shaping import conform, drop_nulls
 
+_COUNTS = ("row_count", "null_count", "distinct_count")
 _PROFILE_COLUMNS = {
     "column_name": "string",
-    "row_count": "bigint",
-    "null_count": "bigint",
-    "distinct_count": "bigint",
+    **dict.fromkeys(_COUNTS, "bigint"),
     "min_number": "double",
     "max_number": "double",
     "min_date": "date",
     "max_date": "date",
     "max_length": "bigint",
 }
-_NUMBER_RANGE = {"min_number": "double(min(value))", "max_number": "double(max(value))"}
-_DATE_RANGE = {"min_date": "date(min(value))", "max_date": "date(max(value))"}
-_EXTREMES_BY_TYPE = {
-    **dict.fromkeys(("tinyint", "smallint", "int", "bigint", "float", "double"), _NUMBER_RANGE),
-    **dict.fromkeys(("date", "timestamp", "timestamp_ntz"), _DATE_RANGE),
-    "string": {"max_length": "bigint(max(char_length(value)))"},
-}
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
+_DATE_TYPES = ("date", "timestamp", "timestamp_ntz")
 
 # 2^14 registers give a standard error of 0.8%.
 HLL_PRECISION = 14
 
 
+def _extremes(value: Column, kind: str) -> list[Column]:
+    least, most = F.min(value), F.max(value)
+    if kind in _NUMBER_TYPES:
+        return [least.cast("double").alias("min_number"), most.cast("double").alias("max_number")]
+    if kind in _DATE_TYPES:
+        return [least.cast("date").alias("min_date"), most.cast("date").alias("max_date")]
+    if kind == "string":
+        return [F.max(F.length(value)).cast("bigint").alias("max_length")]
+    return []
+
+
 def profile_columns(rows: DataFrame) -> DataFrame:
     """One row per column with its exact null and distinct counts, range and longest text.
 
@@ -46,76 +51,78 @@ def profile_columns(rows: DataFrame) -> DataFrame:
         names_by_type[kind].append(quoted(name))
 
     def profile(kind: str, names: list[str]) -> DataFrame:
-        cells = rows.unpivot([], names, "column_name", "value")
-        described = summarize(
-            summarize(cells, ["column_name", "value"], copies="count(*)"),
-            ["column_name"],
-            row_count="sum(copies)",
-            null_count="sum(IF(value IS NULL, copies, 0))",
-            distinct_count="count(value)",
-            **_EXTREMES_BY_TYPE.get(kind, {}),
+        value, copies = F.col("value"), F.col("count")
+        values = rows.unpivot([], names, "column_name", "value").groupBy("column_name", value)
+        return (
+            values.count()
+            .groupBy("column_name")
+            .agg(
+                F.sum(copies).alias("row_count"),
+                F.sum(F.when(value.isNull(), copies)).alias("null_count"),
+                F.count(value).alias("distinct_count"),
+                *_extremes(value, kind),
+            )
         )
-        return conform(described, _PROFILE_COLUMNS)
 
     profiles = union_all(profile(kind, names) for kind, names in names_by_type.items())
     listed = small_frame(
         rows.sparkSession, [(name,) for name in rows.columns], {"column_name": "string"}
     )
-    return listed.join(profiles, "column_name", "left").fillna(
-        0, ["row_count", "null_count", "distinct_count"]
-    )
+    described = listed.join(profiles, "column_name", "left").fillna(0, _COUNTS)
+    return conform(described, _PROFILE_COLUMNS)
 
 
 def estimate_distinct(
-    rows: DataFrame, columns: Sequence[str], period: str, overall: str = "all"
+    rows: DataFrame, columns: Sequence[str], period: Column, overall: str = "all"
 ) -> DataFrame:
-    """Estimate each column's distinct values per ``period`` (a text expression) and overall.
+    """Estimate each column's distinct values per ``period`` (a text column) and overall.
 
     One pass builds a HyperLogLog sketch per column and period; the overall figure is their
     union, and includes the rows whose period is null.
     """
-    measures, stacked = {}, []
+    per_period, merged, stacked = [], [], []
     for index, name in enumerate(columns):
+        value, count, sketch = named(name), f"count_{index}", f"sketch_{index}"
         # The sketch ignores empty text, so it is given a hash of each value instead.
-        value = f"IF({quoted(name)} IS NULL, NULL, xxhash64({quoted(name)}))"
-        measures[f"values_{index}"] = f"count({quoted(name)})"
-        measures[f"sketch_{index}"] = f"hll_sketch_agg({value}, {HLL_PRECISION})"
+        hashed = F.when(value.isNotNull(), F.xxhash64(value))
+        per_period += [
+            F.count(value).alias(count),
+            F.hll_sketch_agg(hashed, HLL_PRECISION).alias(sketch),
+        ]
+        merged += [F.sum(count).alias(count), F.hll_union_agg(sketch).alias(sketch)]
         stacked.append(
-            f"struct({literal(name)} AS column_name, coalesce(values_{index}, 0) AS value_count,"
-            f" coalesce(hll_sketch_estimate(sketch_{index}), 0) AS distinct_estimate)"
+            F.struct(
+                F.lit(name).alias("column_name"),
+                "period_name",
+                F.zeroifnull(count).alias("value_count"),
+                F.zeroifnull(F.hll_sketch_estimate(sketch)).alias("distinct_estimate"),
+            )
         )
-    periods = summarize(derive(rows, period_name=period), ["period_name"], **measures)
-    merged = {
-        name: f"hll_union_agg({name})" if name.startswith("sketch") else f"sum({name})"
-        for name in measures
-    }
-    whole = summarize(periods, [], period_name=literal(overall), **merged)
-    return (
-        periods.where("period_name IS NOT NULL")
-        .unionByName(whole)
-        .selectExpr("period_name", f"inline(array({', '.join(stacked)}))")
-        .select("column_name", "period_name", "value_count", "distinct_estimate")
-    )
+    periods = rows.groupBy(period.alias("period_name")).agg(*per_period)
+    whole = periods.agg(F.lit(overall).alias("period_name"), *merged)
+    sketches = drop_nulls(periods, ["period_name"]).unionByName(whole)
+    return sketches.select(F.inline(F.array(*stacked)))
 
 
 def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float) -> DataFrame:
     """The values that hold at least ``min_share`` of a column's non-null rows.
 
     A frequent-items sketch, which misses no such value, nominates at most ``2 / min_share``
-    candidates. A second pass counts only those, so the column's keys are never shuffled.
+    candidates. They are broadcast and a second pass counts only them, so the column's keys are
+    never shuffled.
     """
 
-    def dominant(name: str) -> DataFrame:
-        values = rows.selectExpr(f"string({quoted(name)}) AS value").where("value IS NOT NULL")
-        candidates = values.freqItems(["value"], min_share / 2).selectExpr(
-            "explode(value_freqItems) AS key_value"
-        )
-        matched = values.join(F.broadcast(candidates), F.expr("value = key_value"), "left")
-        return summarize(matched, ["key_value"], estimated_rows="count(*)")
+    def candidate_counts(name: str) -> DataFrame:
+        values = drop_nulls(rows, [name]).select(named(name).cast("string").alias("value"))
+        sketch = values.freqItems(["value"], min_share / 2)
+        candidates = sketch.select(F.explode("value_freqItems").alias("key_value"))
+        matched = values.join(F.broadcast(candidates), F.col("value") == F.col("key_value"), "left")
+        return matched.groupBy("key_value").agg(F.count("*").alias("estimated_rows"))
 
-    counts = union_labelled({name: dominant(name) for name in columns}, "column_name")
+    counts = union_labelled({name: candidate_counts(name) for name in columns}, "column_name")
+    all_values = F.sum("estimated_rows").over(Window.partitionBy("column_name"))
     return (
-        derive(counts, value_count="sum(estimated_rows) OVER (PARTITION BY column_name)")
-        .where(f"key_value IS NOT NULL AND estimated_rows / value_count >= {literal(min_share)}")
-        .select("column_name", "key_value", "value_count", "estimated_rows")
+        counts.select("column_name", "key_value", all_values.alias("value_count"), "estimated_rows")
+        .where(F.col("key_value").isNotNull())
+        .where(F.col("estimated_rows") / F.col("value_count") >= min_share)
     )

@@ -5,11 +5,12 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
-from quayline.functions.sql_text import quoted
+from quayline.functions.columns import named, quoted
 from quayline.operators.joins import lookup
-from quayline.operators.ordering import BLOCK, accumulate_earlier
+from quayline.operators.ordering import BLOCK, accumulate_earlier, running_sum
+from quayline.operators.shaping import project
 
 # A hash is uniform, so its leading bits cut a stratum into blocks of equal size.
 BLOCK_BITS = 12
@@ -23,8 +24,9 @@ def stratified_sample(
     Rows are ranked by a seeded hash of their unique ``key``, so the choice depends on neither
     row order nor partitioning.
     """
-    drawn = derive(rows, _draw=f"xxhash64({int(seed)}L, {quoted(key)})")
-    blocked = derive(drawn, **{BLOCK: f"shiftright(_draw, {64 - BLOCK_BITS})"})
-    ranked = accumulate_earlier(blocked, strata, ["_draw", key], _ahead=("sum", "1"))
-    sized = lookup(ranked, summarize(rows, strata, _size="count(*)"), strata, match_nulls=True)
-    return sized.where(f"_ahead * {int(one_in)} < _size").select(*map(quoted, rows.columns))
+    draw = F.xxhash64(F.lit(seed).cast("bigint"), named(key))
+    drawn = rows.withColumns({"_draw": draw, BLOCK: F.shiftright(draw, 64 - BLOCK_BITS)})
+    ranked = accumulate_earlier(drawn, strata, ["_draw", key], _ahead=running_sum(F.lit(1)))
+    sizes = rows.groupBy(*map(quoted, strata)).agg(F.count("*").alias("_size"))
+    sized = lookup(ranked, sizes, strata, match_nulls=True)
+    return project(sized.where(F.col("_ahead") * one_in < F.col("_size")), rows.columns)

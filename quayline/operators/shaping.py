@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive
-from quayline.functions.sql_text import all_present, literal, quoted
+from quayline.frames import ColumnTypes
+from quayline.functions.columns import all_of, named, quoted
+
+FRACTIONAL_TYPES = ("double", "float")
 
 
 class ColumnMismatch(ValueError):
@@ -36,81 +39,76 @@ def project_existing(rows: DataFrame, names: Iterable[str]) -> DataFrame:
 
 
 def conform(
-    rows: DataFrame, columns: Mapping[str, str], defaults: Mapping[str, object] | None = None
+    rows: DataFrame, columns: ColumnTypes, defaults: Mapping[str, object] | None = None
 ) -> DataFrame:
     """Give exactly ``columns``, in order. An absent one takes its default, or else null.
 
     Columns that are present pass through untouched, their type and their nulls included.
     """
     present, defaults = set(rows.columns), defaults or {}
-
-    def source(name: str) -> str:
-        if name in present:
-            return quoted(name)
-        return f"CAST({literal(defaults.get(name))} AS {columns[name]}) AS {quoted(name)}"
-
-    return rows.selectExpr(*map(source, columns))
+    absent = {
+        name: F.lit(defaults.get(name)).cast(kind)
+        for name, kind in columns.items()
+        if name not in present
+    }
+    return project(rows.withColumns(absent), columns)
 
 
 def with_constant(rows: DataFrame, name: str, value: object) -> DataFrame:
     """Set a column to the same value in every row."""
-    return derive(rows, **{name: literal(value)})
+    return rows.withColumn(name, F.lit(value))
 
 
 def copy_column(rows: DataFrame, source: str, target: str) -> DataFrame:
     """Set ``target`` to ``source``, replacing whatever it held."""
-    return derive(rows, **{target: quoted(source)})
+    return rows.withColumn(target, named(source))
 
 
 def drop_nulls(rows: DataFrame, names: Iterable[str]) -> DataFrame:
-    """Drop the rows that have a null in any of the columns."""
-    return rows.where(all_present(names))
+    """Drop the rows with a null in any of the columns. Unlike ``dropna`` this reaches the scan."""
+    return rows.where(all_of(named(name).isNotNull() for name in names))
 
 
 def fill_nulls(rows: DataFrame, name: str, value: object) -> DataFrame:
     """Replace a column's nulls with a constant, if the column exists."""
-    return backfill(rows, name, literal(value)) if name in rows.columns else rows
+    return backfill(rows, name, F.lit(value)) if name in rows.columns else rows
 
 
-def backfill(rows: DataFrame, name: str, expression: str) -> DataFrame:
+def backfill(rows: DataFrame, name: str, fallback: Column) -> DataFrame:
     """Compute a column where it is null, or everywhere if it is absent."""
-    if name in rows.columns:
-        expression = f"coalesce({quoted(name)}, {expression})"
-    return derive(rows, **{name: expression})
+    filled = F.coalesce(named(name), fallback) if name in rows.columns else fallback
+    return rows.withColumn(name, filled)
 
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only missing value: a NaN would pass lower bounds and poison sums."""
-    fractional = {name: kind for name, kind in rows.dtypes if kind in ("double", "float")}
-    return derive(
-        rows,
-        **{
-            name: f"nanvl({quoted(name)}, CAST(NULL AS {kind}))"
-            for name, kind in fractional.items()
-        },
-    )
+    null = F.lit(None)
+    fractional = (name for name, kind in rows.dtypes if kind in FRACTIONAL_TYPES)
+    return rows.withColumns({name: F.nanvl(quoted(name), null) for name in fractional})
 
 
-def convert_or_fail(rows: DataFrame, conversions: Mapping[str, str]) -> DataFrame:
+def convert_or_fail(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
     """Apply conversions that give null on bad input, and fail the job when one loses a value.
 
     Unlike a plain cast, this names the column and behaves the same with ANSI mode on or off.
     """
 
-    def checked(name: str, converted: str) -> str:
-        message = f"concat({literal(f'Unreadable value in {name}: ')}, string({quoted(name)}))"
-        return f"IF({quoted(name)} IS NULL, NULL, coalesce({converted}, raise_error({message})))"
+    def checked(name: str) -> Column:
+        value = named(name)
+        message = F.concat(F.lit(f"Unreadable value in {name}: "), value.cast("string"))
+        return F.when(value.isNotNull(), F.coalesce(conversions[name], F.raise_error(message)))
 
-    return derive(rows, **{name: checked(name, text) for name, text in conversions.items()})
+    return rows.withColumns({name: checked(name) for name in conversions})
 
 
 def to_dates(rows: DataFrame, names: Iterable[str], pattern: str | None = None) -> DataFrame:
     """Cut columns to dates, skipping absent ones. Text is ISO 8601 unless a pattern is given."""
     kinds = dict(rows.dtypes)
 
-    def as_date(name: str) -> str:
+    def as_date(name: str) -> Column:
         if pattern is not None and kinds[name] == "string":
-            return f"try_to_date({quoted(name)}, {literal(pattern)})"
-        return f"try_cast({quoted(name)} AS DATE)"
+            return F.try_to_date(named(name), pattern)
+        return named(name).try_cast("date")
 
-    return convert_or_fail(rows, {name: as_date(name) for name in names if name in kinds})
+    undated = (name for name in names if kinds.get(name, "date") != "date")
+    return convert_or_fail(rows, {name: as_date(name) for name in undated})

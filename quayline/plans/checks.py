@@ -1,7 +1,7 @@
 """Check sources and extracts against the store's rules before a load, without changing anything.
 
-A check writes the violating rows, whole and with the rules they break, to ``<folder>/<input>``,
-and the count for every rule, zeros included, to ``_counts.json`` inside it.
+A check writes the violating rows, with the rules they break, to ``<folder>/<input>``, and the
+count for every rule, zeros included, to ``_counts.json`` inside it.
 """
 
 from __future__ import annotations
@@ -10,16 +10,13 @@ import logging
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
-from quayline.frames import derive, small_frame, summarize, union_all, union_labelled
+from quayline.frames import small_frame, union_all, union_labelled
+from quayline.functions.columns import aliased, choose, named
 from quayline.functions.dates import calendar_days
-from quayline.functions.sql_text import literal, quoted
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.rules import ALLOWED, BOUNDS, DATE_ORDER, REQUIRED, ForeignKey, Rule
-from quayline.model.tables import TABLES, feed_rules, register_rules
 from quayline.operators.integrity import (
     BROKEN_RULES,
     breaks,
@@ -31,19 +28,25 @@ from quayline.operators.integrity import (
     with_repeat_flag,
 )
 from quayline.operators.joins import flag_known
+from quayline.operators.shaping import drop_nulls, project
+from quayline.plans.extracts import STANDS_FOR, row_weight
 from quayline.plans.loading import stage_tables
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.rules import ALLOWED, BOUNDS, DATE_ORDER, ForeignKey, Rule
+from quayline.schema.tables import TABLES, feed_rules, register_rules
 from quayline.sources.files import Folder
+from quayline.sources.inputs import FEED, REGISTER
 from quayline.sources.store import Store
+from quayline.workspace import write_and_reread
 
 log = logging.getLogger(__name__)
 
-FEED = "supply_feed"
-REGISTER = "po_register"
+COUNTS_FILE = "_counts.json"
 
-# For each date that must not be early: what the fault is called, and the date it must follow.
+# What the fault is called when each of these dates is too early.
 DATE_ORDER_FAULTS = {
-    "promised_delivery_date": ("promise_before_order", "po_date"),
-    "actual_delivery_date": ("delivery_before_event", "event_timestamp"),
+    "promised_delivery_date": "promise_before_order",
+    "actual_delivery_date": "delivery_before_event",
 }
 
 
@@ -56,132 +59,155 @@ class Findings:
     checked_rows: int
     counts: Mapping[str, int]
 
+    def faults(self, kind: str) -> DataFrame:
+        """One row per violating row and rule, with the offending ``bad_value`` cast to a type."""
+        values = {rule.column: named(rule.column).cast(kind) for rule in self.rules}
+        faults = per_broken_rule(self.violations)
+        return faults.withColumn("bad_value", choose(F.col("column_name"), values))
+
 
 def run_check(rows: DataFrame, rules: Sequence[Rule], folder: str) -> Findings:
     """Evaluate all rules, count their violations and write the violating rows, in one pass."""
-    spark, tally = rows.sparkSession, Observation()
+    tally, weight = Observation(), row_weight(rows)
     # Counted from the labels: repeating the conditions here would make the optimizer's constraint
     # inference take time exponential in the number of rules.
-    metrics = [F.expr(f"count_if({breaks(rule)}) AS {quoted(rule.name)}") for rule in rules]
-    counted = with_broken_rules(rows, rules).observe(tally, F.expr("count(*) AS checked"), *metrics)
-    working_columns = [name for name in rows.columns if name.startswith("_")]
-    violations = counted.where(f"{BROKEN_RULES} IS NOT NULL").drop(*working_columns)
-    violations.write.parquet(folder)
+    per_rule = {rule.name: F.sum(F.when(breaks(rule), weight)) for rule in rules}
+    counted = with_broken_rules(rows, rules).observe(
+        tally, F.sum(weight).alias("checked"), *aliased(per_rule)
+    )
+    flags = [name for name in rows.columns if name.startswith("_")]
+    violations = write_and_reread(drop_nulls(counted, [BROKEN_RULES]).drop(*flags), folder)
 
-    counts = tally.get
+    counts = {name: count or 0 for name, count in tally.get.items()}
     checked = counts.pop("checked")
-    Folder(spark, folder).add_json("_counts.json", {"checked_rows": checked, "violations": counts})
+    record = {"checked_rows": checked, "violations": counts}
+    Folder(rows.sparkSession, folder).add_json(COUNTS_FILE, record)
     log.info("Checked %d rows into %s; violations per rule: %s", checked, folder, counts)
-    return Findings(rules, spark.read.schema(violations.schema).parquet(folder), checked, counts)
+    return Findings(rules, violations, checked, counts)
 
 
 def run_checks(
-    checks: Mapping[str, tuple[DataFrame, Sequence[Rule]]], folder: str
+    spark: SparkSession, checks: Mapping[str, tuple[DataFrame, Sequence[Rule]]], folder: str
 ) -> dict[str, Findings]:
     """Run one check per named input, side by side, into a folder that holds no earlier run."""
-    spark = next(iter(checks.values()))[0].sparkSession
     found = in_parallel(spark, lambda name: run_check(*checks[name], f"{folder}/{name}"), checks)
     return dict(zip(checks, found))
 
 
-def _offending_value(rules: Sequence[Rule], kind: str) -> str:
-    """The value of the column named in ``column_name``."""
-    cases = " ".join(
-        f"WHEN {literal(rule.column)} THEN CAST({quoted(rule.column)} AS {kind})" for rule in rules
-    )
-    return f"CASE column_name {cases} END"
+def _session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
+    return next(iter(frames.values())).sparkSession
 
 
 def _check_sources(
     feed: DataFrame, register: DataFrame, kind: str, folder: str
 ) -> dict[str, Findings]:
-    checks = {FEED: (feed, feed_rules(kind)), REGISTER: (register, register_rules(kind))}
-    return run_checks(checks, folder)
+    """Check both sources against the rules of one kind, reading only the columns they need."""
 
+    def narrowed(rows: DataFrame, rules: list[Rule]) -> tuple[DataFrame, list[Rule]]:
+        needed = (name for rule in rules for name in (rule.compared_with, rule.column) if name)
+        return project(rows, dict.fromkeys([ROW_SEQ, *needed])), rules
 
-def bad_numbers(findings: Findings) -> DataFrame:
-    """One row per violating row and broken bound, with ``column_name`` and ``bad_value``."""
-    return per_broken_rule(findings.violations).selectExpr(
-        ROW_SEQ, "column_name", f"{_offending_value(findings.rules, 'double')} AS bad_value"
-    )
+    checks = {
+        FEED: narrowed(feed, feed_rules(kind)),
+        REGISTER: narrowed(register, register_rules(kind)),
+    }
+    return run_checks(feed.sparkSession, checks, folder)
 
 
 def value_bounds(feed: DataFrame, register: DataFrame, folder: str) -> DataFrame:
     """Every number in the sources that lies outside the store's bounds."""
-    found = _check_sources(feed, register, BOUNDS, folder)
-    return union_labelled({name: bad_numbers(found[name]) for name in found}, "source_table")
+    faults = {
+        name: findings.faults("double").select(ROW_SEQ, "column_name", "bad_value")
+        for name, findings in _check_sources(feed, register, BOUNDS, folder).items()
+    }
+    return union_labelled(faults, "source_table")
 
 
 def allowed_values(feed: DataFrame, folder: str) -> DataFrame:
     """Each status or inspection result that is not on its list, with where and how often."""
-    findings = run_check(feed, feed_rules(ALLOWED), f"{folder}/{FEED}")
-    faults = per_broken_rule(findings.violations)
-    return summarize(
-        derive(faults, bad_value=_offending_value(findings.rules, "string")),
-        ["column_name", "bad_value"],
-        row_count="count(*)",
-        first_seq=f"min({ROW_SEQ})",
-        last_seq=f"max({ROW_SEQ})",
+    faults = run_check(feed, feed_rules(ALLOWED), f"{folder}/{FEED}").faults("string")
+    return faults.groupBy("column_name", "bad_value").agg(
+        F.count("*").alias("row_count"),
+        F.min(ROW_SEQ).alias("first_seq"),
+        F.max(ROW_SEQ).alias("last_seq"),
     )
 
 
 def date_order(feed: DataFrame, register: DataFrame, folder: str) -> DataFrame:
     """Every promise made for a day before the order, and every delivery dated before its event."""
 
+    def dates(rule: Rule) -> Column:
+        start, end = F.to_date(rule.compared_with), F.to_date(rule.column)
+        return F.struct(
+            F.lit(DATE_ORDER_FAULTS[rule.column]).alias("rule_name"),
+            start.alias("start_date"),
+            end.alias("end_date"),
+            calendar_days(end, start).alias("days_early"),
+        )
+
     def describe(findings: Findings) -> DataFrame:
-        cases = ""
-        for rule in findings.rules:
-            name, start = DATE_ORDER_FAULTS[rule.column]
-            cases += (
-                f" WHEN '{rule.column}' THEN struct('{name}' AS rule_name,"
-                f" date({start}) AS start_date, date({rule.column}) AS end_date)"
-            )
-        faults = derive(per_broken_rule(findings.violations), fault=f"CASE column_name{cases} END")
-        days_early = calendar_days("fault.end_date", "fault.start_date")
-        return faults.selectExpr(ROW_SEQ, "fault.*", f"{days_early} AS days_early")
+        fault = choose(F.col("column_name"), {rule.column: dates(rule) for rule in findings.rules})
+        faults = per_broken_rule(findings.violations).withColumn("fault", fault)
+        return faults.select(ROW_SEQ, "fault.*")
 
     found = _check_sources(feed, register, DATE_ORDER, folder)
     return union_labelled({name: describe(found[name]) for name in found}, "source_table")
 
 
-def rule_counts(extracts: Mapping[str, DataFrame], kind: str, folder: str) -> DataFrame:
-    """For every rule of one kind, the rows checked and the rows that break it, zeros included."""
-    rules = {name: TABLES[name].rules_of(kind) for name in extracts}
-    found = run_checks(
-        {name: (rows, rules[name]) for name, rows in extracts.items() if rules[name]}, folder
-    )
+def _counts_per_rule(spark: SparkSession, found: Mapping[str, Findings]) -> DataFrame:
     lines = [
-        (name, rule.column, findings.checked_rows, findings.counts[rule.name])
+        (name, rule.column, rule.kind, findings.checked_rows, findings.counts[rule.name])
         for name, findings in found.items()
         for rule in findings.rules
     ]
     columns = {
-        "table_name": "string",
-        "column_name": "string",
-        "checked_rows": "bigint",
-        "violating_rows": "bigint",
+        **dict.fromkeys(("table_name", "column_name", "rule_kind"), "string"),
+        **dict.fromkeys(("checked_rows", "violating_rows"), "bigint"),
     }
-    return small_frame(next(iter(extracts.values())).sparkSession, lines, columns)
+    return small_frame(spark, lines, columns)
+
+
+def rule_counts(extracts: Mapping[str, DataFrame], kind: str, folder: str) -> DataFrame:
+    """For every rule of one kind, the rows checked and the rows that break it, zeros included."""
+    spark = _session_of(extracts)
+    rules = {name: TABLES[name].rules_of(kind) for name in extracts}
+    checks = {name: (rows, rules[name]) for name, rows in extracts.items() if rules[name]}
+    return _counts_per_rule(spark, run_checks(spark, checks, folder)).drop("rule_kind")
 
 
-def required_values(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """The number of nulls in each required column of the extracts."""
-    return rule_counts(extracts, REQUIRED, folder)
+def all_rules(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Count the violations of every rule, key and reference in the seven tables of a store.
+
+    A load lets none in. This vouches for tables that came another way, such as attached ones.
+    """
+    spark = _session_of(tables)
+    parents = {name: rows.select(*TABLES[name].key).distinct() for name, rows in tables.items()}
+    checks = {}
+    for name, spec in TABLES.items():
+        links = spec.foreign_keys
+        flagged = with_parent_flags(with_repeat_flag(tables[name], spec.key), links, parents)
+        checks[name] = flagged, [*spec.rules, unique_rule(spec.key), *(link.rule for link in links)]
+    return _counts_per_rule(spark, run_checks(spark, checks, folder))
+
+
+def _rows_per_value(rows: DataFrame) -> DataFrame:
+    return rows.groupBy(*rows.drop(STANDS_FOR).columns).agg(F.sum(STANDS_FOR).alias("row_count"))
 
 
 def primary_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
     """Every complete key that several rows of an extract hold, with their number."""
     keys = {name: TABLES[name].key for name in extracts}
     checks = {
-        name: (with_repeat_flag(rows, keys[name]), [unique_rule(keys[name])])
+        name: (with_repeat_flag(rows, keys[name], row_weight(rows)), [unique_rule(keys[name])])
         for name, rows in extracts.items()
     }
     holders = {
-        name: findings.violations.selectExpr(*key_as_text(keys[name]))
-        for name, findings in run_checks(checks, folder).items()
+        name: found.violations.select(
+            *key_as_text(keys[name]), row_weight(found.violations).alias(STANDS_FOR)
+        )
+        for name, found in run_checks(_session_of(extracts), checks, folder).items()
     }
-    repeated = union_labelled(holders, "table_name")
-    return summarize(repeated, repeated.columns, row_count="count(*)")
+    return _rows_per_value(union_labelled(holders, "table_name"))
 
 
 def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -190,33 +216,34 @@ def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
     ``parent_rejected`` tells a parent that is in its extract, but would be refused, from one that
     is unknown. To find out, the parents go through a trial load that is never published.
     """
-    spark = next(iter(extracts.values())).sparkSession
+    spark = _session_of(extracts)
     links = {name: spec.foreign_keys for name, spec in TABLES.items() if spec.foreign_keys}
-    parent_names = {parent for spec in TABLES.values() for parent in spec.parents}
     trial = stage_tables(
         Store(spark, f"{folder}/trial_load").current(),
-        {name: extracts[name] for name in parent_names},
+        {parent: extracts[parent] for spec in TABLES.values() for parent in spec.parents},
     )
     loaded = {name: table.loaded().read(spark) for name, table in trial.items()}
     checks = {
         name: (with_parent_flags(extracts[name], own, loaded), [link.rule for link in own])
         for name, own in links.items()
     }
-    found = run_checks(checks, folder)
+    found = run_checks(spark, checks, folder)
 
-    def references(name: str, link: ForeignKey) -> DataFrame:
+    def dangling(name: str, link: ForeignKey) -> DataFrame:
         orphans = found[name].violations.where(breaks(link.rule))
-        return orphans.selectExpr(
-            f"'{name}' AS table_name",
-            f"'{link.column}' AS column_name",
-            f"{link.column} AS missing_id",
-            f"'{link.parent}' AS parent",
+        return orphans.select(
+            F.lit(name).alias("table_name"),
+            F.lit(link.column).alias("column_name"),
+            F.col(link.column).alias("missing_id"),
+            F.lit(link.parent).alias("parent"),
+            row_weight(orphans).alias(STANDS_FOR),
         )
 
-    dangling = union_all(references(name, link) for name, own in links.items() for link in own)
-    missing = summarize(dangling, dangling.columns, row_count="count(*)")
+    missing = _rows_per_value(
+        union_all(dangling(name, link) for name, own in links.items() for link in own)
+    )
     rejected = {
-        name: table.quarantine().read(spark).selectExpr(f"{table.spec.key[0]} AS missing_id")
+        name: table.quarantine().read(spark).select(*table.spec.key).toDF("missing_id")
         for name, table in trial.items()
     }
     return flag_known(

@@ -7,15 +7,16 @@ from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
-from quayline.frames import derive, empty_frame, union_labelled
-from quayline.model.rules import TableSpec
-from quayline.model.tables import PRODUCT, TABLES, VENDOR, WAREHOUSE, independent_groups
+from quayline.frames import empty_frame, union_labelled
 from quayline.operators.integrity import key_as_text
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
-from quayline.sources.store import OUTCOME, Release, SortedOutput, Store, StoredTable
+from quayline.schema.rules import TableSpec
+from quayline.schema.tables import PRODUCT, TABLES, VENDOR, WAREHOUSE, independent_groups
+from quayline.sources.store import OUTCOME, Release, SplitOutput, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -28,7 +29,7 @@ class Deletion:
     """The store without the deleted rows, and those rows for each table that lost any."""
 
     draft: Release
-    outputs: Mapping[str, SortedOutput]
+    outputs: Mapping[str, SplitOutput]
 
     def counts(self) -> dict[str, int]:
         """How many rows each table loses; tables that are cleared whole are not counted."""
@@ -41,7 +42,7 @@ class Deletion:
             names = dict.fromkeys(("table_name", "key_1", "key_2"), "string")
             return empty_frame(spark, {**names, "depth": "int"})
         keys = {
-            name: output.read(spark, DELETED).selectExpr(*key_as_text(TABLES[name].key), "depth")
+            name: output.table(DELETED).read(spark).select(*key_as_text(TABLES[name].key), "depth")
             for name, output in self.outputs.items()
         }
         return union_labelled(keys, "table_name")
@@ -49,19 +50,21 @@ class Deletion:
 
 def _split_survivors(
     release: Release, spec: TableSpec, keys: DataFrame | None, gone: Mapping[str, DataFrame]
-) -> SortedOutput:
+) -> SplitOutput:
     """Rewrite a table as kept and deleted rows, given keys to delete and its parents' losses."""
-    rows, depths = release.read(spec.name), []
+    causes = [
+        (gone[link.parent], {link.column: link.parent_key}, F.col("depth") + 1)
+        for link in spec.foreign_keys
+        if link.parent in gone
+    ]
     if keys is not None:
-        rows = lookup(rows, keys.selectExpr(*spec.key, "0 AS _asked").distinct(), spec.key)
-        depths.append("_asked")
-    for link in spec.foreign_keys:
-        if link.parent in gone:
-            depths.append(f"_through_{link.column}")
-            lost = gone[link.parent].selectExpr(link.parent_key, f"depth + 1 AS {depths[-1]}")
-            rows = lookup(rows, lost, {link.column: link.parent_key})
-    rows = derive(rows, depth=f"least({', '.join(depths)}, NULL)").drop(*depths)
-    rows = derive(rows, **{OUTCOME: f"IF(depth IS NULL, '{KEPT}', '{DELETED}')"})
+        causes.append((keys.select(*spec.key).distinct(), dict(zip(spec.key, spec.key)), F.lit(0)))
+
+    rows = release.read(spec.name).withColumn("depth", F.lit(None).cast("int"))
+    for doomed, on, depth in causes:
+        hit = lookup(rows, doomed.select(*on.values(), depth.alias("_hit_at")), on)
+        rows = hit.withColumn("depth", F.least("depth", "_hit_at")).drop("_hit_at")
+    rows = rows.withColumn(OUTCOME, F.when(F.col("depth").isNull(), KEPT).otherwise(DELETED))
     return release.store.stage_by_outcome(spec.name, rows, (KEPT, DELETED), sort_by=spec.key)
 
 
@@ -74,12 +77,14 @@ def stage_deletion(
     """
     keys, spark = keys or {}, release.store.spark
     gone = {
-        name: derive(release.read(name), depth="0") for name in cleared if release.has_files(name)
+        name: release.read(name).withColumn("depth", F.lit(0))
+        for name in cleared
+        if release.has_files(name)
     }
     tables = {name: StoredTable(TABLES[name].stored_columns) for name in cleared}
     outputs = {}
 
-    def split(spec: TableSpec) -> SortedOutput:
+    def split(spec: TableSpec) -> SplitOutput:
         return _split_survivors(release, spec, keys.get(spec.name), gone)
 
     remaining = [name for name in TABLES if name not in cleared and release.has_files(name)]
@@ -88,7 +93,7 @@ def stage_deletion(
         for spec, output in zip(affected, in_parallel(spark, split, affected)):
             if output.counts[DELETED]:
                 outputs[spec.name] = output
-                gone[spec.name] = output.read(spark, DELETED)
+                gone[spec.name] = output.table(DELETED).read(spark)
                 tables[spec.name] = output.table(KEPT, columns=release.tables[spec.name].columns)
     return Deletion(release.with_tables(tables), outputs)
 
@@ -96,8 +101,9 @@ def stage_deletion(
 def delete_rows(store: Store, keys: Mapping[str, DataFrame]) -> Deletion:
     """Delete the given keys per table, in cascade, and publish all surviving tables together."""
     deletion = stage_deletion(store.current(), keys)
-    deletion.draft.publish()
-    log.info("Deleted rows per table: %s", dict.fromkeys(TABLES, 0) | deletion.counts())
+    counts = dict.fromkeys(TABLES, 0) | deletion.counts()
+    deletion.draft.publish(deleted=counts)
+    log.info("Deleted rows per table: %s", counts)
     return deletion
 
 

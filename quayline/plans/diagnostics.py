@@ -5,16 +5,20 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize, union_labelled
-from quayline.functions.sql_text import labels_where
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.tables import TABLES
+from quayline.frames import union_labelled
+from quayline.functions.columns import labels_where
+from quayline.functions.dates import calendar_days
 from quayline.operators.dedup import count_surplus, first_surplus_rows, keep_first, keep_last
 from quayline.operators.integrity import key_as_text
 from quayline.operators.joins import flag_known
+from quayline.operators.ordering import accumulate_earlier, running_max, with_blocks
 from quayline.operators.shaping import drop_nulls
-from quayline.plans.extracts import order_columns
+from quayline.plans.extracts import STANDS_FOR, row_weight
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.tables import TABLES
+from quayline.workspace import materialize
 
 # The id and the describing attribute of each entity that the feed repeats on every row.
 DESCRIBED_ENTITIES = {
@@ -26,29 +30,38 @@ DESCRIBED_ENTITIES = {
 # What both the register and the feed say about an order.
 SHARED_ORDER_COLUMNS = ("po_date", "promised_delivery_date", "sku_id", "vendor_id")
 
+_TEXT_KEY = ["key_1", "key_2"]
+
+
+def _stacked_keys(extracts: Mapping[str, DataFrame]) -> DataFrame:
+    def keys(name: str) -> DataFrame:
+        rows = extracts[name]
+        weight = row_weight(rows).alias(STANDS_FOR)
+        return rows.select(*key_as_text(TABLES[name].key), ROW_SEQ, weight)
+
+    return union_labelled({name: keys(name) for name in extracts}, "table_name")
+
 
 def surplus_counts(extracts: Mapping[str, DataFrame]) -> DataFrame:
     """How many rows of each extract repeat an earlier row's key."""
-    counts = {name: count_surplus(rows, TABLES[name].key) for name, rows in extracts.items()}
+    counts = {
+        name: count_surplus(rows, TABLES[name].key, weight=row_weight(rows))
+        for name, rows in extracts.items()
+    }
     return union_labelled(counts, "table_name")
 
 
 def duplicate_warnings(extracts: Mapping[str, DataFrame], sample_size: int = 5) -> DataFrame:
     """The first few surplus rows of each extract, beside the number of all its surplus rows."""
-
-    def sample(name: str) -> DataFrame:
-        rows, key = extracts[name], TABLES[name].key
-        order = order_columns(rows)
-        return first_surplus_rows(rows, key, order, sample_size).selectExpr(
-            *key_as_text(key), ROW_SEQ, f"{order[-1]} AS tie_break"
-        )
-
-    samples = union_labelled({name: sample(name) for name in extracts}, "table_name")
-    position = f"row_number() OVER (PARTITION BY table_name ORDER BY {ROW_SEQ}, tie_break)"
-    numbered = samples.selectExpr(
-        "table_name", f"{position} AS sample_position", "key_1", "key_2", ROW_SEQ
+    keys, per_table = materialize(_stacked_keys(extracts)), ["table_name"]
+    # Of the rows that a folded row stands for, no later one than this can reach the sample.
+    in_reach = F.least(STANDS_FOR, F.lit(sample_size + 1))
+    unfolded = keys.withColumn("copy", F.explode(F.sequence(F.lit(1), in_reach)))
+    samples = first_surplus_rows(unfolded, _TEXT_KEY, [ROW_SEQ, "copy"], sample_size, per_table)
+    totals = count_surplus(keys, _TEXT_KEY, per_table, F.col(STANDS_FOR))
+    return samples.join(totals, per_table).select(
+        *per_table, "sample_position", *_TEXT_KEY, ROW_SEQ, "surplus_rows"
     )
-    return numbered.join(surplus_counts(extracts), "table_name")
 
 
 def key_conflicts(feed: DataFrame) -> DataFrame:
@@ -56,25 +69,30 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
 
     The load keeps the first, so the rows in which the two differ are the ones to look at.
     """
-    mentions = ", ".join(
-        f"struct('{name}' AS table_name, {key} AS entity_id, {attribute} AS value)"
+    entities = (
+        F.struct(
+            F.lit(name).alias("table_name"),
+            F.col(key).alias("entity_id"),
+            F.col(attribute).alias("value"),
+        )
         for name, (key, attribute) in DESCRIBED_ENTITIES.items()
     )
-    descriptions = summarize(
-        drop_nulls(feed.selectExpr(ROW_SEQ, f"inline(array({mentions}))"), ["entity_id"]),
-        ["table_name", "entity_id", "value"],
-        mentions="count(*)",
-        first_seq=f"min({ROW_SEQ})",
+    descriptions = (
+        drop_nulls(feed.select(ROW_SEQ, F.inline(F.array(*entities))), ["entity_id"])
+        .groupBy("table_name", "entity_id", "value")
+        .agg(F.count("*").alias("mentions"), F.min(ROW_SEQ).alias("first_seq"))
+    )
+    return (
+        descriptions.groupBy("table_name", "entity_id")
+        .agg(
+            F.count("*").alias("value_count"),
+            F.sum("mentions").alias("row_count"),
+            F.min_by("value", "first_seq").alias("first_seen_value"),
+            F.min_by("value", F.struct(-F.col("mentions"), "first_seq")).alias("usual_value"),
+            F.max("mentions").alias("usual_rows"),
+        )
+        .where(F.col("value_count") > 1)
     )
-    return summarize(
-        descriptions,
-        ["table_name", "entity_id"],
-        value_count="count(*)",
-        row_count="sum(mentions)",
-        first_seen_value="min_by(value, first_seq)",
-        usual_value="min_by(value, struct(-mentions, first_seq))",
-        usual_rows="max(mentions)",
-    ).where("value_count > 1")
 
 
 def order_reconciliation(register: DataFrame, feed: DataFrame) -> DataFrame:
@@ -83,52 +101,59 @@ def order_reconciliation(register: DataFrame, feed: DataFrame) -> DataFrame:
     A column differs only if both sides give a value.
     """
 
-    def mentions(rows: DataFrame, side: str) -> DataFrame:
-        renamed = (f"{name} AS {side}_{name}" for name in (ROW_SEQ, *SHARED_ORDER_COLUMNS))
-        return drop_nulls(rows, ["po_id"]).selectExpr("po_id", *renamed)
+    def mentions(rows: DataFrame) -> DataFrame:
+        return drop_nulls(rows, ["po_id"]).select("po_id", ROW_SEQ, *SHARED_ORDER_COLUMNS)
 
-    registered = keep_first(
-        mentions(register, "register"), ["po_id"], [f"register_{ROW_SEQ}"], "register_rows"
+    registered = keep_first(mentions(register), ["po_id"], [ROW_SEQ], register_rows=F.count("*"))
+    reported = keep_last(mentions(feed), ["po_id"], [ROW_SEQ], feed_rows=F.count("*"))
+    differences = labels_where(
+        {name: F.col(f"register.{name}") != F.col(f"feed.{name}") for name in SHARED_ORDER_COLUMNS}
     )
-    reported = keep_last(mentions(feed, "feed"), ["po_id"], [f"feed_{ROW_SEQ}"], "feed_rows")
-    differences = {name: f"register_{name} != feed_{name}" for name in SHARED_ORDER_COLUMNS}
-    compared = derive(
-        registered.join(reported, "po_id", "full"), differing_columns=labels_where(differences)
+    outcome = (
+        F.when(F.col("feed_rows") == 0, "register_only")
+        .when(F.col("register_rows") == 0, "feed_only")
+        .when(F.col("differing_columns").isNotNull(), "mismatch")
+        .otherwise("match")
     )
-    return compared.selectExpr(
-        "po_id",
-        "coalesce(register_rows, 0) AS register_rows",
-        "coalesce(feed_rows, 0) AS feed_rows",
-        "differing_columns",
-        """CASE
-            WHEN feed_rows IS NULL THEN 'register_only'
-            WHEN register_rows IS NULL THEN 'feed_only'
-            WHEN differing_columns IS NOT NULL THEN 'mismatch'
-            ELSE 'match' END AS outcome""",
+    return (
+        registered.alias("register")
+        .join(reported.alias("feed"), "po_id", "full")
+        .select("po_id", "register_rows", "feed_rows", differences.alias("differing_columns"))
+        .fillna(0, ["register_rows", "feed_rows"])
+        .withColumn("outcome", outcome)
     )
 
 
 def shipment_orphans(feed: DataFrame, register: DataFrame) -> DataFrame:
-    """Shipments whose first event names an unregistered order, and the known order, if any,
-    that a later event names."""
-    claims = summarize(
-        drop_nulls(feed, ["order_id"]),
-        ["shipment_id", "order_id"],
-        first_seq=f"min({ROW_SEQ})",
-        events="count(*)",
+    """Shipments whose first event names an unregistered order, and any known one named later."""
+    claims = (
+        drop_nulls(feed, ["order_id"])
+        .groupBy("shipment_id", "order_id")
+        .agg(F.min(ROW_SEQ).alias(ROW_SEQ), F.count("*").alias("event_rows"))
     )
     orders = register.select("po_id").distinct()
-    shipments = summarize(
+    first_claims = keep_first(
         flag_known(claims, orders, {"order_id": "po_id"}, "known"),
         ["shipment_id"],
-        earliest="min(struct(first_seq, order_id, known))",
-        event_rows="sum(events)",
-        later_order_id="min_by(order_id, first_seq) FILTER (WHERE known)",
+        [ROW_SEQ],
+        event_rows=F.sum("event_rows"),
+        later_order_id=F.min_by("order_id", F.when(F.col("known"), F.col(ROW_SEQ))),
+    )
+    return first_claims.where(~F.col("known")).select(
+        "shipment_id", ROW_SEQ, "order_id", "event_rows", "later_order_id"
+    )
+
+
+def arrival_delays(feed: DataFrame) -> DataFrame:
+    """How many rows arrive each number of ``days_late``, behind the newest date sent before them.
+
+    This shows how long a day must be held open before its figures can be treated as final.
+    """
+    dated = drop_nulls(feed, ["date"]).select(ROW_SEQ, "date")
+    compared = accumulate_earlier(
+        with_blocks(dated, F.col(ROW_SEQ)), [], [ROW_SEQ], newest=running_max(F.col("date"))
     )
-    return shipments.where("NOT earliest.known").selectExpr(
-        "shipment_id",
-        f"earliest.first_seq AS {ROW_SEQ}",
-        "earliest.order_id",
-        "event_rows",
-        "later_order_id",
+    days_late = calendar_days("date", F.greatest("date", "newest")).alias("days_late")
+    return compared.groupBy(days_late).agg(
+        F.count("*").alias("row_count"), F.min(ROW_SEQ).alias("first_seq")
     )

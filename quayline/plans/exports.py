@@ -3,12 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive
 from quayline.functions.dates import calendar_parts, days_between
 from quayline.functions.pricing import promotion_flag
-from quayline.model.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
-from quayline.model.tables import PRODUCT, SHIPMENT, WAREHOUSE
 from quayline.operators.dedup import enrich_with_last
 from quayline.operators.ordering import with_position
 from quayline.operators.shaping import (
@@ -19,6 +17,9 @@ from quayline.operators.shaping import (
     project_existing,
     require_columns,
 )
+from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
+from quayline.schema.tables import PRODUCT, SHIPMENT, WAREHOUSE
+from quayline.sources.csv_tables import CsvFolder
 
 SORT_POSITION = "sort_position"
 
@@ -51,7 +52,7 @@ VENDOR_ORDER_COLUMNS = (
 
 def with_calendar_features(rows: DataFrame) -> DataFrame:
     """Add ``day``, ISO ``week`` and ``month`` of ``date``, and a 0/1 ``promotions`` flag."""
-    return derive(rows, **calendar_parts("date"), promotions=promotion_flag())
+    return rows.withColumns({**calendar_parts(F.col("date")), "promotions": promotion_flag()})
 
 
 def logistics(feed: DataFrame) -> DataFrame:
@@ -73,7 +74,8 @@ def vendor_orders(register: DataFrame, feed: DataFrame) -> DataFrame:
         keys=["po_id"],
         order=[ROW_SEQ],
     )
-    orders = backfill(orders, "lead_time_days", days_between("po_date", "promised_delivery_date"))
+    promised_days = days_between(F.col("po_date"), F.col("promised_delivery_date"))
+    orders = backfill(orders, "lead_time_days", promised_days)
     types = {ROW_SEQ: "bigint", **FEED_COLUMNS, **REGISTER_COLUMNS}
     return conform(orders, {name: types[name] for name in (ROW_SEQ, *VENDOR_ORDER_COLUMNS)})
 
@@ -90,3 +92,16 @@ def product_catalog(feed: DataFrame) -> DataFrame:
 def warehouse_directory(feed: DataFrame) -> DataFrame:
     """The distinct, complete pairs of warehouse and location, sorted and numbered."""
     return _sorted_listing(drop_nulls(project(feed, WAREHOUSE.columns), WAREHOUSE.columns))
+
+
+def write_export(
+    rows: DataFrame, folder: CsvFolder, name: str, in_source_order: bool = False
+) -> int:
+    """Overwrite an export's CSV table, without its numbering, and return the rows written.
+
+    The two listings are sorted already and stay so. The other exports are put in the order of
+    their source only on request, because that takes a sort of all their rows.
+    """
+    if in_source_order and ROW_SEQ in rows.columns:
+        return folder.overwrite(name, rows, [ROW_SEQ])
+    return folder.overwrite(name, rows.drop(ROW_SEQ, SORT_POSITION))

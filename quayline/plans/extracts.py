@@ -9,16 +9,18 @@ from __future__ import annotations
 
 from collections.abc import Collection, Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
 from quayline.frames import union_labelled
-from quayline.functions.sql_text import literal, quoted
-from quayline.model.feeds import DEFAULT_STATUS, FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
-from quayline.model.tables import DEMAND, INVENTORY, PRODUCT, SHIPMENT, TABLES, VENDOR, WAREHOUSE
-from quayline.operators.dedup import distinct_rows
-from quayline.operators.joins import enrich
+from quayline.functions.columns import named
+from quayline.operators.dedup import distinct_rows, keep_first
+from quayline.operators.joins import enrich, lookup
 from quayline.operators.shaping import copy_column, drop_nulls, fill_nulls, project, with_constant
+from quayline.schema.feeds import DEFAULT_STATUS, FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
+from quayline.schema.rules import TableSpec
+from quayline.schema.tables import DEMAND, INVENTORY, PRODUCT, SHIPMENT, TABLES, VENDOR, WAREHOUSE
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.inputs import Inputs
 
@@ -39,6 +41,9 @@ DEFAULT_QUALITY_SCORE = 4.5
 # Orders several extract rows of one register row.
 FEED_SEQ = "feed_seq"
 
+# In a folded extract, how many consecutive rows with one key a row is the first of.
+STANDS_FOR = "stands_for"
+
 
 def products(feed: DataFrame) -> DataFrame:
     """The distinct pairs of SKU and product type."""
@@ -63,11 +68,30 @@ def order_reports(feed: DataFrame) -> DataFrame:
     return reports.withColumnRenamed(ROW_SEQ, FEED_SEQ)
 
 
+def _received_in_full(orders: DataFrame) -> DataFrame:
+    return copy_column(orders, "po_qty", "actual_receipt_qty")
+
+
 def purchase_orders(feed: DataFrame, register: DataFrame) -> DataFrame:
     """Each register row once per report on it, with the order taken as received in full."""
     orders = enrich(project(register, [ROW_SEQ, *REGISTER_COLUMNS]), order_reports(feed), ["po_id"])
-    values = [name for name in orders.columns if name not in (ROW_SEQ, FEED_SEQ)]
-    return copy_column(orders.select(ROW_SEQ, FEED_SEQ, *values), "po_qty", "actual_receipt_qty")
+    values = orders.drop(ROW_SEQ, FEED_SEQ).columns
+    return _received_in_full(orders.select(ROW_SEQ, FEED_SEQ, *values))
+
+
+def folded_purchase_orders(feed: DataFrame, register: DataFrame) -> DataFrame:
+    """``purchase_orders`` with only the first row of each register row, and their number.
+
+    An id that is frequent in both sources, as the null id is, makes the full extract grow with
+    the square of the data. Loads and checks never look past a register row's first report, and
+    count the others through ``stands_for``, so this form gives the same results in linear time.
+    """
+    first_reports = keep_first(
+        order_reports(feed), ["po_id"], [FEED_SEQ], **{STANDS_FOR: F.count("*")}
+    )
+    orders = project(register, [ROW_SEQ, *REGISTER_COLUMNS])
+    orders = lookup(orders, first_reports.drop(FEED_SEQ), ["po_id"], match_nulls=True)
+    return fill_nulls(_received_in_full(orders), STANDS_FOR, 1)
 
 
 def inventory(feed: DataFrame) -> DataFrame:
@@ -87,14 +111,18 @@ def demand(feed: DataFrame) -> DataFrame:
 
 
 def build_extracts(
-    feed: DataFrame, register: DataFrame | None, tables: Iterable[str] = TABLES
+    feed: DataFrame, register: DataFrame | None, tables: Iterable[str] = TABLES, folded: bool = True
 ) -> dict[str, DataFrame]:
-    """Plan the extracts of the named tables. Only that of purchase orders needs the register."""
+    """Plan the extracts of the named tables. Only that of purchase orders needs the register.
+
+    Turn ``folded`` off for extracts that go to another tool; see ``folded_purchase_orders``.
+    """
+    orders = folded_purchase_orders if folded else purchase_orders
     builders = {
         "product": products,
         "warehouse": warehouses,
         "vendor": vendors,
-        "purchase_order": lambda rows: purchase_orders(rows, register),
+        "purchase_order": lambda rows: orders(rows, register),
         "inventory": inventory,
         "shipment": shipments,
         "demand": demand,
@@ -102,10 +130,12 @@ def build_extracts(
     return {table: builders[table](feed) for table in tables}
 
 
-def extracts_of(inputs: Inputs, tables: Collection[str] = TABLES) -> dict[str, DataFrame]:
+def extracts_of(
+    inputs: Inputs, tables: Collection[str] = TABLES, folded: bool = True
+) -> dict[str, DataFrame]:
     """Plan the extracts of the named tables from the sources in a data folder."""
     register = inputs.register() if "purchase_order" in tables else None
-    return build_extracts(inputs.feed(), register, tables)
+    return build_extracts(inputs.feed(), register, tables, folded)
 
 
 def order_columns(extract: DataFrame) -> list[str]:
@@ -113,6 +143,11 @@ def order_columns(extract: DataFrame) -> list[str]:
     return [ROW_SEQ, FEED_SEQ] if FEED_SEQ in extract.columns else [ROW_SEQ]
 
 
+def row_weight(extract: DataFrame) -> Column:
+    """How many rows each row of an extract counts as, which is 1 unless it is folded."""
+    return F.col(STANDS_FOR) if STANDS_FOR in extract.columns else F.lit(1).cast("bigint")
+
+
 def write_extracts(extracts: Mapping[str, DataFrame], folder: CsvFolder) -> dict[str, int]:
     """Overwrite the CSV extracts and return the rows written per table.
 
@@ -126,31 +161,38 @@ def write_extracts(extracts: Mapping[str, DataFrame], folder: CsvFolder) -> dict
     return dict(zip(extracts, in_parallel(folder.spark, write, extracts)))
 
 
-def read_extracts(folder: CsvFolder, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
-    """Read CSV extracts by column name with their declared types; missing ones are left out."""
+def extract_types(spec: TableSpec) -> dict[str, str]:
+    """The types to read a table's CSV extract with.
+
+    Dates are left as they come, perhaps with a time: the load cuts them after removing repeats.
+    """
+    declared = {name: kind for name, kind in spec.columns.items() if kind != "date"}
+    return {**declared, STANDS_FOR: "bigint"}
 
-    def read(table: str) -> tuple[str, DataFrame | None]:
-        spec, name = TABLES[table], EXTRACT_NAMES[table]
-        types = {column: FEED_COLUMNS.get(column, kind) for column, kind in spec.columns.items()}
-        if any(types[column] != "string" for column in spec.key) and folder.is_foreign(name):
-            # Another tool's dates may carry times. The load must see them to notice key clashes.
-            types |= dict.fromkeys(spec.key, "string")
-        return table, folder.read_optional(name, types)
 
-    found = in_parallel(folder.spark, read, tables)
-    return {table: rows for table, rows in found if rows is not None}
+def read_extracts(folder: CsvFolder, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+    """Read CSV extracts by column name with their declared types; missing ones are left out."""
+    found = {
+        table: folder.read_optional(EXTRACT_NAMES[table], extract_types(TABLES[table]))
+        for table in tables
+    }
+    return {table: rows for table, rows in found.items() if rows is not None}
 
 
 def describe_extracts(folder: CsvFolder) -> DataFrame:
     """Read the extracts back and count the rows and nulls of every written column."""
 
     def describe(rows: DataFrame) -> DataFrame:
-        columns = ", ".join(
-            f"struct({literal(name)} AS column_name, {position} AS column_position,"
-            f" count(*) AS row_count, count(*) - count({quoted(name)}) AS null_count)"
+        columns = (
+            F.struct(
+                F.lit(name).alias("column_name"),
+                F.lit(position).alias("column_position"),
+                F.count("*").alias("row_count"),
+                F.count_if(named(name).isNull()).alias("null_count"),
+            )
             for position, name in enumerate(rows.drop(ROW_SEQ).columns, start=1)
         )
-        return rows.selectExpr(f"inline(array({columns}))")
+        return rows.select(F.inline(F.array(*columns)))
 
     written = read_extracts(folder)
     return union_labelled(

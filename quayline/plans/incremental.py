@@ -6,26 +6,21 @@ Each job publishes once, at its end, and changes nothing when it is run again on
 from __future__ import annotations
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
-from quayline.frames import derive, small_frame
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.rules import TableSpec, required
-from quayline.model.tables import INVENTORY, TABLES
+from quayline.frames import small_frame
 from quayline.operators.dedup import keep_last
-from quayline.operators.integrity import (
-    BROKEN_RULES,
-    audit_time,
-    with_broken_rules,
-    with_parent_flags,
-)
+from quayline.operators.integrity import BROKEN_RULES, audit_time
 from quayline.operators.joins import flag_known
 from quayline.operators.merge import CHANGE_KINDS, merge_by_key
 from quayline.operators.shaping import project
+from quayline.plans.inspection import row_counts
 from quayline.plans.loading import stage_tables
 from quayline.plans.staging import (
     SKIPPED,
@@ -33,11 +28,18 @@ from quayline.plans.staging import (
     judge_first_rows,
     quarantine_name,
     stage_judged,
+    with_violations,
 )
-from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, Release, SortedOutput, Store
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.rules import TableSpec, required
+from quayline.schema.tables import INVENTORY, TABLES
+from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, Release, SplitOutput, Store
 
 log = logging.getLogger(__name__)
 
+# A stock reading must keep the inventory table's rules and say which day it is of.
+_STOCK_READING = replace(INVENTORY, rules=(*required("date"), *INVENTORY.rules))
+
 
 def skipped_name(table: str) -> str:
     """The internal table that lists the keys which the last append found already stored."""
@@ -52,21 +54,23 @@ def append_rows(
     Columns are matched by name and unknown ones are refused. ``rows`` needs ``row_seq``.
     """
     release = store.current().with_created([spec])
-    judged = judge_first_rows(rows, spec, {name: release.read(name) for name in spec.parents})
+    judged = judge_first_rows(rows, spec, release)
     judged = flag_known(judged, release.read(spec.name), spec.key, "_stored", match_nulls=True)
-    judged = derive(judged, **{OUTCOME: f"IF(_stored, '{SKIPPED}', {OUTCOME})"}).drop("_stored")
+    outcome = F.when(F.col("_stored"), SKIPPED).otherwise(F.col(OUTCOME))
+    judged = judged.withColumn(OUTCOME, outcome).drop("_stored")
     staged = stage_judged(store, spec, judged, load_time)
     set_aside = {
         quarantine_name(spec.name): staged.quarantine(),
         skipped_name(spec.name): staged.output.table(SKIPPED, columns=spec.key),
     }
-    release.with_appended({spec.name: staged.loaded()}).with_tables(set_aside).publish()
+    draft = release.with_appended({spec.name: staged.loaded()}).with_tables(set_aside)
+    draft.publish(appended={spec.name: staged.audit()})
     return staged
 
 
 def _stage_merge(
     release: Release, spec: TableSpec, incoming: DataFrame, load_time: datetime | None
-) -> SortedOutput:
+) -> SplitOutput:
     merged = merge_by_key(release.read(spec.name), incoming, spec, load_time)
     output = release.store.stage_by_outcome(
         spec.name, merged.withColumnRenamed("change_kind", OUTCOME), CHANGE_KINDS, spec.key
@@ -86,21 +90,21 @@ def merge_extracts(
     release = store.current().with_created(TABLES.values())
     incoming = stage_tables(release, extracts)
 
-    def merge(table: StagedTable) -> SortedOutput:
+    def merge(table: StagedTable) -> SplitOutput:
         return _stage_merge(release, table.spec, table.loaded().read(spark), load_time)
 
     outputs = dict(zip(incoming, in_parallel(spark, merge, incoming.values())))
     tables = {name: output.table(*CHANGE_KINDS) for name, output in outputs.items()}
     quarantines = {quarantine_name(name): table.quarantine() for name, table in incoming.items()}
-    after = release.with_tables(tables | quarantines).publish()
+    counts = {name: output.counts for name, output in outputs.items()}
+    after = release.with_tables(tables | quarantines).publish(merged=counts)
 
     changes = small_frame(
         spark,
-        [(name, *map(output.counts.get, CHANGE_KINDS)) for name, output in outputs.items()],
+        [(name, *map(counts[name].get, CHANGE_KINDS)) for name in counts],
         {"table_name": "string", **{f"{kind}_rows": "bigint" for kind in CHANGE_KINDS}},
     )
-    counts = after.row_counts().withColumnRenamed("row_count", "rows_after")
-    return changes.join(counts, "table_name")
+    return changes.join(row_counts(rows_after=after), "table_name")
 
 
 def upsert_inventory(store: Store, feed: DataFrame, load_time: datetime | None = None) -> DataFrame:
@@ -109,30 +113,28 @@ def upsert_inventory(store: Store, feed: DataFrame, load_time: datetime | None =
     Unlike a load, this judges all readings and then takes the one with the latest date, so a bad
     or late row hides no good one. Returns the new table with each row's ``change_kind``.
     """
-    spark, release, links = store.spark, store.current(), INVENTORY.foreign_keys
-    readings = with_parent_flags(
-        project(feed, [ROW_SEQ, "date", *INVENTORY.columns]),
-        links,
-        {name: release.read(name) for name in INVENTORY.parents},
-    )
-    rules = [*required("date"), *INVENTORY.rules, *(link.rule for link in links)]
-    readings = with_broken_rules(readings, rules).drop(*(link.flag for link in links))
-    latest = keep_last(readings.where(f"{BROKEN_RULES} IS NULL"), INVENTORY.key, ["date", ROW_SEQ])
+    release, name = store.current(), INVENTORY.name
+    readings = project(feed, [ROW_SEQ, "date", *INVENTORY.columns])
+    readings = with_violations(readings, _STOCK_READING, release)
+    is_usable = F.col(BROKEN_RULES).isNull()
+    latest = keep_last(readings.where(is_usable), INVENTORY.key, ["date", ROW_SEQ])
 
-    quarantine = quarantine_name(INVENTORY.name)
     steps = (
         lambda: _stage_merge(release, INVENTORY, latest, load_time),
-        lambda: store.stage(quarantine, readings.where(f"{BROKEN_RULES} IS NOT NULL")),
+        lambda: store.stage(quarantine_name(name), readings.where(~is_usable)),
     )
-    merged, unusable = in_parallel(spark, lambda step: step(), steps)
-    tables = {INVENTORY.name: merged.table(*CHANGE_KINDS), quarantine: unusable}
-    release.with_tables(tables).publish()
-    return merged.read(spark).withColumnRenamed(OUTCOME, "change_kind")
+    merged, unusable = in_parallel(store.spark, lambda step: step(), steps)
+    tables = {name: merged.table(*CHANGE_KINDS), quarantine_name(name): unusable}
+    release.with_tables(tables).publish(merged={name: merged.counts})
+    return merged.read(store.spark).withColumnRenamed(OUTCOME, "change_kind")
 
 
-def compact(store: Store, name: str) -> Release:
-    """Rewrite a table that many appends have scattered over small files; its rows stay the same."""
+def compact(store: Store, name: str, sort_by: Sequence[str] = ()) -> Release:
+    """Rewrite a table that many appends have scattered over small files; its rows stay the same.
+
+    The files are sorted by ``sort_by`` or else by the table's key, if it has one.
+    """
     release = store.current()
-    rows = release.read(name)
-    rows = rows.orderBy(*TABLES[name].key) if name in TABLES else rows.hint("rebalance")
-    return release.with_tables({name: store.stage(name, rows)}).publish()
+    rows, order = release.read(name), sort_by or (TABLES[name].key if name in TABLES else ())
+    rows = rows.orderBy(*order) if order else rows.hint("rebalance")
+    return release.with_tables({name: store.stage(name, rows)}).publish(compacted=name)

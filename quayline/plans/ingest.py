@@ -1,34 +1,35 @@
 """Read senders' CSV files, whose columns and spellings vary, by each file's own header.
 
-A header is resolved once per file into field positions, which are joined to the file's lines.
-Everything else is row-by-row work in built-in expressions.
+A header is resolved into field positions, which are joined to the file's lines. Everything else
+is row-by-row work in built-in expressions.
 """
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Iterable, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from quayline.frames import derive, summarize
+from quayline.frames import ColumnTypes
 from quayline.functions import csv_text
-from quayline.functions.sql_text import is_in, literal, quoted
-from quayline.model.feeds import CSV_DATE_COLUMNS, CSV_SOURCES, ROW_SEQ
-from quayline.model.rules import TableSpec
+from quayline.functions.columns import aliased, choose
 from quayline.operators.integrity import BROKEN_RULES, unique_rule
-from quayline.operators.joins import lookup
-from quayline.operators.shaping import to_dates
+from quayline.operators.shaping import drop_nulls, to_dates
 from quayline.plans.loading import LoadOptions, load_tables
 from quayline.plans.staging import LOADED, StagedTable
+from quayline.schema.feeds import CSV_DATE_COLUMNS, CSV_SOURCES, ROW_SEQ
+from quayline.schema.rules import TableSpec
 from quayline.sources.raw_files import FILE_KEY, RawFiles
-from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, SortedOutput, Store, StoredTable
+from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, SplitOutput, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
-Sources = Mapping[str, Mapping[str, str]]
+# The declared columns of each source.
+Sources = Mapping[str, ColumnTypes]
 
 LINE_KEY = ["file_name", "line_number"]
 FAULT_COLUMNS = ["reason", "column_name", "bad_value", "line"]
@@ -37,6 +38,9 @@ FAULT_COLUMNS = ["reason", "column_name", "bad_value", "line"]
 EMPTY = "empty_line"
 UNREADABLE = "unreadable_line"
 
+# The place among a line's cells of a column that the file, or its source, lacks.
+ABSENT = -1
+
 
 def raw_table_name(source: str) -> str:
     """The table that holds a source's typed rows before any store rule is applied."""
@@ -48,100 +52,104 @@ def unreadable_name(table: str) -> str:
     return f"{INTERNAL_PREFIX}unreadable_{table}"
 
 
-def _text_array(values: Collection[str]) -> str:
-    return f"array({', '.join(map(literal, values))})"
-
-
 def _all_columns(sources: Sources) -> dict[str, str]:
     return {name: kind for columns in sources.values() for name, kind in columns.items()}
 
 
-def _with_declared(headers: DataFrame, sources: Sources) -> DataFrame:
-    """Keep the files of the given sources and list each one's ``declared`` column names."""
-    cases = " ".join(f"WHEN {literal(name)} THEN {_text_array(sources[name])}" for name in sources)
-    return derive(
-        headers.where(is_in("source_name", sources)), declared=f"CASE source_name {cases} END"
-    )
+def _declared_names(sources: Sources) -> Column:
+    """The names of the columns that a file's source declares."""
+    return choose(F.col("source_name"), {name: F.lit(list(sources[name])) for name in sources})
+
+
+def _places(names: Iterable[str], declared: Column) -> Column:
+    """For each name, the index of its leftmost field in the file's header, or ``ABSENT``."""
+
+    def place(name: Column) -> Column:
+        index = F.array_position("header", name).cast("int") - 1
+        return F.when(F.array_contains(declared, name), index).otherwise(ABSENT)
+
+    return F.transform(F.lit(list(names)), place)
 
 
 def _with_cells(lines: DataFrame) -> DataFrame:
     """Add ``cells``: the line's fields, null where missing; null itself if quoting is broken."""
-    cells = f"transform({csv_text.split_fields('line')}, cell -> {csv_text.null_if_missing('cell')})"
+    fields = csv_text.split_fields(F.col("line"))
+    cells = F.transform(fields, lambda field: csv_text.null_if_missing(field))
     # Passing through a generator stops the optimizer from repeating the split in later filters.
-    return lines.selectExpr("*", f"explode(array({cells})) AS cells")
+    return lines.withColumn("cells", F.explode(F.array(cells)))
 
 
-def _judge_lines(raw: RawFiles, sources: Sources) -> DataFrame:
-    """Split each line and add why it cannot be read, if so: ``reason``, the column and its text.
+def _first_invalid(places: str, kind: str) -> Column:
+    """The lowest of ``places`` whose cell is neither missing nor a value of the type."""
 
-    ``places`` gives the index in ``cells`` of each of the sources' columns, or -1 if the file or
-    its source lacks it.
-    """
-    columns = _all_columns(sources)
-    kinds = sorted(set(columns.values()) - {"string"})
+    def is_invalid(place: Column) -> Column:
+        cell = F.get("cells", place)
+        return cell.isNotNull() & ~csv_text.is_valid(cell, kind)
 
-    def places(names: Collection[str]) -> str:
-        place = "IF(array_contains(declared, name), int(array_position(header, name)) - 1, -1)"
-        return f"transform({_text_array(names)}, name -> {place})"
+    return F.array_min(F.filter(places, is_invalid))
 
-    def checked_places(kind: str) -> str:
-        names = [name for name in columns if columns[name] == kind]
-        return f"array_remove({places(names)}, -1) AS {kind}_places"
 
-    def first_invalid(kind: str) -> str:
-        cell = "get(cells, place)"
-        invalid = f"{cell} IS NOT NULL AND NOT {csv_text.is_valid(cell, kind)}"
-        return f"array_min(filter({kind}_places, place -> {invalid}))"
+def _judge_lines(raw: RawFiles, sources: Sources) -> DataFrame:
+    """Split each line and add why it cannot be read, if so: ``reason``, the column and its text.
 
-    layouts = _with_declared(raw.headers, sources).selectExpr(
-        *FILE_KEY,
-        "size(header) AS width",
-        f"{places(columns)} AS places",
-        *map(checked_places, kinds),
+    ``places`` gives the index in ``cells`` of each of the sources' columns.
+    """
+    columns, declared = _all_columns(sources), _declared_names(sources)
+    checked_places, invalid_places = {}, []
+    for kind in sorted(set(columns.values()) - {"string"}):
+        names = (name for name in columns if columns[name] == kind)
+        checked_places[f"{kind}_places"] = F.array_remove(_places(names, declared), ABSENT)
+        invalid_places.append(_first_invalid(f"{kind}_places", kind))
+    lines = raw.of_sources(sources).data_lines(
+        width=F.size("header"), places=_places(columns, declared), **checked_places
     )
-    lines = _with_cells(lookup(raw.lines, layouts, FILE_KEY, "inner"))
-    lines = derive(lines, well_formed="array_size(cells) <=> width")
-    leftmost = ", ".join(["int(NULL)", "int(NULL)", *map(first_invalid, kinds)])
-    lines = derive(lines, bad_place=f"IF(well_formed, least({leftmost}), NULL)")
-    return derive(
-        lines,
-        reason="""CASE
-            WHEN line = '' THEN NULL
-            WHEN NOT well_formed THEN 'malformed'
-            WHEN bad_place IS NOT NULL THEN 'bad_value' END""",
-        column_name=f"get({_text_array(columns)}, int(array_position(places, bad_place)) - 1)",
-        bad_value="get(cells, bad_place)",
+
+    well_formed, bad_place = F.array_size("cells").eqNullSafe(F.col("width")), F.col("bad_place")
+    leftmost_invalid = F.array_min(F.array(*invalid_places)).cast("int")
+    reason = (
+        F.when(F.col("line") == "", None)
+        .when(~well_formed, "malformed")
+        .when(bad_place.isNotNull(), "bad_value")
     )
+    bad_column = F.array_position("places", bad_place).cast("int") - 1
+    fault = {
+        "reason": reason,
+        "column_name": F.get(F.lit(list(columns)), bad_column),
+        "bad_value": F.get("cells", bad_place),
+    }
+    checked = _with_cells(lines).withColumn("bad_place", F.when(well_formed, leftmost_invalid))
+    return checked.withColumns(fault)
 
 
 def rejected_lines(raw: RawFiles, sources: Sources = CSV_SOURCES) -> DataFrame:
     """The lines that are malformed or hold a bad value, with the leftmost such value."""
-    judged = _judge_lines(raw, sources)
-    return judged.where("reason IS NOT NULL").select("source_name", *LINE_KEY, *FAULT_COLUMNS)
+    faulty = drop_nulls(_judge_lines(raw, sources), ["reason"])
+    return faulty.select("source_name", *LINE_KEY, *FAULT_COLUMNS)
 
 
 def infer_schemas(raw: RawFiles, date_columns: Collection[str] = CSV_DATE_COLUMNS) -> DataFrame:
     """Infer the type of every column of every file from all of its well-formed lines."""
-    widths = raw.headers.selectExpr(*FILE_KEY, "size(header) AS width")
-    lines = _with_cells(lookup(raw.lines.where("line != ''"), widths, FILE_KEY, "inner"))
-    cells = lines.where("array_size(cells) = width").selectExpr(
-        *FILE_KEY, "posexplode(cells) AS (place, cell)"
-    )
-    evidence = summarize(
-        cells,
-        [*FILE_KEY, "place"],
-        fits=f"bit_and({csv_text.fitting_types('cell')})",
-        present="count(cell)",
-        missing="count_if(cell IS NULL)",
+    lines, cell = raw.data_lines(width=F.size("header")), F.col("cell")
+    evidence = (
+        _with_cells(lines.where(F.col("line") != ""))
+        .where(F.array_size("cells") == F.col("width"))
+        .select(*FILE_KEY, F.posexplode("cells").alias("place", "cell"))
+        .groupBy(*FILE_KEY, "place")
+        .agg(
+            F.bit_and(csv_text.fitting_types(cell)).alias("fits"),
+            F.count(cell).alias("value_count"),
+            F.count_if(cell.isNull()).alias("missing_count"),
+        )
     )
-    columns = raw.headers.selectExpr(*FILE_KEY, "posexplode(header) AS (place, column_name)")
-    return columns.join(evidence, [*FILE_KEY, "place"], "left").selectExpr(
+    columns = raw.headers().select(*FILE_KEY, F.posexplode("header").alias("place", "column_name"))
+    inferred = csv_text.inferred_type(F.col("fits"), F.col("column_name").isin(*date_columns))
+    return columns.join(evidence, [*FILE_KEY, "place"], "left").select(
         *FILE_KEY,
-        "place + 1 AS column_position",
+        (F.col("place") + 1).alias("column_position"),
         "column_name",
-        f"{csv_text.inferred_type('fits', is_in('column_name', date_columns))} AS inferred_type",
-        "coalesce(present, 0) AS value_count",
-        "coalesce(missing, 0) AS missing_count",
+        inferred.alias("inferred_type"),
+        F.zeroifnull("value_count").alias("value_count"),
+        F.zeroifnull("missing_count").alias("missing_count"),
     )
 
 
@@ -151,7 +159,7 @@ class StagedLines:
 
     sources: Sources
     headers: DataFrame
-    output: SortedOutput
+    output: SplitOutput
 
     def typed(self, source: str) -> StoredTable:
         """The accepted rows of a source, with the file and line that each came from."""
@@ -163,18 +171,20 @@ class StagedLines:
 
     def ledger(self) -> DataFrame:
         """One row per file, bare headers included, that accounts for each of its lines."""
-        measures = {
-            "data_lines": "count(*)",
-            "empty_lines": f"count_if({OUTCOME} = '{EMPTY}')",
-            "rejected_lines": f"count_if({OUTCOME} = '{UNREADABLE}')",
-            "accepted_lines": f"count_if({OUTCOME} = source_name)",
-        }
-        counts = summarize(self.output.read(self.headers.sparkSession), FILE_KEY, **measures)
-        files = _with_declared(self.headers, self.sources).selectExpr(
-            *FILE_KEY, "size(array_except(declared, header)) AS absent_columns"
-        )
-        return files.join(counts, FILE_KEY, "left").selectExpr(
-            *FILE_KEY, *(f"coalesce({name}, 0) AS {name}" for name in measures), "absent_columns"
+        outcome = F.col(OUTCOME)
+        absent = F.size(F.array_except(_declared_names(self.sources), "header"))
+        files = self.headers.select(*FILE_KEY, absent.alias("absent_columns"))
+        lines = self.output.read(files.sparkSession).select(*FILE_KEY, OUTCOME)
+        return (
+            files.unionByName(lines, allowMissingColumns=True)
+            .groupBy(*FILE_KEY)
+            .agg(
+                F.count(outcome).alias("data_lines"),
+                F.count_if(outcome == EMPTY).alias("empty_lines"),
+                F.count_if(outcome == UNREADABLE).alias("rejected_lines"),
+                F.count_if(outcome == F.col("source_name")).alias("accepted_lines"),
+                F.max("absent_columns").alias("absent_columns"),
+            )
         )
 
 
@@ -190,30 +200,23 @@ def stage_lines(
     A column that a file lacks takes its default, or null; a missing field is always null.
     Columns in ``as_text`` are checked against their type but keep their spelling.
     """
-    values = []
+    cells, places, values = F.col("cells"), F.col("places"), {}
     for index, (name, kind) in enumerate(_all_columns(sources).items()):
-        value = csv_text.convert(
-            f"get(cells, places[{index}])", "string" if name in as_text else kind
-        )
+        value = csv_text.convert(F.get(cells, places[index]), "string" if name in as_text else kind)
         if defaults and name in defaults:
-            value = f"IF(places[{index}] < 0, {literal(defaults[name])}, {value})"
-        values.append(f"{value} AS {quoted(name)}")
-    rows = _judge_lines(raw, sources).selectExpr(
-        "source_name",
-        *LINE_KEY,
-        *values,
-        "reason",
-        "column_name",
-        "bad_value",
-        "IF(reason IS NULL, NULL, line) AS line",
-        f"""CASE
-            WHEN line = '' THEN '{EMPTY}'
-            WHEN reason IS NOT NULL THEN '{UNREADABLE}'
-            ELSE source_name END AS {OUTCOME}""",
+            value = F.when(places[index] == ABSENT, defaults[name]).otherwise(value)
+        values[name] = value
+
+    line, is_faulty = F.col("line"), F.col("reason").isNotNull()
+    outcome = F.when(line == "", EMPTY).when(is_faulty, UNREADABLE).otherwise(F.col("source_name"))
+    rows = (
+        _judge_lines(raw, sources)
+        .withColumns({OUTCOME: outcome, "line": F.when(is_faulty, line)})
+        .select("source_name", *LINE_KEY, *aliased(values), *FAULT_COLUMNS, OUTCOME)
     )
     output = store.stage_by_outcome("lines", rows, [*sources, EMPTY, UNREADABLE])
     log.info("Read raw lines: %s", output.counts)
-    return StagedLines(sources, raw.headers, output)
+    return StagedLines(sources, raw.of_sources(sources).headers(), output)
 
 
 def ingest_source(store: Store, raw: RawFiles, source: str) -> DataFrame:
@@ -224,7 +227,7 @@ def ingest_source(store: Store, raw: RawFiles, source: str) -> DataFrame:
     table, release = raw_table_name(source), store.current()
     staged = stage_lines(store, raw, {source: CSV_SOURCES[source]})
     tables = {table: staged.typed(source), unreadable_name(table): staged.quarantine()}
-    return release.with_tables(tables).publish().read(table)
+    return release.with_tables(tables).publish(lines=staged.output.counts).read(table)
 
 
 @dataclass(frozen=True)
@@ -236,18 +239,17 @@ class RawLoad:
 
     def loaded_lines(self) -> DataFrame:
         """The loaded rows, each with the file and line it came from."""
-        loaded = self.staged.output.read(self.readable.sparkSession, LOADED)
+        loaded = self.staged.output.table(LOADED).read(self.readable.sparkSession)
         return loaded.select(*self.staged.spec.columns, f"{ROW_SEQ}.*")
 
     def line_outcomes(self) -> DataFrame:
         """Every readable line with its ``outcome``: duplicate, rejected, key_clash or loaded."""
         spec = self.staged.spec
-        clashed = f"{BROKEN_RULES} = {literal(unique_rule(spec.key).name)}"
-        verdicts = self.staged.output.read(self.readable.sparkSession).selectExpr(
-            f"{ROW_SEQ}.*", f"IF({clashed}, 'key_clash', {OUTCOME}) AS {OUTCOME}"
+        clashed = F.col(BROKEN_RULES) == unique_rule(spec.key).name
+        verdicts = self.staged.output.read(self.readable.sparkSession).select(
+            f"{ROW_SEQ}.*", F.when(clashed, "key_clash").otherwise(F.col(OUTCOME)).alias(OUTCOME)
         )
-        date_keys = [name for name in spec.key if spec.columns[name] == "date"]
-        lines = to_dates(self.readable, date_keys).join(verdicts, LINE_KEY, "left")
+        lines = to_dates(self.readable, spec.date_columns).join(verdicts, LINE_KEY, "left")
         return lines.fillna("duplicate", [OUTCOME])
 
 
@@ -261,9 +263,11 @@ def load_raw_files(
     """
     name = spec.name
     lines = stage_lines(store, raw, {name: CSV_SOURCES[name]}, spec.defaults, as_text=spec.key)
-    store.current().with_tables({unreadable_name(name): lines.quarantine()}).publish()
-
     readable = lines.typed(name).read(store.spark)
-    extract = readable.selectExpr(f"struct(file_name, line_number) AS {ROW_SEQ}", *spec.columns)
-    report = load_tables(store, {name: extract}, LoadOptions(load_time=load_time))
+    report = load_tables(
+        store,
+        {name: readable.select(F.struct(*LINE_KEY).alias(ROW_SEQ), *spec.columns)},
+        LoadOptions(load_time=load_time),
+        alongside={unreadable_name(name): lines.quarantine()},
+    )
     return RawLoad(readable, report.staged[name])

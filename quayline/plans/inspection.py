@@ -9,12 +9,12 @@ from dataclasses import dataclass
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
-from quayline.frames import small_frame
-from quayline.functions.sql_text import literal
-from quayline.model.tables import TABLES
+from quayline.frames import small_frame, union_all
 from quayline.operators.ordering import sort_rows
+from quayline.schema.tables import TABLES
 from quayline.sources.store import Release, Store
 
 log = logging.getLogger(__name__)
@@ -24,7 +24,7 @@ PREVIEW_ROWS = 5
 
 @dataclass(frozen=True)
 class TableReport:
-    """One table's definition, size and first rows, or the ``error`` that kept it from being read."""
+    """A table's definition, size and first rows, or the ``error`` that kept it from being read."""
 
     name: str
     definition: str
@@ -44,20 +44,37 @@ def _key(release: Release, name: str) -> Sequence[str]:
     return TABLES[name].key if name in TABLES else list(release.tables[name].columns)
 
 
+def row_counts(**releases: Release) -> DataFrame:
+    """Count every user table from its files: ``table_name``, and a column per named release."""
+    spark = next(iter(releases.values())).store.spark
+    names = {name for release in releases.values() for name in release.table_names()}
+    listed = small_frame(spark, [(name,) for name in names], {"table_name": "string"})
+    listed = listed.withColumns(dict.fromkeys(releases, F.lit(None).cast("boolean")))
+    rows = (
+        release.read(name).select(F.lit(name).alias("table_name"), F.lit(True).alias(label))
+        for label, release in releases.items()
+        for name in release.table_names()
+    )
+    counts = (F.count(label).alias(label) for label in releases)
+    return union_all([listed, *rows]).groupBy("table_name").agg(*counts)
+
+
 def list_tables(release: Release, exclude: str | None = None) -> DataFrame:
     """The user tables with their definitions, sorted, less those that match a LIKE pattern."""
     lines = [(name, _definition(release, name)) for name in release.table_names()]
     listing = small_frame(
         release.store.spark, lines, {"table_name": "string", "table_definition": "string"}
     )
-    return listing if exclude is None else listing.where(f"table_name NOT ILIKE {literal(exclude)}")
+    return listing if exclude is None else listing.where(~F.col("table_name").ilike(exclude))
 
 
 def verify_tables(release: Release) -> DataFrame:
     """Each user table's ``row_count`` and its ``column_names`` in declared order."""
     lines = [(name, ",".join(release.tables[name].columns)) for name in release.table_names()]
-    columns = {"table_name": "string", "column_names": "string"}
-    return release.row_counts().join(small_frame(release.store.spark, lines, columns), "table_name")
+    columns = small_frame(
+        release.store.spark, lines, {"table_name": "string", "column_names": "string"}
+    )
+    return row_counts(row_count=release).join(columns, "table_name")
 
 
 def preview(release: Release, name: str, limit: int = PREVIEW_ROWS) -> DataFrame:

@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
 from dataclasses import asdict, replace
 
-from quayline.model.rules import TableSpec
 from quayline.operators.integrity import audit_time
 from quayline.plans.staging import StagedTable
-from quayline.sources.files import Folder
-from quayline.sources.store import Release, SortedOutput
+from quayline.schema.tables import TABLES
+from quayline.sources.store import Release, SplitOutput
 
 
 class LoadJournal:
@@ -20,18 +20,18 @@ class LoadJournal:
     """
 
     def __init__(self, release: Release, load_id: str) -> None:
-        store = release.store
-        self._folder = Folder(store.spark, f"{store.root}/loads/{load_id}/after-{release.number}")
+        self._folder = release.store.folder.subfolder(f"loads/{load_id}/after-{release.number}")
         self._entries = set(self._folder.names())
         self.attempt = 1 + sum(entry.startswith("attempt-") for entry in self._entries)
         self._folder.add_json(f"attempt-{self.attempt}.json", {"started": str(audit_time())})
 
-    def finished(self, spec: TableSpec) -> StagedTable | None:
-        """The table as an earlier attempt staged it, if one did."""
-        if f"{spec.name}.json" not in self._entries:
-            return None
-        entry = self._folder.read_json(f"{spec.name}.json")
-        return StagedTable(spec, SortedOutput(**entry["output"]), entry["attempt"])
+    def finished(self, tables: Iterable[str]) -> dict[str, StagedTable]:
+        """Those of the tables that an earlier attempt staged."""
+        return {name: self._read(name) for name in tables if f"{name}.json" in self._entries}
+
+    def _read(self, name: str) -> StagedTable:
+        entry = self._folder.read_json(f"{name}.json")
+        return StagedTable(TABLES[name], SplitOutput(**entry["output"]), entry["attempt"])
 
     def record(self, staged: StagedTable) -> StagedTable:
         """Note durably that this attempt finished the table."""

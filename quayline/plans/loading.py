@@ -3,32 +3,34 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.concurrency import in_parallel
 from quayline.frames import small_frame, union_labelled
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.rules import TableSpec
-from quayline.model.tables import TABLES, independent_groups
 from quayline.operators.integrity import BROKEN_RULES, audit_time, key_as_text, per_broken_rule
 from quayline.plans.deletion import stage_deletion
-from quayline.plans.extracts import build_extracts, read_extracts, write_extracts
+from quayline.plans.extracts import build_extracts, extract_types, read_extracts, write_extracts
+from quayline.plans.inspection import row_counts
 from quayline.plans.journal import LoadJournal
 from quayline.plans.staging import (
-    LOADED,
     REJECTED,
     StagedTable,
     judge_first_rows,
     quarantine_name,
     stage_judged,
 )
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.rules import TableSpec
+from quayline.schema.tables import TABLES, independent_groups
+from quayline.sources.csv_files import read_csv
 from quayline.sources.csv_tables import CsvFolder
-from quayline.sources.store import Release, Store
+from quayline.sources.store import Release, Store, StoredTable
 
-_AUDIT_COUNTS = ("rows_read", "duplicate_rows", "orphan_rows", "rejected_rows", "loaded_rows")
+AUDIT_COUNTS = ("rows_read", "duplicate_rows", "orphan_rows", "rejected_rows", "loaded_rows")
 
 
 @dataclass(frozen=True)
@@ -40,20 +42,29 @@ class LoadOptions:
         recreate: Drop every table of the store first. The drop is published with the new data.
         cascade: Allow the load to delete rows of tables that it does not replace. Replacing a
             parent deletes all rows that refer to it, even if the same keys come back.
+        filters: For a column, a SQL query over the store that lists its allowed values. Rows with
+            another value are dropped as orphans, in every loaded table that has the column.
+        date_pattern: How dates that come as text are spelled, if not in ISO 8601.
         load_time: The time to stamp in the audit columns; now by default.
         load_id: Names this delivery of extracts. A load that is started again under the same
             name reuses the tables that it had finished.
-        may_finish: Asked before each table is recorded as finished; false stops the load.
+        may_finish: Asked before each table is recorded as finished; false stops the load, for
+            example because its maintenance window has closed.
     """
 
     strict: bool = False
     recreate: bool = False
     cascade: bool = False
+    filters: Mapping[str, str] = field(default_factory=dict)
+    date_pattern: str | None = None
     load_time: datetime | None = None
     load_id: str | None = None
     may_finish: Callable[[str], bool] | None = None
 
 
+DEFAULT_OPTIONS = LoadOptions()
+
+
 @dataclass(frozen=True)
 class LoadReport:
     """The store before and after a load, and the audit of each table that had an extract."""
@@ -70,19 +81,27 @@ class LoadReport:
             staged = self.staged.get(name)
             audit = staged.audit() if staged else {}
             state = ("loaded", staged.attempt) if staged else ("skipped", None)
-            lines.append((name, self.published, *state, *map(audit.get, _AUDIT_COUNTS)))
+            lines.append((name, self.published, *state, *map(audit.get, AUDIT_COUNTS)))
         columns = {
             "table_name": "string",
             "published": "boolean",
             "outcome": "string",
             "staged_in_attempt": "int",
-            **dict.fromkeys(_AUDIT_COUNTS, "bigint"),
+            **dict.fromkeys(AUDIT_COUNTS, "bigint"),
         }
-        summary = small_frame(self.after.store.spark, lines, columns)
-        for label, release in (("rows_before", self.before), ("rows_after", self.after)):
-            counts = release.row_counts().withColumnRenamed("row_count", label)
-            summary = summary.join(counts, "table_name", "left").fillna(0, [label])
-        return summary
+        audits = small_frame(self.after.store.spark, lines, columns)
+        counts = row_counts(rows_before=self.before, rows_after=self.after)
+        return audits.join(counts, "table_name", "left").fillna(0, ["rows_before", "rows_after"])
+
+    def rejections(self) -> DataFrame:
+        """One row per rejected row and rule that it breaks, read from the written quarantines."""
+
+        def keys(table: StagedTable) -> DataFrame:
+            rows = table.quarantine().read(self.after.store.spark)
+            return rows.select(ROW_SEQ, *key_as_text(table.spec.key), BROKEN_RULES)
+
+        rejected = {name: keys(table) for name, table in self.staged.items()}
+        return per_broken_rule(union_labelled(rejected, "table_name"))
 
 
 class LoadRefused(RuntimeError):
@@ -103,35 +122,27 @@ class CascadeNotAllowed(RuntimeError):
 
 
 def stage_tables(
-    release: Release, extracts: Mapping[str, DataFrame], options: LoadOptions = LoadOptions()
+    release: Release, extracts: Mapping[str, DataFrame], options: LoadOptions = DEFAULT_OPTIONS
 ) -> dict[str, StagedTable]:
     """Judge and write the extracts without publishing them.
 
     References are checked against the staged parent or, if it has no extract, the one in
     ``release``. In a strict load a violating parent still counts, so each fault is reported once.
     """
-    store, spark, load_time = release.store, release.store.spark, audit_time(options.load_time)
+    store, load_time = release.store, audit_time(options.load_time)
     journal = LoadJournal(release, options.load_id) if options.load_id else None
-    usable = (LOADED, REJECTED) if options.strict else (LOADED,)
-    staged: dict[str, StagedTable] = {}
-
-    def parent(name: str) -> DataFrame:
-        if name not in staged:
-            return release.read(name)
-        return staged[name].output.table(*usable, columns=TABLES[name].key).read(spark)
+    staged = journal.finished(extracts) if journal else {}
 
-    def stage(spec: TableSpec) -> StagedTable:
-        parents = {name: parent(name) for name in spec.parents}
-        judged = judge_first_rows(extracts[spec.name], spec, parents)
+    def stage(so_far: Release, spec: TableSpec) -> StagedTable:
+        rows = extracts[spec.name]
+        judged = judge_first_rows(rows, spec, so_far, options.filters, options.date_pattern)
         return stage_judged(store, spec, judged, load_time)
 
-    for name in extracts:
-        if name not in TABLES:
-            raise ValueError(f"The store has no table named {name}")
-        if journal and (finished := journal.finished(TABLES[name])):
-            staged[name] = finished
     for group in independent_groups(extracts.keys() - staged.keys()):
-        for table in in_parallel(spark, stage, group):
+        so_far = release.with_tables(
+            {name: table.loaded(with_rejected=options.strict) for name, table in staged.items()}
+        )
+        for table in in_parallel(store.spark, partial(stage, so_far), group):
             name = table.spec.name
             if options.may_finish and not options.may_finish(name):
                 raise LoadStopped(f"Stopped before {name} was finished")
@@ -140,16 +151,21 @@ def stage_tables(
 
 
 def load_tables(
-    store: Store, extracts: Mapping[str, DataFrame], options: LoadOptions = LoadOptions()
+    store: Store,
+    extracts: Mapping[str, DataFrame],
+    options: LoadOptions = DEFAULT_OPTIONS,
+    alongside: Mapping[str, StoredTable] | None = None,
 ) -> LoadReport:
     """Replace the tables that have an extract, creating any of the seven that is missing.
 
     Each extract needs a ``row_seq`` column for its order. Rejected rows go to the table's
-    quarantine, which is published in the same release.
+    quarantine, which is published in the same release, as are any tables ``alongside``.
     """
+    if unknown := extracts.keys() - TABLES.keys():
+        raise ValueError(f"The store has no table named {', '.join(sorted(unknown))}")
     before = store.current()
     base = (before.without_tables() if options.recreate else before).with_created(TABLES.values())
-    deletion = stage_deletion(base, cleared=extracts.keys() & TABLES.keys())
+    deletion = stage_deletion(base, cleared=extracts.keys())
     if deletion.counts() and not options.cascade:
         raise CascadeNotAllowed(f"The load would also delete rows: {deletion.counts()}")
 
@@ -157,14 +173,24 @@ def load_tables(
     if options.strict and any(table.output.counts[REJECTED] for table in staged.values()):
         raise LoadRefused(LoadReport(before, store.current(), staged, published=False))
 
-    tables = {name: table.loaded() for name, table in staged.items()}
-    quarantines = {quarantine_name(name): table.quarantine() for name, table in staged.items()}
-    after = deletion.draft.with_tables(tables | quarantines).publish()
+    tables = dict(alongside or {})
+    for name, table in staged.items():
+        tables |= {name: table.loaded(), quarantine_name(name): table.quarantine()}
+    audits = {name: table.audit() for name, table in staged.items()}
+    after = deletion.draft.with_tables(tables).publish(loaded=audits, deleted=deletion.counts())
     return LoadReport(before, after, staged, published=True)
 
 
+def load_csv(
+    store: Store, table: str, path: str, options: LoadOptions = DEFAULT_OPTIONS
+) -> LoadReport:
+    """Replace one table from a header CSV file of any name."""
+    rows = read_csv(store.spark, path, extract_types(TABLES[table]))
+    return load_tables(store, {table: rows}, options)
+
+
 def load_store(
-    spark: SparkSession, extract_dir: str, store_dir: str, options: LoadOptions = LoadOptions()
+    spark: SparkSession, extract_dir: str, store_dir: str, options: LoadOptions = DEFAULT_OPTIONS
 ) -> LoadReport:
     """Load the CSV extracts of a folder. A table whose extract is missing is skipped."""
     extracts = read_extracts(CsvFolder(spark, extract_dir))
@@ -176,21 +202,9 @@ def extract_and_load(
     register: DataFrame,
     extract_dir: str,
     store_dir: str,
-    options: LoadOptions = LoadOptions(),
+    options: LoadOptions = DEFAULT_OPTIONS,
 ) -> LoadReport:
     """Go from the raw sources to a loaded store: write the seven extracts and load them."""
     spark = feed.sparkSession
     write_extracts(build_extracts(feed, register), CsvFolder(spark, extract_dir))
     return load_store(spark, extract_dir, store_dir, options)
-
-
-def rejections(spark: SparkSession, staged: Mapping[str, StagedTable]) -> DataFrame:
-    """One row per rejected row and rule that it breaks, read from the written quarantines."""
-
-    def keys(table: StagedTable) -> DataFrame:
-        rows = table.quarantine().read(spark)
-        return rows.selectExpr(ROW_SEQ, *key_as_text(table.spec.key), BROKEN_RULES)
-
-    return per_broken_rule(
-        union_labelled({name: keys(table) for name, table in staged.items()}, "table_name")
-    )

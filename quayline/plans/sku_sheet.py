@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.model.feeds import feed_columns
-from quayline.model.rules import ALLOWED, BOUNDS
-from quayline.model.tables import feed_rules
+from quayline.functions.columns import aliased
 from quayline.operators.integrity import with_broken_columns
 from quayline.operators.shaping import conform
+from quayline.schema.feeds import feed_columns
+from quayline.schema.rules import ALLOWED, BOUNDS
+from quayline.schema.tables import feed_rules
 
 # Sheet columns that the feed calls something else.
 FEED_NAMES = {
@@ -61,12 +62,6 @@ def breakdown(sheet: DataFrame) -> DataFrame:
         "revenue": F.sum("revenue_generated"),
         "transport_cost": F.sum("costs"),
     }
-    totals = (
-        sheet.distinct()
-        .cube(*BREAKDOWN_DIMENSIONS)
-        .agg(
-            F.grouping_id().cast("int").alias("total_level"),
-            *(measure.alias(name) for name, measure in measures.items()),
-        )
-    )
+    level = F.grouping_id().cast("int").alias("total_level")
+    totals = sheet.distinct().cube(*BREAKDOWN_DIMENSIONS).agg(level, *aliased(measures))
     return totals.select("total_level", *BREAKDOWN_DIMENSIONS, *measures)

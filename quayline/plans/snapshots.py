@@ -7,7 +7,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from quayline.concurrency import in_parallel
-from quayline.frames import column_types
 from quayline.operators.joins import keep_known
 from quayline.operators.sampling import stratified_sample
 from quayline.operators.shaping import drop_nulls
@@ -49,6 +48,6 @@ def write_snapshot(tables: Mapping[str, DataFrame], folder: CsvFolder) -> dict[s
 
     def write(name: str) -> DataFrame:
         folder.overwrite(name, tables[name])
-        return folder.read(name, column_types(tables[name]))
+        return folder.read(name).select(*tables[name].columns)
 
     return dict(zip(tables, in_parallel(folder.spark, write, tables)))

@@ -11,12 +11,11 @@ from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
-from quayline.frames import column_types, derive
+from quayline.functions.columns import named
 from quayline.functions.csv_text import convert
-from quayline.functions.sql_text import literal, quoted
-from quayline.model.rules import AUDIT_COLUMNS, TableSpec
 from quayline.operators.dedup import keep_first
 from quayline.operators.integrity import (
     BROKEN_RULES,
@@ -25,15 +24,25 @@ from quayline.operators.integrity import (
     with_broken_rules,
     with_parent_flags,
 )
+from quayline.operators.joins import FAILED_FILTER, with_failed_filter
 from quayline.operators.shaping import (
     ColumnMismatch,
     conform,
     convert_or_fail,
     nan_to_null,
     require_columns,
+    to_dates,
+)
+from quayline.plans.extracts import STANDS_FOR, order_columns
+from quayline.schema.rules import AUDIT_COLUMNS, TableSpec
+from quayline.sources.store import (
+    INTERNAL_PREFIX,
+    OUTCOME,
+    Release,
+    SplitOutput,
+    Store,
+    StoredTable,
 )
-from quayline.plans.extracts import order_columns
-from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, SortedOutput, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
@@ -42,9 +51,7 @@ LOADED = "loaded"
 REJECTED = "rejected"
 ORPHAN = "orphan"
 SKIPPED = "skipped"
-
-# How many input rows had the key.
-KEY_ROWS = "key_rows"
+OUTCOMES = (ORPHAN, SKIPPED, REJECTED, LOADED)
 
 
 def quarantine_name(table: str) -> str:
@@ -57,86 +64,116 @@ class StagedTable:
     """A table's judged input: written and counted, but not yet published."""
 
     spec: TableSpec
-    output: SortedOutput
+    output: SplitOutput
     attempt: int = 1
 
     def audit(self) -> dict[str, int]:
         """Account for every input row: ``rows_read`` is the sum of the other counts."""
         counts = self.output.counts
-        first_rows = {f"{name}_rows": counts[name] for name in (ORPHAN, SKIPPED, REJECTED, LOADED)}
+        first_rows = {f"{outcome}_rows": counts[outcome] for outcome in OUTCOMES}
         return {
             "rows_read": counts["rows_read"],
             "duplicate_rows": counts["rows_read"] - sum(first_rows.values()),
             **first_rows,
         }
 
-    def loaded(self) -> StoredTable:
-        """The accepted rows, with the table's own columns only."""
-        return self.output.table(LOADED, columns=self.spec.stored_columns)
+    def loaded(self, with_rejected: bool = False) -> StoredTable:
+        """The accepted rows, and on request the rejected ones, in the table's own columns."""
+        outcomes = (LOADED, REJECTED) if with_rejected else (LOADED,)
+        return self.output.table(*outcomes, columns=self.spec.stored_columns)
 
     def quarantine(self) -> StoredTable:
         """The rejected rows, whole, with their input position and ``broken_rules``."""
-        columns = [name for name in self.output.columns if name not in (KEY_ROWS, *AUDIT_COLUMNS)]
+        columns = [name for name in self.output.columns if name not in (STANDS_FOR, *AUDIT_COLUMNS)]
         return self.output.table(REJECTED, columns=columns)
 
 
 def _align(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Match input columns to the table's by name, filling absent ones and refusing others."""
-    order, types = order_columns(rows), column_types(rows)
+    order, types = order_columns(rows), dict(rows.dtypes)
     require_columns(rows, order)
-    unknown = [name for name in types if name not in (*order, *spec.stored_columns)]
+    columns = {**{name: types[name] for name in order}, **spec.columns, STANDS_FOR: "bigint"}
+    unknown = [name for name in types if name not in columns and name not in AUDIT_COLUMNS]
     if unknown:
         raise ColumnMismatch(f"Table {spec.name} has no column named {', '.join(unknown)}")
-    return conform(rows, {**{name: types[name] for name in order}, **spec.columns}, spec.defaults)
+    return conform(rows, columns, {**spec.defaults, STANDS_FOR: 1})
 
 
-def _to_declared_types(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """Convert through text, which drops the time from a date but refuses to cut off a fraction."""
-    types = column_types(rows)
+def _to_declared_types(rows: DataFrame, spec: TableSpec, date_pattern: str | None) -> DataFrame:
+    """Drop the time from dates. Other values pass through text, so no fraction is cut off."""
+    dated = to_dates(rows, spec.date_columns, date_pattern)
     conversions = {
-        name: convert(f"string({quoted(name)})", kind)
-        for name, kind in spec.columns.items()
-        if types[name] != kind
+        name: convert(named(name).cast("string"), spec.columns[name])
+        for name, kind in dated.dtypes
+        if spec.columns.get(name, kind) != kind
     }
-    return nan_to_null(convert_or_fail(rows, conversions))
+    return nan_to_null(convert_or_fail(dated, conversions))
+
 
+def with_violations(rows: DataFrame, spec: TableSpec, release: Release) -> DataFrame:
+    """Add ``broken_rules`` under the table's rules, with its parents as ``release`` has them.
 
-def judge(rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]) -> DataFrame:
-    """Add each row's ``broken_rules`` and its ``outcome``: orphan, rejected or loaded."""
-    links = spec.foreign_keys
+    A foreign key that drops its orphans rejects nothing, and is left to ``judge``.
+    """
+    links = [link for link in spec.foreign_keys if not link.drop_orphans]
+    parents = {link.parent: release.read(link.parent) for link in links}
     checked = with_broken_rules(
         with_parent_flags(rows, links, parents), [*spec.rules, *(link.rule for link in links)]
     )
-    is_orphan = " OR ".join(f"NOT {link.flag}" for link in links if link.drop_orphans) or "false"
-    outcome = f"""CASE
-        WHEN {is_orphan} THEN '{ORPHAN}'
-        WHEN {BROKEN_RULES} IS NOT NULL THEN '{REJECTED}'
-        ELSE '{LOADED}' END"""
-    return derive(checked, **{OUTCOME: outcome}).drop(*(link.flag for link in links))
+    return checked.drop(*(link.flag for link in links))
+
+
+def judge(
+    rows: DataFrame, spec: TableSpec, release: Release, filters: Mapping[str, str] | None = None
+) -> DataFrame:
+    """Add each row's ``broken_rules`` and its ``outcome``: orphan, rejected or loaded.
+
+    ``filters`` map a column to a query over ``release`` for its allowed values. A row with any
+    other value is an orphan, like one whose parent is absent under ``drop_orphans``.
+    """
+    known_parents = {
+        link.column: release.read(link.parent).select(link.parent_key)
+        for link in spec.foreign_keys
+        if link.drop_orphans
+    }
+    asked_for = {column: release.sql(query) for column, query in (filters or {}).items()}
+    judged = with_violations(rows, spec, release).withColumn(
+        OUTCOME, F.when(F.col(BROKEN_RULES).isNull(), LOADED).otherwise(REJECTED)
+    )
+    for allowed in filter(None, (known_parents, asked_for)):
+        outcome = F.when(F.col(FAILED_FILTER).isNull(), F.col(OUTCOME)).otherwise(ORPHAN)
+        judged = with_failed_filter(judged, allowed).withColumn(OUTCOME, outcome)
+    return judged.drop(FAILED_FILTER)
 
 
 def _reject_key_clashes(judged: DataFrame, spec: TableSpec) -> DataFrame:
     """Reject all the acceptable rows whose keys became equal when their times were dropped."""
+    accepted = F.col(OUTCOME) == LOADED
     # Repeats are gone by now, so a window holds one row for each time of one day at most.
-    key, accepted = ", ".join(map(quoted, spec.key)), f"{OUTCOME} = '{LOADED}'"
-    marked = derive(
-        judged, _clash=f"{accepted} AND count_if({accepted}) OVER (PARTITION BY {key}) > 1"
-    )
-    verdict = {
-        OUTCOME: f"IF(_clash, '{REJECTED}', {OUTCOME})",
-        BROKEN_RULES: f"IF(_clash, {literal(unique_rule(spec.key).name)}, {BROKEN_RULES})",
+    clashes = accepted & (F.count_if(accepted).over(Window.partitionBy(*spec.key)) > 1)
+    verdict = {OUTCOME: REJECTED, BROKEN_RULES: unique_rule(spec.key).name}
+    overruled = {
+        name: F.when(F.col("_clash"), value).otherwise(F.col(name))
+        for name, value in verdict.items()
     }
-    return derive(marked, **verdict).drop("_clash")
+    return judged.withColumn("_clash", clashes).withColumns(overruled).drop("_clash")
 
 
 def judge_first_rows(
-    rows: DataFrame, spec: TableSpec, parents: Mapping[str, DataFrame]
+    rows: DataFrame,
+    spec: TableSpec,
+    release: Release,
+    filters: Mapping[str, str] | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Keep each key's first row, convert it to the table's types and judge it."""
+    """Keep each key's first row, convert it to the table's types and ``judge`` it.
+
+    ``stands_for`` says how many input rows had the key.
+    """
     aligned = _align(rows, spec)
-    first = keep_first(aligned, spec.key, order_columns(rows), count_as=KEY_ROWS)
-    judged = judge(_to_declared_types(first, spec), spec, parents)
-    types = column_types(aligned)
+    first = keep_first(aligned, spec.key, order_columns(rows), **{STANDS_FOR: F.sum(STANDS_FOR)})
+    judged = judge(_to_declared_types(first, spec, date_pattern), spec, release, filters)
+    types = dict(aligned.dtypes)
     key_was_converted = any(types[name] != spec.columns[name] for name in spec.key)
     return _reject_key_clashes(judged, spec) if key_was_converted else judged
 
@@ -146,12 +183,10 @@ def stage_judged(
 ) -> StagedTable:
     """Stamp the output of ``judge_first_rows`` and write all of it, by outcome, in one pass."""
     output = store.stage_by_outcome(
-        spec.name,
-        stamp(judged, load_time),
-        (LOADED, REJECTED, ORPHAN, SKIPPED),
-        sort_by=spec.key,
-        rows_read=f"sum({KEY_ROWS})",
+        spec.name, stamp(judged, load_time), OUTCOMES, spec.key, rows_read=F.sum(STANDS_FOR)
     )
     staged = StagedTable(spec, output)
-    log.info("Staged %s: %s", spec.name, staged.audit())
+    all_loaded = output.counts[LOADED] == output.counts["rows_read"]
+    level = logging.INFO if all_loaded else logging.WARNING
+    log.log(level, "Staged %s: %s", spec.name, staged.audit())
     return staged

@@ -1,9 +1,11 @@
-"""Find the ready-made queries by name."""
+"""Find the ready-made queries, and the SQL that states their results, by name."""
 
 from __future__ import annotations
 
 import inspect
 from collections.abc import Callable
+from importlib import import_module
+from importlib.util import find_spec
 
 from pyspark.sql import DataFrame
 
@@ -32,3 +34,13 @@ def all_queries() -> dict[str, Callable[..., DataFrame]]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def all_statements() -> dict[str, str]:
+    """The SQL of every query that has some, found under its capitalized name beside its module."""
+    statements = {}
+    for name, function in all_queries().items():
+        beside = f"{function.__module__}_sql"
+        if find_spec(beside) and (statement := getattr(import_module(beside), name.upper(), None)):
+            statements[name] = statement
+    return statements

@@ -51,7 +51,9 @@ def for_each_table(template: str) -> str:
 
 
 def _without_nan(table: str, columns: str) -> str:
-    cleaned = ", ".join(f"nullif({name}, 'NaN'::DOUBLE) AS {name}" for name in columns.split(", "))
+    cleaned = ", ".join(
+        f"CASE WHEN NOT isnan({name}) THEN {name} END AS {name}" for name in columns.split(", ")
+    )
     return f"SELECT * REPLACE ({cleaned}) FROM {table}"
 
 

@@ -4,29 +4,29 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.model.feeds import ROW_SEQ
 from quayline.plans import exports, extracts
+from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.inputs import Inputs
-from quayline.workspace import output_folder
+from quayline.workspace import materialize, output_folder
 
 
 def _extract(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
-    planned = extracts.extracts_of(Inputs(spark, data_dir), [table])
+    planned = extracts.extracts_of(Inputs(spark, data_dir), [table], folded=False)
     extracts.write_extracts(planned, CsvFolder(spark, output_folder(spark, out_dir)))
     return planned[table]
 
 
-def _export(rows: DataFrame, out_dir: str | None, name: str, order: str) -> DataFrame:
+def _export(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
     spark = rows.sparkSession
-    CsvFolder(spark, output_folder(spark, out_dir)).overwrite(name, rows, [order])
+    exports.write_export(rows, CsvFolder(spark, output_folder(spark, out_dir)), name)
     return rows
 
 
 def extract_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven CSV extracts, and count the rows and nulls of each column as read back."""
     folder = CsvFolder(spark, output_folder(spark, out_dir))
-    extracts.write_extracts(extracts.extracts_of(Inputs(spark, data_dir)), folder)
+    extracts.write_extracts(extracts.extracts_of(Inputs(spark, data_dir), folded=False), folder)
     return extracts.describe_extracts(folder)
 
 
@@ -73,19 +73,19 @@ def vendor_order_enrichment(
     """Write and return each order with its supplier, inspection, cost and lead time."""
     inputs = Inputs(spark, data_dir)
     orders = exports.vendor_orders(inputs.register(), inputs.feed())
-    return _export(orders, out_dir, "vendor_order_data", ROW_SEQ)
+    return _export(materialize(orders), out_dir, "vendor_order_data")
 
 
 def logistics_extract(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the shipment fields of every feed row, for logistics analysis."""
     rows = exports.logistics(Inputs(spark, data_dir).feed())
-    return _export(rows, out_dir, "logistics_data", ROW_SEQ)
+    return _export(rows, out_dir, "logistics_data")
 
 
 def product_catalog(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write and return the sorted catalog of SKUs and their product types."""
     catalog = exports.product_catalog(Inputs(spark, data_dir).feed())
-    return _export(catalog, out_dir, "product_catalog", exports.SORT_POSITION)
+    return _export(catalog, out_dir, "product_catalog")
 
 
 def warehouse_directory(
@@ -93,7 +93,7 @@ def warehouse_directory(
 ) -> DataFrame:
     """Write and return the sorted directory of warehouses and their locations."""
     directory = exports.warehouse_directory(Inputs(spark, data_dir).feed())
-    return _export(directory, out_dir, "warehouse_directory", exports.SORT_POSITION)
+    return _export(directory, out_dir, "warehouse_directory")
 
 
 def calendar_features(spark: SparkSession, data_dir: str) -> DataFrame:

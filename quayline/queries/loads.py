@@ -7,16 +7,16 @@ from collections.abc import Collection
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.frames import column_types
-from quayline.model.tables import TABLES, with_ancestors
 from quayline.plans import loading
 from quayline.plans.extracts import extracts_of, read_extracts, write_extracts
-from quayline.plans.inspection import verify_tables
+from quayline.plans.inspection import row_counts, verify_tables
 from quayline.plans.loading import LoadOptions, LoadRefused, LoadReport, LoadStopped
+from quayline.schema.tables import TABLES, with_ancestors
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.inputs import Inputs
-from quayline.sources.store import Store, StoredTable
+from quayline.sources.store import Store
 from quayline.workspace import output_folder
 
 log = logging.getLogger(__name__)
@@ -39,7 +39,7 @@ class _Run:
     def extract(self, tables: Collection[str] = TABLES) -> None:
         write_extracts(extracts_of(self.inputs, tables), self.extracts)
 
-    def load(self, options: LoadOptions = LoadOptions()) -> LoadReport:
+    def load(self, options: LoadOptions = loading.DEFAULT_OPTIONS) -> LoadReport:
         return loading.load_store(self.store.spark, self.extracts.path, self.store.root, options)
 
     def load_with_parents(self, table: str) -> DataFrame:
@@ -54,10 +54,8 @@ def load_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) ->
     run = _Run(spark, data_dir, out_dir)
     run.start_from_stored_tables()
     run.extract()
-    summary = run.load().summary()
-    return summary.selectExpr(
-        "table_name", "rows_before", "rows_read", *_REMOVED_ROWS, "rows_after AS loaded_rows"
-    )
+    summary, published_rows = run.load().summary(), F.col("rows_after").alias("loaded_rows")
+    return summary.select("table_name", "rows_before", "rows_read", *_REMOVED_ROWS, published_rows)
 
 
 def load_all_strict(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,27 +67,20 @@ def load_all_strict(spark: SparkSession, data_dir: str, out_dir: str | None = No
     except LoadRefused as refusal:
         log.warning("%s", refusal)
         report = refusal.report
-    return report.summary().selectExpr(
+    return report.summary().select(
         "table_name",
-        "loaded_rows + rejected_rows AS staged_rows",
-        "rejected_rows AS violating_rows",
+        (F.col("loaded_rows") + F.col("rejected_rows")).alias("staged_rows"),
+        F.col("rejected_rows").alias("violating_rows"),
         "published",
         "rows_after",
     )
 
 
 def rebuild_store(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Drop everything in a store that also holds the SKU sheet, reload it, and list its tables."""
+    """Drop whatever the store holds, extract and load it afresh, and list its tables."""
     run = _Run(spark, data_dir, out_dir)
-    inputs = run.inputs
-    run.start_from_stored_tables()
-    sheet = StoredTable(column_types(inputs.sku_sheet()), [inputs.path("sku_sheet")])
-    run.store.attach({"sku_sheet": sheet})
-
-    options = LoadOptions(recreate=True)
-    loading.extract_and_load(
-        inputs.feed(), inputs.register(), run.extracts.path, run.store.root, options
-    )
+    feed, register, options = run.inputs.feed(), run.inputs.register(), LoadOptions(recreate=True)
+    loading.extract_and_load(feed, register, run.extracts.path, run.store.root, options)
     return verify_tables(run.store.current())
 
 
@@ -119,7 +110,7 @@ def load_restart(
         run.load(replace(options, may_finish=lambda table: table != stop_at))
     except LoadStopped as stop:
         log.info("%s", stop)
-    meanwhile = run.store.current().row_counts().toDF("table_name", "rows_while_stopped")
+    meanwhile = row_counts(rows_while_stopped=run.store.current())
     summary = run.load(options).summary().join(meanwhile, "table_name")
     return summary.select("table_name", "staged_in_attempt", "rows_while_stopped", "rows_after")
 
@@ -127,7 +118,7 @@ def load_restart(
 def load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row that a full load rejects, once for each rule that it breaks."""
     run = _Run(spark, data_dir, out_dir)
-    return loading.rejections(spark, loading.load_tables(run.store, extracts_of(run.inputs)).staged)
+    return loading.load_tables(run.store, extracts_of(run.inputs)).rejections()
 
 
 def load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -145,7 +136,7 @@ def load_table(
     run.start_from_stored_tables()
     run.extract([table])
     summary = loading.load_tables(run.store, read_extracts(run.extracts, [table])).summary()
-    return summary.where("outcome = 'loaded'").select(
+    return summary.where(F.col("table_name") == table).select(
         "table_name", "rows_read", *_REMOVED_ROWS, "loaded_rows"
     )
 

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quayline.model.feeds import DESTINATION, ORIGIN, ROW_SEQ
-from quayline.model.rules import BOUNDS, DATE_ORDER, REQUIRED, Rule
-from quayline.model.tables import PURCHASE_ORDER, feed_rules, register_rules
 from quayline.operators import dedup, integrity, profiling
 from quayline.plans import checks, diagnostics, sku_sheet
 from quayline.plans.extracts import extracts_of
+from quayline.schema.feeds import DESTINATION, ORIGIN, ROW_SEQ
+from quayline.schema.rules import BOUNDS, DATE_ORDER, REQUIRED, Rule
+from quayline.schema.tables import PURCHASE_ORDER, feed_rules, register_rules
 from quayline.sources.inputs import Inputs
 from quayline.workspace import new_subfolder, output_folder
 
@@ -28,7 +29,7 @@ def check_required_values(
 ) -> DataFrame:
     """Count the nulls in every required column of the extracts."""
     extracts = extracts_of(Inputs(spark, data_dir))
-    return checks.required_values(extracts, _findings_folder(spark, out_dir))
+    return checks.rule_counts(extracts, REQUIRED, _findings_folder(spark, out_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -110,7 +111,7 @@ def duplicate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def mark_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flag the feed rows that repeat an earlier row in every column."""
     copies = dedup.number_copies(Inputs(spark, data_dir).feed(), ROW_SEQ)
-    return copies.selectExpr("*", "occurrence > 1 AS is_repeat")
+    return copies.withColumn("is_repeat", F.col("occurrence") > 1)
 
 
 def key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,6 +131,11 @@ def shipment_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.shipment_orphans(inputs.feed(), inputs.register())
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many feed rows arrive how many days late, which says when a day's figures are final."""
+    return diagnostics.arrival_delays(Inputs(spark, data_dir).feed())
+
+
 def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed column's nulls, exact distinct count and range."""
     return profiling.profile_columns(Inputs(spark, data_dir).feed().drop(ROW_SEQ))
@@ -138,7 +144,8 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's SKUs, warehouses, vendors, orders and shipments by month and overall."""
     feed, ids = Inputs(spark, data_dir).feed(), [*ENTITY_IDS, "po_id", "shipment_id"]
-    return profiling.estimate_distinct(feed, ids, period="left(string(date), 7)")
+    month = F.substring_index(F.col("date").cast("string"), "-", 2)
+    return profiling.estimate_distinct(feed, ids, month)
 
 
 def approx_dominant_keys(spark: SparkSession, data_dir: str, min_share: float = 0.02) -> DataFrame:

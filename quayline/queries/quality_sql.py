@@ -1,6 +1,5 @@
 """What the data quality checks return, stated in DuckDB SQL."""
 
-from quayline.model.feeds import FEED_COLUMNS
 from quayline.queries.common_sql import (
     EXTRACTS,
     FAULTS,
@@ -16,6 +15,7 @@ from quayline.queries.common_sql import (
     fault_list,
     for_each_table,
 )
+from quayline.schema.feeds import FEED_COLUMNS
 
 
 def _counts_per_rule(kind: str) -> str:
@@ -178,6 +178,12 @@ SELECT shipment_id, min(seq) AS row_seq, arg_min(claimed, seq) AS order_id,
 FROM claims GROUP BY shipment_id HAVING NOT arg_min(known, seq)
 """
 
+FEED_ARRIVAL_DELAYS = """
+SELECT days_late, count(*) AS row_count, min(row_seq) AS first_seq
+FROM (SELECT row_seq, max(date) OVER (ORDER BY row_seq) - date AS days_late FROM supply_feed)
+WHERE days_late IS NOT NULL GROUP BY days_late
+"""
+
 
 def _profile(name: str, kind: str) -> str:
     number = name if kind in ("bigint", "double") else "NULL"

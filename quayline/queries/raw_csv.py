@@ -1,19 +1,15 @@
-"""Senders' raw CSV files, and CSV as a source and a sink in general."""
+"""Senders' raw CSV files, and the feed as a CSV export."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.frames import column_types, small_frame, union_all
-from quayline.model.feeds import REGISTER_COLUMNS, ROW_SEQ
-from quayline.model.rules import TableSpec
-from quayline.model.tables import DEMAND, INVENTORY
-from quayline.operators.ordering import with_position
 from quayline.plans import ingest
-from quayline.plans.extracts import EXTRACT_NAMES, extracts_of, read_extracts, write_extracts
+from quayline.schema.rules import TableSpec
+from quayline.schema.tables import DEMAND, INVENTORY
 from quayline.sources import raw_files
 from quayline.sources.csv_tables import CsvFolder
-from quayline.sources.inputs import Inputs
+from quayline.sources.inputs import FEED, Inputs
 from quayline.sources.store import Store
 from quayline.workspace import new_subfolder, output_folder
 
@@ -62,39 +58,6 @@ def csv_schema_inference(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_sink(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Export the whole feed as CSV and return it as read back, which loses nothing."""
-    feed = Inputs(spark, data_dir).feed()
     folder = CsvFolder(spark, output_folder(spark, out_dir))
-    folder.overwrite("supply_feed", feed)
-    return folder.read("supply_feed", column_types(feed))
-
-
-def csv_scan(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the order register as CSV and scan it with inferred types, numbered in file order."""
-    folder = CsvFolder(spark, output_folder(spark, out_dir))
-    folder.overwrite("po_register", Inputs(spark, data_dir).register(), [ROW_SEQ])
-    return with_position(folder.read("po_register"), [ROW_SEQ], "file_position").drop(ROW_SEQ)
-
-
-def csv_scan_dates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Export the order register as CSV and scan it with its two dates parsed as timestamps."""
-    folder = CsvFolder(spark, output_folder(spark, out_dir))
-    folder.overwrite("po_register", Inputs(spark, data_dir).register())
-    return folder.read("po_register", REGISTER_COLUMNS, ["po_date", "promised_delivery_date"])
-
-
-def csv_scan_optional(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Scan the extracts that the feed alone yields; that of orders is missing and is skipped."""
-    folder = CsvFolder(spark, output_folder(spark, out_dir))
-    from_feed = [table for table in EXTRACT_NAMES if table != "purchase_order"]
-    write_extracts(extracts_of(Inputs(spark, data_dir), from_feed), folder)
-    found = read_extracts(folder)
-    skipped = small_frame(
-        spark,
-        [(table, "skipped", None) for table in EXTRACT_NAMES if table not in found],
-        {"table_name": "string", "outcome": "string", "row_count": "bigint"},
-    )
-    counts = (
-        rows.selectExpr(f"'{table}' AS table_name", "'read' AS outcome", "count(*) AS row_count")
-        for table, rows in found.items()
-    )
-    return union_all([skipped, *counts])
+    folder.overwrite(FEED, Inputs(spark, data_dir).feed())
+    return folder.read(FEED)

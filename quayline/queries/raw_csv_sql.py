@@ -1,7 +1,7 @@
 """What the readers of raw CSV files return, stated in DuckDB SQL."""
 
-from quayline.model.feeds import CSV_SOURCES
 from quayline.queries.common_sql import BAD_MEASURE, FEED, MEASURES, STOCK
+from quayline.schema.feeds import CSV_SOURCES
 
 _FIELD = '(?:"(?:[^"]|"")*"|[^",]*)'
 _DECLARED = ", ".join(

@@ -6,7 +6,15 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.analytics import demand, inventory, logistics, tours, vendors
+from quayline.analytics import (
+    demand,
+    inventory,
+    logistics,
+    replenishment,
+    smoothing,
+    tours,
+    vendors,
+)
 from quayline.plans import sku_sheet
 from quayline.sources.inputs import Inputs
 from quayline.sources.store import Store
@@ -44,7 +52,7 @@ def demand_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def demand_smoothing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each SKU's next seven days by exponential smoothing with a trend."""
-    return demand.smoothed_forecast(*_stored(spark, data_dir, "demand"))
+    return smoothing.smoothed_forecast(*_stored(spark, data_dir, "demand"))
 
 
 def promotion_lift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +87,21 @@ def stockout_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stockout_episodes(Inputs(spark, data_dir).feed())
 
 
+def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The units and revenue that each warehouse is estimated to have lost while out of a SKU."""
+    return replenishment.stockout_losses(Inputs(spark, data_dir).feed())
+
+
+def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transfers between warehouses that cover shortfalls from spare stock, before buying more."""
+    return replenishment.rebalancing_transfers(*_stored(spark, data_dir, "inventory"))
+
+
+def sku_abc_xyz_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's class by revenue and by steadiness of demand, to choose its stocking policy."""
+    return replenishment.abc_xyz_classes(*_stored(spark, data_dir, "demand"))
+
+
 def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock known across all warehouses on the day each order was placed."""
     inputs = Inputs(spark, data_dir)
@@ -138,6 +161,11 @@ def vendor_risk_alerts(
     return vendors.risk_alerts(*tables, min_orders, min_bad_share)
 
 
+def vendor_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of the ordered quantity each vendor delivers, and how often on time and in full."""
+    return vendors.fill_rates(*_stored(spark, data_dir, "purchase_order", "shipment"))
+
+
 def vendor_cost_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's unit cost for a SKU against its other vendors; sole sources stand out."""
     return vendors.cost_benchmark(*_stored(spark, data_dir, "purchase_order"))

@@ -159,6 +159,55 @@ SELECT warehouse_id, sku_id, min(date) AS start_date, max(date) AS last_date,
 FROM empty GROUP BY warehouse_id, sku_id, restocked_date
 """
 
+STOCKOUT_LOSSES = f"""
+WITH {FEED},
+outages AS (
+    SELECT warehouse_id, sku_id, count(*) AS episodes,
+           sum(coalesce(restocked_date, last_date + 1) - start_date)::BIGINT AS days_out
+    FROM ({STOCKOUT_EPISODES}) GROUP BY ALL),
+selling_days AS (
+    SELECT *, price * (1 - coalesce(discount_percent, 0) / 100) AS net FROM feed
+    WHERE date IS NOT NULL AND stock_available > 0 AND units_sold >= 0
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY warehouse_id, sku_id, date))
+SELECT warehouse_id, sku_id, episodes, days_out, days_out * avg(units_sold) AS lost_units,
+       days_out * avg(units_sold * net) FILTER (net >= 0) AS lost_revenue
+FROM outages LEFT JOIN selling_days USING (warehouse_id, sku_id)
+GROUP BY warehouse_id, sku_id, episodes, days_out
+"""
+
+STOCK_REBALANCING = """
+WITH margins AS (
+    SELECT *, stock_available + in_transit_qty - reorder_point AS margin FROM stored_inventory),
+parties AS (
+    SELECT sku_id, warehouse_id, margin < 0 AS takes,
+           CASE WHEN takes THEN -margin ELSE least(stock_available, margin - safety_stock) END AS n
+    FROM margins),
+single_units AS (
+    SELECT *, row_number() OVER (PARTITION BY sku_id, takes ORDER BY n DESC, warehouse_id) AS turn
+    FROM (SELECT *, unnest(range(n)) FROM parties))
+SELECT sku_id, g.warehouse_id AS from_warehouse, t.warehouse_id AS to_warehouse, count(*) AS units
+FROM single_units g JOIN single_units t USING (sku_id, turn)
+WHERE t.takes AND NOT g.takes GROUP BY ALL
+"""
+
+SKU_ABC_XYZ_CLASSES = f"""
+WITH {STORED},
+skus AS (
+    SELECT sku_id, coalesce(sum(floor(units_sold * net * 100 + 0.5)::BIGINT), 0) AS cents,
+           stddev_pop(units_sold) / nullif(avg(units_sold), 0) AS variation
+    FROM (SELECT *, price * (1 - coalesce(discount_percent, 0) / 100) AS net FROM demand)
+    GROUP BY sku_id)
+SELECT sku_id, cents / 100 AS revenue,
+       (sum(cents) OVER (ORDER BY cents DESC, sku_id) - cents) / nullif(sum(cents) OVER (), 0)
+           AS share_ahead,
+       CASE WHEN share_ahead < 0.8 THEN 'A' WHEN share_ahead < 0.95 THEN 'B' ELSE 'C' END
+           AS value_class,
+       variation,
+       CASE WHEN variation < 0.5 THEN 'X' WHEN variation < 1 THEN 'Y' ELSE 'Z' END
+           AS variation_class
+FROM skus
+"""
+
 STOCK_AT_ORDER_TIME = """
 WITH known AS (
     SELECT r.row_seq, f.warehouse_id, f.stock_available, f.reorder_point
@@ -280,6 +329,16 @@ FROM (SELECT *, 'late' AS alert_kind, late AS bad FROM outcomes
 GROUP BY ALL HAVING assessed_orders >= 5 AND 5 * bad_orders >= 2 * assessed_orders
 """
 
+VENDOR_FILL_RATES = f"""
+WITH {STORED}, {_OUTCOMES}
+SELECT vendor_id, count(*) AS received_orders,
+       sum(least(actual_receipt_qty, po_qty)) / sum(po_qty) AS fill_rate,
+       count(*) FILTER (actual_receipt_qty >= po_qty) / count(*) AS in_full_rate,
+       count(*) FILTER (actual_receipt_qty >= po_qty AND NOT late) / nullif(count(late), 0)
+           AS on_time_in_full_rate
+FROM outcomes WHERE po_qty > 0 AND actual_receipt_qty >= 0 GROUP BY vendor_id
+"""
+
 VENDOR_COST_BENCHMARK = f"""
 WITH {STORED},
 supplies AS (

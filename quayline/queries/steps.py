@@ -5,13 +5,14 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.functions import dates, pricing
-from quayline.model.feeds import DEFAULT_STATUS, ROW_SEQ
-from quayline.model.tables import INVENTORY, PURCHASE_ORDER, SHIPMENT, VENDOR
 from quayline.operators import dedup, integrity, joins, ordering, shaping
 from quayline.plans import extracts, sku_sheet
 from quayline.queries.upkeep import LOAD_TIME
+from quayline.schema.feeds import DEFAULT_STATUS, ROW_SEQ
+from quayline.schema.tables import INVENTORY, PURCHASE_ORDER, SHIPMENT, VENDOR
 from quayline.sources.inputs import Inputs
 
 _STATUS_REPORT = (ROW_SEQ, "shipment_id", "status", "event_timestamp")
@@ -69,7 +70,7 @@ def fill_nulls(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def backfill_column(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feed row's lead time, taken from the order's dates where it is missing."""
-    promised = dates.days_between("po_date", "promised_delivery_date")
+    promised = dates.days_between(F.col("po_date"), F.col("promised_delivery_date"))
     filled = shaping.backfill(Inputs(spark, data_dir).feed(), "lead_time_days", promised)
     return filled.select(ROW_SEQ, "po_id", "lead_time_days")
 
@@ -97,7 +98,7 @@ def dedup_keep_last(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mark_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register with a flag on every row after the first of its order."""
-    return dedup.mark_duplicates(Inputs(spark, data_dir).register(), ["po_id"], [ROW_SEQ])
+    return dedup.mark_duplicates(Inputs(spark, data_dir).register(), ["po_id"], ROW_SEQ)
 
 
 def left_join_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,8 +140,8 @@ def to_date_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _calendar_part(spark: SparkSession, data_dir: str, part: str) -> DataFrame:
-    expression = dates.calendar_parts("date")[part]
-    return Inputs(spark, data_dir).feed().selectExpr(ROW_SEQ, "date", f"{expression} AS {part}")
+    value = dates.calendar_parts(F.col("date"))[part]
+    return Inputs(spark, data_dir).feed().select(ROW_SEQ, "date", value.alias(part))
 
 
 def day_of_month(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -160,11 +161,11 @@ def month_of_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def promotion_flag(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each feed row's SKU was on promotion, as 1 or 0."""
-    flag = f"{pricing.promotion_flag()} AS promotions"
-    return Inputs(spark, data_dir).feed().selectExpr(ROW_SEQ, "discount_percent", flag)
+    flag = pricing.promotion_flag().alias("promotions")
+    return Inputs(spark, data_dir).feed().select(ROW_SEQ, "discount_percent", flag)
 
 
 def days_between(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole days left from each shipment event to the estimated day of delivery."""
-    days = dates.days_between("event_timestamp", "estimated_delivery_date")
-    return Inputs(spark, data_dir).feed().selectExpr(ROW_SEQ, f"{days} AS days_to_estimate")
+    days = dates.days_between(F.col("event_timestamp"), F.col("estimated_delivery_date"))
+    return Inputs(spark, data_dir).feed().select(ROW_SEQ, days.alias("days_to_estimate"))

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.model.rules import AUDIT_COLUMNS
+from quayline.schema.rules import AUDIT_COLUMNS
 from quayline.sources.inputs import Inputs
 from quayline.sources.store import Release, Store
 from quayline.streaming import (
@@ -61,12 +61,9 @@ def stream_feed_validation(
 
 def stream_demand_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the first reading of each day and known SKU live, and return the table."""
-    products = Inputs(spark, data_dir).stored("product")
-
-    def start(feed: DataFrame, store: Store) -> StreamingQuery:
-        return demand_load.start(feed, products, store)
-
-    release = _backfill_feed(spark, data_dir, out_dir, demand_load.FEED_INPUT, start)
+    folder = output_folder(spark, out_dir)
+    Inputs(spark, data_dir).copy_store(f"{folder}/store", "product")
+    release = _backfill_feed(spark, data_dir, folder, demand_load.FEED_INPUT, demand_load.start)
     return release.read(demand_load.TABLE).drop(*AUDIT_COLUMNS)
 
 
@@ -103,7 +100,7 @@ def stream_order_matching(
     events = Inbox.of_rows(inputs.feed().select(*job.FEED_INPUT), f"{folder}/feed")
     streams = register_stream(spark, orders.path), feed_stream(spark, events.path)
     store = Store(spark, f"{folder}/store")
-    backfill(lambda: job.start(*streams, store, max_days), orders, events)
+    backfill(lambda: job.start(*streams, store, max_days=max_days), orders, events)
     return store.current().read(job.MATCHES)
 
 

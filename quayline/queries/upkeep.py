@@ -5,18 +5,19 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayline.frames import union_labelled
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.tables import DEMAND, PRODUCT, TABLES
 from quayline.operators.integrity import key_as_text
 from quayline.operators.shaping import project
-from quayline.plans import deletion, incremental, inspection, snapshots
+from quayline.plans import checks, deletion, incremental, inspection, snapshots
 from quayline.plans.extracts import extracts_of
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.tables import DEMAND, PRODUCT, TABLES
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.inputs import Inputs
 from quayline.sources.store import Store
-from quayline.workspace import output_folder
+from quayline.workspace import new_subfolder, output_folder
 
 # The time that these runs stamp by default, so that their results are repeatable.
 LOAD_TIME = datetime(2021, 8, 1)
@@ -94,8 +95,7 @@ def tables_recreate(spark: SparkSession, data_dir: str, out_dir: str | None = No
     """Drop every table of the store and create the seven empty; count rows before and after."""
     before = _store(spark, data_dir, out_dir).current()
     after = before.without_tables().with_created(TABLES.values()).publish()
-    dropped = before.row_counts().toDF("table_name", "rows_before")
-    return dropped.join(after.row_counts().toDF("table_name", "rows_after"), "table_name", "full")
+    return inspection.row_counts(rows_before=before, rows_after=after)
 
 
 def sql_order_trace(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -119,9 +119,17 @@ def store_inspection(spark: SparkSession, data_dir: str, out_dir: str | None = N
     return inspection.inspection_summary(spark, reports)
 
 
+def store_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Count the stored rows that break each rule, key and reference, which Parquet lets in."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+    tables = {name: inputs.stored(name) for name in TABLES}
+    return checks.all_rules(tables, new_subfolder(folder, "findings"))
+
+
 def table_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The row count of every table, by name."""
-    return _store(spark, data_dir, out_dir).current().row_counts().orderBy("table_name")
+    release = _store(spark, data_dir, out_dir).current()
+    return inspection.row_counts(row_count=release).orderBy("table_name")
 
 
 def table_listing(
@@ -129,16 +137,16 @@ def table_listing(
 ) -> DataFrame:
     """The tables with definitions and sizes, by name, less those that match a LIKE pattern."""
     release = _store(spark, data_dir, out_dir).current()
-    listing = inspection.list_tables(release, exclude).join(release.row_counts(), "table_name")
-    return listing.orderBy("table_name")
+    sizes = inspection.row_counts(row_count=release)
+    return inspection.list_tables(release, exclude).join(sizes, "table_name").orderBy("table_name")
 
 
 def table_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The first five rows of every table by key, each whole as JSON."""
     release = _store(spark, data_dir, out_dir).current()
+    whole_row = F.to_json(F.struct("*")).alias("row_json")
     previews = {
-        name: inspection.preview(release, name).selectExpr("to_json(struct(*)) AS row_json")
-        for name in release.table_names()
+        name: inspection.preview(release, name).select(whole_row) for name in release.table_names()
     }
     return union_labelled(previews, "table_name")
 
@@ -150,5 +158,5 @@ def store_sample_snapshot(
     folder = output_folder(spark, out_dir)
     sample = snapshots.sample_store(_store(spark, data_dir, folder).current(), seed=seed)
     written = snapshots.write_snapshot(sample, CsvFolder(spark, f"{folder}/snapshot"))
-    keys = {name: rows.selectExpr(*key_as_text(TABLES[name].key)) for name, rows in written.items()}
+    keys = {name: rows.select(*key_as_text(TABLES[name].key)) for name, rows in written.items()}
     return union_labelled(keys, "table_name")

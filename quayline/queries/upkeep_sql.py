@@ -3,7 +3,9 @@
 from quayline.queries.common_sql import (
     BAD_MEASURE,
     COLUMNS,
+    FAULTS,
     FEED,
+    KEYS,
     LOADS,
     STOCK,
     STORED,
@@ -106,6 +108,30 @@ GROUP BY ALL
 
 SQL_QUERY = "SELECT status, count(*) AS shipments FROM stored_shipment GROUP BY status"
 
+
+def _violation_counts(table: str) -> str:
+    key = KEYS[table]
+    complete = " AND ".join(f"{name} IS NOT NULL" for name in key.split(", "))
+    faults = {**FAULTS[table], f"unique:{key.replace(', ', '+')}": f"holders > 1 AND {complete}"}
+    if table == "shipment":
+        faults["reference:order_id"] = "order_id NOT IN (FROM purchase_order_ids)"
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table}' AS table_name, '{rule.partition(":")[2]}' AS column_name,
+               '{rule.partition(":")[0]}' AS rule_kind, count(*) AS checked_rows,
+               count(*) FILTER ({condition}) AS violating_rows
+        FROM (SELECT *, count(*) OVER (PARTITION BY {key}) AS holders FROM {table})"""
+        for rule, condition in faults.items()
+    )
+
+
+_STORED_IDS = ", ".join(
+    f"{table}_ids AS (SELECT {KEYS[table]} FROM {table} WHERE {KEYS[table]} IS NOT NULL)"
+    for table in ("product", "warehouse", "vendor", "purchase_order")
+)
+
+STORE_INTEGRITY = f"WITH {STORED}, {_STORED_IDS}" + " UNION ALL ".join(map(_violation_counts, KEYS))
+
 TABLE_ROW_COUNTS = for_each_table(
     "SELECT '{table}' AS table_name, count(*) AS row_count FROM stored_{table}"
 )

@@ -8,7 +8,10 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from quayline.functions.sql_text import is_in, literal, quoted
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from quayline.functions.columns import quoted
 
 REQUIRED = "required"
 BOUNDS = "bounds"
@@ -22,21 +25,24 @@ AUDIT_COLUMNS = {"created_at": "timestamp_ntz", "updated_at": "timestamp_ntz"}
 
 @dataclass(frozen=True)
 class Rule:
-    """A SQL condition that valid rows keep, and the column to blame when one does not."""
+    """A SQL condition that valid rows keep, and the column to blame when one does not.
+
+    ``compared_with`` names the second column of a rule that relates two.
+    """
 
     kind: str
     column: str
     condition: str
+    compared_with: str | None = None
 
     @property
     def name(self) -> str:
         """The label written beside violating rows, such as ``bounds:price``."""
         return f"{self.kind}:{self.column}"
 
-    @property
-    def broken(self) -> str:
-        """SQL that is true for violating rows. As in a CHECK clause, an unknown result passes."""
-        return f"(({self.condition}) IS FALSE)"
+    def is_broken(self) -> Column:
+        """True for violating rows. As in a CHECK clause, an unknown result passes."""
+        return F.expr(f"({self.condition}) IS FALSE")
 
 
 def required(*columns: str) -> list[Rule]:
@@ -56,18 +62,19 @@ def positive(column: str) -> Rule:
 
 def between(column: str, low: float, high: float) -> Rule:
     """The column lies from ``low`` to ``high``, both included."""
-    return Rule(BOUNDS, column, f"{quoted(column)} BETWEEN {literal(low)} AND {literal(high)}")
+    return Rule(BOUNDS, column, f"{quoted(column)} BETWEEN {low} AND {high}")
 
 
 def one_of(column: str, *values: str) -> Rule:
     """The column is exactly one of the values; case and white space matter."""
-    return Rule(ALLOWED, column, is_in(quoted(column), values))
+    escaped = (value.replace("\\", "\\\\").replace("'", "\\'") for value in values)
+    listed = ", ".join(f"'{value}'" for value in escaped)
+    return Rule(ALLOWED, column, f"{quoted(column)} IN ({listed})")
 
 
 def not_before(column: str, earlier: str) -> Rule:
     """The column's day is not before that of ``earlier``; the time of day is ignored."""
-    condition = f"CAST({quoted(column)} AS DATE) >= CAST({quoted(earlier)} AS DATE)"
-    return Rule(DATE_ORDER, column, condition)
+    return Rule(DATE_ORDER, column, f"date({quoted(column)}) >= date({quoted(earlier)})", earlier)
 
 
 @dataclass(frozen=True)
@@ -113,6 +120,11 @@ class TableSpec:
         """The declared columns followed by the audit columns."""
         return {**self.columns, **AUDIT_COLUMNS}
 
+    @property
+    def date_columns(self) -> list[str]:
+        """The columns that hold a day without a time."""
+        return [name for name, kind in self.columns.items() if kind == "date"]
+
     @property
     def parents(self) -> set[str]:
         """The names of the tables that this one refers to."""

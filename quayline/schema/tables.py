@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Collection
 
-from quayline.model.feeds import (
+from quayline.schema.feeds import (
     DEMAND_MEASURES,
     DESTINATION,
     FEED_COLUMNS,
@@ -13,7 +13,7 @@ from quayline.model.feeds import (
     STOCK_QUANTITIES,
     feed_columns,
 )
-from quayline.model.rules import (
+from quayline.schema.rules import (
     ForeignKey,
     Rule,
     TableSpec,

@@ -1,148 +1,83 @@
-"""Header CSV tables, read by column name and in file order, and written without loss.
+"""A folder of named header CSV tables, written without loss and read back in their order.
 
-A table named ``x`` in a folder is either the plain file ``x.csv`` from another tool or, when
-written here, ``x/edition-NNNNNN/part-*.csv``. Writing it again adds an edition that replaces the
-one before the moment it is complete, so a stopped run never leaves a reader without a table or
-with a mix of old and new rows.
+A table named ``x`` is either the plain file ``x.csv`` from another tool or, when written here,
+``x/edition-NNNNNN/part-*.csv``. Writing it again adds an edition that replaces the one before the
+moment it is complete, so a stopped run never leaves a reader without a table or with a mix of old
+and new rows.
 """
 
 from __future__ import annotations
 
 import logging
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.frames import summarize
-from quayline.functions import csv_text
-from quayline.functions.sql_text import quoted
-from quayline.model.feeds import ROW_SEQ
+from quayline.frames import ColumnTypes, ddl
+from quayline.functions.csv_text import part_number
 from quayline.operators.ordering import sort_rows
-from quayline.operators.shaping import convert_or_fail, nan_to_null, require_columns
+from quayline.schema.feeds import ROW_SEQ
+from quayline.sources.csv_files import read_csv
 from quayline.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
 EDITION_PREFIX = "edition-"
 
-# A file whose fields may span lines is read by one task, so files are kept to a bounded size.
-MAX_ROWS_PER_FILE = 5_000_000
+# Written last, so it marks an edition as complete. It holds the columns and the row count.
+EDITION_RECORD = "_edition.json"
 
-# Sorts in file order: by file, then by split within the file, then by row within the split.
-_FILE_POSITION = f"""struct(
-    {csv_text.part_number("_metadata.file_name")} AS part,
-    _metadata.file_name AS file_name,
-    _metadata.file_block_start AS split_start,
-    monotonically_increasing_id() AS row_id)"""
+_FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
 
-
-@dataclass(frozen=True)
-class CsvDialect:
-    """How to read a file. An unquoted empty field is always null.
-
-    ``line_end`` of ``None`` detects it. Turn ``multiline`` off for a large file whose fields hold
-    no line break: Spark can then split it over many tasks.
-    """
-
-    missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS
-    line_end: str | None = None
-    multiline: bool = True
-
-
-# Files from other tools, in which words such as NA stand for a missing value.
-FOREIGN = CsvDialect()
-# Files from ``write_csv``, in which all text is a value, the word NA and empty text included.
-LOSSLESS = CsvDialect(missing_tokens=(), line_end="\n")
+# ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
+_ROW_ID_BITS = 33
 
 
 class UnfinishedTable(RuntimeError):
     """The first write of a CSV table was stopped; it is neither missing nor usable."""
 
 
-def read_csv(
-    spark: SparkSession,
-    path: str,
-    types: Mapping[str, str] | None = None,
-    *,
-    parse_dates: Iterable[str] = (),
-    dialect: CsvDialect = FOREIGN,
-) -> DataFrame:
-    """Read a file, or a folder of files with one header, and add ``row_seq`` to keep their order.
-
-    ``types`` apply by column name; other columns stay text. Without ``types`` one extra pass
-    infers them from all values. ``parse_dates`` names columns to read as timestamps. A value that
-    does not fit its type fails the job. ``row_seq`` is a sortable struct, not a number; a column
-    of that name in the file is used instead.
-    """
-    raw = spark.read.csv(
-        path,
-        header=True,
-        enforceSchema=False,
-        mode="FAILFAST",
-        escape='"',
-        multiLine=dialect.multiline,
-        lineSep=dialect.line_end,
-        # With Spark's default, the empty string, a quoted empty field would turn null as well.
-        nullValue=uuid.uuid4().hex,
-    )
-    header = raw.columns
-    require_columns(raw, parse_dates := list(parse_dates))
-    fields = [
-        f"{csv_text.null_if_missing(quoted(name), dialect.missing_tokens)} AS {quoted(name)}"
-        for name in header
-    ]
-    position = [] if ROW_SEQ in header else [f"{_FILE_POSITION} AS {ROW_SEQ}"]
-    text = raw.selectExpr(*position, *fields)
-
-    kinds = {
-        ROW_SEQ: "bigint",
-        **(_infer_types(text, header) if types is None else types),
-        **dict.fromkeys(parse_dates, "timestamp_ntz"),
-    }
-    conversions = {
-        name: csv_text.convert(quoted(name), kinds[name])
-        for name in header
-        if kinds.get(name, "string") != "string"
-    }
-    return nan_to_null(convert_or_fail(text, conversions))
-
-
-def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
-    cells = text.unpivot([], list(map(quoted, names)), "column_name", "field")
-    fits = f"bit_and({csv_text.fitting_types('field')})"
-    return dict(summarize(cells, ["column_name"], kind=csv_text.inferred_type(fits)).collect())
-
-
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> int:
-    """Write a new folder of header CSV files that ``LOSSLESS`` reads back; return the row count.
+    """Write a new folder with one header CSV file per task, and return the row count.
 
     The ``order`` columns are not written. The rows are sorted by them across the files instead,
-    so that ``read_csv`` recovers the order.
+    so that reading the files in turn recovers the order.
     """
     if order:
         rows = sort_rows(rows, order).drop(*order)
     tally = Observation()
-    (
-        rows.observe(tally, F.expr("count(*) AS written"))
-        .write.option("maxRecordsPerFile", MAX_ROWS_PER_FILE)
-        .option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        .option("timestampNTZFormat", "yyyy-MM-dd HH:mm:ss.SSSSSS")
-        .csv(
-            path,
-            header=True,
-            escape='"',
-            lineSep=LOSSLESS.line_end,
-            timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
-            ignoreLeadingWhiteSpace=False,
-            ignoreTrailingWhiteSpace=False,
-        )
+    writer = rows.observe(tally, F.count("*").alias("written")).write.options(
+        **_FORMAT,
+        maxRecordsPerFile=0,
+        timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+        timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
+        ignoreLeadingWhiteSpace=False,
+        ignoreTrailingWhiteSpace=False,
     )
+    writer.csv(path)
     return tally.get["written"]
 
 
+def _read_written(spark: SparkSession, path: str, columns: ColumnTypes) -> DataFrame:
+    """Read the output of ``write_csv``, in which all text is a value, even ``NA`` or none."""
+    reader = spark.read.schema(ddl(columns)).options(
+        **_FORMAT,
+        enforceSchema=False,
+        mode="FAILFAST",
+        multiLine=True,
+        # With Spark's default, the empty string, a quoted empty field would turn null as well.
+        nullValue=uuid.uuid4().hex,
+    )
+    rows = reader.csv(path)
+    if ROW_SEQ in columns:
+        return rows
+    part = part_number(F.col("_metadata.file_name"))
+    row_id = F.monotonically_increasing_id().bitwiseAND(2**_ROW_ID_BITS - 1)
+    return rows.select((F.shiftleft(part, _ROW_ID_BITS) + row_id).alias(ROW_SEQ), "*")
+
+
 class CsvFolder:
     """A folder of named CSV tables, such as the extracts of one run."""
 
@@ -152,49 +87,48 @@ class CsvFolder:
         self.path = self._folder.path
 
     def _editions(self, name: str) -> list[str]:
-        entries = Folder(self.spark, f"{self.path}/{name}").names()
+        entries = self._folder.subfolder(name).names()
         return [entry for entry in entries if entry.startswith(EDITION_PREFIX)]
 
     def overwrite(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
         """Replace the table with ``rows``, creating folders as needed; return the rows written."""
         taken = [int(entry.removeprefix(EDITION_PREFIX)) for entry in self._editions(name)]
-        target = f"{self.path}/{name}/{EDITION_PREFIX}{max(taken, default=0) + 1:06d}"
-        written = write_csv(rows, target, order)
-        log.info("Wrote %d rows to %s", written, target)
+        edition = self._folder.subfolder(f"{name}/{EDITION_PREFIX}{max(taken, default=0) + 1:06d}")
+        written = write_csv(rows, edition.path, order)
+        columns = {column: kind for column, kind in rows.dtypes if column not in order}
+        edition.add_json(EDITION_RECORD, {"columns": columns, "rows": written})
+        log.info("Wrote %d rows to %s", written, edition.path)
         return written
 
-    def locate(self, name: str) -> str | None:
-        """The path that holds the table's current rows, or ``None`` if it was never delivered."""
+    def current_edition(self, name: str) -> Folder | None:
+        """The folder of the table's newest complete edition, or ``None`` if it has no edition."""
         editions = self._editions(name)
-        for edition in reversed(editions):
-            if self._folder.holds(f"{name}/{edition}/_SUCCESS"):
-                return f"{self.path}/{name}/{edition}"
-        if self._folder.holds(f"{name}.csv"):
-            return f"{self.path}/{name}.csv"
+        for entry in reversed(editions):
+            edition = self._folder.subfolder(f"{name}/{entry}")
+            if edition.holds(EDITION_RECORD):
+                return edition
         if editions:
             raise UnfinishedTable(f"{self.path}/{name} has no complete edition")
         return None
 
-    def is_foreign(self, name: str) -> bool:
-        """Whether the table is a plain file from another tool."""
-        return self.locate(name) == f"{self.path}/{name}.csv"
-
-    def read_optional(
-        self, name: str, types: Mapping[str, str] | None = None, parse_dates: Iterable[str] = ()
-    ) -> DataFrame | None:
-        """Read the table as ``read_csv`` does, or warn and return ``None`` if it is missing."""
-        path = self.locate(name)
-        if path is None:
-            log.warning("%s holds no table named %s", self.path, name)
-            return None
-        dialect = FOREIGN if path.endswith(".csv") else LOSSLESS
-        return read_csv(self.spark, path, types, parse_dates=parse_dates, dialect=dialect)
-
-    def read(
-        self, name: str, types: Mapping[str, str] | None = None, parse_dates: Iterable[str] = ()
-    ) -> DataFrame:
+    def read_optional(self, name: str, types: ColumnTypes | None = None) -> DataFrame | None:
+        """Read the table with its order in ``row_seq``, or warn and return ``None`` if missing.
+
+        ``types`` apply by column name. Other columns have the type they were written with or, in
+        a plain file, the one that ``read_csv`` gives them.
+        """
+        if edition := self.current_edition(name):
+            written = edition.read_json(EDITION_RECORD)["columns"]
+            columns = {column: (types or {}).get(column, kind) for column, kind in written.items()}
+            return _read_written(self.spark, edition.path, columns)
+        if self._folder.holds(f"{name}.csv"):
+            return read_csv(self.spark, f"{self.path}/{name}.csv", types)
+        log.warning("%s holds no table named %s", self.path, name)
+        return None
+
+    def read(self, name: str, types: ColumnTypes | None = None) -> DataFrame:
         """Read a table that must exist."""
-        rows = self.read_optional(name, types, parse_dates)
+        rows = self.read_optional(name, types)
         if rows is None:
             raise FileNotFoundError(f"{self.path} holds no table named {name}")
         return rows

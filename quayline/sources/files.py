@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import copy
 import json
 import uuid
 from typing import Any
@@ -22,6 +23,12 @@ class Folder:
     def _child(self, name: str) -> Any:
         return self._make_path(f"{self.path}/{name}")
 
+    def subfolder(self, name: str) -> Folder:
+        """The folder at a relative path below this one."""
+        below = copy.copy(self)
+        below.path = f"{self.path}/{name}"
+        return below
+
     def holds(self, name: str = ".") -> bool:
         """Whether a file or folder of that name is inside; by default, whether this one exists."""
         return self._file_system.exists(self._child(name))

@@ -1,14 +1,21 @@
-"""Read the input tables from a data folder that holds one ``<name>.parquet`` for each."""
+"""Read the sources, and the tables of the last load, from a data folder."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.functions.sql_text import ddl
-from quayline.model.tables import TABLES
+from quayline.frames import ColumnTypes, ddl
 from quayline.operators.shaping import nan_to_null
+from quayline.schema.tables import TABLES
+from quayline.sources.csv_files import read_csv, to_numbered_table
 from quayline.sources.store import Store, StoredTable
 
+FEED = "supply_feed"
+REGISTER = "po_register"
+SKU_SHEET = "sku_sheet"
+
 RAW_LINE_COLUMNS = {
     "line_seq": "bigint",
     "source_name": "string",
@@ -17,8 +24,25 @@ RAW_LINE_COLUMNS = {
 }
 
 
+def read_source(
+    spark: SparkSession, path: str, csv_types: ColumnTypes | None = None, multiline: bool = True
+) -> DataFrame:
+    """Read a source from Parquet or, if the path ends in ``.csv``, from header CSV.
+
+    The columns are those that the files have, so that jobs notice when a sender leaves one out.
+    CSV rows are numbered in file order as ``row_seq``; see ``read_csv`` for the other arguments.
+    """
+    if path.rstrip("/").endswith(".csv"):
+        return to_numbered_table(read_csv(spark, path, csv_types, multiline=multiline))
+    return nan_to_null(spark.read.parquet(path))
+
+
 class Inputs:
-    """The sources and the last load's tables (``stored_<table>``) in one folder, read-only."""
+    """A data folder, which is only ever read.
+
+    It holds each source as ``<name>.parquet``. The tables of the last load are either a store in
+    its ``store`` subfolder or one ``stored_<table>.parquet`` each.
+    """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
@@ -28,32 +52,33 @@ class Inputs:
         """Where the named table lies."""
         return f"{self.folder}/{name}.parquet"
 
-    def _delivered(self, name: str) -> DataFrame:
-        # The schema comes from the files, so that jobs notice columns which a sender left out.
-        return nan_to_null(self.spark.read.parquet(self.path(name)))
-
     def feed(self) -> DataFrame:
         """The wide operational feed."""
-        return self._delivered("supply_feed")
+        return read_source(self.spark, self.path(FEED))
 
     def register(self) -> DataFrame:
         """The purchase order register."""
-        return self._delivered("po_register")
+        return read_source(self.spark, self.path(REGISTER))
 
     def sku_sheet(self) -> DataFrame:
         """The raw product sheet."""
-        return self._delivered("sku_sheet")
+        return read_source(self.spark, self.path(SKU_SHEET))
 
     def raw_lines(self) -> DataFrame:
         """The archive of senders' CSV files, one row per line."""
         return self.spark.read.schema(ddl(RAW_LINE_COLUMNS)).parquet(self.path("csv_lines"))
 
-    def _stored_table(self, name: str) -> StoredTable:
-        return StoredTable(TABLES[name].stored_columns, (self.path(f"stored_{name}"),))
+    @cached_property
+    def _stored_tables(self) -> dict[str, StoredTable]:
+        exported = {
+            name: StoredTable(spec.stored_columns, [self.path(f"stored_{name}")])
+            for name, spec in TABLES.items()
+        }
+        return {**exported, **Store(self.spark, f"{self.folder}/store").current().tables}
 
     def stored(self, name: str) -> DataFrame:
         """A store table as the last load left it."""
-        return self._stored_table(name).read(self.spark)
+        return self._stored_tables[name].read(self.spark)
 
     def copy_store(self, root: str, *names: str) -> Store:
         """Open the store at ``root``, which starts as a copy of the stored tables if it is new.
@@ -63,5 +88,5 @@ class Inputs:
         """
         store = Store(self.spark, root)
         if not store.exists():
-            store.attach({name: self._stored_table(name) for name in names or TABLES})
+            store.attach({name: self._stored_tables[name] for name in names or TABLES})
         return store

@@ -7,121 +7,138 @@ very large file is shared among many tasks like any other input.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Collection, Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
-from quayline.frames import derive, summarize
+from quayline.functions.columns import aliased
 from quayline.functions.csv_text import part_number, split_fields
-from quayline.operators.joins import lookup
-from quayline.operators.ordering import accumulate_earlier, with_blocks
+from quayline.operators.ordering import BLOCK, with_blocks
 from quayline.workspace import materialize
 
 FILE_KEY = ["source_name", "file_name"]
 
 # The end of a path: source folder, the file's folder if it comes in parts, and the last name.
-_PATH_PATTERN = r"r'/(?:source_name=)?([^/]*)/(?:file_name=([^/]*)/)?([^/]*)$'"
+_PATH_PATTERN = r"/(?:source_name=)?([^/]*)/(?:file_name=([^/]*)/)?([^/]*)$"
 # What Spark calls the folder for an empty name.
 _EMPTY_NAME = "__HIVE_DEFAULT_PARTITION__"
 
 
 @dataclass(frozen=True)
 class RawFiles:
-    """``lines`` has ``line_number`` (the header is 1) and ``line`` for all lines after the header.
+    """Files cut into pieces of bounded size, so that no task ever needs a whole file.
 
-    ``headers`` has one row per file with its ``header`` fields, none if its quoting is broken.
+    Attributes:
+        lines: Each ``line`` with its ``piece`` and a ``line_id`` that is consecutive in it.
+        pieces: Each ``piece`` with its file, that file's ``header`` fields (none if their quoting
+            is broken), its ``first_id`` and the number of the file's ``lines_before`` it.
     """
 
     lines: DataFrame
-    headers: DataFrame
+    pieces: DataFrame
+
+    def of_sources(self, names: Collection[str]) -> RawFiles:
+        """Only the files of the named sources."""
+        return replace(self, pieces=self.pieces.where(F.col("source_name").isin(*names)))
+
+    def headers(self) -> DataFrame:
+        """One row per file with its ``header``."""
+        return self.pieces.where(F.col("lines_before") == 0).select(*FILE_KEY, "header")
+
+    def data_lines(self, **layout: Column) -> DataFrame:
+        """The lines after the headers, with their file and ``line_number`` (the header is 1).
+
+        ``layout`` adds expressions on the file's name and ``header``. They are computed once per
+        piece rather than once per line.
+        """
+        shift = (F.col("lines_before") - F.col("first_id") + 1).alias("shift")
+        described = self.pieces.select("piece", *FILE_KEY, shift, *aliased(layout))
+        line_number = (F.col("line_id") + F.col("shift")).alias("line_number")
+        lines = self.lines.join(described, "piece").select(*FILE_KEY, line_number, "line", *layout)
+        return lines.where(F.col("line_number") > 1)
+
+
+def _summarize_pieces(lines: DataFrame) -> DataFrame:
+    return lines.groupBy("piece").agg(
+        F.count("*").alias("size"),
+        F.min("line_id").alias("first_id"),
+        F.min_by("line", "line_id").alias("first_line"),
+    )
 
 
-def _raw_files(numbered: DataFrame, first_lines: DataFrame) -> RawFiles:
-    header = f"coalesce({split_fields('first_line')}, array()) AS header"
-    return RawFiles(
-        numbered.where("line_number > 1").select(*FILE_KEY, "line_number", "line"),
-        first_lines.selectExpr(*FILE_KEY, header),
+def _place_in_files(pieces: DataFrame, *order: Column | str) -> DataFrame:
+    """Give summarized pieces, which know their file, its header and their offset in it."""
+    in_file = Window.partitionBy(*FILE_KEY).orderBy(*order)
+    placed = pieces.withColumns(
+        {
+            "lines_before": F.sum("size").over(in_file) - F.col("size"),
+            "first_line": F.first("first_line").over(in_file),
+        }
     )
+    return placed.withColumn("header", F.coalesce(split_fields(F.col("first_line")), F.array()))
 
 
 def from_archive(archive: DataFrame) -> RawFiles:
-    """Number the lines of a table that has one row per line, ordered by ``line_seq``."""
-    counted = accumulate_earlier(
-        with_blocks(archive, "line_seq"), FILE_KEY, ["line_seq"], lines_before=("sum", "1")
-    )
-    return _raw_files(
-        derive(counted, line_number="lines_before + 1"),
-        summarize(archive, FILE_KEY, first_line="min_by(line, line_seq)"),
-    )
+    """The files in a table that has one row per line, ordered by ``line_seq``."""
+    blocked = with_blocks(archive, F.col("line_seq"))
+    lines = blocked.select(F.struct(*FILE_KEY, BLOCK).alias("piece"), "line_seq", "line")
+    in_piece = Window.partitionBy("piece").orderBy("line_seq")
+    lines = lines.select("piece", F.row_number().over(in_piece).alias("line_id"), "line")
+    pieces = _summarize_pieces(lines).select("*", "piece.*")
+    return RawFiles(lines, _place_in_files(pieces, BLOCK))
 
 
 def lay_out(archive: DataFrame, folder: str, group_by: Sequence[str] = ()) -> None:
     """Write archived lines as the files of a new landing folder, below any ``group_by`` folders."""
     levels = [*group_by, *FILE_KEY]
     ordered = archive.orderBy(*levels, "line_seq").select(*levels, "line")
-    ordered.write.partitionBy(*levels).text(folder, lineSep="\n")
+    ordered.write.partitionBy(*levels).text(folder, lineSep="\r\n")
 
 
 def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataFrame:
-    """Scan a landing folder, in batch or as a stream, into the rows that ``from_scan`` takes."""
-    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return text.selectExpr(
-        "_metadata.file_path AS path",
-        "_metadata.file_block_start AS split_start",
-        r"IF(endswith(value, '\r'), left(value, length(value) - 1), value) AS line",
+    """Scan a landing folder, in batch or as a stream, into the rows that ``from_scan`` takes.
+
+    A line ends in LF or CR LF. A carriage return anywhere else is part of the text.
+    """
+    text, value = reader.text(folder, lineSep="\n", recursiveFileLookup=True), F.col("value")
+    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    split = F.struct(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_block_start").alias("start"),
     )
+    return text.select(split.alias("piece"), line.alias("line"))
 
 
-def _unescaped(text: str) -> str:
-    return f"url_decode(replace({text}, '+', '%2B'))"
+def _unescaped(text: Column) -> Column:
+    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
-def _with_file_key(splits: DataFrame) -> DataFrame:
-    source, parts_folder, leaf = (
-        _unescaped(f"regexp_extract(path, {_PATH_PATTERN}, {group})") for group in (1, 2, 3)
-    )
-
-    def name(partition_value: str, plain: str) -> str:
-        decoded = f"IF({partition_value} = '{_EMPTY_NAME}', '', {_unescaped(partition_value)})"
-        return f"IF({parts_folder} = '', {plain}, {decoded})"
-
-    return derive(
-        splits,
-        source_name=name(source, source),
-        file_name=name(parts_folder, leaf),
-        part=part_number(leaf),
-    )
+def _partition_value(text: Column) -> Column:
+    return F.when(text == _EMPTY_NAME, "").otherwise(_unescaped(text))
 
 
 def from_scan(scan: DataFrame) -> RawFiles:
-    """Number scanned lines without shuffling them by file.
+    """The files in a scan of a landing folder, with one piece for each split of a file.
 
-    A task reads each split's lines in order and gives them consecutive ids. One summary row per
-    split then says how many lines of its file come before it. The ids are checkpointed because
-    Spark may cut other splits when it scans again with a different number of executors.
+    A task reads each split's lines in order and gives them consecutive ids. The ids are
+    checkpointed because Spark may cut other splits when it scans again on other executors.
     """
-    lines = materialize(scan.selectExpr("*", "monotonically_increasing_id() AS line_id"))
-    splits = summarize(
-        lines,
-        ["path", "split_start"],
-        size="count(*)",
-        first_id="min(line_id)",
-        first_line="min_by(line, line_id)",
-    )
-    splits = derive(
-        _with_file_key(splits),
-        lines_before="sum(size) OVER (PARTITION BY source_name, file_name"
-        " ORDER BY part, path, split_start) - size",
-    )
-    offsets = splits.selectExpr(
-        "path", "split_start", *FILE_KEY, "lines_before - first_id + 1 AS shift"
+    lines = materialize(scan.withColumn("line_id", F.monotonically_increasing_id()))
+    source, parts_folder, leaf = (
+        _unescaped(F.regexp_extract("piece.path", _PATH_PATTERN, group)) for group in (1, 2, 3)
     )
-    numbered = derive(
-        lookup(lines, offsets, ["path", "split_start"]), line_number="line_id + shift"
+    in_parts = parts_folder != ""
+    pieces = _summarize_pieces(lines).withColumns(
+        {
+            "source_name": F.when(in_parts, _partition_value(source)).otherwise(source),
+            "file_name": F.when(in_parts, _partition_value(parts_folder)).otherwise(leaf),
+            "part": part_number(leaf),
+        }
     )
-    return _raw_files(numbered, splits.where("lines_before = 0"))
+    return RawFiles(lines, _place_in_files(pieces, "part", "piece"))
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> RawFiles:

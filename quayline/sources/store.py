@@ -8,16 +8,19 @@ No file is ever changed or deleted.
 
 from __future__ import annotations
 
+import threading
+from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
+from typing import Any
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from quayline.frames import column_types, empty_frame, small_frame, summarize, union_all
-from quayline.functions.sql_text import ddl, is_in, literal, quoted
-from quayline.model.rules import TableSpec
+from quayline.frames import ColumnTypes, ddl, empty_frame
+from quayline.functions.columns import aliased, quoted
 from quayline.operators.shaping import ColumnMismatch, nan_to_null
+from quayline.schema.rules import TableSpec
 from quayline.sources.files import Folder
 from quayline.workspace import new_subfolder
 
@@ -26,6 +29,9 @@ OUTCOME = "outcome"
 # Tables whose name starts like this (quarantines, stream state) are hidden from listings.
 INTERNAL_PREFIX = "_"
 
+# Temporary views belong to the session, so threads that query different stores take turns.
+_VIEWS_LOCK = threading.Lock()
+
 
 def _release_file(number: int) -> str:
     return f"{number:012d}.json"
@@ -39,7 +45,7 @@ class PublishConflict(RuntimeError):
 class StoredTable:
     """A table's declared columns and the Parquet folders that hold its rows."""
 
-    columns: Mapping[str, str]
+    columns: ColumnTypes
     folders: Sequence[str] = ()
 
     def read(self, spark: SparkSession) -> DataFrame:
@@ -50,17 +56,16 @@ class StoredTable:
 
 
 @dataclass(frozen=True)
-class SortedOutput:
+class SplitOutput:
     """Rows written in one pass into a subfolder per ``outcome``, with the counts of that pass."""
 
     folder: str
-    columns: Mapping[str, str]
+    columns: ColumnTypes
     counts: Mapping[str, int]
 
-    def read(self, spark: SparkSession, *outcomes: str) -> DataFrame:
-        """Read the rows with the given outcomes, or all rows, with their ``outcome``."""
-        rows = spark.read.schema(ddl({**self.columns, OUTCOME: "string"})).parquet(self.folder)
-        return rows.where(is_in(OUTCOME, outcomes)) if outcomes else rows
+    def read(self, spark: SparkSession) -> DataFrame:
+        """Read all rows, with their ``outcome``."""
+        return spark.read.schema(ddl({**self.columns, OUTCOME: "string"})).parquet(self.folder)
 
     def table(self, *outcomes: str, columns: Iterable[str] | None = None) -> StoredTable:
         """Describe the rows with the given outcomes as a table that a release can list."""
@@ -74,13 +79,16 @@ class SortedOutput:
 class Release:
     """One consistent state of a store. The ``with_`` methods give a draft to ``publish``.
 
-    ``progress`` holds the last batch that each stream has applied.
+    Attributes:
+        progress: The last batch that each stream has applied.
+        report: What the job that published this release had to say, such as a load's audit.
     """
 
     store: Store
     number: int = 0
     tables: Mapping[str, StoredTable] = field(default_factory=dict)
     progress: Mapping[str, int] = field(default_factory=dict)
+    report: Mapping[str, Any] = field(default_factory=dict)
 
     def table_names(self) -> list[str]:
         """The user tables, sorted by name."""
@@ -88,28 +96,20 @@ class Release:
 
     def read(self, name: str) -> DataFrame:
         """Read a table as of this release."""
+        if name not in self.tables:
+            raise FileNotFoundError(f"{self.store.root} holds no table named {name}")
         return self.tables[name].read(self.store.spark)
 
     def has_files(self, name: str) -> bool:
         """False if the table is absent or known to be empty, so that work on it can be skipped."""
         return name in self.tables and bool(self.tables[name].folders)
 
-    def row_counts(self) -> DataFrame:
-        """Count the rows of every user table from its files, as ``table_name``, ``row_count``."""
-        names = self.table_names()
-        columns = {"table_name": "string", "row_count": "bigint"}
-        zeros = small_frame(self.store.spark, [(name, 0) for name in names], columns)
-        ones = [
-            self.read(name).selectExpr(f"{literal(name)} AS table_name", "1L AS row_count")
-            for name in names
-        ]
-        return summarize(union_all([zeros, *ones]), ["table_name"], row_count="sum(row_count)")
-
     def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run SQL, with optional ``:name`` parameters, over views named after the user tables."""
-        for name in self.table_names():
-            self.read(name).createOrReplaceTempView(quoted(name))
-        return self.store.spark.sql(statement, args=parameters)
+        """Run SQL, with optional ``:name`` parameters, over views named after the tables."""
+        with _VIEWS_LOCK:
+            for name in self.tables:
+                self.read(name).createOrReplaceTempView(quoted(name))
+            return self.store.spark.sql(statement, args=parameters)
 
     def with_tables(self, tables: Mapping[str, StoredTable]) -> Release:
         """Add the tables, replacing any of the same name."""
@@ -138,12 +138,13 @@ class Release:
         """Drop every table of this store."""
         return replace(self, tables={})
 
-    def publish(self) -> Release:
+    def publish(self, **report: Any) -> Release:
         """Make this draft what readers see, unless the store has moved on since it was read."""
-        published = replace(self, number=self.number + 1)
+        published = replace(self, number=self.number + 1, report=report)
         record = {
             "tables": {name: asdict(table) for name, table in self.tables.items()},
             "progress": self.progress,
+            "report": report,
         }
         try:
             self.store.releases.add_json(_release_file(published.number), record)
@@ -157,23 +158,32 @@ class Store:
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
-        self.releases = Folder(spark, f"{root}/releases")
-        self.root = self.releases.path.removesuffix("/releases")
+        self.folder = Folder(spark, root)
+        self.releases = self.folder.subfolder("releases")
+        self.root = self.folder.path
 
     def exists(self) -> bool:
         """Whether anything was ever published here."""
-        return bool(self.releases.names())
+        return self.releases.holds(_release_file(1))
 
     def current(self) -> Release:
         """The newest release, or an empty one for a new store."""
-        names = self.releases.names()
-        return self.release(int(names[-1].removesuffix(".json"))) if names else Release(self)
+
+        def is_unpublished(number: int) -> bool:
+            return not self.releases.holds(_release_file(number))
+
+        # Numbers have no gaps, so a search finds the last without listing a long-running stream's.
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        newest = bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
+        return self.release(newest) if newest else Release(self)
 
     def release(self, number: int) -> Release:
         """The store as it was in an earlier release, counted from 1."""
         record = self.releases.read_json(_release_file(number))
         tables = {name: StoredTable(**table) for name, table in record["tables"].items()}
-        return Release(self, number, tables, record["progress"])
+        return Release(self, number, tables, record["progress"], record["report"])
 
     def attach(self, tables: Mapping[str, StoredTable]) -> Release:
         """Publish Parquet data that lies elsewhere as tables of this store, without copying it."""
@@ -181,7 +191,7 @@ class Store:
             name: replace(table, folders=[Folder(self.spark, path).path for path in table.folders])
             for name, table in tables.items()
         }
-        return self.current().with_tables(located).publish()
+        return self.current().with_tables(located).publish(attached=list(tables))
 
     def _new_folder(self, name: str) -> str:
         return new_subfolder(f"{self.root}/data", name.lstrip(INTERNAL_PREFIX))
@@ -190,7 +200,7 @@ class Store:
         """Write rows to a new folder, unseen by readers until a release lists it."""
         folder = self._new_folder(name)
         rows.write.parquet(folder)
-        return StoredTable(column_types(rows), [folder])
+        return StoredTable(dict(rows.dtypes), [folder])
 
     def replace_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Write and publish a table that has no rules, such as a report, and read it back."""
@@ -203,29 +213,28 @@ class Store:
         rows: DataFrame,
         outcomes: Iterable[str],
         sort_by: Sequence[str] = (),
-        **totals: str,
-    ) -> SortedOutput:
+        **totals: Column,
+    ) -> SplitOutput:
         """Stage rows into one subfolder per value of their ``outcome`` column, and count them.
 
         A table, its quarantine and its audit thus cost a single pass. ``totals`` are further
-        aggregates to take on the way. Files are sorted by ``sort_by``, which lets later reads
-        skip on Parquet's minimum and maximum statistics.
+        whole-number aggregates to take on the way. Files are sorted by ``sort_by``, which lets
+        later reads skip on Parquet's minimum and maximum statistics.
         """
         folder, tally = self._new_folder(name), Observation()
-        measures = {outcome: f"count_if({OUTCOME} = {literal(outcome)})" for outcome in outcomes}
-        metrics = [F.expr(f"{text} AS {quoted(key)}") for key, text in (measures | totals).items()]
-        counted = rows.observe(tally, *metrics)
+        counts = {outcome: F.count_if(F.col(OUTCOME) == outcome) for outcome in outcomes}
+        counted = rows.observe(tally, *aliased(counts | totals))
         ordered = counted.sortWithinPartitions(OUTCOME, *map(quoted, sort_by))
         ordered.write.partitionBy(OUTCOME).parquet(folder)
-        columns = {name: kind for name, kind in column_types(rows).items() if name != OUTCOME}
-        return SortedOutput(folder, columns, {key: n or 0 for key, n in tally.get.items()})
+        columns = {column: kind for column, kind in rows.dtypes if column != OUTCOME}
+        return SplitOutput(folder, columns, {key: n or 0 for key, n in tally.get.items()})
 
     def unused_folders(self) -> list[str]:
-        """Data folders that the newest release does not need, for a retention job to review.
+        """Data folders that the newest release does not need, for a retention job to consider.
 
         Older releases, and jobs that are running or waiting to resume, may still use them.
         """
-        data = Folder(self.spark, f"{self.root}/data")
+        data = self.folder.subfolder("data")
         used = {
             folder.partition(f"/{OUTCOME}=")[0]
             for table in self.current().tables.values()

@@ -9,13 +9,13 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.frames import derive
-from quayline.model.feeds import ROW_SEQ
 from quayline.operators.ordering import BLOCK, with_blocks
+from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.files import Folder
-from quayline.sources.raw_files import lay_out
+from quayline.sources.raw_files import FILE_KEY, lay_out
 
 DELIVERY = "delivery"
 DELIVERIES = 3
@@ -26,8 +26,8 @@ class Inbox:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self._root = Folder(spark, folder)
-        self._waiting = Folder(spark, f"{folder}/waiting")
-        arrived = Folder(spark, f"{folder}/arrived")
+        self._waiting = self._root.subfolder("waiting")
+        arrived = self._root.subfolder("arrived")
         arrived.create()
         self.path = arrived.path
 
@@ -36,7 +36,7 @@ class Inbox:
         """Queue all the rows as Parquet deliveries of about equal size, in ``row_seq`` order."""
         inbox = cls(rows.sparkSession, folder)
         if not inbox._is_queued():
-            cut = with_blocks(rows, ROW_SEQ, deliveries).withColumnRenamed(BLOCK, DELIVERY)
+            cut = with_blocks(rows, F.col(ROW_SEQ), deliveries).withColumnRenamed(BLOCK, DELIVERY)
             cut.write.partitionBy(DELIVERY).parquet(inbox._waiting.path)
         return inbox
 
@@ -45,8 +45,8 @@ class Inbox:
         """Queue archived CSV lines as files, each of which arrives whole in one delivery."""
         inbox = cls(archive.sparkSession, folder)
         if not inbox._is_queued():
-            turn = f"pmod(xxhash64(source_name, file_name), {deliveries:d})"
-            lay_out(derive(archive, **{DELIVERY: turn}), inbox._waiting.path, [DELIVERY])
+            turn = F.pmod(F.xxhash64(*FILE_KEY), deliveries)
+            lay_out(archive.withColumn(DELIVERY, turn), inbox._waiting.path, [DELIVERY])
         return inbox
 
     def _is_queued(self) -> bool:

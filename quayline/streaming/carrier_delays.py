@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.frames import derive, summarize
-from quayline.model.feeds import ROW_SEQ, feed_columns
+from quayline.frames import union_labelled
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
+from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import DaySpan
@@ -19,13 +20,13 @@ _SHIPMENT = ["shipping_carrier", "shipment_id"]
 FEED_INPUT = (ROW_SEQ, *_SHIPMENT, "event_timestamp", "status")
 
 _SEEN = "_seen_shipment_days"
+_COUNTS = ("shipments", "delayed_shipments")
 _TABLES = {
     _SEEN: {**feed_columns(*_SHIPMENT), "day": "date", "delayed": "boolean"},
     WINDOWS: {
         "shipping_carrier": "string",
         "window_start": "date",
-        "shipments": "bigint",
-        "delayed_shipments": "bigint",
+        **dict.fromkeys(_COUNTS, "bigint"),
         "delayed_share": "double",
     },
 }
@@ -33,20 +34,25 @@ _TABLES = {
 
 def _increments(earlier: DataFrame, arrived: DataFrame, window_days: int) -> DataFrame:
     """Per shipment and window, 1 where the new days bring it in, or make it delayed, else 0."""
-    days = derive(earlier, counted="true").unionByName(derive(arrived, counted="false"))
-    windows = days.selectExpr(
-        "*", f"explode(sequence(date_sub(day, {window_days - 1:d}), day)) AS window_start"
+    counted, delayed = F.col("sighting") == "earlier", F.col("delayed")
+    newly_seen = ~F.bool_or(counted)
+    newly_delayed = F.bool_or(delayed) & ~F.bool_or(delayed & counted)
+    windows = F.sequence(F.date_sub("day", window_days - 1), "day")
+    # A shipment has one row per day and batch, and is shuffled before the windows multiply them.
+    return (
+        union_labelled({"earlier": earlier, "arrived": arrived}, "sighting")
+        .repartition(*_SHIPMENT)
+        .withColumn("window_start", F.explode(windows))
+        .groupBy(*_SHIPMENT, "window_start")
+        .agg(
+            newly_seen.cast("bigint").alias("shipments"),
+            newly_delayed.cast("bigint").alias("delayed_shipments"),
+        )
     )
-    return summarize(
-        windows,
-        [*_SHIPMENT, "window_start"],
-        shipments="bigint(NOT bool_or(counted))",
-        delayed_shipments="bigint(bool_or(delayed) AND NOT bool_or(delayed AND counted))",
-    ).drop("shipment_id")
 
 
 def start(
-    feed: DataFrame, store: Store, window_days: int = 7, interval: str | None = None
+    feed: DataFrame, store: Store, interval: str | None = None, window_days: int = 7
 ) -> StreamingQuery:
     """Keep ``carrier_delay_windows`` current, with a window starting at every midnight.
 
@@ -58,24 +64,25 @@ def start(
         span = DaySpan.of(batch, "day")
         if span is None:
             return release
-        sightings = summarize(batch, [*_SHIPMENT, "day"], delayed="bool_or(delayed)")
+        sightings = batch.groupBy(*_SHIPMENT, "day").agg(F.bool_or("delayed").alias("delayed"))
         staged = store.stage(_SEEN, sightings.sortWithinPartitions("day"))
         arrived = staged.read(store.spark)
         nearby = release.read(_SEEN).where(span.covers("day", window_days - 1))
         earlier = lookup(nearby, arrived.select(*_SHIPMENT), _SHIPMENT, "left_semi")
 
-        counted = release.read(WINDOWS).drop("delayed_share")
-        windows = summarize(
-            counted.unionByName(_increments(earlier, arrived, window_days)),
-            ["shipping_carrier", "window_start"],
-            shipments="sum(shipments)",
-            delayed_shipments="sum(delayed_shipments)",
-            delayed_share="sum(delayed_shipments) / sum(shipments)",
+        windows = (
+            release.read(WINDOWS)
+            .unionByName(_increments(earlier, arrived, window_days), allowMissingColumns=True)
+            .groupBy("shipping_carrier", "window_start")
+            .agg(*(F.sum(name).alias(name) for name in _COUNTS))
+            .withColumn("delayed_share", F.col("delayed_shipments") / F.col("shipments"))
         )
         draft = release.with_appended({_SEEN: staged})
         return draft.with_tables({WINDOWS: store.stage(WINDOWS, windows)})
 
-    events = drop_nulls(feed, [*_SHIPMENT, "event_timestamp"]).selectExpr(
-        *_SHIPMENT, "date(event_timestamp) AS day", "status <=> 'delayed' AS delayed"
+    events = drop_nulls(feed, [*_SHIPMENT, "event_timestamp"]).select(
+        *_SHIPMENT,
+        F.to_date("event_timestamp").alias("day"),
+        F.col("status").eqNullSafe("delayed").alias("delayed"),
     )
     return start_job("carrier_delays", events, store, _TABLES, update, interval)

@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.model.feeds import CSV_SOURCES
 from quayline.plans.ingest import raw_table_name, stage_lines, unreadable_name
+from quayline.schema.feeds import CSV_SOURCES
 from quayline.sources.raw_files import from_scan, scan_lines
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job

@@ -7,13 +7,13 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.model.feeds import ROW_SEQ
-from quayline.model.rules import AUDIT_COLUMNS
-from quayline.model.tables import DEMAND
 from quayline.operators.integrity import BROKEN_RULES
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls, project
 from quayline.plans.staging import LOADED, judge_first_rows, quarantine_name, stage_judged
+from quayline.schema.feeds import ROW_SEQ
+from quayline.schema.rules import AUDIT_COLUMNS
+from quayline.schema.tables import DEMAND
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import DaySpan
@@ -31,29 +31,24 @@ _TABLES = {
 _SPEC = replace(DEMAND, name=TABLE, foreign_keys=())
 
 
-def start(
-    feed: DataFrame, products: DataFrame, store: Store, interval: str | None = None
-) -> StreamingQuery:
-    """Append the first reading of each day and known SKU; batches come in ``row_seq`` order.
+def _load(batch: DataFrame, release: Release) -> Release:
+    span = DaySpan.of(batch, "date")
+    if span is None:
+        return release
+    first_rows, products = judge_first_rows(batch, _SPEC, release), release.read("product")
+    known = lookup(first_rows, products.select("sku_id"), ["sku_id"], "left_semi")
+    accepted, refused = (release.read(name).select(*DEMAND.key) for name in _TABLES)
+    decided = accepted.union(refused).where(span.covers("date"))
+    staged = stage_judged(release.store, _SPEC, lookup(known, decided, DEMAND.key, "left_anti"))
+    loaded = staged.output.table(LOADED, columns=_TABLES[TABLE])
+    return release.with_appended({TABLE: loaded, QUARANTINE: staged.quarantine()})
 
-    The quarantine doubles as memory: a key whose first row was rejected stays absent.
-    """
 
-    def load(batch: DataFrame, release: Release) -> Release:
-        span = DaySpan.of(batch, "date")
-        if span is None:
-            return release
-        accepted, refused = (release.read(name).select(*DEMAND.key) for name in _TABLES)
-        decided = accepted.union(refused).where(span.covers("date"))
-        first_rows = lookup(
-            judge_first_rows(batch, _SPEC, {}), products.select("sku_id"), ["sku_id"], "left_semi"
-        )
-        staged = stage_judged(store, _SPEC, lookup(first_rows, decided, DEMAND.key, "left_anti"))
-        additions = {
-            TABLE: staged.output.table(LOADED, columns=_TABLES[TABLE]),
-            QUARANTINE: staged.quarantine(),
-        }
-        return release.with_appended(additions)
+def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
+    """Append the first reading of each day and SKU in the store's ``product`` table.
 
+    Batches come in ``row_seq`` order. The quarantine doubles as memory: a key whose first row was
+    rejected stays absent.
+    """
     readings = drop_nulls(project(feed, FEED_INPUT), DEMAND.key)
-    return start_job("demand_load", readings, store, _TABLES, load, interval)
+    return start_job("demand_load", readings, store, _TABLES, _load, interval)

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.frames import column_types, derive
-from quayline.model.feeds import ROW_SEQ, STOCK_QUANTITIES
-from quayline.model.rules import ALLOWED, BOUNDS, DATE_ORDER, REQUIRED, Rule, required
-from quayline.model.tables import feed_rules
-from quayline.operators.integrity import with_broken_columns
+from quayline.frames import union_all
+from quayline.operators.integrity import BROKEN_COLUMNS, with_broken_columns
 from quayline.plans.staging import LOADED, REJECTED, quarantine_name
+from quayline.schema.feeds import ROW_SEQ, STOCK_QUANTITIES
+from quayline.schema.rules import ALLOWED, BOUNDS, DATE_ORDER, REQUIRED, Rule, required
+from quayline.schema.tables import feed_rules
 from quayline.sources.store import OUTCOME, Release, Store
 from quayline.streaming.runner import start_job
 
@@ -22,7 +23,7 @@ ROW_RULES = (
     *required("date", "sku_id", "product_type", "warehouse_id", "location", "supplier_name"),
     *required(*STOCK_QUANTITIES),
     *(
-        Rule(REQUIRED, column, f"order_id IS NULL OR {column} IS NOT NULL")
+        Rule(REQUIRED, column, f"order_id IS NULL OR {column} IS NOT NULL", "order_id")
         for column in ("event_timestamp", "shipping_carrier")
     ),
     *feed_rules(BOUNDS, ALLOWED, DATE_ORDER),
@@ -32,11 +33,12 @@ ROW_RULES = (
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append every row of the feed stream to ``clean_feed`` or, with reasons, to the quarantine."""
     checked = with_broken_columns(feed, ROW_RULES)
-    tables = {CLEAN: column_types(feed), QUARANTINE: column_types(checked)}
+    tables = {CLEAN: dict(feed.dtypes), QUARANTINE: dict(checked.dtypes)}
 
     def route(batch: DataFrame, release: Release) -> Release:
-        rows = derive(batch, **{OUTCOME: f"IF(broken_columns IS NULL, '{LOADED}', '{REJECTED}')"})
-        output = store.stage_by_outcome(CLEAN, rows, (LOADED, REJECTED))
+        outcome = F.when(F.col(BROKEN_COLUMNS).isNull(), LOADED).otherwise(REJECTED)
+        routed = batch.withColumn(OUTCOME, outcome)
+        output = store.stage_by_outcome(CLEAN, routed, (LOADED, REJECTED))
         return release.with_appended(
             {CLEAN: output.table(LOADED, columns=tables[CLEAN]), QUARANTINE: output.table(REJECTED)}
         )
@@ -46,6 +48,8 @@ def start(feed: DataFrame, store: Store, interval: str | None = None) -> Streami
 
 def verdicts(release: Release) -> DataFrame:
     """For every row seen so far, whether it was ``accepted`` and else its ``broken_columns``."""
-    clean = release.read(CLEAN).selectExpr(ROW_SEQ, "true AS accepted")
-    refused = release.read(QUARANTINE).selectExpr(ROW_SEQ, "false AS accepted", "broken_columns")
-    return clean.unionByName(refused, allowMissingColumns=True)
+    rows = union_all(
+        release.read(name).withColumn("accepted", F.lit(name == CLEAN))
+        for name in (CLEAN, QUARANTINE)
+    )
+    return rows.select(ROW_SEQ, "accepted", BROKEN_COLUMNS)

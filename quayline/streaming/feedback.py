@@ -1,10 +1,7 @@
 """A learning loop: live data keeps refining forecasts, buffers, route choices and vendor alerts.
 
-Every fact worth learning from is an *observation*: a number about a subject on a day, such as a
-SKU's sales or whether a delivery on a lane was late. The *model* is each subject's weighted mean
-and variance, in which an observation's weight halves with every ``HALF_LIFE_DAYS`` of age. Sums of
-that kind merge exactly, so each batch updates the model without reading history again, and the
-result equals a fit on all the data at once. After every batch the decisions are drawn anew.
+The model of ``quayline.learning.live_rates`` starts from the store's history. Every batch adds the
+observations not seen before, and the decisions are then drawn anew and published with it.
 """
 
 from __future__ import annotations
@@ -12,14 +9,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.analytics.inventory import safety_stock
-from quayline.analytics.logistics import IS_LATE, TRAVELS
-from quayline.analytics.vendors import FAILED_INSPECTION, RISK_MIN_BAD_SHARE, RISK_MIN_ORDERS
-from quayline.frames import derive, summarize, union_all, union_labelled
-from quayline.functions.geo import grid_cell
-from quayline.model.feeds import DESTINATION, ORIGIN, ROW_SEQ, feed_columns
+from quayline.frames import union_all
+from quayline.learning import live_rates
 from quayline.operators.joins import lookup
-from quayline.operators.shaping import conform, drop_nulls
+from quayline.operators.shaping import conform
+from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import DaySpan
@@ -28,156 +22,18 @@ MODEL = "learned_rates"
 DECISIONS = "decisions"
 _SEEN = "_seen_observations"
 
-HALF_LIFE_DAYS = 60
-# A carrier's record on a lane is blended with this many deliveries of its record on all lanes.
-LANE_PRIOR_DELIVERIES = 5
-# A buffer within this share of the planned one is left alone.
-BUFFER_TOLERANCE = 0.2
-
-_LEARNED_FROM = feed_columns(
-    "date",
-    "sku_id",
-    "units_sold",
-    "po_id",
-    "vendor_id",
-    "po_date",
-    "promised_delivery_date",
-    "inspection_results",
-    "shipment_id",
-    *ORIGIN,
-    *DESTINATION,
-    "status",
-    "shipping_carrier",
-    "estimated_delivery_date",
-    "actual_delivery_date",
-)
-FEED_INPUT = (ROW_SEQ, *_LEARNED_FROM)
-
-_SERIES = ["topic", "subject", "detail"]
-_OBSERVATION = [*_SERIES, "item", "day"]
-
-_LANE = f"IF({TRAVELS}, concat({grid_cell(ORIGIN)}, ' to ', {grid_cell(DESTINATION)}), NULL)"
-_LEAD_DAYS = "datediff(promised_delivery_date, po_date)"
-_MISSED_PROMISE = "IF(status = 'delivered', actual_delivery_date > promised_delivery_date, NULL)"
-
-# Per topic: subject, detail, the item that tells observations of one day apart, day and value.
-_TOPICS = {
-    "sales": ("sku_id", "''", "''", "date", "units_sold"),
-    "lead_time": ("sku_id", "''", "po_id", "po_date", _LEAD_DAYS),
-    "lane": (_LANE, "shipping_carrier", "shipment_id", "actual_delivery_date", IS_LATE),
-    "late": ("vendor_id", "''", "shipment_id", "actual_delivery_date", _MISSED_PROMISE),
-    "quality": ("vendor_id", "''", "po_id", "po_date", FAILED_INSPECTION),
-}
-
-
-def _observations(rows: DataFrame) -> DataFrame:
-    """The observations in feed-shaped rows. One that is reported again keeps its first value."""
-    facts = ", ".join(
-        f"struct('{topic}' AS topic, {subject} AS subject, {detail} AS detail, {item} AS item,"
-        f" {day} AS day, double({value}) AS value)"
-        for topic, (subject, detail, item, day, value) in _TOPICS.items()
-    )
-    reported = rows.selectExpr(ROW_SEQ, f"inline(array({facts}))").where("value >= 0")
-    return summarize(
-        drop_nulls(reported, _OBSERVATION), _OBSERVATION, value=f"min_by(value, {ROW_SEQ})"
-    )
-
-
-def _learn(observations: DataFrame, model: DataFrame | None) -> DataFrame:
-    """Merge observations into the model, whose sums are weighted as of each series' last day."""
-    days = summarize(
-        observations,
-        [*_SERIES, "day"],
-        weight="double(count(*))",
-        total="sum(value)",
-        squares="sum(value * value)",
-    )
-    if model is not None:
-        days = days.unionByName(model)
-    # By now a series has one row per day, so the calendar bounds this window.
-    age = f"datediff(max(day) OVER (PARTITION BY {', '.join(_SERIES)}), day)"
-    return summarize(
-        derive(days, fade=f"pow(0.5, {age} / {HALF_LIFE_DAYS})"),
-        _SERIES,
-        day="max(day)",
-        **{name: f"sum(fade * {name})" for name in ("weight", "total", "squares")},
-    )
-
-
-def _buffers(rates: DataFrame, inventory: DataFrame) -> DataFrame:
-    sales = rates.where("topic = 'sales'").selectExpr(
-        "subject", "weight", "day", "mean AS mean_demand", "variance AS demand_variance"
-    )
-    lead_times = rates.where("topic = 'lead_time'").selectExpr(
-        "subject", "mean AS mean_lead_days", "variance AS lead_variance"
-    )
-    held = summarize(derive(inventory, subject="sku_id"), ["subject"], held="sum(safety_stock)")
-    planned = derive(
-        sales.join(lead_times, "subject").join(held, "subject", "left"),
-        value=safety_stock(),
-        held="coalesce(held, 0)",
-    )
-    return derive(
-        planned,
-        advice=f"""CASE
-            WHEN held < value * (1 - {BUFFER_TOLERANCE}) THEN 'raise'
-            WHEN held > value * (1 + {BUFFER_TOLERANCE}) THEN 'lower'
-            ELSE 'keep' END""",
-    )
-
-
-def _preferred_carriers(rates: DataFrame) -> DataFrame:
-    lanes = rates.where("topic = 'lane'")
-    carriers = summarize(lanes, ["detail"], overall="sum(total) / sum(weight)")
-    blended = derive(
-        lookup(lanes, carriers, ["detail"]),
-        risk=f"(total + {LANE_PRIOR_DELIVERIES} * overall) / (weight + {LANE_PRIOR_DELIVERIES})",
-    )
-    best = summarize(blended, ["subject"], best="min(struct(risk, detail, weight, day))")
-    return best.selectExpr(
-        "subject", "best.risk AS value", "best.detail AS advice", "best.weight", "best.day"
-    )
-
-
-def decide(model: DataFrame, inventory: DataFrame) -> DataFrame:
-    """Draw the decisions from the model: one row per ``decision``, ``subject`` and ``advice``.
-
-    * ``demand_forecast``: a SKU's expected daily sales.
-    * ``safety_buffer``: the stock to hold against surprises, and whether to raise or lower it.
-    * ``route_priority``: the carrier least likely to be late on a lane, and that likelihood.
-    * ``vendor_alert``: a vendor whose share of ``late`` or poor ``quality`` orders is too high.
-
-    ``evidence`` is the weight of the observations behind a row, and ``as_of`` their last day.
-    """
-    rates = derive(
-        model,
-        mean="total / weight",
-        variance="greatest(squares / weight - pow(total / weight, 2), 0)",
-    )
-    at_risk = rates.where(
-        f"topic IN ('late', 'quality') AND weight >= {RISK_MIN_ORDERS}"
-        f" AND mean >= {RISK_MIN_BAD_SHARE}"
-    )
-    decisions = {
-        "demand_forecast": derive(rates.where("topic = 'sales'"), value="mean", advice="NULL"),
-        "safety_buffer": _buffers(rates, inventory),
-        "route_priority": _preferred_carriers(rates),
-        "vendor_alert": derive(at_risk, value="mean", advice="topic"),
-    }
-    columns = ("subject", "string(advice)", "value", "weight AS evidence", "day AS as_of")
-    return union_labelled(
-        {name: rows.selectExpr(*columns) for name, rows in decisions.items()}, "decision"
-    )
+FEED_INPUT = tuple(live_rates.LEARNED_FROM)
 
 
 def _absorb(release: Release, observations: DataFrame) -> Release:
     """Stage new observations, the model that includes them and the decisions that follow."""
     store, spark = release.store, release.store.spark
     seen = store.stage(_SEEN, observations.sortWithinPartitions("day"))
-    learned = _learn(seen.read(spark), release.read(MODEL) if MODEL in release.tables else None)
-    model = store.stage(MODEL, learned)
-    decisions = store.stage(DECISIONS, decide(model.read(spark), release.read("inventory")))
-    return release.with_appended({_SEEN: seen}).with_tables({MODEL: model, DECISIONS: decisions})
+    so_far = release.read(MODEL) if MODEL in release.tables else None
+    model = store.stage(MODEL, live_rates.learn(seen.read(spark), so_far))
+    decisions = live_rates.decide(model.read(spark), release.read("inventory"))
+    tables = {MODEL: model, DECISIONS: store.stage(DECISIONS, decisions)}
+    return release.with_appended({_SEEN: seen}).with_tables(tables)
 
 
 def learn_from_history(store: Store) -> None:
@@ -189,22 +45,22 @@ def learn_from_history(store: Store) -> None:
     promises = orders.select("po_id", "vendor_id", "promised_delivery_date")
     deliveries = lookup(release.read("shipment"), promises, {"order_id": "po_id"})
     history = union_all(
-        conform(rows, {ROW_SEQ: "bigint", **_LEARNED_FROM}, {ROW_SEQ: 0})
+        conform(rows, live_rates.LEARNED_FROM, {ROW_SEQ: 0})
         for rows in (release.read("demand"), orders, deliveries)
     )
-    _absorb(release, _observations(history)).publish()
+    _absorb(release, live_rates.observations(live_rates.reported_facts(history))).publish()
 
 
-def _update(batch: DataFrame, release: Release) -> Release:
-    observations = _observations(batch)
-    span = DaySpan.of(observations, "day")
+def _update(facts: DataFrame, release: Release) -> Release:
+    span = DaySpan.of(facts, "day")
     if span is None:
         return release
     seen = release.read(_SEEN).where(span.covers("day"))
-    return _absorb(release, lookup(observations, seen, _OBSERVATION, "left_anti"))
+    unseen = lookup(live_rates.observations(facts), seen, live_rates.OBSERVATION, "left_anti")
+    return _absorb(release, unseen)
 
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Keep ``learned_rates`` and ``decisions`` current, starting from the store's own history."""
     learn_from_history(store)
-    return start_job("feedback", feed.select(*FEED_INPUT), store, {}, _update, interval)
+    return start_job("feedback", live_rates.reported_facts(feed), store, {}, _update, interval)

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.frames import derive
+from quayline.frames import union_labelled
 from quayline.functions.dates import calendar_days
-from quayline.model.feeds import ROW_SEQ, feed_columns
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
+from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import OUTCOME, Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import DaySpan
@@ -32,17 +33,34 @@ _TABLES = {
 
 
 def _matches(orders: DataFrame, events: DataFrame, max_days: int) -> DataFrame:
-    paired = lookup(events, orders.selectExpr("po_id", "day AS po_date"), ["po_id"], "inner")
-    timed = derive(paired, days_since_order=calendar_days("po_date", "day"))
-    return timed.where(f"days_since_order BETWEEN 0 AND {max_days:d}").select(*_TABLES[MATCHES])
+    dated = orders.select("po_id", F.col("day").alias("po_date"))
+    return (
+        lookup(events, dated, ["po_id"], "inner")
+        .withColumn("days_since_order", calendar_days("po_date", "day"))
+        .where(F.col("days_since_order").between(0, max_days))
+        .select(*_TABLES[MATCHES])
+    )
+
+
+def _sightings(register: DataFrame, feed: DataFrame) -> DataFrame:
+    orders = drop_nulls(register, ["po_id", "po_date"]).select(
+        "po_id", F.col("po_date").alias("day")
+    )
+    events = drop_nulls(feed, ["order_id", "shipment_id", "event_timestamp"]).select(
+        F.col("order_id").alias("po_id"),
+        F.to_date("event_timestamp").alias("day"),
+        "shipment_id",
+        "event_timestamp",
+    )
+    return union_labelled({"order": orders, "event": events}, OUTCOME)
 
 
 def start(
     register: DataFrame,
     feed: DataFrame,
     store: Store,
-    max_days: int = 45,
     interval: str | None = None,
+    max_days: int = 45,
 ) -> StreamingQuery:
     """Append to ``order_matches`` each event that falls 0 to ``max_days`` after its order.
 
@@ -68,15 +86,4 @@ def start(
         )
         return release.with_appended({**additions, MATCHES: store.stage(MATCHES, found)})
 
-    orders = drop_nulls(register, ["po_id", "po_date"]).selectExpr(
-        f"'order' AS {OUTCOME}", "po_id", "po_date AS day"
-    )
-    events = drop_nulls(feed, ["order_id", "shipment_id", "event_timestamp"]).selectExpr(
-        f"'event' AS {OUTCOME}",
-        "order_id AS po_id",
-        "date(event_timestamp) AS day",
-        "shipment_id",
-        "event_timestamp",
-    )
-    both = orders.unionByName(events, allowMissingColumns=True)
-    return start_job("order_matching", both, store, _TABLES, match, interval)
+    return start_job("order_matching", _sightings(register, feed), store, _TABLES, match, interval)

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.analytics.inventory import PAIR
-from quayline.frames import derive
-from quayline.model.feeds import ROW_SEQ, feed_columns
+from quayline.analytics.inventory import PAIR, plausible_readings, stock_position
 from quayline.operators.dedup import keep_last
 from quayline.operators.joins import lookup
-from quayline.operators.ordering import BLOCK, accumulate_earlier, with_blocks
-from quayline.operators.shaping import drop_nulls
+from quayline.operators.ordering import BLOCK, accumulate_earlier, running_max, with_blocks
+from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import UpsertTable
@@ -28,7 +27,6 @@ _READING = {
     "reorder_point": "bigint",
 }
 _NEWEST = UpsertTable("_newest_stock_readings", _READING, key=PAIR, order=["date", ROW_SEQ])
-_IS_LOW = "stock_position <= reorder_point"
 
 
 def _alert(batch: DataFrame, release: Release) -> Release:
@@ -40,16 +38,15 @@ def _alert(batch: DataFrame, release: Release) -> Release:
     """
     pairs = batch.select(*PAIR).distinct()
     remembered = lookup(release.read(_NEWEST.name), pairs, PAIR, "left_semi")
-    readings = derive(remembered, **{BLOCK: "-1"}, is_new="false").unionByName(
-        derive(with_blocks(batch, ROW_SEQ), is_new="true")
-    )
-    compared = accumulate_earlier(
-        readings, PAIR, [ROW_SEQ], in_force=("max", f"struct(date, {ROW_SEQ}, {_IS_LOW} AS low)")
-    )
-    falls = compared.where(
-        f"is_new AND {_IS_LOW}"
-        " AND (in_force IS NULL OR (in_force.date <= date AND NOT in_force.low))"
+    readings = remembered.withColumns({BLOCK: F.lit(-1), "is_new": F.lit(False)}).unionByName(
+        with_blocks(batch, F.col(ROW_SEQ)).withColumn("is_new", F.lit(True))
     )
+    is_low, in_force = F.col("stock_position") <= F.col("reorder_point"), F.col("in_force")
+    record_holder = running_max(F.struct("date", ROW_SEQ, is_low.alias("low")))
+    compared = accumulate_earlier(readings, PAIR, [ROW_SEQ], in_force=record_holder)
+
+    ends_good_spell = (in_force["date"] <= F.col("date")) & ~in_force["low"]
+    falls = compared.where(F.col("is_new") & is_low & (in_force.isNull() | ends_good_spell))
     alerts = release.store.stage(ALERTS, falls.select(*_READING))
     newest = keep_last(batch, _NEWEST.key, _NEWEST.order)
     return _NEWEST.upsert(release.with_appended({ALERTS: alerts}), newest)
@@ -57,9 +54,6 @@ def _alert(batch: DataFrame, release: Release) -> Release:
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append to ``reorder_alerts`` as stock falls; batches come in ``row_seq`` order."""
-    plausible = drop_nulls(feed, [*PAIR, "date"]).where(
-        " AND ".join(f"{name} >= 0" for name in _QUANTITIES)
-    )
-    readings = derive(plausible, stock_position="stock_available + in_transit_qty")
+    readings = plausible_readings(feed, *_QUANTITIES).withColumn("stock_position", stock_position())
     tables = {ALERTS: _READING, _NEWEST.name: _READING}
     return start_job("reorder_alerts", readings.select(*_READING), store, tables, _alert, interval)

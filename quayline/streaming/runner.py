@@ -7,16 +7,16 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.functions.sql_text import ddl
-from quayline.model.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
+from quayline.frames import ColumnTypes, ddl
 from quayline.operators.shaping import nan_to_null
+from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
 from quayline.sources.store import Release, Store, StoredTable
 
 # Stages a batch's changes and returns the draft release that includes them.
 BatchStep = Callable[[DataFrame, Release], Release]
 
 
-def _parquet_stream(spark: SparkSession, folder: str, columns: Mapping[str, str]) -> DataFrame:
+def _parquet_stream(spark: SparkSession, folder: str, columns: ColumnTypes) -> DataFrame:
     reader = spark.readStream.schema(ddl({ROW_SEQ: "bigint", **columns}))
     return nan_to_null(reader.parquet(folder, recursiveFileLookup=True))
 
@@ -35,7 +35,7 @@ def start_job(
     name: str,
     stream: DataFrame,
     store: Store,
-    tables: Mapping[str, Mapping[str, str]],
+    tables: Mapping[str, ColumnTypes],
     step: BatchStep,
     interval: str | None = None,
     output_mode: str = "append",
@@ -49,7 +49,7 @@ def start_job(
     release = store.current()
     absent = {table: StoredTable(tables[table]) for table in tables if table not in release.tables}
     if absent:
-        release.with_tables(absent).publish()
+        release.with_tables(absent).publish(created=list(absent))
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = store.current()

@@ -3,12 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.frames import summarize
-from quayline.functions.sql_text import struct_of
-from quayline.model.feeds import DEFAULT_STATUS, ROW_SEQ, feed_columns
 from quayline.operators.shaping import drop_nulls, fill_nulls, project
+from quayline.schema.feeds import DEFAULT_STATUS, ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import UpsertTable
@@ -38,10 +37,8 @@ TRACKING = UpsertTable(
 
 
 def _upsert(changed: DataFrame, release: Release) -> Release:
-    rows = changed.selectExpr(
-        "*", "latest.*", "latest.event_timestamp AS last_event", f"{release.number}L AS version"
-    )
-    return TRACKING.upsert(release, rows)
+    version = F.lit(release.number).cast("bigint").alias("version")
+    return TRACKING.upsert(release, changed.select("*", "latest.*", version))
 
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
@@ -51,12 +48,11 @@ def start(feed: DataFrame, store: Store, interval: str | None = None) -> Streami
     the order of events nor their repetition can change.
     """
     events = drop_nulls(project(feed, FEED_INPUT), ["shipment_id", "event_timestamp"])
-    shipments = summarize(
-        fill_nulls(events, "status", DEFAULT_STATUS),
-        ["shipment_id"],
-        latest=f"max({struct_of(['event_timestamp', ROW_SEQ, *LATEST_VALUES])})",
-        first_event="min(event_timestamp)",
-        ever_delayed="bool_or(status = 'delayed')",
+    events, time = fill_nulls(events, "status", DEFAULT_STATUS), F.col("event_timestamp")
+    shipments = events.groupBy("shipment_id").agg(
+        F.max(F.struct(time.alias("last_event"), ROW_SEQ, *LATEST_VALUES)).alias("latest"),
+        F.min(time).alias("first_event"),
+        F.bool_or(F.col("status") == "delayed").alias("ever_delayed"),
     )
     tables = {TRACKING.name: TRACKING.columns}
     return start_job("shipment_tracking", shipments, store, tables, _upsert, interval, "update")

@@ -6,11 +6,13 @@ store. Tables grow on cheap storage instead, and a batch reads only the days tha
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from quayline.frames import ColumnTypes
 from quayline.operators.dedup import keep_last
 from quayline.sources.store import Release
 
@@ -25,13 +27,13 @@ class DaySpan:
     @classmethod
     def of(cls, rows: DataFrame, day: str) -> DaySpan | None:
         """The span of a date column, or ``None`` if it has no value."""
-        first, last = rows.selectExpr(f"unix_date(min({day}))", f"unix_date(max({day}))").first()
+        first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
         return None if first is None else cls(first, last)
 
-    def covers(self, day: str, margin_days: int = 0) -> str:
+    def covers(self, day: str, margin_days: int = 0) -> Column:
         """A filter for the span and a margin on both sides, which reaches the Parquet scan."""
-        low, high = self.first - margin_days, self.last + margin_days
-        return f"{day} BETWEEN date_from_unix_date({low}) AND date_from_unix_date({high})"
+        ends = (self.first - margin_days, self.last + margin_days)
+        return F.col(day).between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
 
 
 @dataclass(frozen=True)
@@ -43,7 +45,7 @@ class UpsertTable:
     """
 
     name: str
-    columns: Mapping[str, str]
+    columns: ColumnTypes
     key: Sequence[str]
     order: Sequence[str]
     max_folders: int = 32

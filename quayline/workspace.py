@@ -43,3 +43,9 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder and cut their lineage."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as a new Parquet folder and return a scan of it."""
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
