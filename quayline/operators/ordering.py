@@ -60,7 +60,8 @@ def with_blocks(rows: DataFrame, number: Column, blocks: int | None = None) -> D
     blocks = blocks or _blocks_for_cluster(rows.sparkSession)
     placed = rows.withColumn("_place", number.cast("double"))
     shares = [index / blocks for index in range(1, blocks)]
-    cuts = set(filter(math.isfinite, placed.approxQuantile("_place", shares, 0.1 / blocks)))
+    quantiles = placed.approxQuantile("_place", shares, 0.1 / blocks) if shares else []
+    cuts = set(filter(math.isfinite, quantiles))
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
     splits = [-math.inf, *sorted(cuts), math.inf]

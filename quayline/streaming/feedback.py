@@ -20,7 +20,7 @@ from quayline.streaming.state import DaySpan
 
 MODEL = "learned_rates"
 DECISIONS = "decisions"
-_SEEN = "_seen_observations"
+OBSERVATIONS = "_seen_observations"
 
 FEED_INPUT = tuple(live_rates.LEARNED_FROM)
 
@@ -28,12 +28,12 @@ FEED_INPUT = tuple(live_rates.LEARNED_FROM)
 def _absorb(release: Release, observations: DataFrame) -> Release:
     """Stage new observations, the model that includes them and the decisions that follow."""
     store, spark = release.store, release.store.spark
-    seen = store.stage(_SEEN, observations.sortWithinPartitions("day"))
+    seen = store.stage(OBSERVATIONS, observations.sortWithinPartitions("day"))
     so_far = release.read(MODEL) if MODEL in release.tables else None
     model = store.stage(MODEL, live_rates.learn(seen.read(spark), so_far))
     decisions = live_rates.decide(model.read(spark), release.read("inventory"))
     tables = {MODEL: model, DECISIONS: store.stage(DECISIONS, decisions)}
-    return release.with_appended({_SEEN: seen}).with_tables(tables)
+    return release.with_appended({OBSERVATIONS: seen}).with_tables(tables)
 
 
 def learn_from_history(store: Store) -> None:
@@ -55,7 +55,7 @@ def _update(facts: DataFrame, release: Release) -> Release:
     span = DaySpan.of(facts, "day")
     if span is None:
         return release
-    seen = release.read(_SEEN).where(span.covers("day"))
+    seen = release.read(OBSERVATIONS).where(span.covers("day"))
     unseen = lookup(live_rates.observations(facts), seen, live_rates.OBSERVATION, "left_anti")
     return _absorb(release, unseen)
 

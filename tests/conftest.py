@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from pathlib import Path
 
@@ -80,3 +80,16 @@ def started_runs(
 @pytest.fixture
 def run(request: pytest.FixtureRequest, started_runs: dict[str, Future]) -> QueryRun:
     return started_runs[request.param].result()
+
+
+@pytest.fixture
+def tuned(spark: SparkSession) -> Callable[[dict[str, object]], SparkSession]:
+    """Make a session with other SQL settings, which does not disturb the shared one."""
+
+    def session_with(settings: dict[str, object]) -> SparkSession:
+        session = spark.newSession()
+        for name, value in settings.items():
+            session.conf.set(name, value)
+        return session
+
+    return session_with

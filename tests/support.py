@@ -7,7 +7,7 @@ import math
 from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, datetime
 from functools import cache
 from pathlib import Path
 
@@ -35,6 +35,11 @@ def day(number: int) -> date:
     return date(2021, 1, number)
 
 
+def noon(number: int) -> datetime:
+    """Noon on a day of January 2021."""
+    return datetime(2021, 1, number, 12)
+
+
 def arrow_table(columns: ColumnTypes, records: Sequence[Mapping[str, object]]) -> pa.Table:
     """A table with nulls for the values that a record leaves out."""
     schema = pa.schema({name: ARROW_TYPES[kind] for name, kind in columns.items()})
