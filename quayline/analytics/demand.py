@@ -14,6 +14,8 @@ from quayline.functions.pricing import net_price, promotion_flag
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
 
+MOVING_AVERAGE_DAYS = (7, 28)
+
 
 def weekly_summary(demand: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and promoted rows per product type and ISO week; unknown SKUs have no type."""
@@ -54,12 +56,16 @@ def daily_series(demand: DataFrame) -> DataFrame:
         F.when(observed, F.zeroifnull("units_sold")).otherwise(0).alias("units_sold"),
         "price",
     )
-    return days.withColumns(
-        {
-            f"mean_{length}": F.avg("units_sold").over(by_day.rowsBetween(1 - length, 0))
-            for length in (7, 28)
-        }
+    # A sliding frame is summed afresh for every row; the difference of two running totals is not.
+    days = days.withColumns(
+        {"total": F.sum("units_sold").over(by_day), "day_count": F.row_number().over(by_day)}
     )
+    means = {
+        f"mean_{length}": (F.col("total") - F.lag("total", length, 0).over(by_day))
+        / F.least("day_count", F.lit(length))
+        for length in MOVING_AVERAGE_DAYS
+    }
+    return days.withColumns(means).drop("total", "day_count")
 
 
 def seasonality(demand: DataFrame) -> DataFrame:

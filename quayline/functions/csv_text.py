@@ -25,6 +25,12 @@ DECIMAL_NUMBER_PATTERN = r"[+-]?(?:[0-9]++\.?[0-9]*+|\.[0-9]++)(?:[eE][+-]?[0-9]
 MOMENT_PATTERN = (
     r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 )
+VALUE_PATTERNS = {
+    "bigint": WHOLE_NUMBER_PATTERN,
+    "double": DECIMAL_NUMBER_PATTERN,
+    "date": MOMENT_PATTERN,
+    "timestamp_ntz": MOMENT_PATTERN,
+}
 
 # Bits that say which types a field could have; a column keeps the bits that all its fields have.
 FITS_BIGINT = 1
@@ -63,24 +69,24 @@ def convert(text: Column, kind: str) -> Column:
     return text.try_cast(kind)
 
 
-def is_valid(text: Column, kind: str) -> Column:
-    """Whether text is a number, date or time of the type, spelled in the strict format."""
-    if kind == "bigint":
-        return _matches(text, WHOLE_NUMBER_PATTERN) & convert(text, kind).isNotNull()
+def parse(text: Column, kind: str) -> Column:
+    """The value of the type that the text spells in the strict format, or else null."""
+    if kind == "string":
+        return text
+    value = convert(text, kind)
     if kind == "double":
-        return _matches(text, DECIMAL_NUMBER_PATTERN) & (F.abs(convert(text, kind)) < math.inf)
-    if kind in ("date", "timestamp_ntz"):
-        return _matches(text, MOMENT_PATTERN) & convert(text, "date").isNotNull()
-    raise ValueError(f"CSV fields cannot be checked against the type {kind}")
+        # A number too large for a double converts to infinity.
+        value = F.when(F.abs(value) < math.inf, value)
+    return F.when(_matches(text, VALUE_PATTERNS[kind]), value)
 
 
 def fitting_types(text: Column) -> Column:
     """The ``FITS_`` bits of a field. A missing one (null) rules out only bigint."""
     return (
         F.when(text.isNull(), FITS_DOUBLE | FITS_TIMESTAMP)
-        .when(~text.contains(".") & is_valid(text, "bigint"), FITS_BIGINT | FITS_DOUBLE)
-        .when(is_valid(text, "double"), FITS_DOUBLE)
-        .when(is_valid(text, "timestamp_ntz"), FITS_TIMESTAMP)
+        .when(~text.contains(".") & parse(text, "bigint").isNotNull(), FITS_BIGINT | FITS_DOUBLE)
+        .when(parse(text, "double").isNotNull(), FITS_DOUBLE)
+        .when(parse(text, "date").isNotNull(), FITS_TIMESTAMP)
         .otherwise(0)
     )
 

@@ -85,8 +85,13 @@ def fit(demand: DataFrame, products: DataFrame, model_dir: str) -> None:
     examples = _with_features(history, products, model_dir).select(
         FEATURES, (_log_sales() - F.col("usual_sales")).alias("label")
     )
-    regression = LinearRegression(solver="normal", regParam=RIDGE_PENALTY)
-    regression.fit(examples).save(f"{model_dir}/regression")
+    # Spark ML reads the examples twice, for the fit and for its summary.
+    examples.persist()
+    try:
+        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples)
+    finally:
+        examples.unpersist()
+    model.save(f"{model_dir}/regression")
 
 
 def predict(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:

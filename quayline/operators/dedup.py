@@ -1,8 +1,8 @@
 """Duplicate handling in which "first" and "last" follow an explicit row order.
 
-Spark's ``dropDuplicates`` keeps an arbitrary row. These operators take ``order``, columns that
-together are unique, and reduce each key inside every input partition before they shuffle, so a
-hot key costs one row per partition. Null keys equal each other.
+Spark's ``dropDuplicates`` keeps an arbitrary row. These operators take ``order``, columns that are
+never null and together unique, and reduce each key inside every input partition before they
+shuffle, so a hot key costs one row per partition. Null keys equal each other.
 """
 
 from __future__ import annotations
@@ -35,13 +35,12 @@ def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],
     order: Sequence[str],
-    pick: Callable[[Column], Column],
+    pick: Callable[[Column, Column], Column],
     totals: Mapping[str, Column],
 ) -> DataFrame:
     kept = [name for name in rows.columns if name not in totals]
-    others = [name for name in kept if name not in keys and name not in order]
-    # A struct compares by its leading fields, so the extreme struct is the first or last row.
-    whole_row = pick(struct_of([*order, *others])).alias("_kept")
+    position = named(order[0]) if len(order) == 1 else struct_of(order)
+    whole_row = pick(struct_of(name for name in kept if name not in keys), position).alias("_kept")
     picked = rows.groupBy(*map(quoted, keys)).agg(whole_row, *aliased(totals))
     return project(picked.select("*", "_kept.*"), [*kept, *totals])
 
@@ -50,14 +49,14 @@ def keep_first(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Keep each key's first row whole, nulls included, with any ``totals`` over all its rows."""
-    return _keep_one(rows, keys, order, F.min, totals)
+    return _keep_one(rows, keys, order, F.min_by, totals)
 
 
 def keep_last(
     rows: DataFrame, keys: Sequence[str], order: Sequence[str], /, **totals: Column
 ) -> DataFrame:
     """Keep each key's last row whole, nulls included, with any ``totals`` over all its rows."""
-    return _keep_one(rows, keys, order, F.max, totals)
+    return _keep_one(rows, keys, order, F.max_by, totals)
 
 
 def enrich_with_last(

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayline.operators.joins import lookup
-from quayline.workspace import materialize
+from quayline.workspace import checkpoint
 
 _ENDS = ("source", "target")
 
@@ -15,10 +15,10 @@ def _without_loops(edges: DataFrame) -> DataFrame:
     return edges.where(F.col("source") != F.col("target"))
 
 
-def _materialize_counting(rows: DataFrame, wanted: Column | bool = True) -> tuple[DataFrame, int]:
+def _checkpoint_counting(rows: DataFrame, wanted: Column | bool = True) -> tuple[DataFrame, int]:
     """Checkpoint the rows and, in the same pass, count the wanted ones."""
     tally = Observation()
-    saved = materialize(rows.observe(tally, F.count_if(F.lit(wanted)).alias("found")))
+    saved = checkpoint(rows.observe(tally, F.count_if(F.lit(wanted)).alias("found")))
     return saved, tally.get["found"]
 
 
@@ -34,10 +34,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     one_way = _without_loops(edges).select(*_ENDS)
     both_ways = one_way.union(one_way.select(*reversed(_ENDS))).distinct()
-    links, remaining = _materialize_counting(both_ways)
+    links, remaining = _checkpoint_counting(both_ways)
     merges = [_lowest_neighbours(links, seed=0)]
     while remaining:
-        links, remaining = _materialize_counting(_contract(links, merges[-1]))
+        links, remaining = _checkpoint_counting(_contract(links, merges[-1]))
         if remaining:
             merges.append(_lowest_neighbours(links, seed=len(merges)))
 
@@ -73,16 +73,16 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
     that the step before improved, until none does. Dead ends cannot shorten anything, so they are
     left out until a last extension.
     """
-    edges = materialize(_without_loops(edges).select(*_ENDS, "cost"))
+    edges = checkpoint(_without_loops(edges).select(*_ENDS, "cost"))
     senders = edges.select("source").distinct()
-    onward, improved = _materialize_counting(
+    onward, improved = _checkpoint_counting(
         lookup(edges, senders, {"target": "source"}, "left_semi")
     )
     best = onward.withColumn("improved", F.lit(True))
     while improved:
         compared = _cheapest(best, _extend(best.where("improved"), onward), "known")
         is_better = F.col("known").isNull() | (F.col("cost") < F.col("known"))
-        best, improved = _materialize_counting(
+        best, improved = _checkpoint_counting(
             compared.select(*_ENDS, "cost", is_better.alias("improved")), F.col("improved")
         )
     return _cheapest(edges, _extend(best, edges), "direct_cost")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from quayline.frames import small_frame
 from quayline.functions.columns import aliased, any_of, quoted, struct_of
-from quayline.workspace import materialize
+from quayline.workspace import checkpoint
 
 BLOCK = "_block"
 BLOCKS_PER_TASK = 4
@@ -30,7 +30,7 @@ def with_position(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame
     Every sorted partition numbers its own rows. Only one count per partition is collected, and
     broadcast back as that partition's offset.
     """
-    ordered = materialize(
+    ordered = checkpoint(
         sort_rows(rows, order).withColumns(
             {"_part": F.spark_partition_id(), "_id": F.monotonically_increasing_id()}
         )
@@ -51,20 +51,27 @@ def _blocks_for_cluster(spark: SparkSession) -> int:
     return min(BLOCKS_PER_TASK * tasks, MAX_BLOCKS)
 
 
+def even_cuts(rows: DataFrame, number: Column, ranges: int) -> list[float]:
+    """Ascending values of ``number`` that cut the rows into ranges of about equal size.
+
+    They are approximate quantiles, so gaps and clusters in the values do no harm.
+    """
+    if ranges < 2:
+        return []
+    shares = [index / ranges for index in range(1, ranges)]
+    values = rows.select(number.cast("double").alias("value"))
+    return sorted(set(filter(math.isfinite, values.approxQuantile("value", shares, 0.1 / ranges))))
+
+
 def with_blocks(rows: DataFrame, number: Column, blocks: int | None = None) -> DataFrame:
-    """Add ``BLOCK``, which cuts the rows into ranges of about equal size along ``number``.
+    """Add ``BLOCK``, which numbers the ranges between the ``even_cuts`` of a never-null ``number``.
 
-    ``number`` is never null. The cuts are its approximate quantiles, so gaps and clusters in its
-    values do not unbalance the blocks. By default a block is a fraction of one task's share.
+    By default a block is a fraction of one task's share of the rows.
     """
-    blocks = blocks or _blocks_for_cluster(rows.sparkSession)
-    placed = rows.withColumn("_place", number.cast("double"))
-    shares = [index / blocks for index in range(1, blocks)]
-    quantiles = placed.approxQuantile("_place", shares, 0.1 / blocks) if shares else []
-    cuts = set(filter(math.isfinite, quantiles))
+    cuts = even_cuts(rows, number, blocks or _blocks_for_cluster(rows.sparkSession))
     if not cuts:
         return rows.withColumn(BLOCK, F.lit(0))
-    splits = [-math.inf, *sorted(cuts), math.inf]
+    placed, splits = rows.withColumn("_place", number.cast("double")), [-math.inf, *cuts, math.inf]
     bucketed = Bucketizer(splits=splits, inputCol="_place", outputCol=BLOCK).transform(placed)
     return bucketed.withColumn(BLOCK, F.col(BLOCK).cast("int")).drop("_place")
 

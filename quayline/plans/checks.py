@@ -15,10 +15,9 @@ from pyspark.sql import functions as F
 
 from quayline.concurrency import in_parallel
 from quayline.frames import small_frame, union_all, union_labelled
-from quayline.functions.columns import aliased, choose, named
+from quayline.functions.columns import any_of, choose, named
 from quayline.functions.dates import calendar_days
 from quayline.operators.integrity import (
-    BROKEN_RULES,
     breaks,
     key_as_text,
     per_broken_rule,
@@ -28,7 +27,7 @@ from quayline.operators.integrity import (
     with_repeat_flag,
 )
 from quayline.operators.joins import flag_known
-from quayline.operators.shaping import drop_nulls, project
+from quayline.operators.shaping import project
 from quayline.plans.extracts import STANDS_FOR, row_weight
 from quayline.plans.loading import stage_tables
 from quayline.schema.feeds import ROW_SEQ
@@ -68,18 +67,18 @@ class Findings:
 
 def run_check(rows: DataFrame, rules: Sequence[Rule], folder: str) -> Findings:
     """Evaluate all rules, count their violations and write the violating rows, in one pass."""
-    tally, weight = Observation(), row_weight(rows)
-    # Counted from the labels: repeating the conditions here would make the optimizer's constraint
-    # inference take time exponential in the number of rules.
-    per_rule = {rule.name: F.sum(F.when(breaks(rule), weight)) for rule in rules}
-    counted = with_broken_rules(rows, rules).observe(
-        tally, F.sum(weight).alias("checked"), *aliased(per_rule)
+    seen, tally, weight = Observation(), Observation(), row_weight(rows)
+    broken = {rule.name: rule.is_broken() for rule in rules}
+    # Most rows are sound, so they are dropped by one cheap test before any rule is named.
+    violating = (
+        rows.observe(seen, F.sum(weight).alias("rows"))
+        .where(any_of(broken.values()))
+        .observe(tally, *(F.sum(F.when(test, weight)).alias(name) for name, test in broken.items()))
     )
     flags = [name for name in rows.columns if name.startswith("_")]
-    violations = write_and_reread(drop_nulls(counted, [BROKEN_RULES]).drop(*flags), folder)
+    violations = write_and_reread(with_broken_rules(violating, rules).drop(*flags), folder)
 
-    counts = {name: count or 0 for name, count in tally.get.items()}
-    checked = counts.pop("checked")
+    checked, counts = seen.get["rows"] or 0, {name: tally.get.get(name) or 0 for name in broken}
     record = {"checked_rows": checked, "violations": counts}
     Folder(rows.sparkSession, folder).add_json(COUNTS_FILE, record)
     log.info("Checked %d rows into %s; violations per rule: %s", checked, folder, counts)

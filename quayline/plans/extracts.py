@@ -44,6 +44,8 @@ FEED_SEQ = "feed_seq"
 # In a folded extract, how many consecutive rows with one key a row is the first of.
 STANDS_FOR = "stands_for"
 
+_VENDOR_RECORD = [name for name in VENDOR.columns if name in FEED_COLUMNS]
+
 
 def products(feed: DataFrame) -> DataFrame:
     """The distinct pairs of SKU and product type."""
@@ -55,11 +57,13 @@ def warehouses(feed: DataFrame) -> DataFrame:
     return distinct_rows(feed, list(WAREHOUSE.columns), ROW_SEQ)
 
 
+def _with_default_score(records: DataFrame) -> DataFrame:
+    return with_constant(records, "quality_score", DEFAULT_QUALITY_SCORE)
+
+
 def vendors(feed: DataFrame) -> DataFrame:
     """The distinct vendor records, each with the default quality score."""
-    reported = [name for name in VENDOR.columns if name in FEED_COLUMNS]
-    records = distinct_rows(feed, reported, ROW_SEQ)
-    return with_constant(records, "quality_score", DEFAULT_QUALITY_SCORE)
+    return _with_default_score(distinct_rows(feed, _VENDOR_RECORD, ROW_SEQ))
 
 
 def order_reports(feed: DataFrame) -> DataFrame:
@@ -130,6 +134,20 @@ def build_extracts(
     return {table: builders[table](feed) for table in tables}
 
 
+def table_rows(feed: DataFrame, register: DataFrame) -> dict[str, DataFrame]:
+    """Each table's rows straight from the sources, for a load that writes no extracts.
+
+    Exact repeats stay in, which spares a shuffle per table. The load drops them with the other
+    duplicates and so gives the same tables; only its count of rows read is higher.
+    """
+    plain = (PRODUCT, WAREHOUSE, INVENTORY, DEMAND)
+    return {
+        **{spec.name: project(feed, [ROW_SEQ, *spec.columns]) for spec in plain},
+        **build_extracts(feed, register, ["purchase_order", "shipment"]),
+        "vendor": _with_default_score(project(feed, [ROW_SEQ, *_VENDOR_RECORD])),
+    }
+
+
 def extracts_of(
     inputs: Inputs, tables: Collection[str] = TABLES, folded: bool = True
 ) -> dict[str, DataFrame]:

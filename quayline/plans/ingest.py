@@ -7,7 +7,7 @@ is row-by-row work in built-in expressions.
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Iterable, Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import datetime
 
@@ -38,7 +38,7 @@ FAULT_COLUMNS = ["reason", "column_name", "bad_value", "line"]
 EMPTY = "empty_line"
 UNREADABLE = "unreadable_line"
 
-# The place among a line's cells of a column that the file, or its source, lacks.
+# The place among a line's fields of a column that the file, or its source, lacks.
 ABSENT = -1
 
 
@@ -52,8 +52,10 @@ def unreadable_name(table: str) -> str:
     return f"{INTERNAL_PREFIX}unreadable_{table}"
 
 
-def _all_columns(sources: Sources) -> dict[str, str]:
-    return {name: kind for columns in sources.values() for name, kind in columns.items()}
+def _names_by_type(sources: Sources) -> dict[str, list[str]]:
+    """The columns of all the sources, grouped by type."""
+    columns = {name: kind for declared in sources.values() for name, kind in declared.items()}
+    return {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
 
 
 def _declared_names(sources: Sources) -> Column:
@@ -61,64 +63,65 @@ def _declared_names(sources: Sources) -> Column:
     return choose(F.col("source_name"), {name: F.lit(list(sources[name])) for name in sources})
 
 
-def _places(names: Iterable[str], declared: Column) -> Column:
+def _places(names: list[str], declared: Column) -> Column:
     """For each name, the index of its leftmost field in the file's header, or ``ABSENT``."""
 
     def place(name: Column) -> Column:
         index = F.array_position("header", name).cast("int") - 1
         return F.when(F.array_contains(declared, name), index).otherwise(ABSENT)
 
-    return F.transform(F.lit(list(names)), place)
+    return F.transform(F.lit(names), place)
 
 
-def _with_cells(lines: DataFrame) -> DataFrame:
-    """Add ``cells``: the line's fields, null where missing; null itself if quoting is broken."""
-    fields = csv_text.split_fields(F.col("line"))
-    cells = F.transform(fields, lambda field: csv_text.null_if_missing(field))
-    # Passing through a generator stops the optimizer from repeating the split in later filters.
-    return lines.withColumn("cells", F.explode(F.array(cells)))
+def _computed_once(value: Column) -> Column:
+    """Pass a costly value through a generator, or the optimizer repeats it in later filters."""
+    return F.explode(F.array(value))
 
 
-def _first_invalid(places: str, kind: str) -> Column:
-    """The lowest of ``places`` whose cell is neither missing nor a value of the type."""
+def _texts(kind: str) -> Column:
+    return F.transform(f"{kind}_places", lambda at: csv_text.null_if_missing(F.get("fields", at)))
 
-    def is_invalid(place: Column) -> Column:
-        cell = F.get("cells", place)
-        return cell.isNotNull() & ~csv_text.is_valid(cell, kind)
 
-    return F.array_min(F.filter(places, is_invalid))
+def _values(kind: str) -> Column:
+    return F.transform(f"{kind}_texts", lambda text: csv_text.parse(text, kind))
+
+
+def _leftmost_unparsed(kind: str, names: list[str]) -> Column:
+    """The ``place`` and ``name`` of the leftmost column of the type that has text but no value."""
+    places, texts, values = (F.col(f"{kind}_{part}") for part in ("places", "texts", "values"))
+
+    def fault(name: Column, index: Column) -> Column:
+        unparsed = values[index].isNull() & texts[index].isNotNull()
+        return F.when(unparsed, F.struct(places[index].alias("place"), name.alias("name")))
+
+    return F.array_min(F.transform(F.lit(names), fault))
 
 
 def _judge_lines(raw: RawFiles, sources: Sources) -> DataFrame:
-    """Split each line and add why it cannot be read, if so: ``reason``, the column and its text.
+    """Parse each line and add why it cannot be read, if so: ``reason``, the column and its text.
 
-    ``places`` gives the index in ``cells`` of each of the sources' columns.
+    The columns of one type are handled together, as the arrays ``<type>_places``, ``_texts`` and
+    ``_values``. An expression per column would generate more code than the JVM compiles.
     """
-    columns, declared = _all_columns(sources), _declared_names(sources)
-    checked_places, invalid_places = {}, []
-    for kind in sorted(set(columns.values()) - {"string"}):
-        names = (name for name in columns if columns[name] == kind)
-        checked_places[f"{kind}_places"] = F.array_remove(_places(names, declared), ABSENT)
-        invalid_places.append(_first_invalid(f"{kind}_places", kind))
-    lines = raw.of_sources(sources).data_lines(
-        width=F.size("header"), places=_places(columns, declared), **checked_places
-    )
-
-    well_formed, bad_place = F.array_size("cells").eqNullSafe(F.col("width")), F.col("bad_place")
-    leftmost_invalid = F.array_min(F.array(*invalid_places)).cast("int")
+    groups, declared = _names_by_type(sources), _declared_names(sources)
+    places = {f"{kind}_places": _places(names, declared) for kind, names in groups.items()}
+    well_formed = F.array_size("fields").eqNullSafe(F.col("width"))
+    leftmost = F.array_min(F.array(*map(_leftmost_unparsed, groups, groups.values())))
     reason = (
         F.when(F.col("line") == "", None)
         .when(~well_formed, "malformed")
-        .when(bad_place.isNotNull(), "bad_value")
+        .when(F.col("fault").isNotNull(), "bad_value")
+    )
+    return (
+        raw.of_sources(sources)
+        .data_lines(width=F.size("header"), **places)
+        .withColumn("fields", _computed_once(csv_text.split_fields(F.col("line"))))
+        .withColumns({f"{kind}_texts": _texts(kind) for kind in groups})
+        .withColumns({f"{kind}_values": _values(kind) for kind in groups})
+        .withColumn("fault", _computed_once(F.when(well_formed, leftmost)))
+        .withColumns({"reason": reason, "column_name": F.col("fault.name")})
+        .withColumn("bad_value", F.get("fields", F.col("fault.place")))
     )
-    bad_column = F.array_position("places", bad_place).cast("int") - 1
-    fault = {
-        "reason": reason,
-        "column_name": F.get(F.lit(list(columns)), bad_column),
-        "bad_value": F.get("cells", bad_place),
-    }
-    checked = _with_cells(lines).withColumn("bad_place", F.when(well_formed, leftmost_invalid))
-    return checked.withColumns(fault)
 
 
 def rejected_lines(raw: RawFiles, sources: Sources = CSV_SOURCES) -> DataFrame:
@@ -129,11 +132,14 @@ def rejected_lines(raw: RawFiles, sources: Sources = CSV_SOURCES) -> DataFrame:
 
 def infer_schemas(raw: RawFiles, date_columns: Collection[str] = CSV_DATE_COLUMNS) -> DataFrame:
     """Infer the type of every column of every file from all of its well-formed lines."""
-    lines, cell = raw.data_lines(width=F.size("header")), F.col("cell")
+    cell = F.col("cell")
     evidence = (
-        _with_cells(lines.where(F.col("line") != ""))
-        .where(F.array_size("cells") == F.col("width"))
-        .select(*FILE_KEY, F.posexplode("cells").alias("place", "cell"))
+        raw.data_lines(width=F.size("header"))
+        .where(F.col("line") != "")
+        .withColumn("fields", _computed_once(csv_text.split_fields(F.col("line"))))
+        .where(F.array_size("fields") == F.col("width"))
+        .select(*FILE_KEY, F.posexplode("fields").alias("place", "field"))
+        .withColumn("cell", csv_text.null_if_missing(F.col("field")))
         .groupBy(*FILE_KEY, "place")
         .agg(
             F.bit_and(csv_text.fitting_types(cell)).alias("fits"),
@@ -200,12 +206,13 @@ def stage_lines(
     A column that a file lacks takes its default, or null; a missing field is always null.
     Columns in ``as_text`` are checked against their type but keep their spelling.
     """
-    cells, places, values = F.col("cells"), F.col("places"), {}
-    for index, (name, kind) in enumerate(_all_columns(sources).items()):
-        value = csv_text.convert(F.get(cells, places[index]), "string" if name in as_text else kind)
-        if defaults and name in defaults:
-            value = F.when(places[index] == ABSENT, defaults[name]).otherwise(value)
-        values[name] = value
+    values = {}
+    for kind, names in _names_by_type(sources).items():
+        for index, name in enumerate(names):
+            values[name] = F.get(f"{kind}_texts" if name in as_text else f"{kind}_values", index)
+            if defaults and name in defaults:
+                is_absent = F.get(f"{kind}_places", index) == ABSENT
+                values[name] = F.when(is_absent, defaults[name]).otherwise(values[name])
 
     line, is_faulty = F.col("line"), F.col("reason").isNotNull()
     outcome = F.when(line == "", EMPTY).when(is_faulty, UNREADABLE).otherwise(F.col("source_name"))

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.plans import loading
-from quayline.plans.extracts import extracts_of, read_extracts, write_extracts
+from quayline.plans.extracts import extracts_of, read_extracts, table_rows, write_extracts
 from quayline.plans.inspection import row_counts, verify_tables
 from quayline.plans.loading import LoadOptions, LoadRefused, LoadReport, LoadStopped
 from quayline.schema.tables import TABLES, with_ancestors
@@ -42,6 +42,10 @@ class _Run:
     def load(self, options: LoadOptions = loading.DEFAULT_OPTIONS) -> LoadReport:
         return loading.load_store(self.store.spark, self.extracts.path, self.store.root, options)
 
+    def load_from_sources(self, options: LoadOptions = loading.DEFAULT_OPTIONS) -> LoadReport:
+        rows = table_rows(self.inputs.feed(), self.inputs.register())
+        return loading.load_tables(self.store, rows, options)
+
     def load_with_parents(self, table: str) -> DataFrame:
         tables = with_ancestors(table)
         self.extract(tables)
@@ -63,7 +67,7 @@ def load_all_strict(spark: SparkSession, data_dir: str, out_dir: str | None = No
     run = _Run(spark, data_dir, out_dir)
     run.start_from_stored_tables()
     try:
-        report = loading.load_tables(run.store, extracts_of(run.inputs), LoadOptions(strict=True))
+        report = run.load_from_sources(LoadOptions(strict=True))
     except LoadRefused as refusal:
         log.warning("%s", refusal)
         report = refusal.report
@@ -117,8 +121,7 @@ def load_restart(
 
 def load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Every row that a full load rejects, once for each rule that it breaks."""
-    run = _Run(spark, data_dir, out_dir)
-    return loading.load_tables(run.store, extracts_of(run.inputs)).rejections()
+    return _Run(spark, data_dir, out_dir).load_from_sources().rejections()
 
 
 def load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -11,7 +11,7 @@ from quayline.frames import union_labelled
 from quayline.operators.integrity import key_as_text
 from quayline.operators.shaping import project
 from quayline.plans import checks, deletion, incremental, inspection, snapshots
-from quayline.plans.extracts import extracts_of
+from quayline.plans.extracts import table_rows
 from quayline.schema.feeds import ROW_SEQ
 from quayline.schema.tables import DEMAND, PRODUCT, TABLES
 from quayline.sources.csv_tables import CsvFolder
@@ -75,8 +75,8 @@ def inventory_upsert(
 
 def store_merge(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge a full load into the store by key, so that history survives, and count the changes."""
-    store = _store(spark, data_dir, out_dir)
-    return incremental.merge_extracts(store, extracts_of(Inputs(spark, data_dir)))
+    inputs, store = Inputs(spark, data_dir), _store(spark, data_dir, out_dir)
+    return incremental.merge_extracts(store, table_rows(inputs.feed(), inputs.register()))
 
 
 def cascade_delete(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

@@ -13,7 +13,7 @@ from quayline.functions.columns import named, quoted
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import convert_or_fail, nan_to_null, project, require_columns
 from quayline.schema.feeds import ROW_SEQ
-from quayline.workspace import output_folder, write_and_reread
+from quayline.workspace import materialize
 
 
 def read_csv(
@@ -76,7 +76,7 @@ def to_numbered_table(scanned: DataFrame) -> DataFrame:
     Jobs then scan only their own columns instead of parsing the text again. Nothing is sorted:
     the rows of a file split have consecutive ids, so one offset per split numbers them all.
     """
-    saved = write_and_reread(scanned, output_folder(scanned.sparkSession))
+    saved = materialize(scanned)
     if dict(saved.dtypes)[ROW_SEQ] == "bigint":
         return saved
     position = F.col(ROW_SEQ)

@@ -124,7 +124,7 @@ def from_scan(scan: DataFrame) -> RawFiles:
     """The files in a scan of a landing folder, with one piece for each split of a file.
 
     A task reads each split's lines in order and gives them consecutive ids. The ids are
-    checkpointed because Spark may cut other splits when it scans again on other executors.
+    written down because Spark may cut other splits when it scans again on other executors.
     """
     lines = materialize(scan.withColumn("line_id", F.monotonically_increasing_id()))
     source, parts_folder, leaf = (

@@ -6,13 +6,15 @@ that it later runs on live files.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayline.operators.ordering import BLOCK, with_blocks
+from quayline.concurrency import in_parallel
+from quayline.operators.ordering import even_cuts
 from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.files import Folder
 from quayline.sources.raw_files import FILE_KEY, lay_out
@@ -20,45 +22,54 @@ from quayline.sources.raw_files import FILE_KEY, lay_out
 DELIVERY = "delivery"
 DELIVERIES = 3
 
+_WAITING = "waiting"
+_ARRIVED = "arrived"
+
 
 class Inbox:
     """A folder for a stream to watch (``path``), and the deliveries still waiting beside it."""
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, write: Callable[[str], None]) -> None:
+        """Have ``write`` make the ``delivery=N`` folders, unless a stopped backfill already has."""
         self._root = Folder(spark, folder)
-        self._waiting = self._root.subfolder("waiting")
-        arrived = self._root.subfolder("arrived")
+        arrived = self._root.subfolder(_ARRIVED)
         arrived.create()
         self.path = arrived.path
+        if not self._root.holds(_WAITING):
+            draft = f"draft-{uuid.uuid4().hex}"
+            write(self._root.subfolder(draft).path)
+            self._root.rename(draft, _WAITING)
 
     @classmethod
     def of_rows(cls, rows: DataFrame, folder: str, deliveries: int = DELIVERIES) -> Inbox:
         """Queue all the rows as Parquet deliveries of about equal size, in ``row_seq`` order."""
-        inbox = cls(rows.sparkSession, folder)
-        if not inbox._is_queued():
-            cut = with_blocks(rows, F.col(ROW_SEQ), deliveries).withColumnRenamed(BLOCK, DELIVERY)
-            cut.write.partitionBy(DELIVERY).parquet(inbox._waiting.path)
-        return inbox
+        spark, position = rows.sparkSession, F.col(ROW_SEQ)
+
+        def write(path: str) -> None:
+            # Filters on the position skip most of an ordered table, and spare sorting wide rows.
+            cuts = (position >= int(cut) for cut in even_cuts(rows, position, deliveries))
+            reached = [F.lit(True), *cuts, F.lit(False)]
+
+            def write_one(turn: int) -> None:
+                share = rows.where(reached[turn] & ~reached[turn + 1])
+                share.write.parquet(f"{path}/{DELIVERY}={turn}")
+
+            in_parallel(spark, write_one, range(len(reached) - 1))
+
+        return cls(spark, folder, write)
 
     @classmethod
     def of_files(cls, archive: DataFrame, folder: str, deliveries: int = DELIVERIES) -> Inbox:
-        """Queue archived CSV lines as files, each of which arrives whole in one delivery."""
-        inbox = cls(archive.sparkSession, folder)
-        if not inbox._is_queued():
-            turn = F.pmod(F.xxhash64(*FILE_KEY), deliveries)
-            lay_out(archive.withColumn(DELIVERY, turn), inbox._waiting.path, [DELIVERY])
-        return inbox
-
-    def _is_queued(self) -> bool:
-        """Whether an earlier, perhaps stopped, backfill already wrote the deliveries."""
-        return self._waiting.holds("_SUCCESS")
+        """Queue all archived CSV lines as files, each of which arrives whole in one delivery."""
+        assigned = archive.withColumn(DELIVERY, F.pmod(F.xxhash64(*FILE_KEY), deliveries))
+        return cls(archive.sparkSession, folder, lambda path: lay_out(assigned, path, [DELIVERY]))
 
     def deliver_next(self) -> bool:
         """Move the next delivery into the watched folder; false if none was waiting."""
-        waiting = self._waiting.names()
+        waiting = self._root.subfolder(_WAITING).names()
         if waiting:
             name = min(waiting, key=lambda entry: int(entry.removeprefix(f"{DELIVERY}=")))
-            self._root.rename(f"waiting/{name}", f"arrived/{name}")
+            self._root.rename(f"{_WAITING}/{name}", f"{_ARRIVED}/{name}")
         return bool(waiting)
 
 

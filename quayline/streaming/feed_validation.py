@@ -32,18 +32,18 @@ ROW_RULES = (
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append every row of the feed stream to ``clean_feed`` or, with reasons, to the quarantine."""
-    checked = with_broken_columns(feed, ROW_RULES)
-    tables = {CLEAN: dict(feed.dtypes), QUARANTINE: dict(checked.dtypes)}
+    columns = dict(feed.dtypes)
+    tables = {CLEAN: columns, QUARANTINE: {**columns, BROKEN_COLUMNS: "string"}}
 
     def route(batch: DataFrame, release: Release) -> Release:
         outcome = F.when(F.col(BROKEN_COLUMNS).isNull(), LOADED).otherwise(REJECTED)
-        routed = batch.withColumn(OUTCOME, outcome)
+        routed = with_broken_columns(batch, ROW_RULES).withColumn(OUTCOME, outcome)
         output = store.stage_by_outcome(CLEAN, routed, (LOADED, REJECTED))
         return release.with_appended(
-            {CLEAN: output.table(LOADED, columns=tables[CLEAN]), QUARANTINE: output.table(REJECTED)}
+            {CLEAN: output.table(LOADED, columns=columns), QUARANTINE: output.table(REJECTED)}
         )
 
-    return start_job("feed_validation", checked, store, tables, route, interval)
+    return start_job("feed_validation", feed, store, tables, route, interval)
 
 
 def verdicts(release: Release) -> DataFrame:

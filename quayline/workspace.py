@@ -39,13 +39,18 @@ def output_folder(spark: SparkSession, chosen: str | None = None) -> str:
     return new_subfolder(shared_folder(spark), "quayline")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder and cut their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
-
-
 def write_and_reread(rows: DataFrame, path: str) -> DataFrame:
     """Write ``rows`` as a new Parquet folder and return a scan of it."""
     rows.write.parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` once, into a Parquet table in the shared folder, for several readers."""
+    return write_and_reread(rows, output_folder(rows.sparkSession))
+
+
+def checkpoint(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but keeps partitions and row order, and starts faster in a loop."""
+    shared_folder(rows.sparkSession)
+    return rows.checkpoint()

@@ -16,7 +16,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
-from quayline.frames import ColumnTypes
+from quayline.frames import ColumnTypes, ddl
 from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
 
 ARROW_TYPES = {
@@ -49,13 +49,15 @@ def arrow_table(columns: ColumnTypes, records: Sequence[Mapping[str, object]]) -
 def frame(spark: SparkSession, schema: str, rows: Iterable[Sequence[object]]) -> DataFrame:
     """A frame from tuples and a schema such as ``"id string, size bigint"``."""
     columns = dict(column.rsplit(" ", 1) for column in schema.split(", "))
-    return spark.createDataFrame(arrow_table(columns, [dict(zip(columns, row)) for row in rows]))
+    records = [dict(zip(columns, row)) for row in rows]
+    return spark.createDataFrame(arrow_table(columns, records), ddl(columns))
 
 
 def numbered(spark: SparkSession, columns: ColumnTypes, *records: dict) -> DataFrame:
     """A frame whose ``row_seq`` follows the order of the records."""
     rows = [{ROW_SEQ: position, **record} for position, record in enumerate(records, start=1)]
-    return spark.createDataFrame(arrow_table({ROW_SEQ: "bigint", **columns}, rows))
+    columns = {ROW_SEQ: "bigint", **columns}
+    return spark.createDataFrame(arrow_table(columns, rows), ddl(columns))
 
 
 def feed_of(spark: SparkSession, *records: dict) -> DataFrame:

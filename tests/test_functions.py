@@ -70,5 +70,5 @@ def test_lines_split_only_if_their_quoting_is_sound(spark):
     ],
 )
 def test_values_must_be_spelled_strictly(spark, kind, valid, invalid):
-    verdicts = evaluate(spark, "string", valid + invalid, lambda x: csv_text.is_valid(x, kind))
-    assert verdicts == [True] * len(valid) + [False] * len(invalid)
+    values = evaluate(spark, "string", valid + invalid, lambda x: csv_text.parse(x, kind))
+    assert [value is not None for value in values] == [True] * len(valid) + [False] * len(invalid)
