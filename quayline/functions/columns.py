@@ -27,12 +27,12 @@ def struct_of(names: Iterable[str]) -> Column:
 
 def all_of(conditions: Iterable[Column]) -> Column:
     """True when every condition is, or when there is none."""
-    return reduce(and_, conditions, F.lit(True))
+    return reduce(and_, list(conditions) or [F.lit(True)])
 
 
 def any_of(conditions: Iterable[Column]) -> Column:
     """True when at least one condition is."""
-    return reduce(or_, conditions, F.lit(False))
+    return reduce(or_, list(conditions) or [F.lit(False)])
 
 
 def labels_where(conditions: Mapping[str, Column]) -> Column:

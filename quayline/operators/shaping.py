@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -82,9 +83,8 @@ def backfill(rows: DataFrame, name: str, fallback: Column) -> DataFrame:
 
 def nan_to_null(rows: DataFrame) -> DataFrame:
     """Make null the only missing value: a NaN would pass lower bounds and poison sums."""
-    null = F.lit(None)
-    fractional = (name for name, kind in rows.dtypes if kind in FRACTIONAL_TYPES)
-    return rows.withColumns({name: F.nanvl(quoted(name), null) for name in fractional})
+    fractional = [quoted(name) for name, kind in rows.dtypes if kind in FRACTIONAL_TYPES]
+    return rows.replace(math.nan, None, fractional) if fractional else rows
 
 
 def convert_or_fail(rows: DataFrame, conversions: Mapping[str, Column]) -> DataFrame:
@@ -98,7 +98,7 @@ def convert_or_fail(rows: DataFrame, conversions: Mapping[str, Column]) -> DataF
         message = F.concat(F.lit(f"Unreadable value in {name}: "), value.cast("string"))
         return F.when(value.isNotNull(), F.coalesce(conversions[name], F.raise_error(message)))
 
-    return rows.withColumns({name: checked(name) for name in conversions})
+    return rows.withColumns({name: checked(name) for name in conversions}) if conversions else rows
 
 
 def to_dates(rows: DataFrame, names: Iterable[str], pattern: str | None = None) -> DataFrame:

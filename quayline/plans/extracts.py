@@ -188,13 +188,14 @@ def extract_types(spec: TableSpec) -> dict[str, str]:
     return {**declared, STANDS_FOR: "bigint"}
 
 
-def read_extracts(folder: CsvFolder, tables: Iterable[str] = TABLES) -> dict[str, DataFrame]:
+def read_extracts(folder: CsvFolder, tables: Collection[str] = TABLES) -> dict[str, DataFrame]:
     """Read CSV extracts by column name with their declared types; missing ones are left out."""
-    found = {
-        table: folder.read_optional(EXTRACT_NAMES[table], extract_types(TABLES[table]))
-        for table in tables
-    }
-    return {table: rows for table, rows in found.items() if rows is not None}
+
+    def read(table: str) -> DataFrame | None:
+        return folder.read_optional(EXTRACT_NAMES[table], extract_types(TABLES[table]))
+
+    found = zip(tables, in_parallel(folder.spark, read, tables))
+    return {table: rows for table, rows in found if rows is not None}
 
 
 def describe_extracts(folder: CsvFolder) -> DataFrame:

@@ -197,15 +197,15 @@ skus AS (
            stddev_pop(units_sold) / nullif(avg(units_sold), 0) AS variation
     FROM (SELECT *, price * (1 - coalesce(discount_percent, 0) / 100) AS net FROM demand)
     GROUP BY sku_id)
-SELECT sku_id, cents / 100 AS revenue,
-       (sum(cents) OVER (ORDER BY cents DESC, sku_id) - cents) / nullif(sum(cents) OVER (), 0)
-           AS share_ahead,
+SELECT sku_id, cents / 100 AS revenue, share_ahead,
        CASE WHEN share_ahead < 0.8 THEN 'A' WHEN share_ahead < 0.95 THEN 'B' ELSE 'C' END
            AS value_class,
        variation,
        CASE WHEN variation < 0.5 THEN 'X' WHEN variation < 1 THEN 'Y' ELSE 'Z' END
            AS variation_class
-FROM skus
+FROM (SELECT *, (SELECT coalesce(sum(cents), 0) FROM skus better WHERE better.cents > skus.cents)
+                    / (SELECT nullif(sum(cents), 0) FROM skus) AS share_ahead
+      FROM skus)
 """
 
 STOCK_AT_ORDER_TIME = """

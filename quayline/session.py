@@ -22,6 +22,10 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so Spark should split such a stage instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # Both only slow the building of plans: one tags every column with its Python call site, and
+    # the other looks every class up among the session's own artifacts, of which there are none.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.checkpoint.compress": "true",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
 }

@@ -56,8 +56,10 @@ class RawFiles:
         """
         shift = (F.col("lines_before") - F.col("first_id") + 1).alias("shift")
         described = self.pieces.select("piece", *FILE_KEY, shift, *aliased(layout))
+        # Left to itself Spark may broadcast well-compressed lines, and then parse all in one task.
+        joined = self.lines.join(described.hint("shuffle_hash"), "piece")
         line_number = (F.col("line_id") + F.col("shift")).alias("line_number")
-        lines = self.lines.join(described, "piece").select(*FILE_KEY, line_number, "line", *layout)
+        lines = joined.select(*FILE_KEY, line_number, "line", *layout)
         return lines.where(F.col("line_number") > 1)
 
 

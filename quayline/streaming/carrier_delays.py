@@ -12,7 +12,7 @@ from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import DaySpan
+from quayline.streaming.state import BatchDays
 
 WINDOWS = "carrier_delay_windows"
 
@@ -61,13 +61,13 @@ def start(
     """
 
     def update(batch: DataFrame, release: Release) -> Release:
-        span = DaySpan.of(batch, "day")
-        if span is None:
+        days = BatchDays.of(batch, "day")
+        if days is None:
             return release
         sightings = batch.groupBy(*_SHIPMENT, "day").agg(F.bool_or("delayed").alias("delayed"))
         staged = store.stage(_SEEN, sightings.sortWithinPartitions("day"))
         arrived = staged.read(store.spark)
-        nearby = release.read(_SEEN).where(span.covers("day", window_days - 1))
+        nearby = release.read(_SEEN).where(days.covers("day", window_days - 1))
         earlier = lookup(nearby, arrived.select(*_SHIPMENT), _SHIPMENT, "left_semi")
 
         windows = (

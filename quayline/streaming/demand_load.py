@@ -16,7 +16,7 @@ from quayline.schema.rules import AUDIT_COLUMNS
 from quayline.schema.tables import DEMAND
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import DaySpan
+from quayline.streaming.state import BatchDays
 
 TABLE = "live_demand"
 QUARANTINE = quarantine_name(TABLE)
@@ -32,13 +32,13 @@ _SPEC = replace(DEMAND, name=TABLE, foreign_keys=())
 
 
 def _load(batch: DataFrame, release: Release) -> Release:
-    span = DaySpan.of(batch, "date")
-    if span is None:
+    days = BatchDays.of(batch, "date")
+    if days is None:
         return release
     first_rows, products = judge_first_rows(batch, _SPEC, release), release.read("product")
     known = lookup(first_rows, products.select("sku_id"), ["sku_id"], "left_semi")
     accepted, refused = (release.read(name).select(*DEMAND.key) for name in _TABLES)
-    decided = accepted.union(refused).where(span.covers("date"))
+    decided = accepted.union(refused).where(days.covers("date"))
     staged = stage_judged(release.store, _SPEC, lookup(known, decided, DEMAND.key, "left_anti"))
     loaded = staged.output.table(LOADED, columns=_TABLES[TABLE])
     return release.with_appended({TABLE: loaded, QUARANTINE: staged.quarantine()})

@@ -16,7 +16,7 @@ from quayline.operators.shaping import conform
 from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import DaySpan
+from quayline.streaming.state import BatchDays
 
 MODEL = "learned_rates"
 DECISIONS = "decisions"
@@ -52,10 +52,10 @@ def learn_from_history(store: Store) -> None:
 
 
 def _update(facts: DataFrame, release: Release) -> Release:
-    span = DaySpan.of(facts, "day")
-    if span is None:
+    days = BatchDays.of(facts, "day")
+    if days is None:
         return release
-    seen = release.read(OBSERVATIONS).where(span.covers("day"))
+    seen = release.read(OBSERVATIONS).where(days.covers("day"))
     unseen = lookup(live_rates.observations(facts), seen, live_rates.OBSERVATION, "left_anti")
     return _absorb(release, unseen)
 

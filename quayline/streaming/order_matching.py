@@ -13,7 +13,7 @@ from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import OUTCOME, Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import DaySpan
+from quayline.streaming.state import BatchDays
 
 MATCHES = "order_matches"
 
@@ -69,13 +69,13 @@ def start(
     """
 
     def match(batch: DataFrame, release: Release) -> Release:
-        span = DaySpan.of(batch, "day")
-        if span is None:
+        days = BatchDays.of(batch, "day")
+        if days is None:
             return release
         old_orders, old_events = (
-            release.read(name).where(span.covers("day", max_days)) for name in _SEEN.values()
+            release.read(name).where(days.covers("day", max_days)) for name in _SEEN.values()
         )
-        repeats = old_orders.union(old_events).where(span.covers("day"))
+        repeats = old_orders.union(old_events).where(days.covers("day"))
         unseen = lookup(batch.distinct(), repeats, list(_SIGHTING), "left_anti", match_nulls=True)
         fresh = store.stage_by_outcome("sightings", unseen, _SEEN, sort_by=["day"])
         additions = {name: fresh.table(side) for side, name in _SEEN.items()}

@@ -11,6 +11,7 @@ from quayline.frames import ColumnTypes, ddl
 from quayline.operators.shaping import nan_to_null
 from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
 from quayline.sources.store import Release, Store, StoredTable
+from quayline.streaming.state import merge_small_folders
 
 # Stages a batch's changes and returns the draft release that includes them.
 BatchStep = Callable[[DataFrame, Release], Release]
@@ -54,7 +55,11 @@ def start_job(
     def apply(batch: DataFrame, batch_id: int) -> None:
         current = store.current()
         if current.progress.get(name, -1) < batch_id:
-            step(batch, current).with_progress(name, batch_id).publish()
+            draft = step(batch, current)
+            for table, stored in draft.tables.items():
+                if stored != current.tables.get(table):
+                    draft = merge_small_folders(draft, table)
+            draft.with_progress(name, batch_id).publish()
         else:
             # Spark commits the state of an aggregation only when the batch is computed.
             batch.write.format("noop").mode("append").save()

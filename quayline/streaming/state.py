@@ -6,34 +6,80 @@ store. Tables grow on cheap storage instead, and a batch reads only the days tha
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import ColumnTypes
+from quayline.functions.columns import any_of
 from quayline.operators.dedup import keep_last
-from quayline.sources.store import Release
+from quayline.sources.store import Release, StoredTable
+
+# A batch's days are described by a few spans, parted at the widest gaps of more than a week.
+MAX_SPANS = 8
+MIN_GAP_DAYS = 7
+
+# How many folders of one generation are merged into one of the next.
+FOLDERS_PER_MERGE = 16
 
 
 @dataclass(frozen=True)
-class DaySpan:
-    """The first and last day in a batch, in days since 1970."""
+class BatchDays:
+    """Spans of days since 1970 that hold all the days in a batch.
+
+    With one span only, a single stray date would make the batch read all history up to it.
+    """
 
-    first: int
-    last: int
+    spans: Sequence[tuple[int, int]]
 
     @classmethod
-    def of(cls, rows: DataFrame, day: str) -> DaySpan | None:
-        """The span of a date column, or ``None`` if it has no value."""
-        first, last = rows.agg(F.unix_date(F.min(day)), F.unix_date(F.max(day))).first()
-        return None if first is None else cls(first, last)
+    def of(cls, rows: DataFrame, day: str) -> BatchDays | None:
+        """The spans of a date column, or ``None`` if it has no value."""
+        days = sorted(rows.agg(F.collect_set(F.unix_date(day))).first()[0])
+        if not days:
+            return None
+        gaps = [(last, first) for last, first in pairwise(days) if first - last > MIN_GAP_DAYS]
+        widest = sorted(gaps, key=lambda gap: gap[0] - gap[1])[: MAX_SPANS - 1]
+        ends = sorted([days[0], days[-1], *(end for gap in widest for end in gap)])
+        return cls(list(zip(ends[::2], ends[1::2])))
 
     def covers(self, day: str, margin_days: int = 0) -> Column:
-        """A filter for the span and a margin on both sides, which reaches the Parquet scan."""
-        ends = (self.first - margin_days, self.last + margin_days)
-        return F.col(day).between(*(F.date_from_unix_date(F.lit(end)) for end in ends))
+        """A filter for the spans and a margin on both sides, which reaches the Parquet scan."""
+
+        def as_date(number: int) -> Column:
+            return F.date_from_unix_date(F.lit(number))
+
+        return any_of(
+            F.col(day).between(as_date(first - margin_days), as_date(last + margin_days))
+            for first, last in self.spans
+        )
+
+
+def _generation(folder: str) -> int:
+    merged = re.search(r"\.merged(\d+)-\w+$", folder)
+    return int(merged[1]) if merged else 0
+
+
+def merge_small_folders(release: Release, name: str, count: int = FOLDERS_PER_MERGE) -> Release:
+    """Rewrite a table's newest ``count`` folders as one, while they are of the same generation.
+
+    A table that gains a folder with every batch thus keeps a logarithmic number of them, and each
+    row is rewritten only a logarithmic number of times.
+    """
+    store = release.store
+    while True:
+        table = release.tables[name]
+        older, newest = table.folders[:-count], table.folders[-count:]
+        generations = set(map(_generation, newest))
+        if len(newest) < count or len(generations) > 1:
+            return release
+        rows = StoredTable(table.columns, newest).read(store.spark).hint("rebalance")
+        merged = store.stage(f"{name}.merged{generations.pop() + 1}", rows)
+        release = release.with_tables({name: StoredTable(table.columns, [*older, *merged.folders])})
 
 
 @dataclass(frozen=True)
@@ -48,7 +94,7 @@ class UpsertTable:
     columns: ColumnTypes
     key: Sequence[str]
     order: Sequence[str]
-    max_folders: int = 32
+    max_folders: int = FOLDERS_PER_MERGE - 1
 
     def read(self, release: Release) -> DataFrame:
         """The current row of every key."""

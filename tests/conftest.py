@@ -31,11 +31,10 @@ def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
             # A zone with daylight saving, to show that no result depends on the zone.
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.showConsoleProgress": "false",
-            "spark.sql.artifact.isolation.enabled": "false",
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.driver.memory": "6g",
+            # The JVM's optimizing compiler costs more than it saves on inputs this small.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:+UseParallelGC"
-            " -XX:ReservedCodeCacheSize=512m -XX:MetaspaceSize=512m",
+            " -XX:ReservedCodeCacheSize=700m -XX:MetaspaceSize=512m -Xms4g",
         },
     )
     session.sparkContext.setLogLevel("OFF")
@@ -58,7 +57,7 @@ def data_dirs(tmp_path_factory: pytest.TempPathFactory) -> dict[str, Path]:
     }
 
 
-@pytest.fixture(scope="session")
+@pytest.fixture(scope="session", autouse=True)
 def started_runs(
     request: pytest.FixtureRequest,
     spark: SparkSession,

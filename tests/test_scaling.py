@@ -10,7 +10,7 @@ from quayline.operators import dedup, joins, ordering
 from quayline.plans import extracts
 from quayline.queries.catalog import all_queries
 from quayline.sources.inputs import Inputs
-from quayline.streaming.state import DaySpan
+from quayline.streaming.state import BatchDays
 from tests.support import feed_of, register_of, tuples
 
 # Makes a few thousand rows behave like a large table: nothing is broadcast, and skew is noticed.
@@ -90,5 +90,5 @@ def test_scans_read_only_what_is_needed(spark, data_dirs, plan_of):
     products = plan_of(extracts.products(inputs.feed()), "formatted")
     assert "ReadSchema: struct<row_seq:bigint,sku_id:string,product_type:string>" in products
     assert "IsNotNull(order_id)" in plan_of(extracts.shipments(inputs.feed()), "formatted")
-    recent = inputs.stored("demand").where(DaySpan(18_000, 18_001).covers("date"))
+    recent = inputs.stored("demand").where(BatchDays([(0, 0), (18_000, 18_001)]).covers("date"))
     assert "GreaterThanOrEqual(date,2019-04-14)" in plan_of(recent, "formatted")

@@ -15,7 +15,7 @@ from quayline.streaming import (
     shipment_tracking,
 )
 from quayline.streaming.runner import feed_stream, register_stream
-from quayline.streaming.state import UpsertTable
+from quayline.streaming.state import MAX_SPANS, BatchDays, UpsertTable, merge_small_folders
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -100,6 +100,28 @@ def test_an_upsert_table_folds_outdated_rows_away(spark, store):
     assert_rows(release.read("_t"), [("a", 3), ("b", 1)])
 
 
+def test_appended_folders_are_merged_by_generation_without_losing_rows(spark, store):
+    release, folder_counts = store.current(), []
+    for number in range(5):
+        batch = store.stage("t", frame(spark, "id bigint", [(number,)]))
+        release = merge_small_folders(release.with_appended({"t": batch}), "t", count=2)
+        folder_counts.append(len(release.tables["t"].folders))
+    assert folder_counts == [1, 1, 2, 1, 2]
+    assert_rows(release.read("t"), [(number,) for number in range(5)])
+
+
+def test_stray_dates_get_spans_of_their_own_and_no_day_is_left_out(spark):
+    def spans(numbers):
+        rows = frame(spark, "number bigint", [(number,) for number in numbers])
+        return BatchDays.of(rows.selectExpr("date_from_unix_date(number) AS day"), "day").spans
+
+    assert spans([18_003, 0, 18_000, None]) == [(0, 0), (18_000, 18_003)]
+    scattered = [number**2 for number in range(40)]
+    found = spans(scattered)
+    assert len(found) == MAX_SPANS
+    assert all(any(first <= number <= last for first, last in found) for number in scattered)
+
+
 class TestLearningLoop:
     @runs_of("learning_feedback_loop")
     def test_learning_in_batches_equals_learning_at_once(self, spark, run):
