@@ -17,6 +17,7 @@ from quayline.queries.catalog import all_queries
 from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS
 from quayline.schema.tables import TABLES
 from quayline.session import build_session
+from quayline.sources.csv_files import read_csv
 from quayline.sources.csv_tables import CsvFolder, UnfinishedTable
 from quayline.sources.inputs import FEED, REGISTER, Inputs, read_source
 from quayline.sources.store import PublishConflict, Store
@@ -136,6 +137,13 @@ def load_table(spark: SparkSession, args: Namespace) -> None:
     print(f"{args.table}: {report.staged[args.table].audit()}")
 
 
+def append(spark: SparkSession, args: Namespace) -> None:
+    """Add the rows of a CSV file whose keys a table lacks, without rewriting the table."""
+    spec = TABLES[args.table]
+    rows = read_csv(spark, args.csv, extracts.extract_types(spec))
+    print(f"{args.table}: {incremental.append_rows(Store(spark, args.store), spec, rows).audit()}")
+
+
 def build(spark: SparkSession, args: Namespace) -> None:
     """Go from the sources to a loaded store in one run."""
     sources = _feed(spark, args), _register(spark, args)
@@ -262,6 +270,7 @@ COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "export": (export, ("name", *_SOURCES, "--out", "--in-source-order")),
     "load": (load, ("--extracts", "--store", *_LOAD)),
     "load-table": (load_table, ("table", "csv", "--store", *_LOAD)),
+    "append": (append, ("table", "csv", "--store")),
     "build": (build, (*_SOURCES, "--extracts", "--store", *_LOAD)),
     "merge": (merge, ("--extracts", "--store")),
     "inspect": (describe, ("--store",)),
@@ -299,6 +308,8 @@ def main(argv: Sequence[str] | None = None) -> int:
     try:
         command(spark, args)
     except EXPECTED_ERRORS as error:
+        if isinstance(error, loading.LoadRefused):
+            error.report.rejections().show(truncate=False)
         print(f"quayline: {error}", file=sys.stderr)
         return 1
     return 0

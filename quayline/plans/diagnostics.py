@@ -69,21 +69,15 @@ def key_conflicts(feed: DataFrame) -> DataFrame:
 
     The load keeps the first, so the rows in which the two differ are the ones to look at.
     """
-    entities = (
-        F.struct(
-            F.lit(name).alias("table_name"),
-            F.col(key).alias("entity_id"),
-            F.col(attribute).alias("value"),
-        )
-        for name, (key, attribute) in DESCRIBED_ENTITIES.items()
-    )
-    descriptions = (
-        drop_nulls(feed.select(ROW_SEQ, F.inline(F.array(*entities))), ["entity_id"])
-        .groupBy("table_name", "entity_id", "value")
+    descriptions = {
+        name: drop_nulls(feed, [key])
+        .groupBy(F.col(key).alias("entity_id"), F.col(attribute).alias("value"))
         .agg(F.count("*").alias("mentions"), F.min(ROW_SEQ).alias("first_seq"))
-    )
+        for name, (key, attribute) in DESCRIBED_ENTITIES.items()
+    }
     return (
-        descriptions.groupBy("table_name", "entity_id")
+        union_labelled(descriptions, "table_name")
+        .groupBy("table_name", "entity_id")
         .agg(
             F.count("*").alias("value_count"),
             F.sum("mentions").alias("row_count"),

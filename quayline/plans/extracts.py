@@ -134,26 +134,37 @@ def build_extracts(
     return {table: builders[table](feed) for table in tables}
 
 
-def table_rows(feed: DataFrame, register: DataFrame) -> dict[str, DataFrame]:
-    """Each table's rows straight from the sources, for a load that writes no extracts.
+def table_rows(
+    feed: DataFrame, register: DataFrame | None, tables: Iterable[str] = TABLES
+) -> dict[str, DataFrame]:
+    """The named tables' rows straight from the sources, for a load that writes no extracts.
 
     Exact repeats stay in, which spares a shuffle per table. The load drops them with the other
     duplicates and so gives the same tables; only its count of rows read is higher.
     """
-    plain = (PRODUCT, WAREHOUSE, INVENTORY, DEMAND)
-    return {
-        **{spec.name: project(feed, [ROW_SEQ, *spec.columns]) for spec in plain},
-        **build_extracts(feed, register, ["purchase_order", "shipment"]),
-        "vendor": _with_default_score(project(feed, [ROW_SEQ, *_VENDOR_RECORD])),
-    }
+
+    def rows(table: str) -> DataFrame:
+        if table == "purchase_order":
+            return folded_purchase_orders(feed, register)
+        if table == "shipment":
+            return shipments(feed)
+        if table == "vendor":
+            return _with_default_score(project(feed, [ROW_SEQ, *_VENDOR_RECORD]))
+        return project(feed, [ROW_SEQ, *TABLES[table].columns])
+
+    return {table: rows(table) for table in tables}
+
+
+def sources_for(inputs: Inputs, tables: Collection[str]) -> tuple[DataFrame, DataFrame | None]:
+    """The feed of a data folder and, only if one of the tables needs it, its register."""
+    return inputs.feed(), inputs.register() if "purchase_order" in tables else None
 
 
 def extracts_of(
     inputs: Inputs, tables: Collection[str] = TABLES, folded: bool = True
 ) -> dict[str, DataFrame]:
     """Plan the extracts of the named tables from the sources in a data folder."""
-    register = inputs.register() if "purchase_order" in tables else None
-    return build_extracts(inputs.feed(), register, tables, folded)
+    return build_extracts(*sources_for(inputs, tables), tables, folded)
 
 
 def order_columns(extract: DataFrame) -> list[str]:

@@ -10,7 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.plans import loading
-from quayline.plans.extracts import extracts_of, read_extracts, table_rows, write_extracts
+from quayline.plans.extracts import (
+    build_extracts,
+    extracts_of,
+    read_extracts,
+    sources_for,
+    table_rows,
+    write_extracts,
+)
 from quayline.plans.inspection import row_counts, verify_tables
 from quayline.plans.loading import LoadOptions, LoadRefused, LoadReport, LoadStopped
 from quayline.schema.tables import TABLES, with_ancestors
@@ -47,9 +54,12 @@ class _Run:
         return loading.load_tables(self.store, rows, options)
 
     def load_with_parents(self, table: str) -> DataFrame:
+        """Load one table from its CSV extract, and its parents straight from the sources."""
         tables = with_ancestors(table)
-        self.extract(tables)
-        report = loading.load_tables(self.store, read_extracts(self.extracts, tables))
+        sources = sources_for(self.inputs, tables)
+        write_extracts(build_extracts(*sources, [table]), self.extracts)
+        rows = table_rows(*sources, set(tables) - {table}) | read_extracts(self.extracts, [table])
+        report = loading.load_tables(self.store, rows)
         return report.after.read(table).select(*TABLES[table].columns)
 
 

@@ -15,6 +15,9 @@ from quayline.operators.shaping import convert_or_fail, nan_to_null, project, re
 from quayline.schema.feeds import ROW_SEQ
 from quayline.workspace import materialize
 
+# A quote is escaped by doubling it. Left at its default, the second option swallows NUL characters.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 
 def read_csv(
     spark: SparkSession,
@@ -39,7 +42,7 @@ def read_csv(
             task, so turn this off for a large file without any and Spark will split it.
     """
     raw = spark.read.csv(
-        path, header=True, enforceSchema=False, mode="FAILFAST", escape='"', multiLine=multiline
+        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline, **QUOTING
     )
     require_columns(raw, parse_dates)
     header = raw.columns

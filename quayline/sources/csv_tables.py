@@ -19,7 +19,7 @@ from quayline.frames import ColumnTypes, ddl
 from quayline.functions.csv_text import part_number
 from quayline.operators.ordering import sort_rows
 from quayline.schema.feeds import ROW_SEQ
-from quayline.sources.csv_files import read_csv
+from quayline.sources.csv_files import QUOTING, read_csv
 from quayline.sources.files import Folder
 
 log = logging.getLogger(__name__)
@@ -29,7 +29,7 @@ EDITION_PREFIX = "edition-"
 # Written last, so it marks an edition as complete. It holds the columns and the row count.
 EDITION_RECORD = "_edition.json"
 
-_FORMAT = {"header": True, "escape": '"', "lineSep": "\n"}
+_FORMAT = {"header": True, "lineSep": "\n", **QUOTING}
 
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
 _ROW_ID_BITS = 33
