@@ -9,6 +9,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.shaping import ColumnMismatch
@@ -58,6 +59,7 @@ class UsageError(ValueError):
 # Failures that the user can act on, and that need no stack trace.
 EXPECTED_ERRORS = (
     UsageError,
+    AnalysisException,
     ColumnMismatch,
     FileNotFoundError,
     UnfinishedTable,
@@ -310,6 +312,6 @@ def main(argv: Sequence[str] | None = None) -> int:
     except EXPECTED_ERRORS as error:
         if isinstance(error, loading.LoadRefused):
             error.report.rejections().show(truncate=False)
-        print(f"quayline: {error}", file=sys.stderr)
+        print(f"quayline: {str(error).splitlines()[0]}", file=sys.stderr)
         return 1
     return 0

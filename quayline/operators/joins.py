@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.frames import small_frame
@@ -24,6 +24,9 @@ JoinKeys = Sequence[str] | Mapping[str, str]
 
 FAILED_FILTER = "_failed_filter"
 
+# About how many rows ``enrich`` makes of one row within one task.
+MATCHES_PER_SHARD = 16
+
 
 def lookup(
     rows: DataFrame, table: DataFrame, on: JoinKeys, how: str = "left", *, match_nulls: bool = False
@@ -70,14 +73,29 @@ def enrich(
 ) -> DataFrame:
     """Left join in which a row is repeated for each match and null keys match each other.
 
-    Spark can split only the left side of a left join, but either side of an inner join. Here
-    either side may hold the hot key, so matched and unmatched rows are found separately.
+    Spark judges skew by the size of a join's inputs, and so overlooks a key that is large only in
+    its output. A key's many ``attributes`` are therefore salted into shards of bounded size, and
+    each of the key's rows is sent to every shard.
     """
     rows, attributes = suffix_clashes(rows, attributes, keys, suffixes)
-    matched = lookup(rows, attributes, keys, "inner", match_nulls=True)
-    known_keys = project(attributes, keys).distinct()
-    unmatched = lookup(rows, known_keys, keys, "left_anti", match_nulls=True)
-    return matched.unionByName(unmatched, allowMissingColumns=True)
+    shard_counts = (
+        attributes.groupBy(*map(quoted, keys))
+        .agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias("_shards"))
+        .where(F.col("_shards") > 1)
+    )
+
+    def salted(side: DataFrame, shard: Column) -> DataFrame:
+        return lookup(side, shard_counts, keys, match_nulls=True).withColumn("_shard", shard)
+
+    shards = F.coalesce("_shards", F.lit(1))
+    own_shard = F.pmod(F.xxhash64(*map(quoted, attributes.columns)), shards)
+    spread = salted(attributes, own_shard).drop("_shards").withColumn("_matched", F.lit(True))
+    repeated = salted(rows, F.explode(F.sequence(F.lit(0), shards - 1)))
+    # A broadcast would undo the spreading, hence the hint.
+    joined = lookup(repeated, spread.hint("merge"), [*keys, "_shard"], match_nulls=True)
+    # A sharded key has matches somewhere, so meeting a shard that stayed empty adds no row.
+    kept = joined.where(F.col("_shards").isNull() | F.col("_matched"))
+    return kept.drop("_shards", "_shard", "_matched")
 
 
 def _allowed_values(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -65,7 +65,7 @@ def _split_survivors(
         hit = lookup(rows, doomed.select(*on.values(), depth.alias("_hit_at")), on)
         rows = hit.withColumn("depth", F.least("depth", "_hit_at")).drop("_hit_at")
     rows = rows.withColumn(OUTCOME, F.when(F.col("depth").isNull(), KEPT).otherwise(DELETED))
-    return release.store.stage_by_outcome(spec.name, rows, (KEPT, DELETED), sort_by=spec.key)
+    return release.store.stage_by_outcome(spec.name, rows, (KEPT, DELETED), spec.file_order)
 
 
 def stage_deletion(

@@ -86,7 +86,7 @@ def purchase_orders(feed: DataFrame, register: DataFrame) -> DataFrame:
 def folded_purchase_orders(feed: DataFrame, register: DataFrame) -> DataFrame:
     """``purchase_orders`` with only the first row of each register row, and their number.
 
-    An id that is frequent in both sources, as the null id is, makes the full extract grow with
+    An id that is frequent in both sources, even the null id, makes the full extract grow with
     the square of the data. Loads and checks never look past a register row's first report, and
     count the others through ``stands_for``, so this form gives the same results in linear time.
     """

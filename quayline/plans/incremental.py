@@ -19,6 +19,7 @@ from quayline.operators.dedup import keep_last
 from quayline.operators.integrity import BROKEN_RULES, audit_time
 from quayline.operators.joins import flag_known
 from quayline.operators.merge import CHANGE_KINDS, merge_by_key
+from quayline.operators.pruning import DaySpans
 from quayline.operators.shaping import project
 from quayline.plans.inspection import row_counts
 from quayline.plans.loading import stage_tables
@@ -46,6 +47,15 @@ def skipped_name(table: str) -> str:
     return f"{INTERNAL_PREFIX}skipped_{table}"
 
 
+def _keys_at_stake(release: Release, spec: TableSpec, rows: DataFrame) -> DataFrame:
+    """The stored keys that ``rows`` could repeat: of a table keyed by day, only their own days."""
+    stored = release.read(spec.name).select(*spec.key)
+    for day in set(spec.key) & set(spec.date_columns) & set(rows.columns):
+        if days := DaySpans.of(rows.select(F.col(day).try_cast("date").alias(day)), day):
+            stored = stored.where(days.covers(day) | F.col(day).isNull())
+    return stored
+
+
 def append_rows(
     store: Store, spec: TableSpec, rows: DataFrame, load_time: datetime | None = None
 ) -> StagedTable:
@@ -54,8 +64,8 @@ def append_rows(
     Columns are matched by name and unknown ones are refused. ``rows`` needs ``row_seq``.
     """
     release = store.current().with_created([spec])
-    judged = judge_first_rows(rows, spec, release)
-    judged = flag_known(judged, release.read(spec.name), spec.key, "_stored", match_nulls=True)
+    judged, stored = judge_first_rows(rows, spec, release), _keys_at_stake(release, spec, rows)
+    judged = flag_known(judged, stored, spec.key, "_stored", match_nulls=True)
     outcome = F.when(F.col("_stored"), SKIPPED).otherwise(F.col(OUTCOME))
     judged = judged.withColumn(OUTCOME, outcome).drop("_stored")
     staged = stage_judged(store, spec, judged, load_time)
@@ -73,7 +83,7 @@ def _stage_merge(
 ) -> SplitOutput:
     merged = merge_by_key(release.read(spec.name), incoming, spec, load_time)
     output = release.store.stage_by_outcome(
-        spec.name, merged.withColumnRenamed("change_kind", OUTCOME), CHANGE_KINDS, spec.key
+        spec.name, merged.withColumnRenamed("change_kind", OUTCOME), CHANGE_KINDS, spec.file_order
     )
     log.info("Merged %s: %s", spec.name, output.counts)
     return output
@@ -132,9 +142,9 @@ def upsert_inventory(store: Store, feed: DataFrame, load_time: datetime | None =
 def compact(store: Store, name: str, sort_by: Sequence[str] = ()) -> Release:
     """Rewrite a table that many appends have scattered over small files; its rows stay the same.
 
-    The files are sorted by ``sort_by`` or else by the table's key, if it has one.
+    The files are sorted by ``sort_by`` or else in the table's declared order, if it has one.
     """
     release = store.current()
-    rows, order = release.read(name), sort_by or (TABLES[name].key if name in TABLES else ())
+    rows, order = release.read(name), sort_by or (TABLES[name].file_order if name in TABLES else ())
     rows = rows.orderBy(*order) if order else rows.hint("rebalance")
     return release.with_tables({name: store.stage(name, rows)}).publish(compacted=name)

@@ -183,7 +183,7 @@ def stage_judged(
 ) -> StagedTable:
     """Stamp the output of ``judge_first_rows`` and write all of it, by outcome, in one pass."""
     output = store.stage_by_outcome(
-        spec.name, stamp(judged, load_time), OUTCOMES, spec.key, rows_read=F.sum(STANDS_FOR)
+        spec.name, stamp(judged, load_time), OUTCOMES, spec.file_order, rows_read=F.sum(STANDS_FOR)
     )
     staged = StagedTable(spec, output)
     all_loaded = output.counts[LOADED] == output.counts["rows_read"]

@@ -106,6 +106,7 @@ class TableSpec:
     """A table's columns, key and rules.
 
     ``defaults`` fill a column that an input lacks altogether, never a null in one that it has.
+    ``filtered_by`` names columns other than the key by which readers usually select rows.
     """
 
     name: str
@@ -114,6 +115,12 @@ class TableSpec:
     rules: tuple[Rule, ...] = ()
     foreign_keys: tuple[ForeignKey, ...] = ()
     defaults: Mapping[str, object] = field(default_factory=dict)
+    filtered_by: tuple[str, ...] = ()
+
+    @property
+    def file_order(self) -> tuple[str, ...]:
+        """How files are sorted, so that Parquet's statistics can stand in for an index."""
+        return self.filtered_by or self.key
 
     @property
     def stored_columns(self) -> dict[str, str]:

@@ -72,6 +72,7 @@ PURCHASE_ORDER = TableSpec(
         ForeignKey("sku_id", "product", "sku_id"),
         ForeignKey("vendor_id", "vendor", "vendor_id"),
     ),
+    filtered_by=("po_date", "promised_delivery_date"),
 )
 
 INVENTORY = TableSpec(
@@ -111,6 +112,7 @@ SHIPMENT = TableSpec(
     ),
     foreign_keys=(ForeignKey("order_id", "purchase_order", "po_id", drop_orphans=True),),
     defaults={"delay_hours": 0},
+    filtered_by=("event_timestamp", "status"),
 )
 
 DEMAND = TableSpec(

@@ -4,20 +4,38 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.frames import ColumnTypes
 from quayline.functions import csv_text
 from quayline.functions.columns import named, quoted
 from quayline.operators.joins import lookup
-from quayline.operators.shaping import convert_or_fail, nan_to_null, project, require_columns
+from quayline.operators.ordering import BLOCK, accumulate_earlier, running_sum
+from quayline.operators.shaping import (
+    ColumnMismatch,
+    convert_or_fail,
+    nan_to_null,
+    project,
+    require_columns,
+)
 from quayline.schema.feeds import ROW_SEQ
 from quayline.workspace import materialize
 
 # A quote is escaped by doubling it. Left at its default, the second option swallows NUL characters.
 QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 
+# What spreadsheets, databases and data-frame libraries write for a missing value.
+COMMON_MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a", "nan", "null", "#N/A", "#NA", "<NA>")
+
+
+def _file_position() -> Column:
+    """Sorts in file order: by file, then by split of the file, then by row within the split."""
+    file_name = F.col("_metadata.file_name")
+    part = csv_text.part_number(file_name).alias("part")
+    split = F.struct(part, file_name, "_metadata.file_block_start")
+    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row_id"))
+
 
 def read_csv(
     spark: SparkSession,
@@ -25,7 +43,7 @@ def read_csv(
     types: ColumnTypes | None = None,
     *,
     parse_dates: Sequence[str] = (),
-    missing_tokens: Sequence[str] = csv_text.MISSING_TOKENS,
+    missing_tokens: Sequence[str] = COMMON_MISSING_TOKENS,
     multiline: bool = True,
 ) -> DataFrame:
     """Read a file, or a folder of files with one header, and add ``row_seq`` to keep their order.
@@ -41,18 +59,16 @@ def read_csv(
         multiline: Whether a quoted field may hold a line break. Such a file must be read by one
             task, so turn this off for a large file without any and Spark will split it.
     """
-    raw = spark.read.csv(
+    text = spark.read.csv(
         path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline, **QUOTING
     )
-    require_columns(raw, parse_dates)
-    header = raw.columns
-    fields = [csv_text.null_if_missing(named(name), missing_tokens).alias(name) for name in header]
+    header = text.columns
+    if not header:
+        raise ColumnMismatch(f"{path} has no header")
+    require_columns(text, parse_dates)
     if ROW_SEQ not in header:
-        file_name = F.col("_metadata.file_name")
-        split = F.struct(csv_text.part_number(file_name), file_name, "_metadata.file_block_start")
-        position = F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row_id"))
-        fields.insert(0, position.alias(ROW_SEQ))
-    text = raw.select(*fields)
+        text = text.select(_file_position().alias(ROW_SEQ), "*")
+    text = text.replace(list(missing_tokens), None)
 
     kinds = {
         ROW_SEQ: "bigint",
@@ -85,8 +101,8 @@ def to_numbered_table(scanned: DataFrame) -> DataFrame:
     position = F.col(ROW_SEQ)
     rows = saved.withColumns({"_split": position["split"], "_id": position["row_id"]})
     splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    # One row per split is no more than the list of splits that Spark keeps to plan the scan.
-    rows_before = F.sum("size").over(Window.orderBy("_split")) - F.col("size")
-    offsets = splits.select("_split", (rows_before - F.col("first_id") + 1).alias("_shift"))
+    by_file = splits.withColumn(BLOCK, F.struct("_split.part", "_split.file_name"))
+    placed = accumulate_earlier(by_file, [], ["_split"], before=running_sum(F.col("size")))
+    offsets = placed.select("_split", (F.col("before") - F.col("first_id") + 1).alias("_shift"))
     numbered = lookup(rows, offsets, ["_split"]).withColumn(ROW_SEQ, F.col("_id") + F.col("_shift"))
     return project(numbered, scanned.columns)

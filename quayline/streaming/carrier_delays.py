@@ -8,11 +8,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.frames import union_labelled
 from quayline.operators.joins import lookup
+from quayline.operators.pruning import DaySpans
 from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import BatchDays
 
 WINDOWS = "carrier_delay_windows"
 
@@ -61,7 +61,7 @@ def start(
     """
 
     def update(batch: DataFrame, release: Release) -> Release:
-        days = BatchDays.of(batch, "day")
+        days = DaySpans.of(batch, "day")
         if days is None:
             return release
         sightings = batch.groupBy(*_SHIPMENT, "day").agg(F.bool_or("delayed").alias("delayed"))

@@ -9,7 +9,7 @@ from quayline.plans.ingest import raw_table_name, stage_lines, unreadable_name
 from quayline.schema.feeds import CSV_SOURCES
 from quayline.sources.raw_files import from_scan, scan_lines
 from quayline.sources.store import Release, Store
-from quayline.streaming.runner import start_job
+from quayline.streaming.runner import file_stream, start_job
 
 LEDGER = "file_ledger"
 QUARANTINE = unreadable_name("lines")
@@ -34,5 +34,5 @@ def _ingest(batch: DataFrame, release: Release) -> Release:
 
 def start(landing_folder: str, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append each new file, once, to ``raw_<source>``, the quarantine and ``file_ledger``."""
-    lines = scan_lines(store.spark.readStream, landing_folder)
+    lines = scan_lines(file_stream(store.spark), landing_folder)
     return start_job("csv_ingest", lines, store, {LEDGER: LEDGER_COLUMNS}, _ingest, interval)

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayline.operators.integrity import BROKEN_RULES
 from quayline.operators.joins import lookup
+from quayline.operators.pruning import DaySpans
 from quayline.operators.shaping import drop_nulls, project
 from quayline.plans.staging import LOADED, judge_first_rows, quarantine_name, stage_judged
 from quayline.schema.feeds import ROW_SEQ
@@ -16,7 +17,6 @@ from quayline.schema.rules import AUDIT_COLUMNS
 from quayline.schema.tables import DEMAND
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import BatchDays
 
 TABLE = "live_demand"
 QUARANTINE = quarantine_name(TABLE)
@@ -32,7 +32,7 @@ _SPEC = replace(DEMAND, name=TABLE, foreign_keys=())
 
 
 def _load(batch: DataFrame, release: Release) -> Release:
-    days = BatchDays.of(batch, "date")
+    days = DaySpans.of(batch, "date")
     if days is None:
         return release
     first_rows, products = judge_first_rows(batch, _SPEC, release), release.read("product")

@@ -12,11 +12,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.frames import union_all
 from quayline.learning import live_rates
 from quayline.operators.joins import lookup
+from quayline.operators.pruning import DaySpans
 from quayline.operators.shaping import conform
 from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import BatchDays
 
 MODEL = "learned_rates"
 DECISIONS = "decisions"
@@ -52,7 +52,7 @@ def learn_from_history(store: Store) -> None:
 
 
 def _update(facts: DataFrame, release: Release) -> Release:
-    days = BatchDays.of(facts, "day")
+    days = DaySpans.of(facts, "day")
     if days is None:
         return release
     seen = release.read(OBSERVATIONS).where(days.covers("day"))

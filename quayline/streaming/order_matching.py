@@ -9,11 +9,11 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.frames import union_labelled
 from quayline.functions.dates import calendar_days
 from quayline.operators.joins import lookup
+from quayline.operators.pruning import DaySpans
 from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import OUTCOME, Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import BatchDays
 
 MATCHES = "order_matches"
 
@@ -69,7 +69,7 @@ def start(
     """
 
     def match(batch: DataFrame, release: Release) -> Release:
-        days = BatchDays.of(batch, "day")
+        days = DaySpans.of(batch, "day")
         if days is None:
             return release
         old_orders, old_events = (

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, StreamingQuery
 
 from quayline.frames import ColumnTypes, ddl
 from quayline.operators.shaping import nan_to_null
@@ -17,8 +17,13 @@ from quayline.streaming.state import merge_small_folders
 BatchStep = Callable[[DataFrame, Release], Release]
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of landing files that, unlike Spark's default, skips none for being a week old."""
+    return spark.readStream.option("maxFileAge", "36500d")
+
+
 def _parquet_stream(spark: SparkSession, folder: str, columns: ColumnTypes) -> DataFrame:
-    reader = spark.readStream.schema(ddl({ROW_SEQ: "bigint", **columns}))
+    reader = file_stream(spark).schema(ddl({ROW_SEQ: "bigint", **columns}))
     return nan_to_null(reader.parquet(folder, recursiveFileLookup=True))
 
 

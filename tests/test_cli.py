@@ -63,6 +63,18 @@ def test_a_refused_load_exits_with_its_reason(site, tmp_path, capsys):
     assert "Load refused" in capsys.readouterr().err
 
 
+def test_a_mistake_in_sql_is_reported_in_one_line(site, capsys):
+    assert quayline("sql", "SELECT colour FROM product", "--store", site / "store") == 1
+    assert "quayline: [UNRESOLVED_COLUMN" in capsys.readouterr().err
+
+
+def test_appending_a_file_twice_adds_its_rows_once(spark, tmp_path, capsys):
+    (tmp_path / "new.csv").write_text("sku_id,product_type\nA,toys\n")
+    for counts in ("'loaded_rows': 1", "'skipped_rows': 1"):
+        assert quayline("append", "product", tmp_path / "new.csv", "--store", tmp_path / "s") == 0
+        assert counts in capsys.readouterr().out
+
+
 def test_an_export_can_keep_the_order_of_its_source(spark, data_dirs, sources, tmp_path):
     options = ["--out", tmp_path, "--in-source-order"]
     assert quayline("export", "vendor_order_data", *sources, *options) == 0

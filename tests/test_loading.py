@@ -103,6 +103,11 @@ def test_a_bare_header_empties_its_table_and_missing_ones_are_kept(spark, loaded
     assert "no table named vendor_data" in caplog.text
 
 
+def test_a_file_without_even_a_header_does_not_empty_its_table(spark, loaded, tmp_path):
+    with pytest.raises(ColumnMismatch, match="no header"):
+        loading.load_store(spark, deliver(tmp_path, demand_data=""), loaded.root)
+
+
 def test_replacing_a_parent_needs_consent_even_if_its_keys_return(spark, loaded, tmp_path):
     folder = deliver(tmp_path, vendor_data=DELIVERY["vendor_data"])
     with pytest.raises(loading.CascadeNotAllowed):

@@ -11,6 +11,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from quayline.operators import dedup, graph, integrity, joins, ordering, sampling, shaping
+from quayline.operators.pruning import MAX_SPANS, DaySpans
 from quayline.schema import rules
 from tests.support import assert_rows, day, frame, tuples
 
@@ -167,6 +168,18 @@ def test_a_sample_is_fixed_by_its_seed_and_not_by_row_order(spark):
     assert chosen == sample(rows[::-1], 1) != sample(rows, 2)
 
 
+def test_stray_dates_get_spans_of_their_own_and_no_day_is_left_out(spark):
+    def spans(numbers):
+        rows = frame(spark, "number bigint", [(number,) for number in numbers])
+        return DaySpans.of(rows.selectExpr("date_from_unix_date(number) AS day"), "day").spans
+
+    assert spans([18_003, 0, 18_000, None]) == [(0, 0), (18_000, 18_003)]
+    scattered = [number**2 for number in range(40)]
+    found = spans(scattered)
+    assert len(found) == MAX_SPANS
+    assert all(any(first <= number <= last for first, last in found) for number in scattered)
+
+
 class TestGraphs:
     def test_components_follow_long_chains_and_wide_stars(self, spark):
         chain, star = [(n, n + 1) for n in range(40)], [(100, n) for n in range(101, 140)]

@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from quayline.operators import dedup, joins, ordering
+from quayline.operators.pruning import DaySpans
 from quayline.plans import extracts
 from quayline.queries.catalog import all_queries
 from quayline.sources.inputs import Inputs
-from quayline.streaming.state import BatchDays
 from tests.support import feed_of, register_of, tuples
 
 # Makes a few thousand rows behave like a large table: nothing is broadcast, and skew is noticed.
@@ -59,11 +59,16 @@ def test_a_lookup_splits_a_hot_key_even_between_aggregates_on_that_key(tuned, pl
     assert "skew=true" in plan_of(totals)
 
 
-def test_enrich_splits_a_hot_key_on_its_right_side(tuned, plan_of):
-    attributes = skewed(tuned(AS_IF_LARGE))
-    total = joins.enrich(attributes.select("key").distinct(), attributes, ["key"]).agg(F.sum("id"))
-    assert tuples(total) == [(sum(range(30_000)),)]
-    assert "skew=true" in plan_of(total)
+@pytest.mark.parametrize("copies", [1, 20])
+def test_enrich_spreads_the_matches_of_a_hot_key_over_all_tasks(tuned, copies):
+    session = tuned({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False})
+    attributes = skewed(session)
+    rows = attributes.select("key").distinct().select(F.explode(F.array_repeat("key", copies)))
+    joined = joins.enrich(rows.toDF("key"), attributes, ["key"])
+    tasks = tuples(joined.groupBy(F.spark_partition_id()).agg(F.count("*"), F.sum("id")))
+    _, sizes, totals = zip(*tasks)
+    assert (sum(sizes), sum(totals)) == (copies * 30_000, copies * sum(range(30_000)))
+    assert max(sizes) < 0.1 * sum(sizes)
 
 
 def test_first_rows_are_chosen_before_the_shuffle(spark, plan_of):
@@ -90,5 +95,5 @@ def test_scans_read_only_what_is_needed(spark, data_dirs, plan_of):
     products = plan_of(extracts.products(inputs.feed()), "formatted")
     assert "ReadSchema: struct<row_seq:bigint,sku_id:string,product_type:string>" in products
     assert "IsNotNull(order_id)" in plan_of(extracts.shipments(inputs.feed()), "formatted")
-    recent = inputs.stored("demand").where(BatchDays([(0, 0), (18_000, 18_001)]).covers("date"))
+    recent = inputs.stored("demand").where(DaySpans([(0, 0), (18_000, 18_001)]).covers("date"))
     assert "GreaterThanOrEqual(date,2019-04-14)" in plan_of(recent, "formatted")

@@ -1,5 +1,6 @@
 """Streams survive crashes, and their results do not depend on how the rows were batched."""
 
+import os
 from collections import Counter
 
 import pytest
@@ -9,13 +10,14 @@ from quayline.learning import live_rates
 from quayline.sources.store import Release, Store
 from quayline.streaming import (
     carrier_delays,
+    csv_ingest,
     feed_validation,
     feedback,
     order_matching,
     shipment_tracking,
 )
 from quayline.streaming.runner import feed_stream, register_stream
-from quayline.streaming.state import MAX_SPANS, BatchDays, UpsertTable, merge_small_folders
+from quayline.streaming.state import UpsertTable, merge_small_folders
 from tests.support import (
     assert_rows,
     assert_same_table,
@@ -91,6 +93,16 @@ def test_events_wait_for_an_order_that_comes_after_a_restart(spark, store, tmp_p
     assert_rows(matches.select("days_since_order"), [(0,), (3,)])
 
 
+def test_a_file_that_lands_long_after_it_was_written_is_ingested(store, tmp_path):
+    folder = tmp_path / "landing" / "demand"
+    folder.mkdir(parents=True)
+    for name, written_at in (("fresh", 1_700_000_000), ("delayed", 1_600_000_000)):
+        (folder / f"{name}.csv").write_text(f"sku_id\n{name}\n")
+        os.utime(folder / f"{name}.csv", (written_at, written_at))
+        csv_ingest.start(str(folder.parent), store).awaitTermination()
+    assert_rows(store.current().read("raw_demand").select("sku_id"), [("fresh",), ("delayed",)])
+
+
 def test_an_upsert_table_folds_outdated_rows_away(spark, store):
     table = UpsertTable("_t", {"id": "string", "age": "bigint"}, ["id"], ["age"], max_folders=2)
     release = store.current()
@@ -110,18 +122,6 @@ def test_appended_folders_are_merged_by_generation_without_losing_rows(spark, st
     assert_rows(release.read("t"), [(number,) for number in range(5)])
 
 
-def test_stray_dates_get_spans_of_their_own_and_no_day_is_left_out(spark):
-    def spans(numbers):
-        rows = frame(spark, "number bigint", [(number,) for number in numbers])
-        return BatchDays.of(rows.selectExpr("date_from_unix_date(number) AS day"), "day").spans
-
-    assert spans([18_003, 0, 18_000, None]) == [(0, 0), (18_000, 18_003)]
-    scattered = [number**2 for number in range(40)]
-    found = spans(scattered)
-    assert len(found) == MAX_SPANS
-    assert all(any(first <= number <= last for first, last in found) for number in scattered)
-
-
 class TestLearningLoop:
     @runs_of("learning_feedback_loop")
     def test_learning_in_batches_equals_learning_at_once(self, spark, run):
