@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayline.functions.dates import iso_weekday
+from quayline.functions.dates import iso_weekday, week_start
 from quayline.functions.pricing import net_price, promotion_flag
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
@@ -19,8 +19,7 @@ MOVING_AVERAGE_DAYS = (7, 28)
 
 def weekly_summary(demand: DataFrame, products: DataFrame) -> DataFrame:
     """Units, revenue and promoted rows per product type and ISO week; unknown SKUs have no type."""
-    monday = F.date_sub("date", F.weekday("date")).alias("week_start")
-    per_sku = demand.groupBy("sku_id", monday).agg(
+    per_sku = demand.groupBy("sku_id", week_start("date").alias("week_start")).agg(
         F.count("*").alias("row_count"),
         F.sum(promotion_flag()).alias("promoted_rows"),
         F.sum("units_sold").alias("units_sold"),

@@ -26,6 +26,11 @@ def iso_weekday(day: Column) -> Column:
     return F.weekday(day) + 1
 
 
+def week_start(day: Column | str) -> Column:
+    """The Monday of the day's ISO week."""
+    return F.date_sub(day, F.weekday(day))
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Exact seconds from ``start`` to ``end`` on a clock without daylight saving."""
     return (end.cast("timestamp_ntz") - start.cast("timestamp_ntz")).cast("decimal(18, 6)")

@@ -126,3 +126,36 @@ def dominant_values(rows: DataFrame, columns: Sequence[str], min_share: float) -
         .where(F.col("key_value").isNotNull())
         .where(F.col("estimated_rows") / F.col("value_count") >= min_share)
     )
+
+
+def distribution_shift(
+    baseline: DataFrame, current: DataFrame, columns: Sequence[str]
+) -> DataFrame:
+    """Each numeric column's population ``stability_index`` between two tables.
+
+    It is 0 for equal distributions, and by custom a shift is large from 0.25 on. Values are
+    binned by powers of two, with further bins for missing and for negative ones. Fixed bins need
+    no pass to find quantiles, and leave a column at most 65 rows.
+    """
+    value = F.col("value")
+    magnitude = F.when(value < 0, 0).otherwise(F.length(F.bin(F.floor(value))))
+    numbers = [named(name).cast("double").alias(name) for name in columns]
+    sides = {"baseline_rows": baseline.select(numbers), "current_rows": current.select(numbers)}
+    bins = (
+        union_labelled(sides, "side")
+        .unpivot("side", list(map(quoted, columns)), "column_name", "value")
+        .groupBy("column_name", magnitude)
+        .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
+    )
+
+    def share(side: str) -> Column:
+        # Half a row is added to every bin, so that one which is empty on one side has a logarithm.
+        smoothed = F.col(side) + 0.5
+        return smoothed / F.sum(smoothed).over(Window.partitionBy("column_name"))
+
+    before, now = map(share, sides)
+    return (
+        bins.withColumn("stability_index", (now - before) * F.ln(now / before))
+        .groupBy("column_name")
+        .agg(*(F.sum(name).alias(name) for name in (*sides, "stability_index")))
+    )

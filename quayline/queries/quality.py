@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quayline.operators import dedup, integrity, profiling
 from quayline.plans import checks, diagnostics, sku_sheet
 from quayline.plans.extracts import extracts_of
-from quayline.schema.feeds import DESTINATION, ORIGIN, ROW_SEQ
+from quayline.schema.feeds import DEMAND_MEASURES, DESTINATION, ORIGIN, ROW_SEQ
 from quayline.schema.rules import BOUNDS, DATE_ORDER, REQUIRED, Rule
 from quayline.schema.tables import PURCHASE_ORDER, feed_rules, register_rules
 from quayline.sources.inputs import Inputs
@@ -141,6 +141,12 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profiling.profile_columns(Inputs(spark, data_dir).feed().drop(ROW_SEQ))
 
 
+def feed_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed's demand measures have shifted from the history that models learned on."""
+    inputs = Inputs(spark, data_dir)
+    return profiling.distribution_shift(inputs.stored("demand"), inputs.feed(), DEMAND_MEASURES)
+
+
 def approx_key_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the feed's SKUs, warehouses, vendors, orders and shipments by month and overall."""
     feed, ids = Inputs(spark, data_dir).feed(), [*ENTITY_IDS, "po_id", "shipment_id"]

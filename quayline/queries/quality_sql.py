@@ -7,11 +7,13 @@ from quayline.queries.common_sql import (
     FEED_FAULTS,
     KEYS,
     LOADS,
+    MEASURES,
     REGISTER,
     RESULTS,
     SHEET,
     SOURCES,
     STATUSES,
+    STORED,
     fault_list,
     for_each_table,
 )
@@ -202,6 +204,26 @@ FEED_PROFILE = f"WITH {FEED} " + " UNION ALL ".join(
     _profile(name, kind) for name, kind in FEED_COLUMNS.items()
 )
 
+_MEASURED_VALUES = " UNION ALL ".join(
+    f"SELECT '{table}' AS side, '{name}' AS column_name, {name}::DOUBLE AS x FROM {table}"
+    for table in ("demand", "feed")
+    for name in MEASURES.split(", ")
+)
+
+FEED_DRIFT = f"""
+WITH {STORED}, {FEED},
+bins AS (
+    SELECT column_name, count(*) FILTER (side = 'demand') AS a, count(*) FILTER (side = 'feed') AS b
+    FROM ({_MEASURED_VALUES})
+    GROUP BY column_name, CASE WHEN x < 0 THEN -1 WHEN x < 1 THEN 0 ELSE floor(log2(x)) END),
+shares AS (
+    SELECT *, (a + 0.5) / sum(a + 0.5) OVER whole AS p, (b + 0.5) / sum(b + 0.5) OVER whole AS q
+    FROM bins WINDOW whole AS (PARTITION BY column_name))
+SELECT column_name, sum(a)::BIGINT AS baseline_rows, sum(b)::BIGINT AS current_rows,
+       sum((q - p) * ln(q / p)) AS stability_index
+FROM shares GROUP BY column_name
+"""
+
 SKU_SHEET_CONFORM = f"""
 WITH {SHEET}
 SELECT sku AS sku_id, product_type, NULL::VARCHAR AS warehouse_id, location,

@@ -10,6 +10,7 @@ from quayline.analytics import (
     demand,
     inventory,
     logistics,
+    purchasing,
     replenishment,
     smoothing,
     tours,
@@ -108,6 +109,19 @@ def stock_at_order_time(spark: SparkSession, data_dir: str) -> DataFrame:
     return inventory.stock_at_order_time(inputs.register(), inputs.feed())
 
 
+def order_quantity_plan(
+    spark: SparkSession, data_dir: str, holding_rate: float = purchasing.HOLDING_RATE
+) -> DataFrame:
+    """Each SKU's cheapest order size, balancing freight against the cost of holding stock."""
+    tables = _stored(spark, data_dir, "demand", "purchase_order", "shipment")
+    return purchasing.order_quantity_plan(*tables, holding_rate)
+
+
+def order_bullwhip(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each SKU's ordering amplifies the weekly swings of its demand."""
+    return purchasing.bullwhip_ratios(*_stored(spark, data_dir, "demand", "purchase_order"))
+
+
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's volume, punctuality, delay and cost by month."""
     return logistics.carrier_scorecard(*_stored(spark, data_dir, "shipment"))

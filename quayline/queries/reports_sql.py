@@ -220,6 +220,36 @@ SELECT row_seq, po_id, sku_id, po_date, count(warehouse_id) AS warehouse_count,
 FROM po_register LEFT JOIN known USING (row_seq) GROUP BY ALL
 """
 
+ORDER_QUANTITY_PLAN = f"""
+WITH {STORED},
+buying AS (
+    SELECT sku_id, avg(po_qty) AS usual_quantity,
+           0.25 * sum(manufacturing_costs) / sum(po_qty) AS h,
+           avg((SELECT sum(shipping_cost) FROM shipment WHERE order_id = po_id)) AS k
+    FROM purchase_order WHERE po_qty > 0 AND manufacturing_costs > 0 GROUP BY sku_id)
+SELECT sku_id, yearly_units, usual_quantity, sqrt(2 * yearly_units * k / h) AS economic_quantity,
+       h * (usual_quantity - economic_quantity) ^ 2 / (2 * usual_quantity) AS yearly_saving
+FROM (SELECT sku_id, 365 * avg(units_sold) AS yearly_units FROM demand GROUP BY sku_id)
+JOIN buying USING (sku_id) WHERE yearly_units > 0 AND k > 0
+"""
+
+ORDER_BULLWHIP = f"""
+WITH {STORED},
+movements AS (
+    SELECT sku_id, date_trunc('week', date) AS monday, units_sold FROM demand
+    UNION ALL BY NAME
+    SELECT sku_id, date_trunc('week', po_date) AS monday, po_qty FROM purchase_order),
+every_week AS (
+    SELECT sku_id, coalesce(sum(units_sold), 0) AS sold, coalesce(sum(po_qty), 0) AS ordered
+    FROM (SELECT sku_id, unnest(generate_series(min(monday), max(monday), INTERVAL 7 DAY)) AS monday
+          FROM movements GROUP BY sku_id)
+    LEFT JOIN movements USING (sku_id, monday) GROUP BY sku_id, monday)
+SELECT sku_id, count(*) AS weeks, var_pop(sold) / nullif(avg(sold) ^ 2, 0) AS sales_variability,
+       var_pop(ordered) / nullif(avg(ordered) ^ 2, 0) AS order_variability,
+       order_variability / nullif(sales_variability, 0) AS bullwhip_ratio
+FROM every_week GROUP BY sku_id
+"""
+
 CARRIER_SCORECARD = f"""
 WITH {STORED}
 SELECT shipping_carrier, date_trunc('month', event_timestamp)::DATE AS month_start,
