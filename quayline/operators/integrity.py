@@ -91,5 +91,6 @@ def audit_time(load_time: datetime | None = None) -> datetime:
 
 
 def stamp(rows: DataFrame, load_time: datetime | None = None) -> DataFrame:
-    """Set both audit columns to one fixed time, so that retried tasks write the same rows."""
-    return rows.withColumns(dict.fromkeys(AUDIT_COLUMNS, wall_clock(audit_time(load_time))))
+    """Add the audit columns that are absent, at one fixed time so that retried tasks agree."""
+    absent = [name for name in AUDIT_COLUMNS if name not in rows.columns]
+    return rows.withColumns(dict.fromkeys(absent, wall_clock(audit_time(load_time))))

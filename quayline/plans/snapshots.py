@@ -10,6 +10,7 @@ from quayline.concurrency import in_parallel
 from quayline.operators.joins import keep_known
 from quayline.operators.sampling import stratified_sample
 from quayline.operators.shaping import drop_nulls
+from quayline.plans.extracts import EXTRACT_NAMES
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.store import Release
 from quayline.workspace import materialize
@@ -44,10 +45,13 @@ def sample_store(release: Release, one_in: int = 10, seed: int = 0) -> dict[str,
 
 
 def write_snapshot(tables: Mapping[str, DataFrame], folder: CsvFolder) -> dict[str, DataFrame]:
-    """Write each table whole as a header CSV named after it, and return them as read back."""
+    """Write each table whole as its CSV extract, and return them as read back.
 
-    def write(name: str) -> DataFrame:
-        folder.overwrite(name, tables[name])
-        return folder.read(name).select(*tables[name].columns)
+    Loading the folder gives a store that holds the sample, with its audit times.
+    """
+
+    def write(table: str) -> DataFrame:
+        folder.overwrite(EXTRACT_NAMES[table], tables[table])
+        return folder.read(EXTRACT_NAMES[table]).select(*tables[table].columns)
 
     return dict(zip(tables, in_parallel(folder.spark, write, tables)))

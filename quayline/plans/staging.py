@@ -92,8 +92,9 @@ def _align(rows: DataFrame, spec: TableSpec) -> DataFrame:
     """Match input columns to the table's by name, filling absent ones and refusing others."""
     order, types = order_columns(rows), dict(rows.dtypes)
     require_columns(rows, order)
-    columns = {**{name: types[name] for name in order}, **spec.columns, STANDS_FOR: "bigint"}
-    unknown = [name for name in types if name not in columns and name not in AUDIT_COLUMNS]
+    carried = {name: types[name] for name in (*order, *AUDIT_COLUMNS) if name in types}
+    columns = {**carried, **spec.columns, STANDS_FOR: "bigint"}
+    unknown = [name for name in types if name not in columns]
     if unknown:
         raise ColumnMismatch(f"Table {spec.name} has no column named {', '.join(unknown)}")
     return conform(rows, columns, {**spec.defaults, STANDS_FOR: 1})
@@ -101,11 +102,11 @@ def _align(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 def _to_declared_types(rows: DataFrame, spec: TableSpec, date_pattern: str | None) -> DataFrame:
     """Drop the time from dates. Other values pass through text, so no fraction is cut off."""
-    dated = to_dates(rows, spec.date_columns, date_pattern)
+    dated, declared = to_dates(rows, spec.date_columns, date_pattern), spec.stored_columns
     conversions = {
-        name: convert(named(name).cast("string"), spec.columns[name])
+        name: convert(named(name).cast("string"), declared[name])
         for name, kind in dated.dtypes
-        if spec.columns.get(name, kind) != kind
+        if declared.get(name, kind) != kind
     }
     return nan_to_null(convert_or_fail(dated, conversions))
 

@@ -5,6 +5,7 @@ import math
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
 
+from quayline.plans.loading import LoadOptions, load_store
 from quayline.queries.upkeep_sql import STORE_INSPECTION
 from quayline.schema.tables import TABLES
 from quayline.sources.csv_tables import CsvFolder
@@ -88,11 +89,20 @@ def test_snapshot_holds_a_tenth_of_each_type_and_exactly_the_related_rows(spark,
 
     expected = Counter(listed(name, row) for name, rows in sample.items() for row in rows)
     assert Counter(tuple(row.values()) for row in run.rows) == expected
-    written = CsvFolder(spark, f"{run.out_dir}/snapshot").read("shipment")
+    written = CsvFolder(spark, f"{run.out_dir}/snapshot").read("shipment_data")
     assert written.drop("row_seq").columns == list(TABLES["shipment"].stored_columns)
     assert Store(spark, f"{run.out_dir}/store").current().number == 1
 
 
+@runs_of("store_sample_snapshot", data=["small"])
+def test_snapshot_loads_strictly_into_a_store_with_its_audit_times(spark, store, run):
+    report = load_store(spark, f"{run.out_dir}/snapshot", store.root, LoadOptions(strict=True))
+    loaded = {name: table.audit()["loaded_rows"] for name, table in report.staged.items()}
+    assert Counter(loaded) == Counter(row["table_name"] for row in run.rows)
+    stored = run.ask("FROM stored_shipment")
+    assert all(row in stored for row in report.after.read("shipment").toArrow().to_pylist())
+
+
 @runs_of("table_preview")
 def test_preview_shows_the_first_rows_by_key(run):
     previewed = Counter(
