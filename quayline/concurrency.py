@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
-from typing import TypeVar
+from typing import Any, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
@@ -26,3 +26,8 @@ def in_parallel(
         # Each thread needs its own copy of the job properties, hence one wrapper per item.
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in items]
         return [future.result() for future in running]
+
+
+def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
+    """Run different jobs at the same time and return their results in order."""
+    return in_parallel(spark, lambda job: job(), jobs)

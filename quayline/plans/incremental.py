@@ -13,7 +13,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.concurrency import in_parallel
+from quayline.concurrency import in_parallel, side_by_side
 from quayline.frames import small_frame
 from quayline.operators.dedup import keep_last
 from quayline.operators.integrity import BROKEN_RULES, audit_time
@@ -129,11 +129,11 @@ def upsert_inventory(store: Store, feed: DataFrame, load_time: datetime | None =
     is_usable = F.col(BROKEN_RULES).isNull()
     latest = keep_last(readings.where(is_usable), INVENTORY.key, ["date", ROW_SEQ])
 
-    steps = (
+    merged, unusable = side_by_side(
+        store.spark,
         lambda: _stage_merge(release, INVENTORY, latest, load_time),
         lambda: store.stage(quarantine_name(name), readings.where(~is_usable)),
     )
-    merged, unusable = in_parallel(store.spark, lambda step: step(), steps)
     tables = {name: merged.table(*CHANGE_KINDS), quarantine_name(name): unusable}
     release.with_tables(tables).publish(merged={name: merged.counts})
     return merged.read(store.spark).withColumnRenamed(OUTCOME, "change_kind")

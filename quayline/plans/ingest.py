@@ -1,46 +1,40 @@
-"""Read senders' CSV files, whose columns and spellings vary, by each file's own header.
-
-A header is resolved into field positions, which are joined to the file's lines. Everything else
-is row-by-row work in built-in expressions.
-"""
+"""Check, type and load senders' CSV files, whose columns and spellings vary."""
 
 from __future__ import annotations
 
 import logging
-from collections.abc import Collection, Mapping
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayline.frames import ColumnTypes
 from quayline.functions import csv_text
-from quayline.functions.columns import aliased, choose
 from quayline.operators.integrity import BROKEN_RULES, unique_rule
 from quayline.operators.shaping import drop_nulls, to_dates
 from quayline.plans.loading import LoadOptions, load_tables
 from quayline.plans.staging import LOADED, StagedTable
 from quayline.schema.feeds import CSV_DATE_COLUMNS, CSV_SOURCES, ROW_SEQ
 from quayline.schema.rules import TableSpec
+from quayline.sources.line_parser import (
+    FAULT_COLUMNS,
+    LineParser,
+    Sources,
+    declared_names,
+    line_fields,
+)
 from quayline.sources.raw_files import FILE_KEY, RawFiles
 from quayline.sources.store import INTERNAL_PREFIX, OUTCOME, SplitOutput, Store, StoredTable
 
 log = logging.getLogger(__name__)
 
-# The declared columns of each source.
-Sources = Mapping[str, ColumnTypes]
-
 LINE_KEY = ["file_name", "line_number"]
-FAULT_COLUMNS = ["reason", "column_name", "bad_value", "line"]
 
 # Outcomes of lines that give no row. Those that do have their source's name as outcome.
 EMPTY = "empty_line"
 UNREADABLE = "unreadable_line"
 
-# The place among a line's fields of a column that the file, or its source, lacks.
-ABSENT = -1
-
 
 def raw_table_name(source: str) -> str:
     """The table that holds a source's typed rows before any store rule is applied."""
@@ -52,81 +46,9 @@ def unreadable_name(table: str) -> str:
     return f"{INTERNAL_PREFIX}unreadable_{table}"
 
 
-def _names_by_type(sources: Sources) -> dict[str, list[str]]:
-    """The columns of all the sources, grouped by type."""
-    columns = {name: kind for declared in sources.values() for name, kind in declared.items()}
-    return {kind: [name for name in columns if columns[name] == kind] for kind in columns.values()}
-
-
-def _declared_names(sources: Sources) -> Column:
-    """The names of the columns that a file's source declares."""
-    return choose(F.col("source_name"), {name: F.lit(list(sources[name])) for name in sources})
-
-
-def _places(names: list[str], declared: Column) -> Column:
-    """For each name, the index of its leftmost field in the file's header, or ``ABSENT``."""
-
-    def place(name: Column) -> Column:
-        index = F.array_position("header", name).cast("int") - 1
-        return F.when(F.array_contains(declared, name), index).otherwise(ABSENT)
-
-    return F.transform(F.lit(names), place)
-
-
-def _computed_once(value: Column) -> Column:
-    """Pass a costly value through a generator, or the optimizer repeats it in later filters."""
-    return F.explode(F.array(value))
-
-
-def _texts(kind: str) -> Column:
-    return F.transform(f"{kind}_places", lambda at: csv_text.null_if_missing(F.get("fields", at)))
-
-
-def _values(kind: str) -> Column:
-    return F.transform(f"{kind}_texts", lambda text: csv_text.parse(text, kind))
-
-
-def _leftmost_unparsed(kind: str, names: list[str]) -> Column:
-    """The ``place`` and ``name`` of the leftmost column of the type that has text but no value."""
-    places, texts, values = (F.col(f"{kind}_{part}") for part in ("places", "texts", "values"))
-
-    def fault(name: Column, index: Column) -> Column:
-        unparsed = values[index].isNull() & texts[index].isNotNull()
-        return F.when(unparsed, F.struct(places[index].alias("place"), name.alias("name")))
-
-    return F.array_min(F.transform(F.lit(names), fault))
-
-
-def _judge_lines(raw: RawFiles, sources: Sources) -> DataFrame:
-    """Parse each line and add why it cannot be read, if so: ``reason``, the column and its text.
-
-    The columns of one type are handled together, as the arrays ``<type>_places``, ``_texts`` and
-    ``_values``. An expression per column would generate more code than the JVM compiles.
-    """
-    groups, declared = _names_by_type(sources), _declared_names(sources)
-    places = {f"{kind}_places": _places(names, declared) for kind, names in groups.items()}
-    well_formed = F.array_size("fields").eqNullSafe(F.col("width"))
-    leftmost = F.array_min(F.array(*map(_leftmost_unparsed, groups, groups.values())))
-    reason = (
-        F.when(F.col("line") == "", None)
-        .when(~well_formed, "malformed")
-        .when(F.col("fault").isNotNull(), "bad_value")
-    )
-    return (
-        raw.of_sources(sources)
-        .data_lines(width=F.size("header"), **places)
-        .withColumn("fields", _computed_once(csv_text.split_fields(F.col("line"))))
-        .withColumns({f"{kind}_texts": _texts(kind) for kind in groups})
-        .withColumns({f"{kind}_values": _values(kind) for kind in groups})
-        .withColumn("fault", _computed_once(F.when(well_formed, leftmost)))
-        .withColumns({"reason": reason, "column_name": F.col("fault.name")})
-        .withColumn("bad_value", F.get("fields", F.col("fault.place")))
-    )
-
-
 def rejected_lines(raw: RawFiles, sources: Sources = CSV_SOURCES) -> DataFrame:
     """The lines that are malformed or hold a bad value, with the leftmost such value."""
-    faulty = drop_nulls(_judge_lines(raw, sources), ["reason"])
+    faulty = drop_nulls(LineParser(sources).parse(raw), ["reason"])
     return faulty.select("source_name", *LINE_KEY, *FAULT_COLUMNS)
 
 
@@ -136,7 +58,7 @@ def infer_schemas(raw: RawFiles, date_columns: Collection[str] = CSV_DATE_COLUMN
     evidence = (
         raw.data_lines(width=F.size("header"))
         .where(F.col("line") != "")
-        .withColumn("fields", _computed_once(csv_text.split_fields(F.col("line"))))
+        .withColumn("fields", line_fields())
         .where(F.array_size("fields") == F.col("width"))
         .select(*FILE_KEY, F.posexplode("fields").alias("place", "field"))
         .withColumn("cell", csv_text.null_if_missing(F.col("field")))
@@ -178,7 +100,7 @@ class StagedLines:
     def ledger(self) -> DataFrame:
         """One row per file, bare headers included, that accounts for each of its lines."""
         outcome = F.col(OUTCOME)
-        absent = F.size(F.array_except(_declared_names(self.sources), "header"))
+        absent = F.size(F.array_except(declared_names(self.sources), "header"))
         files = self.headers.select(*FILE_KEY, absent.alias("absent_columns"))
         lines = self.output.read(files.sparkSession).select(*FILE_KEY, OUTCOME)
         return (
@@ -194,36 +116,14 @@ class StagedLines:
         )
 
 
-def stage_lines(
-    store: Store,
-    raw: RawFiles,
-    sources: Sources = CSV_SOURCES,
-    defaults: Mapping[str, object] | None = None,
-    as_text: Collection[str] = (),
-) -> StagedLines:
-    """Type the lines of all the given sources and write them in one pass.
-
-    A column that a file lacks takes its default, or null; a missing field is always null.
-    Columns in ``as_text`` are checked against their type but keep their spelling.
-    """
-    values = {}
-    for kind, names in _names_by_type(sources).items():
-        for index, name in enumerate(names):
-            values[name] = F.get(f"{kind}_texts" if name in as_text else f"{kind}_values", index)
-            if defaults and name in defaults:
-                is_absent = F.get(f"{kind}_places", index) == ABSENT
-                values[name] = F.when(is_absent, defaults[name]).otherwise(values[name])
-
+def stage_lines(store: Store, raw: RawFiles, parser: LineParser) -> StagedLines:
+    """Type the lines of all the parser's sources and write them, by outcome, in one pass."""
     line, is_faulty = F.col("line"), F.col("reason").isNotNull()
     outcome = F.when(line == "", EMPTY).when(is_faulty, UNREADABLE).otherwise(F.col("source_name"))
-    rows = (
-        _judge_lines(raw, sources)
-        .withColumns({OUTCOME: outcome, "line": F.when(is_faulty, line)})
-        .select("source_name", *LINE_KEY, *aliased(values), *FAULT_COLUMNS, OUTCOME)
-    )
-    output = store.stage_by_outcome("lines", rows, [*sources, EMPTY, UNREADABLE])
+    rows = parser.parse(raw).withColumns({OUTCOME: outcome, "line": F.when(is_faulty, line)})
+    output = store.stage_by_outcome("lines", rows, [*parser.sources, EMPTY, UNREADABLE])
     log.info("Read raw lines: %s", output.counts)
-    return StagedLines(sources, raw.of_sources(sources).headers(), output)
+    return StagedLines(parser.sources, raw.of_sources(parser.sources).headers(), output)
 
 
 def ingest_source(store: Store, raw: RawFiles, source: str) -> DataFrame:
@@ -232,7 +132,7 @@ def ingest_source(store: Store, raw: RawFiles, source: str) -> DataFrame:
     No store rule is applied. Unreadable lines are quarantined with their raw text.
     """
     table, release = raw_table_name(source), store.current()
-    staged = stage_lines(store, raw, {source: CSV_SOURCES[source]})
+    staged = stage_lines(store, raw, LineParser({source: CSV_SOURCES[source]}))
     tables = {table: staged.typed(source), unreadable_name(table): staged.quarantine()}
     return release.with_tables(tables).publish(lines=staged.output.counts).read(table)
 
@@ -269,7 +169,8 @@ def load_raw_files(
     of one day are not duplicates; they clash once the time is dropped, and neither is loaded.
     """
     name = spec.name
-    lines = stage_lines(store, raw, {name: CSV_SOURCES[name]}, spec.defaults, as_text=spec.key)
+    parser = LineParser({name: CSV_SOURCES[name]}, spec.defaults, as_text=spec.key)
+    lines = stage_lines(store, raw, parser)
     readable = lines.typed(name).read(store.spark)
     report = load_tables(
         store,

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.analytics.inventory import PAIR, plausible_readings, stock_position
+from quayline.concurrency import side_by_side
 from quayline.operators.dedup import keep_last
 from quayline.operators.joins import lookup
 from quayline.operators.ordering import BLOCK, accumulate_earlier, running_max, with_blocks
@@ -47,9 +48,12 @@ def _alert(batch: DataFrame, release: Release) -> Release:
 
     ends_good_spell = (in_force["date"] <= F.col("date")) & ~in_force["low"]
     falls = compared.where(F.col("is_new") & is_low & (in_force.isNull() | ends_good_spell))
-    alerts = release.store.stage(ALERTS, falls.select(*_READING))
-    newest = keep_last(batch, _NEWEST.key, _NEWEST.order)
-    return _NEWEST.upsert(release.with_appended({ALERTS: alerts}), newest)
+    alerts, draft = side_by_side(
+        release.store.spark,
+        lambda: release.store.stage(ALERTS, falls.select(*_READING)),
+        lambda: _NEWEST.upsert(release, keep_last(batch, _NEWEST.key, _NEWEST.order)),
+    )
+    return draft.with_appended({ALERTS: alerts})
 
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
