@@ -23,6 +23,8 @@ from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import DESTINATION, ORIGIN, ROW_SEQ, feed_columns
 
 HALF_LIFE_DAYS = 60
+# Today is this quantile of the series' last days. One stray future date would move the maximum.
+TODAY_QUANTILE = 0.99
 # A carrier's record on a lane is blended with this many deliveries of its record on all lanes.
 LANE_PRIOR_DELIVERIES = 5
 # A buffer within this share of the planned one is left alone.
@@ -76,6 +78,10 @@ def observations(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*OBSERVATION).agg(F.min_by("value", ROW_SEQ).alias("value"))
 
 
+def _fade(age_days: Column) -> Column:
+    return 0.5 ** (age_days / HALF_LIFE_DAYS)
+
+
 def learn(new_observations: DataFrame, model: DataFrame | None = None) -> DataFrame:
     """Merge observations into the model, whose sums are weighted as of each series' last day."""
     value = F.col("value")
@@ -89,10 +95,27 @@ def learn(new_observations: DataFrame, model: DataFrame | None = None) -> DataFr
     # By now a series has one row per day, so the calendar bounds this window.
     age = F.datediff(F.max("day").over(Window.partitionBy(*SERIES)), "day")
     faded_sums = (F.sum(F.col("fade") * F.col(name)).alias(name) for name in _SUMS)
-    faded = days.withColumn("fade", 0.5 ** (age / HALF_LIFE_DAYS))
+    faded = days.withColumn("fade", _fade(age))
     return faded.groupBy(*SERIES).agg(F.max("day").alias("day"), *faded_sums)
 
 
+def _present_rates(model: DataFrame) -> DataFrame:
+    """Each series' mean ``value`` and ``variance``, and the ``evidence`` still behind them today.
+
+    A subject that is no longer observed keeps its mean, but its evidence goes on fading.
+    """
+    weight, last_day = F.col("weight"), F.unix_date("day")
+    today = model.select(F.percentile(last_day, TODAY_QUANTILE)).scalar()
+    mean = F.col("total") / weight
+    return model.withColumns(
+        {
+            "value": mean,
+            "variance": F.greatest(F.col("squares") / weight - mean * mean, F.lit(0)),
+            "evidence": weight * _fade(F.greatest(today - last_day, F.lit(0))),
+        }
+    )
+
+
 def _about(rates: DataFrame, *topics: str) -> DataFrame:
     return rates.where(F.col("topic").isin(*topics))
 
@@ -116,16 +139,17 @@ def _buffers(rates: DataFrame, inventory: DataFrame) -> DataFrame:
 
 
 def _preferred_carriers(rates: DataFrame) -> DataFrame:
-    lanes, late, weight = _about(rates, "lane"), F.col("total"), F.col("weight")
-    carriers = lanes.groupBy("detail").agg((F.sum(late) / F.sum(weight)).alias("overall"))
-    risk = (late + LANE_PRIOR_DELIVERIES * F.col("overall")) / (weight + LANE_PRIOR_DELIVERIES)
+    lanes, evidence = _about(rates, "lane"), F.col("evidence")
+    carriers = lanes.groupBy("detail").agg((F.sum("total") / F.sum("weight")).alias("overall"))
+    trust = evidence / (evidence + LANE_PRIOR_DELIVERIES)
+    risk = trust * F.col("value") + (1 - trust) * F.col("overall")
     options = lookup(lanes, carriers, ["detail"]).withColumn("value", risk)
     safest = keep_first(options, ["subject"], ["value", "detail"])
     return safest.withColumnRenamed("detail", "advice")
 
 
 def _vendors_at_risk(rates: DataFrame) -> DataFrame:
-    at_risk = (F.col("weight") >= RISK_MIN_ORDERS) & (F.col("value") >= RISK_MIN_BAD_SHARE)
+    at_risk = (F.col("evidence") >= RISK_MIN_ORDERS) & (F.col("value") >= RISK_MIN_BAD_SHARE)
     return _about(rates, "late", "quality").where(at_risk).withColumnRenamed("topic", "advice")
 
 
@@ -137,19 +161,15 @@ def decide(model: DataFrame, inventory: DataFrame) -> DataFrame:
     * ``route_priority``: the carrier least likely to be late on a lane, and that likelihood.
     * ``vendor_alert``: a vendor whose share of ``late`` or poor ``quality`` orders is too high.
 
-    ``evidence`` is the weight of the observations behind a row, and ``as_of`` their last day.
+    ``evidence`` is today's weight of the observations behind a row, and ``as_of`` their last day.
     """
-    weight = F.col("weight")
-    mean = F.col("total") / weight
-    variance = F.greatest(F.col("squares") / weight - mean * mean, F.lit(0))
-    rates = model.withColumns({"value": mean, "variance": variance})
+    rates = _present_rates(model)
     decisions = {
         "demand_forecast": _about(rates, "sales"),
         "safety_buffer": _buffers(rates, inventory),
         "route_priority": _preferred_carriers(rates),
         "vendor_alert": _vendors_at_risk(rates),
     }
-    basis = weight.alias("evidence"), F.col("day").alias("as_of")
     return union_labelled(decisions, "decision").select(
-        "decision", "subject", "advice", "value", *basis
+        "decision", "subject", "advice", "value", "evidence", F.col("day").alias("as_of")
     )

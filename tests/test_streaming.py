@@ -1,7 +1,6 @@
 """Streams survive crashes, and their results do not depend on how the rows were batched."""
 
 import os
-from collections import Counter
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -122,6 +121,12 @@ def test_appended_folders_are_merged_by_generation_without_losing_rows(spark, st
     assert_rows(release.read("t"), [(number,) for number in range(5)])
 
 
+def decisions_from(feed):
+    model = live_rates.learn(live_rates.observations(live_rates.reported_facts(feed)))
+    inventory = frame(feed.sparkSession, "sku_id string, safety_stock bigint", [("A", 1)])
+    return sorted(tuples(live_rates.decide(model, inventory), "decision", "subject", "advice"))
+
+
 class TestLearningLoop:
     @runs_of("learning_feedback_loop")
     def test_learning_in_batches_equals_learning_at_once(self, spark, run):
@@ -161,12 +166,17 @@ class TestLearningLoop:
             }
             for n in range(1, 9)
         ]
-        facts = live_rates.reported_facts(feed_of(spark, *rows, *rows))
-        inventory = frame(spark, "sku_id string, safety_stock bigint", [("A", 1)])
-        decisions = live_rates.decide(live_rates.learn(live_rates.observations(facts)), inventory)
-        assert Counter(tuples(decisions, "decision", "subject", "advice")) == {
-            ("demand_forecast", "A", None): 1,
-            ("safety_buffer", "A", "raise"): 1,
-            ("route_priority", "1,2 to 3,4", "Timely"): 1,
-            ("vendor_alert", "V", "quality"): 1,
-        }
+        assert decisions_from(feed_of(spark, *rows, *rows)) == [
+            ("demand_forecast", "A", None),
+            ("route_priority", "1,2 to 3,4", "Timely"),
+            ("safety_buffer", "A", "raise"),
+            ("vendor_alert", "V", "quality"),
+        ]
+
+    def test_an_alert_lapses_once_its_vendor_is_no_longer_observed(self, spark):
+        failures = [
+            {"po_id": f"P{n}", "vendor_id": vendor, "po_date": placed, "inspection_results": "fail"}
+            for vendor, placed in (("former", day(1).replace(year=2020)), ("current", day(1)))
+            for n in range(9)
+        ]
+        assert decisions_from(feed_of(spark, *failures)) == [("vendor_alert", "current", "quality")]
