@@ -8,15 +8,14 @@ from datetime import datetime, timezone
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.functions.columns import any_of, labels_where, named, quoted
+from quayline.functions.columns import aliased, any_of, labels_where, named, quoted
 from quayline.functions.dates import wall_clock
-from quayline.operators.joins import flag_known
-from quayline.operators.shaping import drop_nulls
+from quayline.operators.joins import flag_known, lookup
 from quayline.schema.rules import AUDIT_COLUMNS, UNIQUE, ForeignKey, Rule
 
 BROKEN_RULES = "broken_rules"
 BROKEN_COLUMNS = "broken_columns"
-REPEATED_KEY = "_repeated_key"
+KEY_ROWS = "key_rows"
 
 
 def with_broken_rules(rows: DataFrame, rules: Sequence[Rule]) -> DataFrame:
@@ -60,19 +59,22 @@ def with_parent_flags(
     return rows
 
 
-def with_repeat_flag(rows: DataFrame, key: Sequence[str], weight: Column | int = 1) -> DataFrame:
-    """Add the flag that ``unique_rule`` tests: do several rows hold this row's key?
+def with_repeat_count(
+    rows: DataFrame, key: Sequence[str], weight: Column | int = 1, **totals: Column
+) -> DataFrame:
+    """Add ``key_rows``, and any ``totals`` over the key, to the rows whose key is repeated.
 
-    A row counts ``weight`` times. A key with a null in it is never a repeat.
+    They are null in all other rows. A row counts ``weight`` times, and a key with a null in it
+    is never a repeat.
     """
-    holders = F.sum(F.lit(weight)).alias("_rows")
-    sizes = drop_nulls(rows, key).groupBy(*map(quoted, key)).agg(holders)
-    return flag_known(rows, sizes.where(F.col("_rows") > 1), key, REPEATED_KEY)
+    measures = aliased({KEY_ROWS: F.sum(F.lit(weight)), **totals})
+    sizes = rows.groupBy(*map(quoted, key)).agg(*measures)
+    return lookup(rows, sizes.where(F.col(KEY_ROWS) > 1), key)
 
 
 def unique_rule(key: Sequence[str]) -> Rule:
-    """The rule that no two rows share a key, stated on the flag of ``with_repeat_flag``."""
-    return Rule(UNIQUE, "+".join(key), f"NOT {REPEATED_KEY}")
+    """The rule that no two rows share a key, stated on the result of ``with_repeat_count``."""
+    return Rule(UNIQUE, "+".join(key), f"{KEY_ROWS} IS NULL")
 
 
 def key_as_text(key: Sequence[str]) -> list[Column]:

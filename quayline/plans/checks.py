@@ -18,16 +18,17 @@ from quayline.frames import small_frame, union_all, union_labelled
 from quayline.functions.columns import any_of, choose, named
 from quayline.functions.dates import calendar_days
 from quayline.operators.integrity import (
+    KEY_ROWS,
     breaks,
     key_as_text,
     per_broken_rule,
     unique_rule,
     with_broken_rules,
     with_parent_flags,
-    with_repeat_flag,
+    with_repeat_count,
 )
 from quayline.operators.joins import flag_known
-from quayline.operators.shaping import project
+from quayline.operators.shaping import drop_nulls, project
 from quayline.plans.extracts import STANDS_FOR, row_weight
 from quayline.plans.loading import stage_tables
 from quayline.schema.feeds import ROW_SEQ
@@ -184,29 +185,29 @@ def all_rules(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     checks = {}
     for name, spec in TABLES.items():
         links = spec.foreign_keys
-        flagged = with_parent_flags(with_repeat_flag(tables[name], spec.key), links, parents)
+        flagged = with_parent_flags(with_repeat_count(tables[name], spec.key), links, parents)
         checks[name] = flagged, [*spec.rules, unique_rule(spec.key), *(link.rule for link in links)]
     return _counts_per_rule(spark, run_checks(spark, checks, folder))
 
 
-def _rows_per_value(rows: DataFrame) -> DataFrame:
-    return rows.groupBy(*rows.drop(STANDS_FOR).columns).agg(F.sum(STANDS_FOR).alias("row_count"))
+def primary_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
+    """Every complete key that several rows of an extract hold, with their number.
 
+    The written rows also give ``first_seq``, the position of the row that a load would keep.
+    """
+    checks = {}
+    for name, rows in extracts.items():
+        key, weight = TABLES[name].key, row_weight(rows)
+        counted = with_repeat_count(drop_nulls(rows, key), key, weight, first_seq=F.min(ROW_SEQ))
+        checks[name] = counted, [unique_rule(key)]
 
-def primary_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
-    """Every complete key that several rows of an extract hold, with their number."""
-    keys = {name: TABLES[name].key for name in extracts}
-    checks = {
-        name: (with_repeat_flag(rows, keys[name], row_weight(rows)), [unique_rule(keys[name])])
-        for name, rows in extracts.items()
-    }
-    holders = {
-        name: found.violations.select(
-            *key_as_text(keys[name]), row_weight(found.violations).alias(STANDS_FOR)
-        )
-        for name, found in run_checks(_session_of(extracts), checks, folder).items()
-    }
-    return _rows_per_value(union_labelled(holders, "table_name"))
+    def repeated_keys(name: str, findings: Findings) -> DataFrame:
+        first_rows = findings.violations.where(F.col(ROW_SEQ) == F.col("first_seq"))
+        return first_rows.select(*key_as_text(TABLES[name].key), F.col(KEY_ROWS).alias("row_count"))
+
+    found = run_checks(_session_of(extracts), checks, folder)
+    keys = {name: repeated_keys(name, findings) for name, findings in found.items()}
+    return union_labelled(keys, "table_name").distinct()
 
 
 def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -238,8 +239,10 @@ def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
             row_weight(orphans).alias(STANDS_FOR),
         )
 
-    missing = _rows_per_value(
+    missing = (
         union_all(dangling(name, link) for name, own in links.items() for link in own)
+        .groupBy("table_name", "column_name", "missing_id", "parent")
+        .agg(F.sum(STANDS_FOR).alias("row_count"))
     )
     rejected = {
         name: table.quarantine().read(spark).select(*table.spec.key).toDF("missing_id")

@@ -76,8 +76,8 @@ def check_not_null(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def check_primary_key(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """The register rows that share their order id with another row."""
     key = PURCHASE_ORDER.key
-    flagged = integrity.with_repeat_flag(Inputs(spark, data_dir).register(), key)
-    return _violating_rows(flagged, [integrity.unique_rule(key)], out_dir)
+    counted = integrity.with_repeat_count(Inputs(spark, data_dir).register(), key)
+    return _violating_rows(counted, [integrity.unique_rule(key)], out_dir)
 
 
 def check_range(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
