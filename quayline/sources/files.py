@@ -62,10 +62,14 @@ class Folder:
 
     def add_json(self, name: str, record: Any) -> None:
         """Create a JSON file that appears whole or not at all; raise if the name is taken."""
+        self.add_file(name, json.dumps(record, indent=1).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Create a small file that appears whole or not at all; raise if the name is taken."""
         draft = f"_{uuid.uuid4().hex}.tmp"
         stream = self._file_system.create(self._child(draft), False)
         try:
-            stream.write(json.dumps(record, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         self.rename(draft, name)

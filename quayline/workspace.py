@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -50,6 +52,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_and_reread(rows, output_folder(rows.sparkSession))
 
 
+@contextmanager
+def scratch_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for readers within the block only; the copy is removed after it."""
+    spark = rows.sparkSession
+    path = output_folder(spark)
+    try:
+        yield write_and_reread(rows, path)
+    finally:
+        own_copy = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        own_copy.getFileSystem(spark._jsc.hadoopConfiguration()).delete(own_copy, True)
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, but keeps partitions and row order, and starts faster in a loop."""
     shared_folder(rows.sparkSession)
