@@ -2,11 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.frames import small_frame
-from quayline.llm import exact_dedup, simhash, substring_dedup, url_filter
+from quayline.llm import (
+    exact_dedup,
+    language,
+    packing,
+    segmentation,
+    simhash,
+    substring_dedup,
+    toxicity,
+    url_filter,
+)
+from quayline.llm.piece_vocabulary import PieceVocabulary
+from quayline.llm.token_ids import Encoder
 
 URL_RULES = (
     ("allow", "org", "/"),
@@ -18,6 +32,10 @@ URL_RULES = (
 EXACT_COPIES = exact_dedup.MergeOptions(keep="largest")
 NEAR_COPIES = simhash.SimHashOptions(shingle_words=3, max_distance=3)
 REPEATS = substring_dedup.RepeatOptions(min_words=35)
+PACKING = packing.PackingOptions(end_id=2, tiers=(256, 1024, 4096))
+WORD_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+N_BEST = 4
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -25,6 +43,16 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
 
 
+def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
+    """A file in ``tokenizer_dir`` or, by default, in the folder that ``TOKENIZER_DIR`` names."""
+    return str(Path(tokenizer_dir or os.environ["TOKENIZER_DIR"], name))
+
+
+def _in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of the id's text leaves that remainder; null for a null id."""
+    return F.crc32(F.col("doc_id").cast("string")) % folds == fold
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Allow or block every page by the longest rule that fits its URL; allow those without one."""
     rules = small_frame(spark, URL_RULES, {"verdict": "string", "host": "string", "path": "string"})
@@ -48,3 +76,44 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
     digest = F.sha2(kept_words, 256).alias("kept_sha256")
     return found.select("doc_id", "n_words", "n_removed", digest, "repeats")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Predict every document's language, learning from all but a held-out quarter of the ids."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(2, 4)
+    model = language.fit_language_model(documents.where(~held_out))
+    return language.with_language(documents.select("doc_id", "text"), model).select(
+        "doc_id", held_out.eqNullSafe(True).alias("held_out"), "lang_pred", "score"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document for toxicity, learning from all but a held-out fifth of the ids."""
+    documents, held_out = read_table(spark, data_dir, "documents"), _in_fold(0, 5)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    model = toxicity.fit_toxicity_model(documents, labels)
+    return toxicity.with_toxicity(documents.select("doc_id", "text"), model).select(
+        "doc_id",
+        held_out.eqNullSafe(True).alias("held_out"),
+        "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"),
+        F.size("clauses").alias("n_clauses"),
+    )
+
+
+def piece_segmentations(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Encode every document as its four best segmentations, and decode the best one again."""
+    vocabulary = PieceVocabulary.load(tokenizer_file(PIECE_MODEL, tokenizer_dir))
+    documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    return segmentation.with_segmentations(documents, vocabulary, N_BEST).drop("text")
+
+
+def packed_pieces(
+    spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Pack all documents into sequences of up to 4,096 ids, giving each piece with a checksum."""
+    encoder = Encoder(tokenizer_file(WORD_TOKENIZER, tokenizer_dir), by_word=True)
+    pieces = packing.pack_documents(read_table(spark, data_dir, "documents"), encoder, PACKING)
+    return pieces.withColumn("ids", F.crc32("ids")).withColumnRenamed("ids", "ids_crc32")

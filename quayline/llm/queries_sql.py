@@ -1,4 +1,4 @@
-"""The results of the corpus queries that SQL can state, written for DuckDB by the plainest means."""
+"""The results of the corpus queries that SQL can state, written plainly for DuckDB."""
 
 
 def _lower_ascii(text: str) -> str:
@@ -49,7 +49,8 @@ WITH texts AS MATERIALIZED (
     FROM windows
 ), covered AS (
     SELECT document, word, place,
-           bool_or(repeated) OVER (PARTITION BY document ORDER BY place ROWS 34 PRECEDING) AS removed
+           bool_or(repeated) OVER (PARTITION BY document ORDER BY place ROWS 34 PRECEDING)
+               AS removed
     FROM judged
 ), runs AS (
     SELECT document, removed, min(place)::INT AS start, count(*) AS size,

@@ -122,7 +122,7 @@ def _with_outcome(documents: DataFrame, options: RepeatOptions) -> DataFrame:
 
 
 class _Winnowed:
-    """The windows of some texts, and the anchor that each picks, as numbers of their first words."""
+    """The windows of some texts, and the anchor that each picks, by their first words."""
 
     def __init__(self, chunk: pa.RecordBatch, options: RepeatOptions) -> None:
         self.chunk, self.words = chunk, Words(chunk["text"])

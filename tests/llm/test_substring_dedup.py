@@ -43,8 +43,8 @@ def assert_like_counting(spark, rows, options):
 @pytest.mark.parametrize("crowd", [1000, 2])
 def test_passages_at_and_around_the_threshold(spark, crowd):
     rows = [
-        (number, f"{prose(number, number % 7)} {prose(-1 - size, size)}\n{prose(-number, number % 3)}")
-        for number, size in enumerate([34, 35, 36, 90] * 8, start=100)
+        (at, f"{prose(at, at % 7)} {prose(1000 + size, size)}\n{prose(2000 + at, at % 3)}")
+        for at, size in enumerate([34, 35, 36, 90] * 8, start=100)
     ]
     rows += [
         (1, f"{prose(1, 40)} between {prose(1, 40)}"),
@@ -61,7 +61,7 @@ def test_passages_at_and_around_the_threshold(spark, crowd):
 
 @pytest.mark.parametrize(
     "options",
-    [RepeatOptions(12, 4), RepeatOptions(12, 5, 60), RepeatOptions(11, 11), RepeatOptions(13, 1, 5)],
+    [RepeatOptions(12, 4), RepeatOptions(12, 5, 60), RepeatOptions(9, 9), RepeatOptions(13, 1, 5)],
     ids=str,
 )
 def test_random_texts_of_two_words(tuned, options):
