@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.shaping import ColumnMismatch
 from quayline.plans import exports, extracts, incremental, inspection, loading
+from quayline.plans.standardize import standardize
 from quayline.queries.catalog import all_queries
 from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS
 from quayline.schema.tables import TABLES
@@ -32,10 +33,11 @@ from quayline.streaming import (
     reorder_alerts,
     shipment_tracking,
 )
-from quayline.streaming.runner import feed_stream, register_stream
+from quayline.streaming.runner import BATCH_BYTES, feed_stream, register_stream
 
 Command = Callable[[SparkSession, Namespace], None]
 
+SOURCE_COLUMNS = {FEED: FEED_COLUMNS, REGISTER: REGISTER_COLUMNS}
 FEED_EXPORTS = {
     "logistics_data": exports.logistics,
     "product_catalog": exports.product_catalog,
@@ -61,6 +63,7 @@ EXPECTED_ERRORS = (
     UsageError,
     AnalysisException,
     ColumnMismatch,
+    FileExistsError,
     FileNotFoundError,
     UnfinishedTable,
     PublishConflict,
@@ -70,7 +73,7 @@ EXPECTED_ERRORS = (
 
 
 def _feed(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_source(spark, args.feed, FEED_COLUMNS, multiline=not args.single_line)
+    return read_source(spark, args.feed, FEED_COLUMNS, args.date_pattern)
 
 
 def _register_path(args: Namespace) -> str:
@@ -80,7 +83,7 @@ def _register_path(args: Namespace) -> str:
 
 
 def _register(spark: SparkSession, args: Namespace) -> DataFrame:
-    return read_source(spark, _register_path(args), REGISTER_COLUMNS, not args.single_line)
+    return read_source(spark, _register_path(args), REGISTER_COLUMNS, args.date_pattern)
 
 
 def _load_options(args: Namespace) -> loading.LoadOptions:
@@ -91,6 +94,7 @@ def _load_options(args: Namespace) -> loading.LoadOptions:
         filters=dict(args.filter),
         date_pattern=args.date_pattern,
         load_id=args.load_id,
+        shown_duplicates=args.duplicates,
     )
 
 
@@ -109,10 +113,16 @@ def convert(spark: SparkSession, args: Namespace) -> None:
         _register(spark, args).write.parquet(target.path(REGISTER))
 
 
+def rewrite(spark: SparkSession, args: Namespace) -> None:
+    """Rewrite a sender's CSV delivery of one source as ordered CSV with ISO dates."""
+    columns, target = SOURCE_COLUMNS[args.source], CsvFolder(spark, args.out)
+    count = standardize(args.csv, columns, args.date_pattern, target, args.source)
+    print(f"{args.source}: {count} rows")
+
+
 def extract(spark: SparkSession, args: Namespace) -> None:
     """Split the feed and the order register into the seven CSV extracts."""
-    sources = _feed(spark, args), _register(spark, args)
-    planned = extracts.build_extracts(*sources, folded=args.folded)
+    planned = extracts.build_extracts(_feed(spark, args), _register(spark, args))
     for table, count in extracts.write_extracts(planned, CsvFolder(spark, args.extracts)).items():
         print(f"{extracts.EXTRACT_NAMES[table]}: {count} rows")
 
@@ -136,7 +146,7 @@ def load(spark: SparkSession, args: Namespace) -> None:
 def load_table(spark: SparkSession, args: Namespace) -> None:
     """Replace one table of the store from a CSV file."""
     report = loading.load_csv(Store(spark, args.store), args.table, args.csv, _load_options(args))
-    print(f"{args.table}: {report.staged[args.table].audit()}")
+    print(f"{args.table}: {report.staged[args.table].audit() if report.staged else 'skipped'}")
 
 
 def append(spark: SparkSession, args: Namespace) -> None:
@@ -183,14 +193,15 @@ def tidy(spark: SparkSession, args: Namespace) -> None:
 
 def stream(spark: SparkSession, args: Namespace) -> None:
     """Keep store tables current from the files that land in a folder."""
-    store = Store(spark, args.store)
+    store, size = Store(spark, args.store), args.batch_bytes
     if args.job == "csv_ingest":
-        query = csv_ingest.start(args.landing, store, args.interval)
+        query = csv_ingest.start(args.landing, store, args.interval, size)
     elif args.job == "order_matching":
-        sides = register_stream(spark, _register_path(args)), feed_stream(spark, args.landing)
-        query = order_matching.start(*sides, store, args.interval)
+        orders = register_stream(spark, _register_path(args), size)
+        events = feed_stream(spark, args.landing, size)
+        query = order_matching.start(orders, events, store, args.interval)
     else:
-        query = FEED_STREAMS[args.job](feed_stream(spark, args.landing), store, args.interval)
+        query = FEED_STREAMS[args.job](feed_stream(spark, args.landing, size), store, args.interval)
     query.awaitTermination()
 
 
@@ -234,14 +245,12 @@ def _switch(purpose: str) -> dict:
 
 
 ARGUMENTS = {
-    "--feed": dict(required=True, help="the wide feed, as Parquet or a .csv file"),
-    "--register": dict(help="the order register, as Parquet or a .csv file"),
-    "--single-line": _switch("no CSV field holds a line break, so large files can be split"),
+    "--feed": dict(required=True, help="the wide feed, as a Parquet or CSV file or folder"),
+    "--register": dict(help="the order register, as a Parquet or CSV file or folder"),
     "--data": dict(required=True, help="the data folder"),
     "--extracts": dict(required=True, help="the folder of CSV extracts"),
     "--store": dict(required=True, help="the root folder of the store"),
     "--out": dict(required=True, help="the folder to write to"),
-    "--folded": _switch("write each order once, with the number of rows it stands for"),
     "--in-source-order": _switch("sort the rows into the order of their source"),
     "--recreate": _switch("drop every table of the store first"),
     "--strict": _switch("refuse the whole load if any row breaks a rule"),
@@ -249,6 +258,8 @@ ARGUMENTS = {
     "--filter": _repeatable("COLUMN=SQL", "drop rows whose value the query does not return"),
     "--date-pattern": dict(help="how dates are spelled, if not in ISO 8601"),
     "--load-id": dict(help="a name under which a stopped load can be resumed"),
+    "--duplicates": dict(type=int, default=5, help="how many duplicate rows to show per table"),
+    "--batch-bytes": dict(type=int, default=BATCH_BYTES, help="the most to read in one batch"),
     "--compact": dict(nargs="+", default=[], metavar="TABLE", help="tables to rewrite"),
     "--landing": dict(required=True, help="the folder to watch"),
     "--interval": dict(help="such as '1 minute'; without it, catch up and stop"),
@@ -258,27 +269,30 @@ ARGUMENTS = {
     "name": dict(choices=[*FEED_EXPORTS, "vendor_order_data"]),
     "job": dict(choices=[*FEED_STREAMS, "order_matching", "csv_ingest"]),
     "table": dict(choices=TABLES),
-    "csv": dict(help="the header CSV file to load"),
+    "source": dict(choices=SOURCE_COLUMNS),
+    "csv": dict(help="a header CSV file, or a folder of them"),
     "statement": dict(help="the SQL text"),
     "query": dict(choices=all_queries(), metavar="QUERY", help="a name from 'quayline list'"),
 }
-_SOURCES = ("--feed", "--register", "--single-line")
-_LOAD = ("--recreate", "--strict", "--cascade", "--filter", "--date-pattern", "--load-id")
+_SOURCES = ("--feed", "--register", "--date-pattern")
+_LOAD = ("--recreate", "--strict", "--cascade", "--filter", "--load-id", "--duplicates")
+_PACE = ("--interval", "--batch-bytes")
 _RESULT = ("--save", "--rows")
 
 COMMANDS: dict[str, tuple[Command, Sequence[str]]] = {
     "convert": (convert, (*_SOURCES, "--data")),
-    "extract": (extract, (*_SOURCES, "--extracts", "--folded")),
+    "standardize": (rewrite, ("source", "csv", "--date-pattern", "--out")),
+    "extract": (extract, (*_SOURCES, "--extracts")),
     "export": (export, ("name", *_SOURCES, "--out", "--in-source-order")),
-    "load": (load, ("--extracts", "--store", *_LOAD)),
-    "load-table": (load_table, ("table", "csv", "--store", *_LOAD)),
+    "load": (load, ("--extracts", "--store", "--date-pattern", *_LOAD)),
+    "load-table": (load_table, ("table", "csv", "--store", "--date-pattern", *_LOAD)),
     "append": (append, ("table", "csv", "--store")),
     "build": (build, (*_SOURCES, "--extracts", "--store", *_LOAD)),
     "merge": (merge, ("--extracts", "--store")),
     "inspect": (describe, ("--store",)),
     "sql": (sql, ("statement", "--store", *_RESULT)),
     "tidy": (tidy, ("--store", "--compact")),
-    "stream": (stream, ("job", "--landing", "--register", "--store", "--interval")),
+    "stream": (stream, ("job", "--landing", "--register", "--store", *_PACE)),
     "run": (run, ("query", "--data", "--set", *_RESULT)),
 }
 

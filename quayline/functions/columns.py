@@ -49,3 +49,8 @@ def choose(selector: Column, options: Mapping[str, Column]) -> Column:
 def aliased(expressions: Mapping[str, Column]) -> list[Column]:
     """Each expression under its name, ready for ``select``, ``agg`` or ``observe``."""
     return [expression.alias(name) for name, expression in expressions.items()]
+
+
+def record(**fields: Column) -> Column:
+    """A struct of the expressions under their names."""
+    return F.struct(*aliased(fields))

@@ -105,3 +105,13 @@ def part_number(file_name: Column) -> Column:
     """The task number in a name like ``part-00012-...``, which outgrows its zero padding."""
     digits = F.substring_index(F.substring_index(file_name, "-", 2), "-", -1)
     return F.when(file_name.startswith("part-"), digits.try_cast("bigint"))
+
+
+def without_return(line: Column) -> Column:
+    """A line without the carriage return of a CR LF ending."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def unescaped_path(path: Column) -> Column:
+    """A path without the percent escapes that Spark gives it."""
+    return F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))

@@ -9,6 +9,8 @@ the result equals a fit on all the data at once.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -17,7 +19,7 @@ from quayline.analytics.logistics import is_late, travels
 from quayline.analytics.vendors import RISK_MIN_BAD_SHARE, RISK_MIN_ORDERS, failed_inspection
 from quayline.frames import union_labelled
 from quayline.functions.geo import grid_cell
-from quayline.operators.dedup import keep_first
+from quayline.operators.dedup import keep_first, keep_last
 from quayline.operators.joins import lookup
 from quayline.operators.shaping import drop_nulls
 from quayline.schema.feeds import DESTINATION, ORIGIN, ROW_SEQ, feed_columns
@@ -25,6 +27,10 @@ from quayline.schema.feeds import DESTINATION, ORIGIN, ROW_SEQ, feed_columns
 HALF_LIFE_DAYS = 60
 # Today is this quantile of the series' last days. One stray future date would move the maximum.
 TODAY_QUANTILE = 0.99
+# Observations dated more than this after today are taken for mistyped.
+MAX_DAYS_AHEAD = 90
+# Today is a day with this share of a usual day's observations, and the third such within a month.
+BUSY_SHARE, BUSY_DAYS, BUSY_WITHIN_DAYS = 0.05, 3, 31
 # A carrier's record on a lane is blended with this many deliveries of its record on all lanes.
 LANE_PRIOR_DELIVERIES = 5
 # A buffer within this share of the planned one is left alone.
@@ -32,17 +38,23 @@ BUFFER_TOLERANCE = 0.2
 
 LEARNED_FROM = {
     ROW_SEQ: "bigint",
-    **feed_columns("date", "sku_id", "units_sold"),
+    **feed_columns("date", "sku_id", "units_sold", "warehouse_id", "safety_stock"),
     **feed_columns("po_id", "vendor_id", "po_date", "promised_delivery_date", "inspection_results"),
     **feed_columns("shipment_id", *ORIGIN, *DESTINATION, "status", "shipping_carrier"),
     **feed_columns("estimated_delivery_date", "actual_delivery_date"),
 }
 
 SERIES = ["topic", "subject", "detail"]
-# ``item`` tells apart the observations that a series has on one day.
-OBSERVATION = [*SERIES, "item", "day"]
+# ``item`` tells apart the observations that a series has on one day. One that ``amends`` another
+# adds to its value without being counted again.
+OBSERVATION = [*SERIES, "item", "day", "amends"]
 
 _SUMS = ("weight", "total", "squares")
+MODEL_COLUMNS = {
+    **dict.fromkeys(SERIES, "string"),
+    "day": "date",
+    **dict.fromkeys((*_SUMS, "latest"), "double"),
+}
 
 
 def _fact(
@@ -54,6 +66,7 @@ def _fact(
         (F.col(detail) if detail else F.lit("")).alias("detail"),
         (F.col(item) if item else F.lit("")).alias("item"),
         F.col(day).alias("day"),
+        F.lit(False).alias("amends"),
         value.cast("double").alias("value"),
     )
 
@@ -62,11 +75,16 @@ def reported_facts(rows: DataFrame) -> DataFrame:
     """Every report of an observation in rows that have the ``LEARNED_FROM`` columns."""
     lane = F.when(travels(), F.concat_ws(" to ", grid_cell(ORIGIN), grid_cell(DESTINATION)))
     promised, arrived = "promised_delivery_date", "actual_delivery_date"
+    # An order counts once, with its first delivered parcel, and turns late with its first late one.
+    is_judged = F.when(is_late(promised).isNotNull(), 0)
+    turned_late = _fact("late", "vendor_id", "po_date", F.when(is_late(promised), 1), item="po_id")
     facts = F.array(
         _fact("sales", "sku_id", "date", F.col("units_sold")),
         _fact("lead_time", "sku_id", "po_date", F.datediff(promised, "po_date"), item="po_id"),
         _fact("lane", "lane", arrived, is_late(), item="shipment_id", detail="shipping_carrier"),
-        _fact("late", "vendor_id", arrived, is_late(promised), item="shipment_id"),
+        _fact("late", "vendor_id", "po_date", is_judged, item="po_id"),
+        turned_late.withField("amends", F.lit(True)),
+        _fact("buffer", "sku_id", "date", F.col("safety_stock"), detail="warehouse_id"),
         _fact("quality", "vendor_id", "po_date", failed_inspection(), item="po_id"),
     )
     reported = rows.withColumn("lane", lane).select(ROW_SEQ, F.inline(facts))
@@ -78,6 +96,20 @@ def observations(facts: DataFrame) -> DataFrame:
     return facts.groupBy(*OBSERVATION).agg(F.min_by("value", ROW_SEQ).alias("value"))
 
 
+def plausible_today(observations_per_day: Mapping[int, int]) -> int:
+    """The last day, counted from 1970, on which the business was evidently running.
+
+    Stray dates have too few observations or too few busy neighbours to pass for it. While history
+    is too short to tell, it is the busiest day.
+    """
+    counts = observations_per_day
+    usual = sum(count * count for count in counts.values()) / max(sum(counts.values()), 1)
+    busy = sorted(day for day, count in counts.items() if count >= BUSY_SHARE * usual)
+    runs = zip(busy, busy[BUSY_DAYS - 1 :])
+    running = (last for first, last in runs if last - first <= BUSY_WITHIN_DAYS)
+    return max([max(busy, key=counts.get, default=0), *running])
+
+
 def _fade(age_days: Column) -> Column:
     return 0.5 ** (age_days / HALF_LIFE_DAYS)
 
@@ -86,9 +118,10 @@ def learn(new_observations: DataFrame, model: DataFrame | None = None) -> DataFr
     """Merge observations into the model, whose sums are weighted as of each series' last day."""
     value = F.col("value")
     days = new_observations.groupBy(*SERIES, "day").agg(
-        F.count("*").cast("double").alias("weight"),
+        F.count_if(~F.col("amends")).cast("double").alias("weight"),
         F.sum(value).alias("total"),
         F.sum(value * value).alias("squares"),
+        F.max(value).alias("latest"),
     )
     if model is not None:
         days = days.unionByName(model)
@@ -96,7 +129,8 @@ def learn(new_observations: DataFrame, model: DataFrame | None = None) -> DataFr
     age = F.datediff(F.max("day").over(Window.partitionBy(*SERIES)), "day")
     faded_sums = (F.sum(F.col("fade") * F.col(name)).alias(name) for name in _SUMS)
     faded = days.withColumn("fade", _fade(age))
-    return faded.groupBy(*SERIES).agg(F.max("day").alias("day"), *faded_sums)
+    latest = F.max(F.struct("day", "latest"))["latest"].alias("latest")
+    return faded.groupBy(*SERIES).agg(F.max("day").alias("day"), *faded_sums, latest)
 
 
 def _present_rates(model: DataFrame) -> DataFrame:
@@ -127,7 +161,10 @@ def _buffers(rates: DataFrame, inventory: DataFrame) -> DataFrame:
     lead_times = _about(rates, "lead_time").select(
         "subject", F.col("value").alias("mean_lead_days"), F.col("variance").alias("lead_variance")
     )
-    buffers = inventory.groupBy("sku_id").agg(F.sum("safety_stock")).toDF("subject", "held")
+    stored = inventory.select("sku_id", "warehouse_id", "safety_stock", F.lit(False).alias("live"))
+    live = _about(rates, "buffer").select("subject", "detail", "latest", F.lit(True))
+    newest = keep_last(stored.union(live), ["sku_id", "warehouse_id"], ["live"])
+    buffers = newest.groupBy("sku_id").agg(F.sum("safety_stock")).toDF("subject", "held")
     held, planned = F.zeroifnull("held"), F.col("value")
     advice = (
         F.when(held < planned * (1 - BUFFER_TOLERANCE), "raise")
@@ -157,7 +194,8 @@ def decide(model: DataFrame, inventory: DataFrame) -> DataFrame:
     """Draw the decisions from the model: one row per ``decision``, ``subject`` and ``advice``.
 
     * ``demand_forecast``: a SKU's expected daily sales.
-    * ``safety_buffer``: the stock to hold against surprises, and whether to raise or lower it.
+    * ``safety_buffer``: the stock to hold against surprises, and whether to raise or lower what
+      the warehouses last reported or, without a report, what ``inventory`` says.
     * ``route_priority``: the carrier least likely to be late on a lane, and that likelihood.
     * ``vendor_alert``: a vendor whose share of ``late`` or poor ``quality`` orders is too high.
 

@@ -12,6 +12,7 @@ derived expressions that no aggregate shares, which is why every join here is wr
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,12 +20,13 @@ from pyspark.sql import functions as F
 from quayline.frames import small_frame
 from quayline.functions.columns import named, quoted
 from quayline.operators.shaping import drop_nulls, project
+from quayline.workspace import materialize
 
 JoinKeys = Sequence[str] | Mapping[str, str]
 
 FAILED_FILTER = "_failed_filter"
 
-# About how many rows ``enrich`` makes of one row within one task.
+# About how many rows a multiplying join makes of one row within one task.
 MATCHES_PER_SHARD = 16
 
 
@@ -65,37 +67,60 @@ def suffix_clashes(
     )
 
 
+@dataclass(frozen=True)
+class ShardedTable:
+    """A table with any number of rows per key, computed once and ready for multiplying joins.
+
+    Spark judges skew by the size of a join's inputs, and so overlooks a key that is large only in
+    its output. The rows of each ``crowded`` key are therefore salted into shards of bounded size,
+    and whatever joins to that key is sent to every shard.
+    """
+
+    rows: DataFrame
+    keys: Sequence[str]
+    crowded: DataFrame | None
+
+    @classmethod
+    def of(cls, table: DataFrame, keys: Sequence[str]) -> ShardedTable:
+        """Write the table to the shared folder, and find its crowded keys."""
+        table = materialize(table)
+        crowded = (
+            table.groupBy(*map(quoted, keys))
+            .agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias("_shards"))
+            .where(F.col("_shards") > 1)
+        )
+        # Once written their size is known, so that Spark can broadcast them if they are few.
+        return cls(table, keys, None if crowded.isEmpty() else materialize(crowded))
+
+    def join_to(self, rows: DataFrame) -> DataFrame:
+        """Left join in which a row is repeated for each match and null keys match each other."""
+        if self.crowded is None:
+            return lookup(rows, self.rows, self.keys, match_nulls=True)
+
+        def salted(side: DataFrame, shard: Column) -> DataFrame:
+            counted = lookup(side, self.crowded, self.keys, match_nulls=True)
+            return counted.withColumn("_shard", shard)
+
+        shards = F.coalesce("_shards", F.lit(1))
+        own_shard = F.pmod(F.xxhash64(*map(quoted, self.rows.columns)), shards)
+        spread = salted(self.rows, own_shard).drop("_shards").withColumn("_matched", F.lit(True))
+        repeated = salted(rows, F.explode(F.sequence(F.lit(0), shards - 1)))
+        # A broadcast would undo the spreading, hence the hint.
+        joined = lookup(repeated, spread.hint("merge"), [*self.keys, "_shard"], match_nulls=True)
+        # A sharded key has matches somewhere, so meeting a shard that stayed empty adds no row.
+        kept = joined.where(F.col("_shards").isNull() | F.col("_matched"))
+        return kept.drop("_shards", "_shard", "_matched")
+
+
 def enrich(
     rows: DataFrame,
     attributes: DataFrame,
     keys: Sequence[str],
     suffixes: tuple[str, str] = ("_x", "_y"),
 ) -> DataFrame:
-    """Left join in which a row is repeated for each match and null keys match each other.
-
-    Spark judges skew by the size of a join's inputs, and so overlooks a key that is large only in
-    its output. A key's many ``attributes`` are therefore salted into shards of bounded size, and
-    each of the key's rows is sent to every shard.
-    """
+    """Join the rows to a ``ShardedTable`` of ``attributes``, suffixing the names that clash."""
     rows, attributes = suffix_clashes(rows, attributes, keys, suffixes)
-    shard_counts = (
-        attributes.groupBy(*map(quoted, keys))
-        .agg(F.ceil(F.count("*") / MATCHES_PER_SHARD).alias("_shards"))
-        .where(F.col("_shards") > 1)
-    )
-
-    def salted(side: DataFrame, shard: Column) -> DataFrame:
-        return lookup(side, shard_counts, keys, match_nulls=True).withColumn("_shard", shard)
-
-    shards = F.coalesce("_shards", F.lit(1))
-    own_shard = F.pmod(F.xxhash64(*map(quoted, attributes.columns)), shards)
-    spread = salted(attributes, own_shard).drop("_shards").withColumn("_matched", F.lit(True))
-    repeated = salted(rows, F.explode(F.sequence(F.lit(0), shards - 1)))
-    # A broadcast would undo the spreading, hence the hint.
-    joined = lookup(repeated, spread.hint("merge"), [*keys, "_shard"], match_nulls=True)
-    # A sharded key has matches somewhere, so meeting a shard that stayed empty adds no row.
-    kept = joined.where(F.col("_shards").isNull() | F.col("_matched"))
-    return kept.drop("_shards", "_shard", "_matched")
+    return ShardedTable.of(attributes, keys).join_to(rows)
 
 
 def _allowed_values(rows: DataFrame, allowed: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

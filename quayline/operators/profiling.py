@@ -134,17 +134,24 @@ def distribution_shift(
     """Each numeric column's population ``stability_index`` between two tables.
 
     It is 0 for equal distributions, and by custom a shift is large from 0.25 on. Values are
-    binned by powers of two, with further bins for missing and for negative ones. Fixed bins need
-    no pass to find quantiles, and leave a column at most 65 rows.
+    binned at the baseline's approximate deciles, with further bins for missing values and for
+    those below or above all of the baseline's.
     """
-    value = F.col("value")
-    magnitude = F.when(value < 0, 0).otherwise(F.length(F.bin(F.floor(value))))
-    numbers = [named(name).cast("double").alias(name) for name in columns]
-    sides = {"baseline_rows": baseline.select(numbers), "current_rows": current.select(numbers)}
+    numbers = {name: named(name).cast("double") for name in columns}
+    shares = [tenth / 10 for tenth in range(11)]
+    deciles = baseline.agg(*(F.percentile_approx(value, shares) for value in numbers.values()))
+
+    def bin_of(name: str, cuts: list[float] | None) -> Column:
+        least, *higher = cuts or [0.0]
+        passed = [numbers[name] >= least, *(numbers[name] > cut for cut in higher)]
+        return sum(test.cast("int") for test in passed).alias(name)
+
+    binned = list(map(bin_of, columns, deciles.first()))
+    sides = {"baseline_rows": baseline.select(binned), "current_rows": current.select(binned)}
     bins = (
         union_labelled(sides, "side")
-        .unpivot("side", list(map(quoted, columns)), "column_name", "value")
-        .groupBy("column_name", magnitude)
+        .unpivot("side", list(map(quoted, columns)), "column_name", "bin")
+        .groupBy("column_name", "bin")
         .agg(*(F.count_if(F.col("side") == side).alias(side) for side in sides))
     )
 

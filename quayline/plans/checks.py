@@ -29,7 +29,7 @@ from quayline.operators.integrity import (
 )
 from quayline.operators.joins import flag_known
 from quayline.operators.shaping import drop_nulls, project
-from quayline.plans.extracts import STANDS_FOR, row_weight
+from quayline.plans.extracts import STANDS_FOR, build_extracts, row_weight, unfold_orders
 from quayline.plans.loading import stage_tables
 from quayline.schema.feeds import ROW_SEQ
 from quayline.schema.rules import ALLOWED, BOUNDS, DATE_ORDER, ForeignKey, Rule
@@ -37,7 +37,7 @@ from quayline.schema.tables import TABLES, feed_rules, register_rules
 from quayline.sources.files import Folder
 from quayline.sources.inputs import FEED, REGISTER
 from quayline.sources.store import Store
-from quayline.workspace import write_and_reread
+from quayline.workspace import scratch_table, write_and_reread
 
 log = logging.getLogger(__name__)
 
@@ -66,8 +66,14 @@ class Findings:
         return faults.withColumn("bad_value", choose(F.col("column_name"), values))
 
 
-def run_check(rows: DataFrame, rules: Sequence[Rule], folder: str) -> Findings:
-    """Evaluate all rules, count their violations and write the violating rows, in one pass."""
+def run_check(
+    rows: DataFrame, rules: Sequence[Rule], folder: str, feed: DataFrame | None = None
+) -> Findings:
+    """Evaluate all rules, count their violations and write the violating rows, in one pass.
+
+    Folded orders need their ``feed``. Only the violating ones are joined to its reports, so that
+    as many rows are written as were counted.
+    """
     seen, tally, weight = Observation(), Observation(), row_weight(rows)
     broken = {rule.name: rule.is_broken() for rule in rules}
     # Most rows are sound, so they are dropped by one cheap test before any rule is named.
@@ -77,7 +83,12 @@ def run_check(rows: DataFrame, rules: Sequence[Rule], folder: str) -> Findings:
         .observe(tally, *(F.sum(F.when(test, weight)).alias(name) for name, test in broken.items()))
     )
     flags = [name for name in rows.columns if name.startswith("_")]
-    violations = write_and_reread(with_broken_rules(violating, rules).drop(*flags), folder)
+    violating = with_broken_rules(violating, rules).drop(*flags)
+    if STANDS_FOR in rows.columns:
+        with scratch_table(violating) as folded:
+            violations = write_and_reread(unfold_orders(folded, feed), folder)
+    else:
+        violations = write_and_reread(violating, folder)
 
     checked, counts = seen.get["rows"] or 0, {name: tally.get.get(name) or 0 for name in broken}
     record = {"checked_rows": checked, "violations": counts}
@@ -87,15 +98,17 @@ def run_check(rows: DataFrame, rules: Sequence[Rule], folder: str) -> Findings:
 
 
 def run_checks(
-    spark: SparkSession, checks: Mapping[str, tuple[DataFrame, Sequence[Rule]]], folder: str
+    spark: SparkSession,
+    checks: Mapping[str, tuple[DataFrame, Sequence[Rule]]],
+    folder: str,
+    feed: DataFrame | None = None,
 ) -> dict[str, Findings]:
     """Run one check per named input, side by side, into a folder that holds no earlier run."""
-    found = in_parallel(spark, lambda name: run_check(*checks[name], f"{folder}/{name}"), checks)
-    return dict(zip(checks, found))
 
+    def check(name: str) -> Findings:
+        return run_check(*checks[name], f"{folder}/{name}", feed)
 
-def _session_of(frames: Mapping[str, DataFrame]) -> SparkSession:
-    return next(iter(frames.values())).sparkSession
+    return dict(zip(checks, in_parallel(spark, check, checks)))
 
 
 def _check_sources(
@@ -167,12 +180,12 @@ def _counts_per_rule(spark: SparkSession, found: Mapping[str, Findings]) -> Data
     return small_frame(spark, lines, columns)
 
 
-def rule_counts(extracts: Mapping[str, DataFrame], kind: str, folder: str) -> DataFrame:
-    """For every rule of one kind, the rows checked and the rows that break it, zeros included."""
-    spark = _session_of(extracts)
+def rule_counts(feed: DataFrame, register: DataFrame, kind: str, folder: str) -> DataFrame:
+    """For every rule of one kind, the extract rows checked and those that break it, even none."""
+    spark, extracts = feed.sparkSession, build_extracts(feed, register, folded=True)
     rules = {name: TABLES[name].rules_of(kind) for name in extracts}
     checks = {name: (rows, rules[name]) for name, rows in extracts.items() if rules[name]}
-    return _counts_per_rule(spark, run_checks(spark, checks, folder)).drop("rule_kind")
+    return _counts_per_rule(spark, run_checks(spark, checks, folder, feed)).drop("rule_kind")
 
 
 def all_rules(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
@@ -180,7 +193,7 @@ def all_rules(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
 
     A load lets none in. This vouches for tables that came another way, such as attached ones.
     """
-    spark = _session_of(tables)
+    spark = next(iter(tables.values())).sparkSession
     parents = {name: rows.select(*TABLES[name].key).distinct() for name, rows in tables.items()}
     checks = {}
     for name, spec in TABLES.items():
@@ -190,13 +203,13 @@ def all_rules(tables: Mapping[str, DataFrame], folder: str) -> DataFrame:
     return _counts_per_rule(spark, run_checks(spark, checks, folder))
 
 
-def primary_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def primary_keys(feed: DataFrame, register: DataFrame, folder: str) -> DataFrame:
     """Every complete key that several rows of an extract hold, with their number.
 
     The written rows also give ``first_seq``, the position of the row that a load would keep.
     """
     checks = {}
-    for name, rows in extracts.items():
+    for name, rows in build_extracts(feed, register, folded=True).items():
         key, weight = TABLES[name].key, row_weight(rows)
         counted = with_repeat_count(drop_nulls(rows, key), key, weight, first_seq=F.min(ROW_SEQ))
         checks[name] = counted, [unique_rule(key)]
@@ -205,18 +218,18 @@ def primary_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
         first_rows = findings.violations.where(F.col(ROW_SEQ) == F.col("first_seq"))
         return first_rows.select(*key_as_text(TABLES[name].key), F.col(KEY_ROWS).alias("row_count"))
 
-    found = run_checks(_session_of(extracts), checks, folder)
+    found = run_checks(feed.sparkSession, checks, folder, feed)
     keys = {name: repeated_keys(name, findings) for name, findings in found.items()}
     return union_labelled(keys, "table_name").distinct()
 
 
-def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
+def foreign_keys(feed: DataFrame, register: DataFrame, folder: str) -> DataFrame:
     """Every parent id that child rows refer to but a load would not have, and the rows at stake.
 
     ``parent_rejected`` tells a parent that is in its extract, but would be refused, from one that
     is unknown. To find out, the parents go through a trial load that is never published.
     """
-    spark = _session_of(extracts)
+    spark, extracts = feed.sparkSession, build_extracts(feed, register, folded=True)
     links = {name: spec.foreign_keys for name, spec in TABLES.items() if spec.foreign_keys}
     trial = stage_tables(
         Store(spark, f"{folder}/trial_load").current(),
@@ -227,7 +240,7 @@ def foreign_keys(extracts: Mapping[str, DataFrame], folder: str) -> DataFrame:
         name: (with_parent_flags(extracts[name], own, loaded), [link.rule for link in own])
         for name, own in links.items()
     }
-    found = run_checks(spark, checks, folder)
+    found = run_checks(spark, checks, folder, feed)
 
     def dangling(name: str, link: ForeignKey) -> DataFrame:
         orphans = found[name].violations.where(breaks(link.rule))

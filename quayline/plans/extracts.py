@@ -44,6 +44,7 @@ FEED_SEQ = "feed_seq"
 # In a folded extract, how many consecutive rows with one key a row is the first of.
 STANDS_FOR = "stands_for"
 
+_REPORTED = ("inspection_results", "manufacturing_costs")
 _VENDOR_RECORD = [name for name in VENDOR.columns if name in FEED_COLUMNS]
 
 
@@ -68,7 +69,7 @@ def vendors(feed: DataFrame) -> DataFrame:
 
 def order_reports(feed: DataFrame) -> DataFrame:
     """The distinct inspection results and costs that the feed gives for each order."""
-    reports = distinct_rows(feed, ["po_id", "inspection_results", "manufacturing_costs"], ROW_SEQ)
+    reports = distinct_rows(feed, ["po_id", *_REPORTED], ROW_SEQ)
     return reports.withColumnRenamed(ROW_SEQ, FEED_SEQ)
 
 
@@ -98,6 +99,12 @@ def folded_purchase_orders(feed: DataFrame, register: DataFrame) -> DataFrame:
     return fill_nulls(_received_in_full(orders), STANDS_FOR, 1)
 
 
+def unfold_orders(folded: DataFrame, feed: DataFrame) -> DataFrame:
+    """The rows of ``purchase_orders`` that some rows of the folded extract stand for."""
+    orders = enrich(folded.drop(STANDS_FOR, *_REPORTED), order_reports(feed), ["po_id"])
+    return orders.select(ROW_SEQ, FEED_SEQ, *folded.drop(ROW_SEQ, STANDS_FOR).columns)
+
+
 def inventory(feed: DataFrame) -> DataFrame:
     """The distinct stock readings of each warehouse and SKU, whatever their dates."""
     return distinct_rows(feed, list(INVENTORY.columns), ROW_SEQ)
@@ -115,11 +122,14 @@ def demand(feed: DataFrame) -> DataFrame:
 
 
 def build_extracts(
-    feed: DataFrame, register: DataFrame | None, tables: Iterable[str] = TABLES, folded: bool = True
+    feed: DataFrame,
+    register: DataFrame | None,
+    tables: Iterable[str] = TABLES,
+    folded: bool = False,
 ) -> dict[str, DataFrame]:
     """Plan the extracts of the named tables. Only that of purchase orders needs the register.
 
-    Turn ``folded`` off for extracts that go to another tool; see ``folded_purchase_orders``.
+    Extracts that are only counted or staged may be ``folded``; see ``folded_purchase_orders``.
     """
     orders = folded_purchase_orders if folded else purchase_orders
     builders = {
@@ -161,7 +171,7 @@ def sources_for(inputs: Inputs, tables: Collection[str]) -> tuple[DataFrame, Dat
 
 
 def extracts_of(
-    inputs: Inputs, tables: Collection[str] = TABLES, folded: bool = True
+    inputs: Inputs, tables: Collection[str] = TABLES, folded: bool = False
 ) -> dict[str, DataFrame]:
     """Plan the extracts of the named tables from the sources in a data folder."""
     return build_extracts(*sources_for(inputs, tables), tables, folded)
@@ -195,8 +205,7 @@ def extract_types(spec: TableSpec) -> dict[str, str]:
 
     Dates are left as they come, perhaps with a time: the load cuts them after removing repeats.
     """
-    declared = {name: kind for name, kind in spec.columns.items() if kind != "date"}
-    return {**declared, STANDS_FOR: "bigint"}
+    return {name: kind for name, kind in spec.columns.items() if kind != "date"}
 
 
 def read_extracts(folder: CsvFolder, tables: Collection[str] = TABLES) -> dict[str, DataFrame]:

@@ -83,9 +83,14 @@ def preview(release: Release, name: str, limit: int = PREVIEW_ROWS) -> DataFrame
 
 
 def inspect_store(store: Store, limit: int = PREVIEW_ROWS) -> list[TableReport]:
+    """Report on every user table of the newest release."""
+    return inspect_release(store.current(), limit)
+
+
+def inspect_release(release: Release, limit: int = PREVIEW_ROWS) -> list[TableReport]:
     """Report on every user table. A table that cannot be read does not stop the others."""
-    release = store.current()
-    if not release.number:
+    store = release.store
+    if not release.number and not release.tables:
         log.warning("There is no store at %s", store.root)
 
     def inspect(name: str) -> TableReport:

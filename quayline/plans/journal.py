@@ -2,39 +2,62 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import hashlib
+from collections.abc import Iterable, Mapping
 from dataclasses import asdict, replace
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame
 
 from quayline.operators.integrity import audit_time
 from quayline.plans.staging import StagedTable
 from quayline.schema.tables import TABLES
+from quayline.sources.files import Folder
 from quayline.sources.store import Release, SplitOutput
 
 
+def fingerprint(extracts: Mapping[str, DataFrame], *settings: object) -> str:
+    """A digest of the settings and of the name, size and time of each file behind the extracts.
+
+    An extract that is not read straight from files is known only by its plan, within one session.
+    """
+
+    def identity(rows: DataFrame) -> object:
+        files = (Folder(rows.sparkSession, unquote(path)) for path in sorted(rows.inputFiles()))
+        return [(file.path, file.size(), file.modified()) for file in files] or rows.semanticHash()
+
+    described = [(table, identity(extracts[table])) for table in sorted(extracts)]
+    return hashlib.sha256(repr((described, settings)).encode()).hexdigest()[:16]
+
+
 class LoadJournal:
     """Opening the journal starts a new attempt at the load named ``load_id``.
 
     A table counts as finished only once its entry exists; staged files without an entry are never
-    read. Entries belong to the release that the load started from, so they lapse as soon as
-    anything is published.
+    read. Entries belong to the release that the load started from and to the ``fingerprint`` of
+    its ``inputs``, so they lapse as soon as anything is published or any extract changes.
     """
 
-    def __init__(self, release: Release, load_id: str) -> None:
+    def __init__(self, release: Release, load_id: str, inputs: str) -> None:
         self._folder = release.store.folder.subfolder(f"loads/{load_id}/after-{release.number}")
+        self._inputs = inputs
         self._entries = set(self._folder.names())
         self.attempt = 1 + sum(entry.startswith("attempt-") for entry in self._entries)
         self._folder.add_json(f"attempt-{self.attempt}.json", {"started": str(audit_time())})
 
     def finished(self, tables: Iterable[str]) -> dict[str, StagedTable]:
         """Those of the tables that an earlier attempt staged."""
-        return {name: self._read(name) for name in tables if f"{name}.json" in self._entries}
+        return {name: self._read(name) for name in tables if self._entry(name) in self._entries}
+
+    def _entry(self, name: str) -> str:
+        return f"{name}-{self._inputs}.json"
 
     def _read(self, name: str) -> StagedTable:
-        entry = self._folder.read_json(f"{name}.json")
+        entry = self._folder.read_json(self._entry(name))
         return StagedTable(TABLES[name], SplitOutput(**entry["output"]), entry["attempt"])
 
     def record(self, staged: StagedTable) -> StagedTable:
         """Note durably that this attempt finished the table."""
         entry = {"attempt": self.attempt, "output": asdict(staged.output)}
-        self._folder.add_json(f"{staged.spec.name}.json", entry)
+        self._folder.add_json(self._entry(staged.spec.name), entry)
         return replace(staged, attempt=self.attempt)

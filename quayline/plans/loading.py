@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import logging
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import datetime
 from functools import partial
@@ -15,10 +16,11 @@ from quayline.operators.integrity import BROKEN_RULES, audit_time, key_as_text,
 from quayline.plans.deletion import stage_deletion
 from quayline.plans.extracts import build_extracts, extract_types, read_extracts, write_extracts
 from quayline.plans.inspection import row_counts
-from quayline.plans.journal import LoadJournal
+from quayline.plans.journal import LoadJournal, fingerprint
 from quayline.plans.staging import (
     REJECTED,
     StagedTable,
+    first_duplicates,
     judge_first_rows,
     quarantine_name,
     stage_judged,
@@ -26,10 +28,12 @@ from quayline.plans.staging import (
 from quayline.schema.feeds import ROW_SEQ
 from quayline.schema.rules import TableSpec
 from quayline.schema.tables import TABLES, independent_groups
-from quayline.sources.csv_files import read_csv
-from quayline.sources.csv_tables import CsvFolder
+from quayline.sources.csv_tables import CsvFolder, read_if_present
+from quayline.sources.files import Folder
 from quayline.sources.store import Release, Store, StoredTable
 
+log = logging.getLogger(__name__)
+
 AUDIT_COUNTS = ("rows_read", "duplicate_rows", "orphan_rows", "rejected_rows", "loaded_rows")
 
 
@@ -47,7 +51,9 @@ class LoadOptions:
         date_pattern: How dates that come as text are spelled, if not in ISO 8601.
         load_time: The time to stamp in the audit columns; now by default.
         load_id: Names this delivery of extracts. A load that is started again under the same
-            name reuses the tables that it had finished.
+            name, on the same files, reuses the tables that it had finished.
+        shown_duplicates: How many of each extract's first duplicate rows to log and report. That
+            takes one more pass over an extract that has any.
         may_finish: Asked before each table is recorded as finished; false stops the load, for
             example because its maintenance window has closed.
     """
@@ -59,10 +65,12 @@ class LoadOptions:
     date_pattern: str | None = None
     load_time: datetime | None = None
     load_id: str | None = None
+    shown_duplicates: int = 0
     may_finish: Callable[[str], bool] | None = None
 
 
 DEFAULT_OPTIONS = LoadOptions()
+SHOWING_DUPLICATES = LoadOptions(shown_duplicates=5)
 
 
 @dataclass(frozen=True)
@@ -73,6 +81,7 @@ class LoadReport:
     after: Release
     staged: Mapping[str, StagedTable]
     published: bool
+    duplicates: Mapping[str, Sequence[dict[str, object]]] = field(default_factory=dict)
 
     def summary(self) -> DataFrame:
         """One row per table. ``rows_before`` and ``rows_after`` are counted from the store."""
@@ -93,6 +102,26 @@ class LoadReport:
         counts = row_counts(rows_before=self.before, rows_after=self.after)
         return audits.join(counts, "table_name", "left").fillna(0, ["rows_before", "rows_after"])
 
+    def entries(self, table: str) -> DataFrame:
+        """One table's log: its counts and first duplicate keys, or its size if it was skipped."""
+        if table in self.staged:
+            audit = self.staged[table].audit()
+            kinds = ("read", "duplicate", "orphan", "rejected", "loaded")
+            lines = [(kind, 0, audit[name], None, None) for kind, name in zip(kinds, AUDIT_COUNTS)]
+        else:
+            size = self.after.read(table).count() if self.after.has_files(table) else 0
+            lines = [("skipped", 0, size, None, None)]
+        for number, row in enumerate(self.duplicates.get(table, ()), start=1):
+            key = [None if row.get(name) is None else str(row[name]) for name in TABLES[table].key]
+            lines.append(("duplicate_row", number, None, *[*key, None][:2]))
+        columns = {
+            **dict.fromkeys(("table_name", "entry_kind"), "string"),
+            "entry_number": "int",
+            "row_count": "bigint",
+            **dict.fromkeys(("key_1", "key_2"), "string"),
+        }
+        return small_frame(self.after.store.spark, [(table, *line) for line in lines], columns)
+
     def rejections(self) -> DataFrame:
         """One row per rejected row and rule that it breaks, read from the written quarantines."""
 
@@ -130,7 +159,10 @@ def stage_tables(
     ``release``. In a strict load a violating parent still counts, so each fault is reported once.
     """
     store, load_time = release.store, audit_time(options.load_time)
-    journal = LoadJournal(release, options.load_id) if options.load_id else None
+    journal = None
+    if options.load_id:
+        rules = options.strict, options.recreate, dict(options.filters), options.date_pattern
+        journal = LoadJournal(release, options.load_id, fingerprint(extracts, *rules))
     staged = journal.finished(extracts) if journal else {}
 
     def stage(so_far: Release, spec: TableSpec) -> StagedTable:
@@ -170,22 +202,31 @@ def load_tables(
         raise CascadeNotAllowed(f"The load would also delete rows: {deletion.counts()}")
 
     staged = stage_tables(deletion.draft, extracts, options)
+    duplicates = {
+        name: first_duplicates(extracts[name], table.spec, options.shown_duplicates)
+        for name, table in staged.items()
+        if options.shown_duplicates and table.audit()["duplicate_rows"]
+    }
     if options.strict and any(table.output.counts[REJECTED] for table in staged.values()):
-        raise LoadRefused(LoadReport(before, store.current(), staged, published=False))
+        raise LoadRefused(LoadReport(before, store.current(), staged, False, duplicates))
 
     tables = dict(alongside or {})
     for name, table in staged.items():
         tables |= {name: table.loaded(), quarantine_name(name): table.quarantine()}
     audits = {name: table.audit() for name, table in staged.items()}
     after = deletion.draft.with_tables(tables).publish(loaded=audits, deleted=deletion.counts())
-    return LoadReport(before, after, staged, published=True)
+    return LoadReport(before, after, staged, True, duplicates)
 
 
 def load_csv(
-    store: Store, table: str, path: str, options: LoadOptions = DEFAULT_OPTIONS
+    store: Store, table: str, path: str, options: LoadOptions = SHOWING_DUPLICATES
 ) -> LoadReport:
-    """Replace one table from a header CSV file of any name."""
-    rows = read_csv(store.spark, path, extract_types(TABLES[table]))
+    """Replace one table from a header CSV file or folder. A missing one changes nothing."""
+    rows = read_if_present(Folder(store.spark, path), extract_types(TABLES[table]))
+    if rows is None:
+        log.warning("Skipped %s: there is no %s", table, path)
+        release = store.current()
+        return LoadReport(release, release, {}, published=False)
     return load_tables(store, {table: rows}, options)
 
 

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from quayline.functions.columns import named
 from quayline.functions.csv_text import convert
-from quayline.operators.dedup import keep_first
+from quayline.operators.dedup import first_surplus_rows, keep_first
 from quayline.operators.integrity import (
     BROKEN_RULES,
     stamp,
@@ -191,3 +191,13 @@ def stage_judged(
     level = logging.INFO if all_loaded else logging.WARNING
     log.log(level, "Staged %s: %s", spec.name, staged.audit())
     return staged
+
+
+def first_duplicates(rows: DataFrame, spec: TableSpec, limit: int) -> list[dict[str, object]]:
+    """Log and return, whole and in order, the first input rows that repeat an earlier key."""
+    order, key = order_columns(rows), [name for name in spec.key if name in rows.columns]
+    surplus = first_surplus_rows(rows, key, order, limit).orderBy("sample_position")
+    duplicates = [row.asDict() for row in surplus.drop("sample_position", *order).collect()]
+    for row in duplicates:
+        log.warning("Duplicate key in %s: %s", spec.name, row)
+    return duplicates

@@ -12,9 +12,9 @@ from quayline.workspace import materialize, output_folder
 
 
 def _extract(spark: SparkSession, data_dir: str, out_dir: str | None, table: str) -> DataFrame:
-    planned = extracts.extracts_of(Inputs(spark, data_dir), [table], folded=False)
-    extracts.write_extracts(planned, CsvFolder(spark, output_folder(spark, out_dir)))
-    return planned[table]
+    rows = materialize(extracts.extracts_of(Inputs(spark, data_dir), [table])[table])
+    extracts.write_extracts({table: rows}, CsvFolder(spark, output_folder(spark, out_dir)))
+    return rows
 
 
 def _export(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
@@ -26,7 +26,7 @@ def _export(rows: DataFrame, out_dir: str | None, name: str) -> DataFrame:
 def extract_all(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the seven CSV extracts, and count the rows and nulls of each column as read back."""
     folder = CsvFolder(spark, output_folder(spark, out_dir))
-    extracts.write_extracts(extracts.extracts_of(Inputs(spark, data_dir), folded=False), folder)
+    extracts.write_extracts(extracts.extracts_of(Inputs(spark, data_dir)), folder)
     return extracts.describe_extracts(folder)
 
 

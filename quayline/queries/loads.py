@@ -9,8 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayline.frames import union_all
 from quayline.plans import loading
 from quayline.plans.extracts import (
+    EXTRACT_NAMES,
     build_extracts,
     extracts_of,
     read_extracts,
@@ -137,7 +139,7 @@ def load_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = No
 def load_audit(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load a new store straight from the sources, and report the rows removed and written."""
     run = _Run(spark, data_dir, out_dir)
-    summary = loading.load_tables(run.store, extracts_of(run.inputs)).summary()
+    summary = loading.load_tables(run.store, extracts_of(run.inputs, folded=True)).summary()
     return summary.select("table_name", "rows_read", *_REMOVED_ROWS, "loaded_rows")
 
 
@@ -154,13 +156,32 @@ def load_table(
     )
 
 
+def table_refresh_log(
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    tables: Collection[str] = ("demand", "inventory", "shipment"),
+    delivered: Collection[str] = ("inventory", "shipment"),
+) -> DataFrame:
+    """Reload tables one by one from whichever extracts were delivered, and return the log."""
+    run = _Run(spark, data_dir, out_dir)
+    run.start_from_stored_tables()
+    run.extract(delivered)
+
+    def refresh(table: str) -> DataFrame:
+        path = f"{run.extracts.path}/{EXTRACT_NAMES[table]}"
+        return loading.load_csv(run.store, table, path).entries(table)
+
+    return union_all(map(refresh, tables))
+
+
 def table_replace(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, table: str = "vendor"
 ) -> DataFrame:
     """Replace one parent table, which deletes all that referred to it, and count every table."""
     run = _Run(spark, data_dir, out_dir)
     run.start_from_stored_tables()
-    extracts = extracts_of(run.inputs, [table])
+    extracts = extracts_of(run.inputs, [table], folded=True)
     summary = loading.load_tables(run.store, extracts, LoadOptions(cascade=True)).summary()
     return summary.select("table_name", "rows_before", "rows_after")
 

@@ -82,3 +82,24 @@ SELECT table_name, rows_before,
            ELSE rows_before END AS rows_after
 FROM ({_AUDITS})
 """
+
+_STORED_PARENTS = {name: f"stored_{name}" for name in ("product", "warehouse", "purchase_order")}
+
+TABLE_REFRESH_LOG = f"""
+WITH {loads(**_STORED_PARENTS)},
+counts AS (
+    UNPIVOT (FROM ({_AUDITS}) WHERE table_name IN ('inventory', 'shipment'))
+    ON rows_read AS "read", duplicate_rows AS duplicate, orphan_rows AS orphan,
+       rejected_rows AS rejected, loaded_rows AS loaded INTO NAME entry_kind VALUE row_count),
+surplus AS (
+    FROM (SELECT 'inventory' AS table_name, row_seq, warehouse_id AS key_1, sku_id AS key_2
+          FROM inventory_extract
+          UNION ALL SELECT 'shipment', row_seq, shipment_id, NULL FROM shipment_extract)
+    QUALIFY row_number() OVER (PARTITION BY table_name, key_1, key_2 ORDER BY row_seq) > 1)
+SELECT table_name, 'duplicate_row' AS entry_kind,
+       (row_number() OVER (PARTITION BY table_name ORDER BY row_seq))::INT AS entry_number,
+       NULL::BIGINT AS row_count, key_1, key_2
+FROM surplus QUALIFY entry_number <= 5
+UNION ALL SELECT table_name, entry_kind, 0, row_count, NULL, NULL FROM counts
+UNION ALL SELECT 'demand', 'skipped', 0, count(*), NULL, NULL FROM stored_demand
+"""

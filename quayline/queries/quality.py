@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayline.operators import dedup, integrity, profiling
-from quayline.plans import checks, diagnostics, sku_sheet
-from quayline.plans.extracts import extracts_of
+from quayline.plans import checks, cleaning, diagnostics, sku_sheet
+from quayline.plans.extracts import extracts_of, sources_for
 from quayline.schema.feeds import DEMAND_MEASURES, DESTINATION, ORIGIN, ROW_SEQ
 from quayline.schema.rules import BOUNDS, DATE_ORDER, REQUIRED, Rule
-from quayline.schema.tables import PURCHASE_ORDER, feed_rules, register_rules
+from quayline.schema.tables import PURCHASE_ORDER, TABLES, feed_rules, register_rules
 from quayline.sources.inputs import Inputs
+from quayline.sources.store import Store
 from quayline.workspace import new_subfolder, output_folder
 
 ENTITY_IDS = ("sku_id", "warehouse_id", "vendor_id")
@@ -28,20 +29,20 @@ def check_required_values(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Count the nulls in every required column of the extracts."""
-    extracts = extracts_of(Inputs(spark, data_dir))
-    return checks.rule_counts(extracts, REQUIRED, _findings_folder(spark, out_dir))
+    sources = sources_for(Inputs(spark, data_dir), TABLES)
+    return checks.rule_counts(*sources, REQUIRED, _findings_folder(spark, out_dir))
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find every key that occurs more than once in an extract."""
-    extracts = extracts_of(Inputs(spark, data_dir))
-    return checks.primary_keys(extracts, _findings_folder(spark, out_dir))
+    sources = sources_for(Inputs(spark, data_dir), TABLES)
+    return checks.primary_keys(*sources, _findings_folder(spark, out_dir))
 
 
 def check_foreign_keys(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Find the absent or rejected parents that extracts refer to, and the rows each would cost."""
-    extracts = extracts_of(Inputs(spark, data_dir))
-    return checks.foreign_keys(extracts, _findings_folder(spark, out_dir))
+    sources = sources_for(Inputs(spark, data_dir), TABLES)
+    return checks.foreign_keys(*sources, _findings_folder(spark, out_dir))
 
 
 def check_value_bounds(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -94,18 +95,18 @@ def check_lower_bound(spark: SparkSession, data_dir: str, out_dir: str | None =
 
 def check_cross_column(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Count the extract rows that break each rule on the order of two dates."""
-    extracts = extracts_of(Inputs(spark, data_dir), ["purchase_order", "shipment"])
-    return checks.rule_counts(extracts, DATE_ORDER, _findings_folder(spark, out_dir))
+    sources = sources_for(Inputs(spark, data_dir), TABLES)
+    return checks.rule_counts(*sources, DATE_ORDER, _findings_folder(spark, out_dir))
 
 
 def duplicate_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the rows of each extract that repeat an earlier row's key."""
-    return diagnostics.surplus_counts(extracts_of(Inputs(spark, data_dir)))
+    return diagnostics.surplus_counts(extracts_of(Inputs(spark, data_dir), folded=True))
 
 
 def duplicate_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warn about repeated keys: each extract's first five surplus rows and their total number."""
-    return diagnostics.duplicate_warnings(extracts_of(Inputs(spark, data_dir)))
+    return diagnostics.duplicate_warnings(extracts_of(Inputs(spark, data_dir), folded=True))
 
 
 def mark_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -162,3 +163,9 @@ def approx_dominant_keys(spark: SparkSession, data_dir: str, min_share: float =
 def sku_sheet_conform(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product sheet under the feed's column names, with the values the store would refuse."""
     return sku_sheet.conform_to_feed(Inputs(spark, data_dir).sku_sheet())
+
+
+def feed_cleaning(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write and return the feed repaired and without repeats, beside a log of every change."""
+    store = Store(spark, f"{output_folder(spark, out_dir)}/store")
+    return cleaning.clean_feed(Inputs(spark, data_dir).feed(), store).read(cleaning.CLEAN_FEED)

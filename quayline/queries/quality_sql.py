@@ -7,13 +7,11 @@ from quayline.queries.common_sql import (
     FEED_FAULTS,
     KEYS,
     LOADS,
-    MEASURES,
     REGISTER,
     RESULTS,
     SHEET,
     SOURCES,
     STATUSES,
-    STORED,
     fault_list,
     for_each_table,
 )
@@ -204,24 +202,39 @@ FEED_PROFILE = f"WITH {FEED} " + " UNION ALL ".join(
     _profile(name, kind) for name, kind in FEED_COLUMNS.items()
 )
 
-_MEASURED_VALUES = " UNION ALL ".join(
-    f"SELECT '{table}' AS side, '{name}' AS column_name, {name}::DOUBLE AS x FROM {table}"
-    for table in ("demand", "feed")
-    for name in MEASURES.split(", ")
+_SMALL, _CAPITAL = "'abcdefghijklmnopqrstuvwxyz'", "'ABCDEFGHIJKLMNOPQRSTUVWXYZ'"
+_RESPELLED = {
+    **dict.fromkeys(("sku_id", "warehouse_id", "vendor_id"), f"{_SMALL}, {_CAPITAL}"),
+    **dict.fromkeys(("po_id", "shipment_id", "order_id"), f"{_SMALL}, {_CAPITAL}"),
+    **dict.fromkeys(("product_type", "status", "inspection_results"), f"{_CAPITAL}, {_SMALL}"),
+}
+_IMPOSSIBLE = {
+    rule.partition(":")[2]: fault for rule, fault in FEED_FAULTS.items() if "date_order" not in rule
+}
+_SPELLINGS = ", ".join(
+    f"translate(trim({name}, ' '), {letters}) AS {name}" for name, letters in _RESPELLED.items()
 )
-
-FEED_DRIFT = f"""
-WITH {STORED}, {FEED},
-bins AS (
-    SELECT column_name, count(*) FILTER (side = 'demand') AS a, count(*) FILTER (side = 'feed') AS b
-    FROM ({_MEASURED_VALUES})
-    GROUP BY column_name, CASE WHEN x < 0 THEN -1 WHEN x < 1 THEN 0 ELSE floor(log2(x)) END),
-shares AS (
-    SELECT *, (a + 0.5) / sum(a + 0.5) OVER whole AS p, (b + 0.5) / sum(b + 0.5) OVER whole AS q
-    FROM bins WINDOW whole AS (PARTITION BY column_name))
-SELECT column_name, sum(a)::BIGINT AS baseline_rows, sum(b)::BIGINT AS current_rows,
-       sum((q - p) * ln(q / p)) AS stability_index
-FROM shares GROUP BY column_name
+_SWAPS = ", ".join(
+    f"if(NOT (abs({end}_lat) <= 90 AND abs({end}_lng) <= 180) AND abs({end}_lng) <= 90"
+    f" AND abs({end}_lat) <= 180, {end}_{other}, {end}_{own}) AS {end}_{own}"
+    for end in ("origin", "destination")
+    for own, other in (("lat", "lng"), ("lng", "lat"))
+)
+_BLANKS = ", ".join(f"if({fault}, NULL, {name}) AS {name}" for name, fault in _IMPOSSIBLE.items())
+_CHANGES = {name: f"c.{name} IS DISTINCT FROM f.{name}" for name in {*_RESPELLED, *_IMPOSSIBLE}}
+
+FEED_CLEANING = f"""
+WITH {FEED},
+respelled AS (SELECT * REPLACE ({_SPELLINGS}) FROM feed),
+repaired AS (
+    SELECT * REPLACE ({_SWAPS},
+        CASE status WHEN 'in transit' THEN 'in_transit' WHEN 'canceled' THEN 'cancelled'
+            ELSE status END AS status,
+        if(defect_rate > 1 AND defect_rate <= 100, defect_rate / 100, defect_rate) AS defect_rate)
+    FROM respelled),
+cleaned AS (SELECT * REPLACE ({_BLANKS}) FROM repaired),
+firsts AS (SELECT min(row_seq) AS row_seq, * EXCLUDE (row_seq) FROM cleaned GROUP BY ALL)
+SELECT c.*, {fault_list(_CHANGES)} AS changed_columns FROM firsts c JOIN feed f USING (row_seq)
 """
 
 SKU_SHEET_CONFORM = f"""

@@ -1,5 +1,6 @@
 """Streaming jobs, backfilled from the data folder in several deliveries with a stop after each.
 
+There are at least three deliveries, and as many as keep each to about ``batch_bytes``.
 Only the columns that a job reads are delivered. Giving the same ``out_dir`` again resumes.
 """
 
@@ -11,7 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.schema.rules import AUDIT_COLUMNS
-from quayline.sources.inputs import Inputs
+from quayline.sources.files import Folder
+from quayline.sources.inputs import FEED, REGISTER, Inputs, read_source
 from quayline.sources.store import Release, Store
 from quayline.streaming import (
     carrier_delays,
@@ -23,92 +25,108 @@ from quayline.streaming import (
     reorder_alerts,
     shipment_tracking,
 )
-from quayline.streaming.backfill import Inbox, backfill
-from quayline.streaming.runner import feed_stream, register_stream
+from quayline.streaming.backfill import Inbox, backfill, deliveries_for
+from quayline.streaming.runner import BATCH_BYTES, feed_stream, register_stream
 from quayline.workspace import output_folder
 
 
-def _backfill_feed(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None,
-    columns: Sequence[str],
-    start: Callable[[DataFrame, Store], StreamingQuery],
-) -> Release:
-    folder = output_folder(spark, out_dir)
-    inbox = Inbox.of_rows(Inputs(spark, data_dir).feed().select(*columns), f"{folder}/feed")
-    feed, store = feed_stream(spark, inbox.path), Store(spark, f"{folder}/store")
-    backfill(lambda: start(feed, store), inbox)
-    return store.current()
-
-
-def stream_csv_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+class _Backfill:
+    """The inputs, the store and the landing folders of one run."""
+
+    def __init__(
+        self, spark: SparkSession, data_dir: str, out_dir: str | None, batch_bytes: int
+    ) -> None:
+        self.spark, self.batch_bytes = spark, batch_bytes
+        self.inputs, self.folder = Inputs(spark, data_dir), output_folder(spark, out_dir)
+        self.store = Store(spark, f"{self.folder}/store")
+
+    def deliveries(self, table: str) -> int:
+        return deliveries_for(Folder(self.spark, self.inputs.path(table)), self.batch_bytes)
+
+    def inbox(self, table: str, columns: Sequence[str]) -> Inbox:
+        rows = read_source(self.spark, self.inputs.path(table)).select(*columns)
+        return Inbox.of_rows(rows, f"{self.folder}/{table}", self.deliveries(table))
+
+    def from_feed(
+        self, columns: Sequence[str], start: Callable[[DataFrame, Store], StreamingQuery]
+    ) -> Release:
+        inbox = self.inbox(FEED, columns)
+        feed = feed_stream(self.spark, inbox.path, batch_bytes=None)
+        backfill(lambda: start(feed, self.store), inbox)
+        return self.store.current()
+
+
+def stream_csv_ingest(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Ingest raw CSV files as they land, and return the ledger that accounts for their lines."""
-    folder = output_folder(spark, out_dir)
-    inbox = Inbox.of_files(Inputs(spark, data_dir).raw_lines(), f"{folder}/files")
-    store = Store(spark, f"{folder}/store")
-    backfill(lambda: csv_ingest.start(inbox.path, store), inbox)
-    return store.current().read(csv_ingest.LEDGER)
+    run = _Backfill(spark, data_dir, out_dir, batch_bytes)
+    lines, deliveries = run.inputs.raw_lines(), run.deliveries("csv_lines")
+    inbox = Inbox.of_files(lines, f"{run.folder}/files", deliveries)
+    backfill(lambda: csv_ingest.start(inbox.path, run.store, batch_bytes=batch_bytes), inbox)
+    return run.store.current().read(csv_ingest.LEDGER)
 
 
 def stream_feed_validation(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Sort the live feed into clean and quarantined rows, and return the verdict on each."""
-    release = _backfill_feed(spark, data_dir, out_dir, ["*"], feed_validation.start)
-    return feed_validation.verdicts(release)
+    run = _Backfill(spark, data_dir, out_dir, batch_bytes)
+    return feed_validation.verdicts(run.from_feed(["*"], feed_validation.start))
 
 
-def stream_demand_load(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def stream_demand_load(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> DataFrame:
     """Load the first reading of each day and known SKU live, and return the table."""
-    folder = output_folder(spark, out_dir)
-    Inputs(spark, data_dir).copy_store(f"{folder}/store", "product")
-    release = _backfill_feed(spark, data_dir, folder, demand_load.FEED_INPUT, demand_load.start)
-    return release.read(demand_load.TABLE).drop(*AUDIT_COLUMNS)
+    run, job = _Backfill(spark, data_dir, out_dir, batch_bytes), demand_load
+    run.inputs.copy_store(run.store.root, "product")
+    return run.from_feed(job.FEED_INPUT, job.start).read(job.TABLE).drop(*AUDIT_COLUMNS)
 
 
 def stream_shipment_tracking(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Track every shipment from live events, and return its current status."""
-    job = shipment_tracking
-    return job.current_status(_backfill_feed(spark, data_dir, out_dir, job.FEED_INPUT, job.start))
+    run, job = _Backfill(spark, data_dir, out_dir, batch_bytes), shipment_tracking
+    return job.current_status(run.from_feed(job.FEED_INPUT, job.start))
 
 
 def stream_reorder_alerts(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Alert once each time a warehouse's stock of a SKU falls to its reorder point."""
-    job = reorder_alerts
-    return _backfill_feed(spark, data_dir, out_dir, job.FEED_INPUT, job.start).read(job.ALERTS)
+    run, job = _Backfill(spark, data_dir, out_dir, batch_bytes), reorder_alerts
+    return run.from_feed(job.FEED_INPUT, job.start).read(job.ALERTS)
 
 
 def stream_carrier_delays(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Each carrier's share of delayed shipments over sliding seven-day windows, kept live."""
-    job = carrier_delays
-    return _backfill_feed(spark, data_dir, out_dir, job.FEED_INPUT, job.start).read(job.WINDOWS)
+    run, job = _Backfill(spark, data_dir, out_dir, batch_bytes), carrier_delays
+    return run.from_feed(job.FEED_INPUT, job.start).read(job.WINDOWS)
 
 
 def stream_order_matching(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, max_days: int = 45
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    max_days: int = 45,
+    batch_bytes: int = BATCH_BYTES,
 ) -> DataFrame:
     """Match live orders with the live shipment events that follow within ``max_days``."""
-    inputs, folder, job = Inputs(spark, data_dir), output_folder(spark, out_dir), order_matching
-    orders = Inbox.of_rows(inputs.register().select(*job.REGISTER_INPUT), f"{folder}/register")
-    events = Inbox.of_rows(inputs.feed().select(*job.FEED_INPUT), f"{folder}/feed")
-    streams = register_stream(spark, orders.path), feed_stream(spark, events.path)
-    store = Store(spark, f"{folder}/store")
-    backfill(lambda: job.start(*streams, store, max_days=max_days), orders, events)
-    return store.current().read(job.MATCHES)
+    run, job = _Backfill(spark, data_dir, out_dir, batch_bytes), order_matching
+    orders, events = run.inbox(REGISTER, job.REGISTER_INPUT), run.inbox(FEED, job.FEED_INPUT)
+    streams = register_stream(spark, orders.path, None), feed_stream(spark, events.path, None)
+    backfill(lambda: job.start(*streams, run.store, max_days=max_days), orders, events)
+    return run.store.current().read(job.MATCHES)
 
 
 def learning_feedback_loop(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, batch_bytes: int = BATCH_BYTES
 ) -> DataFrame:
     """Learn from stored history and then the live feed, and return the resulting decisions."""
-    folder = output_folder(spark, out_dir)
-    Inputs(spark, data_dir).copy_store(f"{folder}/store")
-    release = _backfill_feed(spark, data_dir, folder, feedback.FEED_INPUT, feedback.start)
-    return release.read(feedback.DECISIONS)
+    run = _Backfill(spark, data_dir, out_dir, batch_bytes)
+    run.inputs.copy_store(run.store.root)
+    return feedback.current_decisions(run.from_feed(feedback.FEED_INPUT, feedback.start))

@@ -113,9 +113,9 @@ def sql_query(
     return _store(spark, data_dir, out_dir).current().sql(statement)
 
 
-def store_inspection(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def store_inspection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every table's definition and row count, with the keys of its first five rows."""
-    reports = inspection.inspect_store(_store(spark, data_dir, out_dir))
+    reports = inspection.inspect_release(Inputs(spark, data_dir).discover_store())
     return inspection.inspection_summary(spark, reports)
 
 
@@ -126,24 +126,22 @@ def store_integrity(spark: SparkSession, data_dir: str, out_dir: str | None = No
     return checks.all_rules(tables, new_subfolder(folder, "findings"))
 
 
-def table_row_counts(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The row count of every table, by name."""
-    release = _store(spark, data_dir, out_dir).current()
+    release = Inputs(spark, data_dir).discover_store()
     return inspection.row_counts(row_count=release).orderBy("table_name")
 
 
-def table_listing(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None, exclude: str | None = None
-) -> DataFrame:
+def table_listing(spark: SparkSession, data_dir: str, exclude: str | None = None) -> DataFrame:
     """The tables with definitions and sizes, by name, less those that match a LIKE pattern."""
-    release = _store(spark, data_dir, out_dir).current()
+    release = Inputs(spark, data_dir).discover_store()
     sizes = inspection.row_counts(row_count=release)
     return inspection.list_tables(release, exclude).join(sizes, "table_name").orderBy("table_name")
 
 
-def table_preview(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def table_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The first five rows of every table by key, each whole as JSON."""
-    release = _store(spark, data_dir, out_dir).current()
+    release = Inputs(spark, data_dir).discover_store()
     whole_row = F.to_json(F.struct("*")).alias("row_json")
     previews = {
         name: inspection.preview(release, name).select(whole_row) for name in release.table_names()

@@ -13,11 +13,6 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # Shipment tracking keeps one row of state per shipment, which belongs on disk, not the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A load compiles more query fragments than the default cache of 100 holds.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # The JVM never compiles a longer method, so Spark should split such a stage instead.

@@ -12,31 +12,15 @@ from quayline.functions import csv_text
 from quayline.functions.columns import named, quoted
 from quayline.operators.joins import lookup
 from quayline.operators.ordering import BLOCK, accumulate_earlier, running_sum
-from quayline.operators.shaping import (
-    ColumnMismatch,
-    convert_or_fail,
-    nan_to_null,
-    project,
-    require_columns,
-)
+from quayline.operators.shaping import convert_or_fail, nan_to_null, project, require_columns
 from quayline.schema.feeds import ROW_SEQ
+from quayline.sources.csv_records import POSITION, scan_records
 from quayline.workspace import materialize
 
-# A quote is escaped by doubling it. Left at its default, the second option swallows NUL characters.
-QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
-
 # What spreadsheets, databases and data-frame libraries write for a missing value.
 COMMON_MISSING_TOKENS = (*csv_text.MISSING_TOKENS, "n/a", "nan", "null", "#N/A", "#NA", "<NA>")
 
 
-def _file_position() -> Column:
-    """Sorts in file order: by file, then by split of the file, then by row within the split."""
-    file_name = F.col("_metadata.file_name")
-    part = csv_text.part_number(file_name).alias("part")
-    split = F.struct(part, file_name, "_metadata.file_block_start")
-    return F.struct(split.alias("split"), F.monotonically_increasing_id().alias("row_id"))
-
-
 def read_csv(
     spark: SparkSession,
     path: str,
@@ -44,30 +28,26 @@ def read_csv(
     *,
     parse_dates: Sequence[str] = (),
     missing_tokens: Sequence[str] = COMMON_MISSING_TOKENS,
-    multiline: bool = True,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Read a file, or a folder of files with one header, and add ``row_seq`` to keep their order.
+    """Read a file, or all files below a folder, and add ``row_seq`` to keep their order.
 
-    ``row_seq`` is a struct that sorts in file order. If the file has a column of that name, that
-    column is used instead. A value that does not fit its type fails the job.
+    ``row_seq`` is a struct that sorts by path and then in file order. If the file has a column of
+    that name, that column is used instead. A value that does not fit its type fails the job. A
+    large file is read by many tasks unless its compression, such as gzip, forbids that.
 
     Args:
         types: Types by column name; other columns stay text. Without it, one extra pass infers
             them from all values.
         parse_dates: Columns to read as timestamps.
         missing_tokens: The words that stand for a missing value.
-        multiline: Whether a quoted field may hold a line break. Such a file must be read by one
-            task, so turn this off for a large file without any and Spark will split it.
+        date_pattern: How dates are spelled, such as ``dd/MM/yyyy``, if not in ISO 8601. A time of
+            day may follow as ``HH:mm:ss``.
     """
-    text = spark.read.csv(
-        path, header=True, enforceSchema=False, mode="FAILFAST", multiLine=multiline, **QUOTING
-    )
-    header = text.columns
-    if not header:
-        raise ColumnMismatch(f"{path} has no header")
+    text = scan_records(spark, path)
+    header = text.columns[1:]
     require_columns(text, parse_dates)
-    if ROW_SEQ not in header:
-        text = text.select(_file_position().alias(ROW_SEQ), "*")
+    text = text.drop(POSITION) if ROW_SEQ in header else text.withColumnRenamed(POSITION, ROW_SEQ)
     text = text.replace(list(missing_tokens), None)
 
     kinds = {
@@ -76,13 +56,19 @@ def read_csv(
         **dict.fromkeys(parse_dates, "timestamp_ntz"),
     }
     conversions = {
-        name: csv_text.convert(named(name), kinds[name])
+        name: _converted(named(name), kinds[name], date_pattern)
         for name in header
         if kinds.get(name, "string") != "string"
     }
     return nan_to_null(convert_or_fail(text, conversions))
 
 
+def _converted(text: Column, kind: str, date_pattern: str | None) -> Column:
+    if date_pattern is None or kind not in ("date", "timestamp_ntz"):
+        return csv_text.convert(text, kind)
+    return F.to_timestamp_ntz(text, F.lit(f"{date_pattern}[ HH:mm:ss]")).cast(kind)
+
+
 def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
     cells = text.unpivot([], list(map(quoted, names)), "column_name", "field")
     fits = F.bit_and(csv_text.fitting_types(F.col("field")))
@@ -101,7 +87,7 @@ def to_numbered_table(scanned: DataFrame) -> DataFrame:
     position = F.col(ROW_SEQ)
     rows = saved.withColumns({"_split": position["split"], "_id": position["row_id"]})
     splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
-    by_file = splits.withColumn(BLOCK, F.struct("_split.part", "_split.file_name"))
+    by_file = splits.withColumn(BLOCK, F.col("_split.file"))
     placed = accumulate_earlier(by_file, [], ["_split"], before=running_sum(F.col("size")))
     offsets = placed.select("_split", (F.col("before") - F.col("first_id") + 1).alias("_shift"))
     numbered = lookup(rows, offsets, ["_split"]).withColumn(ROW_SEQ, F.col("_id") + F.col("_shift"))

@@ -1,14 +1,15 @@
 """A folder of named header CSV tables, written without loss and read back in their order.
 
-A table named ``x`` is either the plain file ``x.csv`` from another tool or, when written here,
-``x/edition-NNNNNN/part-*.csv``. Writing it again adds an edition that replaces the one before the
-moment it is complete, so a stopped run never leaves a reader without a table or with a mix of old
-and new rows.
+A table named ``x`` is written as ``x/part-*.csv``, where any CSV reader finds exactly the rows of
+the last complete write. A new edition is made out of sight, in ``_editions/x``, and then changes
+places with the old one, which stays there. So a stopped run never leaves a mix of old and new rows,
+and nothing is deleted. From other tools, ``x.csv``, ``x.csv.gz`` and a folder ``x`` are read too.
 """
 
 from __future__ import annotations
 
 import logging
+import time
 import uuid
 from collections.abc import Sequence
 
@@ -19,12 +20,13 @@ from quayline.frames import ColumnTypes, ddl
 from quayline.functions.csv_text import part_number
 from quayline.operators.ordering import sort_rows
 from quayline.schema.feeds import ROW_SEQ
-from quayline.sources.csv_files import QUOTING, read_csv
+from quayline.sources.csv_files import read_csv
+from quayline.sources.csv_records import QUOTING
 from quayline.sources.files import Folder
 
 log = logging.getLogger(__name__)
 
-EDITION_PREFIX = "edition-"
+EDITIONS = "_editions"
 
 # Written last, so it marks an edition as complete. It holds the columns and the row count.
 EDITION_RECORD = "_edition.json"
@@ -36,7 +38,7 @@ _ROW_ID_BITS = 33
 
 
 class UnfinishedTable(RuntimeError):
-    """The first write of a CSV table was stopped; it is neither missing nor usable."""
+    """The write of a CSV table was stopped; it is neither missing nor usable."""
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> int:
@@ -78,6 +80,21 @@ def _read_written(spark: SparkSession, path: str, columns: ColumnTypes) -> DataF
     return rows.select((F.shiftleft(part, _ROW_ID_BITS) + row_id).alias(ROW_SEQ), "*")
 
 
+def read_if_present(location: Folder, types: ColumnTypes | None = None) -> DataFrame | None:
+    """Read the CSV file or folder at a location, with its order in ``row_seq``, if there is one.
+
+    ``types`` apply by column name. Other columns have the type they were written with or, in files
+    from another tool, the one that ``read_csv`` gives them.
+    """
+    if not location.holds():
+        return None
+    if not location.holds(EDITION_RECORD):
+        return read_csv(location.spark, location.path, types)
+    written = location.read_json(EDITION_RECORD)["columns"]
+    columns = {column: (types or {}).get(column, kind) for column, kind in written.items()}
+    return _read_written(location.spark, location.path, columns)
+
+
 class CsvFolder:
     """A folder of named CSV tables, such as the extracts of one run."""
 
@@ -86,43 +103,31 @@ class CsvFolder:
         self._folder = Folder(spark, path)
         self.path = self._folder.path
 
-    def _editions(self, name: str) -> list[str]:
-        entries = self._folder.subfolder(name).names()
-        return [entry for entry in entries if entry.startswith(EDITION_PREFIX)]
-
     def overwrite(self, name: str, rows: DataFrame, order: Sequence[str] = ()) -> int:
-        """Replace the table with ``rows``, creating folders as needed; return the rows written."""
-        taken = [int(entry.removeprefix(EDITION_PREFIX)) for entry in self._editions(name)]
-        edition = self._folder.subfolder(f"{name}/{EDITION_PREFIX}{max(taken, default=0) + 1:06d}")
-        written = write_csv(rows, edition.path, order)
+        """Replace the table with ``rows``, creating folders as needed; return the rows written.
+
+        Anything of that name that was not written here is left alone, and the write is refused.
+        """
+        folder, editions = self._folder, f"{EDITIONS}/{name}"
+        if folder.holds(name) and not folder.holds(f"{name}/{EDITION_RECORD}"):
+            raise FileExistsError(f"{self.path}/{name} is in the way, and is no table of ours")
+        draft = f"{editions}/draft-{uuid.uuid4().hex}"
+        written = write_csv(rows, f"{self.path}/{draft}", order)
         columns = {column: kind for column, kind in rows.dtypes if column not in order}
-        edition.add_json(EDITION_RECORD, {"columns": columns, "rows": written})
-        log.info("Wrote %d rows to %s", written, edition.path)
+        folder.subfolder(draft).add_json(EDITION_RECORD, {"columns": columns, "rows": written})
+        if folder.holds(name):
+            folder.rename(name, f"{editions}/replaced-{time.time_ns()}")
+        folder.rename(draft, name)
+        log.info("Wrote %d rows to %s/%s", written, self.path, name)
         return written
 
-    def current_edition(self, name: str) -> Folder | None:
-        """The folder of the table's newest complete edition, or ``None`` if it has no edition."""
-        editions = self._editions(name)
-        for entry in reversed(editions):
-            edition = self._folder.subfolder(f"{name}/{entry}")
-            if edition.holds(EDITION_RECORD):
-                return edition
-        if editions:
-            raise UnfinishedTable(f"{self.path}/{name} has no complete edition")
-        return None
-
     def read_optional(self, name: str, types: ColumnTypes | None = None) -> DataFrame | None:
-        """Read the table with its order in ``row_seq``, or warn and return ``None`` if missing.
-
-        ``types`` apply by column name. Other columns have the type they were written with or, in
-        a plain file, the one that ``read_csv`` gives them.
-        """
-        if edition := self.current_edition(name):
-            written = edition.read_json(EDITION_RECORD)["columns"]
-            columns = {column: (types or {}).get(column, kind) for column, kind in written.items()}
-            return _read_written(self.spark, edition.path, columns)
-        if self._folder.holds(f"{name}.csv"):
-            return read_csv(self.spark, f"{self.path}/{name}.csv", types)
+        """Read the table like ``read_if_present``, or warn and return ``None`` if it is missing."""
+        if not self._folder.holds(name) and self._folder.holds(f"{EDITIONS}/{name}"):
+            raise UnfinishedTable(f"The last write of {self.path}/{name} did not finish")
+        for entry in (name, f"{name}.csv", f"{name}.csv.gz"):
+            if (rows := read_if_present(self._folder.subfolder(entry), types)) is not None:
+                return rows
         log.warning("%s holds no table named %s", self.path, name)
         return None
 

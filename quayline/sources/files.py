@@ -41,6 +41,22 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def size(self) -> int:
+        """The bytes of all files at or below this path."""
+        return self._file_system.getContentSummary(self._child(".")).getLength()
+
+    def modified(self) -> int:
+        """When the file or folder at this path last changed, in milliseconds since 1970."""
+        return self._file_system.getFileStatus(self._child(".")).getModificationTime()
+
+    def starts_with(self, prefix: bytes) -> bool:
+        """Whether the file at this path begins with these bytes."""
+        stream = self._file_system.open(self._child("."))
+        try:
+            return bytes(stream.readNBytes(len(prefix))) == prefix
+        finally:
+            stream.close()
+
     def create(self) -> None:
         """Create the folder and its parents if they are absent."""
         self._file_system.mkdirs(self._child("."))

@@ -2,20 +2,28 @@
 
 from __future__ import annotations
 
+import re
 from functools import cached_property
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import Column, DataFrame, SparkSession
 
+from quayline.concurrency import in_parallel
 from quayline.frames import ColumnTypes, ddl
 from quayline.operators.shaping import nan_to_null
 from quayline.schema.tables import TABLES
 from quayline.sources.csv_files import read_csv, to_numbered_table
-from quayline.sources.store import Store, StoredTable
+from quayline.sources.files import Folder
+from quayline.sources.store import Release, Store, StoredTable
 
 FEED = "supply_feed"
 REGISTER = "po_register"
 SKU_SHEET = "sku_sheet"
 
+_STORED_FILE = re.compile(r"stored_(.+)\.parquet")
+
 RAW_LINE_COLUMNS = {
     "line_seq": "bigint",
     "source_name": "string",
@@ -25,16 +33,24 @@ RAW_LINE_COLUMNS = {
 
 
 def read_source(
-    spark: SparkSession, path: str, csv_types: ColumnTypes | None = None, multiline: bool = True
+    spark: SparkSession,
+    path: str,
+    csv_types: ColumnTypes | None = None,
+    date_pattern: str | None = None,
 ) -> DataFrame:
-    """Read a source from Parquet or, if the path ends in ``.csv``, from header CSV.
+    """Read a source from a file or folder of Parquet or of header CSV, whatever its name.
 
     The columns are those that the files have, so that jobs notice when a sender leaves one out.
     CSV rows are numbered in file order as ``row_seq``; see ``read_csv`` for the other arguments.
     """
-    if path.rstrip("/").endswith(".csv"):
-        return to_numbered_table(read_csv(spark, path, csv_types, multiline=multiline))
-    return nan_to_null(spark.read.parquet(path))
+    if path.rstrip("/").endswith(".parquet") or _holds_parquet(spark, path):
+        return nan_to_null(spark.read.parquet(path))
+    return to_numbered_table(read_csv(spark, path, csv_types, date_pattern=date_pattern))
+
+
+def _holds_parquet(spark: SparkSession, path: str) -> bool:
+    files = spark.read.text(path, recursiveFileLookup=True).inputFiles()
+    return any(Folder(spark, unquote(file)).starts_with(b"PAR1") for file in files[:1])
 
 
 class Inputs:
@@ -76,9 +92,27 @@ class Inputs:
         }
         return {**exported, **Store(self.spark, f"{self.folder}/store").current().tables}
 
-    def stored(self, name: str) -> DataFrame:
-        """A store table as the last load left it."""
-        return self._stored_tables[name].read(self.spark)
+    def stored(self, name: str, prefilter: Column | None = None) -> DataFrame:
+        """A store table as the last load left it; see ``StoredTable.read``."""
+        return self._stored_tables[name].read(self.spark, prefilter)
+
+    def discover_store(self) -> Release:
+        """The stored tables that the folder really holds, with the columns that their files have.
+
+        A table whose files cannot be read is listed without columns.
+        """
+        matches = (_STORED_FILE.fullmatch(name) for name in Folder(self.spark, self.folder).names())
+        paths = {match[1]: f"{self.folder}/{match[0]}" for match in matches if match}
+
+        def described(path: str) -> StoredTable:
+            try:
+                return StoredTable(dict(self.spark.read.parquet(path).dtypes), [path])
+            except (PySparkException, Py4JJavaError):
+                return StoredTable({}, [path])
+
+        exported = dict(zip(paths, in_parallel(self.spark, described, paths.values())))
+        release = Store(self.spark, f"{self.folder}/store").current()
+        return release.with_tables(exported | dict(release.tables))
 
     def copy_store(self, root: str, *names: str) -> Store:
         """Open the store at ``root``, which starts as a copy of the stored tables if it is new.

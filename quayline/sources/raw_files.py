@@ -15,12 +15,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from quayline.functions.columns import aliased
-from quayline.functions.csv_text import part_number, split_fields
+from quayline.functions.csv_text import part_number, split_fields, unescaped_path, without_return
 from quayline.operators.ordering import BLOCK, with_blocks
-from quayline.workspace import materialize
+from quayline.workspace import checkpoint, materialize
 
 FILE_KEY = ["source_name", "file_name"]
 
+# Up to this measured size, the pieces of scanned files go to their lines rather than the reverse.
+MAX_BROADCAST_BYTES = 16 << 20
+
 # The end of a path: source folder, the file's folder if it comes in parts, and the last name.
 _PATH_PATTERN = r"/(?:source_name=)?([^/]*)/(?:file_name=([^/]*)/)?([^/]*)$"
 # What Spark calls the folder for an empty name.
@@ -35,10 +38,13 @@ class RawFiles:
         lines: Each ``line`` with its ``piece`` and a ``line_id`` that is consecutive in it.
         pieces: Each ``piece`` with its file, that file's ``header`` fields (none if their quoting
             is broken), its ``first_id`` and the number of the file's ``lines_before`` it.
+        join_hint: How the pieces are joined to the lines. Left to itself Spark may broadcast
+            well-compressed lines, and then parse them all in one task.
     """
 
     lines: DataFrame
     pieces: DataFrame
+    join_hint: str = "shuffle_hash"
 
     def of_sources(self, names: Collection[str]) -> RawFiles:
         """Only the files of the named sources."""
@@ -56,8 +62,7 @@ class RawFiles:
         """
         shift = (F.col("lines_before") - F.col("first_id") + 1).alias("shift")
         described = self.pieces.select("piece", *FILE_KEY, shift, *aliased(layout))
-        # Left to itself Spark may broadcast well-compressed lines, and then parse all in one task.
-        joined = self.lines.join(described.hint("shuffle_hash"), "piece")
+        joined = self.lines.join(described.hint(self.join_hint), "piece")
         line_number = (F.col("line_id") + F.col("shift")).alias("line_number")
         lines = joined.select(*FILE_KEY, line_number, "line", *layout)
         return lines.where(F.col("line_number") > 1)
@@ -105,21 +110,16 @@ def scan_lines(reader: DataFrameReader | DataStreamReader, folder: str) -> DataF
 
     A line ends in LF or CR LF. A carriage return anywhere else is part of the text.
     """
-    text, value = reader.text(folder, lineSep="\n", recursiveFileLookup=True), F.col("value")
-    line = F.when(value.endswith("\r"), F.left(value, F.length(value) - 1)).otherwise(value)
+    text = reader.text(folder, lineSep="\n", recursiveFileLookup=True)
     split = F.struct(
         F.col("_metadata.file_path").alias("path"),
         F.col("_metadata.file_block_start").alias("start"),
     )
-    return text.select(split.alias("piece"), line.alias("line"))
-
-
-def _unescaped(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return text.select(split.alias("piece"), without_return(F.col("value")).alias("line"))
 
 
 def _partition_value(text: Column) -> Column:
-    return F.when(text == _EMPTY_NAME, "").otherwise(_unescaped(text))
+    return F.when(text == _EMPTY_NAME, "").otherwise(unescaped_path(text))
 
 
 def from_scan(scan: DataFrame) -> RawFiles:
@@ -130,7 +130,7 @@ def from_scan(scan: DataFrame) -> RawFiles:
     """
     lines = materialize(scan.withColumn("line_id", F.monotonically_increasing_id()))
     source, parts_folder, leaf = (
-        _unescaped(F.regexp_extract("piece.path", _PATH_PATTERN, group)) for group in (1, 2, 3)
+        unescaped_path(F.regexp_extract("piece.path", _PATH_PATTERN, group)) for group in (1, 2, 3)
     )
     in_parts = parts_folder != ""
     pieces = _summarize_pieces(lines).withColumns(
@@ -140,7 +140,9 @@ def from_scan(scan: DataFrame) -> RawFiles:
             "part": part_number(leaf),
         }
     )
-    return RawFiles(lines, _place_in_files(pieces, "part", "piece"))
+    pieces = checkpoint(_place_in_files(pieces, "part", "piece"))
+    size = pieces.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return RawFiles(lines, pieces, "broadcast" if size <= MAX_BROADCAST_BYTES else "shuffle_hash")
 
 
 def read_landing_folder(spark: SparkSession, folder: str) -> RawFiles:

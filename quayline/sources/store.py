@@ -8,7 +8,6 @@ No file is ever changed or deleted.
 
 from __future__ import annotations
 
-import threading
 from bisect import bisect_left
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass, field, replace
@@ -29,9 +28,6 @@ OUTCOME = "outcome"
 # Tables whose name starts like this (quarantines, stream state) are hidden from listings.
 INTERNAL_PREFIX = "_"
 
-# Temporary views belong to the session, so threads that query different stores take turns.
-_VIEWS_LOCK = threading.Lock()
-
 
 def _release_file(number: int) -> str:
     return f"{number:012d}.json"
@@ -43,16 +39,31 @@ class PublishConflict(RuntimeError):
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's declared columns and the Parquet folders that hold its rows."""
+    """A table's declared columns and the Parquet folders that hold its rows.
+
+    If the folders hold partial results, ``totals`` gives the SQL aggregate that combines each
+    column. The table then has one row per value of the other columns.
+    """
 
     columns: ColumnTypes
     folders: Sequence[str] = ()
+    totals: Mapping[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read the declared columns by name."""
+    def read(self, spark: SparkSession, prefilter: Column | None = None) -> DataFrame:
+        """Read the declared columns by name or, if there are none, those of the files.
+
+        Once NaN has become null, a filter on fractions no longer reaches Parquet. A ``prefilter``
+        applies before that, to skip data. It lets NaN through as the greatest number.
+        """
         if not self.folders:
             return empty_frame(spark, self.columns)
-        return nan_to_null(spark.read.schema(ddl(self.columns)).parquet(*self.folders))
+        reader = spark.read.schema(ddl(self.columns)) if self.columns else spark.read
+        rows = reader.parquet(*self.folders)
+        if self.totals:
+            keys = [quoted(name) for name in self.columns if name not in self.totals]
+            combined = aliased({name: F.expr(total) for name, total in self.totals.items()})
+            rows = rows.groupBy(*keys).agg(*combined).select(*map(quoted, self.columns))
+        return nan_to_null(rows if prefilter is None else rows.where(prefilter))
 
 
 @dataclass(frozen=True)
@@ -105,11 +116,17 @@ class Release:
         return name in self.tables and bool(self.tables[name].folders)
 
     def sql(self, statement: str, **parameters: object) -> DataFrame:
-        """Run SQL, with optional ``:name`` parameters, over views named after the tables."""
-        with _VIEWS_LOCK:
-            for name in self.tables:
-                self.read(name).createOrReplaceTempView(quoted(name))
-            return self.store.spark.sql(statement, args=parameters)
+        """Run SQL, with optional ``:name`` parameters, over views named after the tables.
+
+        The views live in a session of their own, with the caller's settings. So the statement sees
+        no view of the caller's or of another store, and replaces none.
+        """
+        session = self.store.spark.newSession()
+        for name, value in self.store.spark.conf.getAll.items() - session.conf.getAll.items():
+            session.conf.set(name, value)
+        for name, table in self.tables.items():
+            table.read(session).createTempView(quoted(name))
+        return session.sql(statement, args=parameters)
 
     def with_tables(self, tables: Mapping[str, StoredTable]) -> Release:
         """Add the tables, replacing any of the same name."""
@@ -122,7 +139,7 @@ class Release:
             table = self.tables.get(name, StoredTable(addition.columns))
             if table.columns != addition.columns:
                 raise ColumnMismatch(f"The rows added to {name} must have {ddl(table.columns)}")
-            grown[name] = replace(table, folders=[*table.folders, *addition.folders])
+            grown[name] = replace(addition, folders=[*table.folders, *addition.folders])
         return self.with_tables(grown)
 
     def with_created(self, specs: Iterable[TableSpec]) -> Release:

@@ -1,11 +1,12 @@
 """Feed archived rows through a streaming job, one delivery at a time.
 
-This is how a new job catches up on history with the same code, and the same bounded batch size,
-that it later runs on live files.
+This is how a new job catches up on history with the same code that it later runs on live files.
+Each delivery is one batch, and ``deliveries_for`` says how many keep the batches small enough.
 """
 
 from __future__ import annotations
 
+import math
 import uuid
 from collections.abc import Callable
 
@@ -26,6 +27,11 @@ _WAITING = "waiting"
 _ARRIVED = "arrived"
 
 
+def deliveries_for(source: Folder, batch_bytes: int, at_least: int = DELIVERIES) -> int:
+    """Into how many deliveries to cut a table, so that each has about ``batch_bytes`` or less."""
+    return max(at_least, math.ceil(source.size() / batch_bytes))
+
+
 class Inbox:
     """A folder for a stream to watch (``path``), and the deliveries still waiting beside it."""
 

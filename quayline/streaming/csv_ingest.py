@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,8 +10,7 @@ from quayline.schema.feeds import CSV_SOURCES
 from quayline.sources.line_parser import LineParser
 from quayline.sources.raw_files import from_scan, scan_lines
 from quayline.sources.store import Release, Store
-from quayline.streaming.runner import file_stream, start_job
-from quayline.workspace import checkpoint
+from quayline.streaming.runner import BATCH_BYTES, file_stream, start_job
 
 LEDGER = "file_ledger"
 QUARANTINE = unreadable_name("lines")
@@ -29,17 +26,17 @@ LEDGER_COLUMNS = {
 }
 
 
-def start(landing_folder: str, store: Store, interval: str | None = None) -> StreamingQuery:
+def start(
+    landing_folder: str, store: Store, interval: str | None = None, batch_bytes: int = BATCH_BYTES
+) -> StreamingQuery:
     """Append each new file, once, to ``raw_<source>``, the quarantine and ``file_ledger``."""
     parser = LineParser(CSV_SOURCES)
 
     def ingest(batch: DataFrame, release: Release) -> Release:
-        files = from_scan(batch)
-        # Both the typed rows and the ledger need the headers, which cost a pass over the lines.
-        staged = stage_lines(store, replace(files, pieces=checkpoint(files.pieces)), parser)
+        staged = stage_lines(store, from_scan(batch), parser)
         typed = {raw_table_name(source): staged.typed(source) for source in CSV_SOURCES}
         ledger = store.stage(LEDGER, staged.ledger())
         return release.with_appended({**typed, QUARANTINE: staged.quarantine(), LEDGER: ledger})
 
-    lines = scan_lines(file_stream(store.spark), landing_folder)
+    lines = scan_lines(file_stream(store.spark, batch_bytes), landing_folder)
     return start_job("csv_ingest", lines, store, {LEDGER: LEDGER_COLUMNS}, ingest, interval)

@@ -1,61 +1,101 @@
 """A learning loop: live data keeps refining forecasts, buffers, route choices and vendor alerts.
 
-The model of ``quayline.learning.live_rates`` starts from the store's history. Every batch adds the
-observations not seen before, and the decisions are then drawn anew and published with it.
+The model of ``quayline.learning.live_rates`` starts from the store's history. A batch adds the
+observations not seen before, and writes only the series that they belong to. Observations dated
+implausibly far ahead are held back, in case time catches up with them.
+
+Every decision ages with the calendar, so the ``decisions`` table is drawn anew once for each day
+that the feed advances. ``current_decisions`` draws them at any moment.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayline.frames import union_all
 from quayline.learning import live_rates
 from quayline.operators.joins import lookup
 from quayline.operators.pruning import DaySpans
-from quayline.operators.shaping import conform
+from quayline.operators.shaping import conform, copy_column
 from quayline.schema.feeds import ROW_SEQ
-from quayline.sources.store import Release, Store
+from quayline.sources.store import OUTCOME, Release, Store, StoredTable
 from quayline.streaming.runner import start_job
+from quayline.streaming.state import UpsertTable
+from quayline.workspace import scratch_table
 
-MODEL = "learned_rates"
 DECISIONS = "decisions"
 OBSERVATIONS = "_seen_observations"
+HELD_BACK = "_rejected_observations"
+MODEL = UpsertTable(
+    "learned_rates", {**live_rates.MODEL_COLUMNS, "version": "int"}, live_rates.SERIES, ["version"]
+)
+
+_CALENDAR = "_observations_per_day"
 
 FEED_INPUT = tuple(live_rates.LEARNED_FROM)
 
 
+def current_decisions(release: Release) -> DataFrame:
+    """The decisions that follow from all that was learned so far."""
+    return live_rates.decide(MODEL.read(release), release.read("inventory"))
+
+
+def _today(calendar: DataFrame) -> int:
+    return live_rates.plausible_today(dict(calendar.collect()))
+
+
 def _absorb(release: Release, observations: DataFrame) -> Release:
-    """Stage new observations, the model that includes them and the decisions that follow."""
+    """Stage new observations, the series that they change and, on a new day, the decisions."""
     store, spark = release.store, release.store.spark
-    seen = store.stage(OBSERVATIONS, observations.sortWithinPartitions("day"))
-    so_far = release.read(MODEL) if MODEL in release.tables else None
-    model = store.stage(MODEL, live_rates.learn(seen.read(spark), so_far))
-    decisions = live_rates.decide(model.read(spark), release.read("inventory"))
-    tables = {MODEL: model, DECISIONS: store.stage(DECISIONS, decisions)}
-    return release.with_appended({OBSERVATIONS: seen}).with_tables(tables)
+    with scratch_table(observations) as new:
+        days = release.read(_CALENDAR).union(new.select(F.unix_date("day"), F.lit(1)))
+        calendar = store.stage(_CALENDAR, days.groupBy("day").agg(F.sum("count").alias("count")))
+        today = _today(calendar.read(spark))
+        is_due = F.unix_date("day") <= today + live_rates.MAX_DAYS_AHEAD
+        waiting = new.unionByName(release.read(HELD_BACK))
+        judged = waiting.withColumn(OUTCOME, F.when(is_due, "due").otherwise("early"))
+        staged = store.stage_by_outcome(OBSERVATIONS, judged, ["due", "early"], sort_by=["day"])
+
+    due = staged.table("due").read(spark)
+    learned = live_rates.learn(due, MODEL.rows_for(release, due).drop("version"))
+    draft = (
+        MODEL.upsert(release, learned.withColumn("version", F.lit(release.number)))
+        .with_appended({OBSERVATIONS: staged.table("due")})
+        .with_tables({HELD_BACK: staged.table("early"), _CALENDAR: calendar})
+    )
+    if DECISIONS in release.tables and today == _today(release.read(_CALENDAR)):
+        return draft
+    return draft.with_tables({DECISIONS: store.stage(DECISIONS, current_decisions(draft))})
 
 
 def learn_from_history(store: Store) -> None:
     """Give a store that has no model yet its first one, from its demand, orders and shipments."""
     release = store.current()
-    if MODEL in release.tables:
+    if MODEL.name in release.tables:
         return
     orders = release.read("purchase_order")
-    promises = orders.select("po_id", "vendor_id", "promised_delivery_date")
-    deliveries = lookup(release.read("shipment"), promises, {"order_id": "po_id"})
+    promises = orders.select("po_id", "vendor_id", "po_date", "promised_delivery_date")
+    parcels = copy_column(release.read("shipment"), "order_id", "po_id")
     history = union_all(
         conform(rows, live_rates.LEARNED_FROM, {ROW_SEQ: 0})
-        for rows in (release.read("demand"), orders, deliveries)
+        for rows in (release.read("demand"), orders, lookup(parcels, promises, ["po_id"]))
     )
-    _absorb(release, live_rates.observations(live_rates.reported_facts(history))).publish()
+    observations = live_rates.observations(live_rates.reported_facts(history))
+    blank = {
+        MODEL.name: MODEL.empty,
+        HELD_BACK: StoredTable(dict(observations.dtypes)),
+        _CALENDAR: StoredTable({"day": "int", "count": "bigint"}),
+    }
+    _absorb(release.with_tables(blank), observations).publish()
 
 
 def _update(facts: DataFrame, release: Release) -> Release:
     days = DaySpans.of(facts, "day")
     if days is None:
         return release
-    seen = release.read(OBSERVATIONS).where(days.covers("day"))
+    seen = release.read(OBSERVATIONS).unionByName(release.read(HELD_BACK)).where(days.covers("day"))
     unseen = lookup(live_rates.observations(facts), seen, live_rates.OBSERVATION, "left_anti")
     return _absorb(release, unseen)
 

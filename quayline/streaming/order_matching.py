@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -33,9 +33,15 @@ _TABLES = {
 
 
 def _matches(orders: DataFrame, events: DataFrame, max_days: int) -> DataFrame:
-    dated = orders.select("po_id", F.col("day").alias("po_date"))
+    """An order is listed in the one or two periods that it spans, and meets only their events."""
+
+    def period(days_later: int) -> Column:
+        return F.floor((F.unix_date("day") + days_later) / (max_days + 1))
+
+    periods = F.explode(F.sequence(period(0), period(max_days))).alias("period")
+    dated = orders.select("po_id", F.col("day").alias("po_date"), periods)
     return (
-        lookup(events, dated, ["po_id"], "inner")
+        lookup(events.withColumn("period", period(0)), dated, ["po_id", "period"], "inner")
         .withColumn("days_since_order", calendar_days("po_date", "day"))
         .where(F.col("days_since_order").between(0, max_days))
         .select(*_TABLES[MATCHES])

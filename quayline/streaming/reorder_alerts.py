@@ -9,7 +9,6 @@ from pyspark.sql.streaming import StreamingQuery
 from quayline.analytics.inventory import PAIR, plausible_readings, stock_position
 from quayline.concurrency import side_by_side
 from quayline.operators.dedup import keep_last
-from quayline.operators.joins import lookup
 from quayline.operators.ordering import BLOCK, accumulate_earlier, running_max, with_blocks
 from quayline.schema.feeds import ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
@@ -37,8 +36,7 @@ def _alert(batch: DataFrame, release: Release) -> Release:
     record holders by date and position, and the one in force is a running maximum. That can be
     taken in parallel even if one pair fills the batch.
     """
-    pairs = batch.select(*PAIR).distinct()
-    remembered = lookup(release.read(_NEWEST.name), pairs, PAIR, "left_semi")
+    remembered = _NEWEST.rows_for(release, batch)
     readings = remembered.withColumns({BLOCK: F.lit(-1), "is_new": F.lit(False)}).unionByName(
         with_blocks(batch, F.col(ROW_SEQ)).withColumn("is_new", F.lit(True))
     )
@@ -59,5 +57,5 @@ def _alert(batch: DataFrame, release: Release) -> Release:
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
     """Append to ``reorder_alerts`` as stock falls; batches come in ``row_seq`` order."""
     readings = plausible_readings(feed, *_QUANTITIES).withColumn("stock_position", stock_position())
-    tables = {ALERTS: _READING, _NEWEST.name: _READING}
+    tables = {ALERTS: _READING, _NEWEST.name: _NEWEST.empty.columns}
     return start_job("reorder_alerts", readings.select(*_READING), store, tables, _alert, interval)

@@ -16,25 +16,36 @@ from quayline.streaming.state import merge_small_folders
 # Stages a batch's changes and returns the draft release that includes them.
 BatchStep = Callable[[DataFrame, Release], Release]
 
+BATCH_BYTES = 64 << 30
 
-def file_stream(spark: SparkSession) -> DataStreamReader:
-    """A reader of landing files that, unlike Spark's default, skips none for being a week old."""
-    return spark.readStream.option("maxFileAge", "36500d")
 
+def file_stream(spark: SparkSession, batch_bytes: int | None = BATCH_BYTES) -> DataStreamReader:
+    """A reader of landing files that, unlike Spark's default, skips none for being a week old.
 
-def _parquet_stream(spark: SparkSession, folder: str, columns: ColumnTypes) -> DataFrame:
-    reader = file_stream(spark).schema(ddl({ROW_SEQ: "bigint", **columns}))
+    A batch takes the oldest files, up to ``batch_bytes`` but at least one. With ``None`` it takes
+    all that have landed, for a sender who bounds the deliveries.
+    """
+    limit = {} if batch_bytes is None else {"maxBytesPerTrigger": batch_bytes}
+    return spark.readStream.options(maxFileAge="36500d", **limit)
+
+
+def _parquet_stream(reader: DataStreamReader, folder: str, columns: ColumnTypes) -> DataFrame:
+    reader = reader.schema(ddl({ROW_SEQ: "bigint", **columns}))
     return nan_to_null(reader.parquet(folder, recursiveFileLookup=True))
 
 
-def feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def feed_stream(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The feed rows of the Parquet files that land in a folder."""
-    return _parquet_stream(spark, folder, FEED_COLUMNS)
+    return _parquet_stream(file_stream(spark, batch_bytes), folder, FEED_COLUMNS)
 
 
-def register_stream(spark: SparkSession, folder: str) -> DataFrame:
+def register_stream(
+    spark: SparkSession, folder: str, batch_bytes: int | None = BATCH_BYTES
+) -> DataFrame:
     """The order register rows of the Parquet files that land in a folder."""
-    return _parquet_stream(spark, folder, REGISTER_COLUMNS)
+    return _parquet_stream(file_stream(spark, batch_bytes), folder, REGISTER_COLUMNS)
 
 
 def start_job(
@@ -44,7 +55,6 @@ def start_job(
     tables: Mapping[str, ColumnTypes],
     step: BatchStep,
     interval: str | None = None,
-    output_mode: str = "append",
 ) -> StreamingQuery:
     """Create the job's ``tables`` if they are absent, and apply ``step`` to every batch.
 
@@ -65,14 +75,10 @@ def start_job(
                 if stored != current.tables.get(table):
                     draft = merge_small_folders(draft, table)
             draft.with_progress(name, batch_id).publish()
-        else:
-            # Spark commits the state of an aggregation only when the batch is computed.
-            batch.write.format("noop").mode("append").save()
 
     trigger = {"availableNow": True} if interval is None else {"processingTime": interval}
     return (
         stream.writeStream.foreachBatch(apply)
-        .outputMode(output_mode)
         .option("checkpointLocation", f"{store.root}/checkpoints/{name}")
         .trigger(**trigger)
         .start()

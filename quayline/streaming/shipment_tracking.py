@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -10,7 +12,6 @@ from quayline.operators.shaping import drop_nulls, fill_nulls, project
 from quayline.schema.feeds import DEFAULT_STATUS, ROW_SEQ, feed_columns
 from quayline.sources.store import Release, Store
 from quayline.streaming.runner import start_job
-from quayline.streaming.state import UpsertTable
 
 # Taken together from a shipment's latest event.
 LATEST_VALUES = (
@@ -22,42 +23,46 @@ LATEST_VALUES = (
 )
 FEED_INPUT = (ROW_SEQ, "shipment_id", "event_timestamp", *LATEST_VALUES)
 
-TRACKING = UpsertTable(
-    name="_shipment_tracking",
-    columns={
-        **feed_columns("shipment_id", *LATEST_VALUES),
-        "first_event": "timestamp_ntz",
-        "last_event": "timestamp_ntz",
-        "ever_delayed": "boolean",
-        "version": "bigint",
-    },
-    key=["shipment_id"],
-    order=["version"],
-)
+TRACKING = "shipment_tracking"
+
+_COLUMNS = {
+    **feed_columns("shipment_id", *LATEST_VALUES),
+    "first_event": "timestamp_ntz",
+    "last_event": "timestamp_ntz",
+    "ever_delayed": "boolean",
+    ROW_SEQ: "bigint",
+}
+
+# Minima and maxima, which neither the order of events nor their repetition can change.
+_TOTALS = {
+    **{name: f"max_by({name}, (last_event, {ROW_SEQ}))" for name in (*LATEST_VALUES, ROW_SEQ)},
+    "first_event": "min(first_event)",
+    "last_event": "max(last_event)",
+    "ever_delayed": "max(ever_delayed)",
+}
 
 
-def _upsert(changed: DataFrame, release: Release) -> Release:
-    version = F.lit(release.number).cast("bigint").alias("version")
-    return TRACKING.upsert(release, changed.select("*", "latest.*", version))
+def _upsert(events: DataFrame, release: Release) -> Release:
+    totals = (F.expr(total).alias(name) for name, total in _TOTALS.items())
+    changes = events.groupBy("shipment_id").agg(*totals).select(*_COLUMNS)
+    staged = release.store.stage(TRACKING, changes)
+    return release.with_appended({TRACKING: replace(staged, totals=_TOTALS)})
 
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:
-    """Aggregate the events per shipment, and upsert the shipments that each batch touches.
+    """Keep ``shipment_tracking`` current, which has one row per shipment.
 
-    The state is one small row per shipment. Its aggregates are minima and maxima, which neither
-    the order of events nor their repetition can change.
+    A batch only appends its own totals per shipment, and reads nothing that came before. The store
+    combines them with the earlier ones, so Spark holds no state.
     """
     events = drop_nulls(project(feed, FEED_INPUT), ["shipment_id", "event_timestamp"])
     events, time = fill_nulls(events, "status", DEFAULT_STATUS), F.col("event_timestamp")
-    shipments = events.groupBy("shipment_id").agg(
-        F.max(F.struct(time.alias("last_event"), ROW_SEQ, *LATEST_VALUES)).alias("latest"),
-        F.min(time).alias("first_event"),
-        F.bool_or(F.col("status") == "delayed").alias("ever_delayed"),
+    events = events.withColumns(
+        {"first_event": time, "last_event": time, "ever_delayed": F.col("status") == "delayed"}
     )
-    tables = {TRACKING.name: TRACKING.columns}
-    return start_job("shipment_tracking", shipments, store, tables, _upsert, interval, "update")
+    return start_job(TRACKING, events, store, {TRACKING: _COLUMNS}, _upsert, interval)
 
 
 def current_status(release: Release) -> DataFrame:
-    """The tracking table: one row per shipment."""
-    return TRACKING.read(release).drop("version")
+    """The tracking table, without the position of each shipment's latest event."""
+    return release.read(TRACKING).drop(ROW_SEQ)

@@ -1,24 +1,29 @@
 """What streaming jobs remember, kept in store tables.
 
 These jobs may drop no row for being late, so no watermark could ever clear Spark's own state
-store. Tables grow on cheap storage instead, and a batch reads only the days that it touches.
+store. Tables grow on cheap storage instead, and a batch reads only the days or keys it touches.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from quayline.frames import ColumnTypes
-from quayline.operators.dedup import keep_last
+from quayline.operators.joins import lookup
 from quayline.sources.store import Release, StoredTable
 
 # How many folders of one generation are merged into one of the next.
 FOLDERS_PER_MERGE = 16
 
+# The files of an upsert table are sorted by this hash of its key, which has so many values.
+BUCKET = "key_bucket"
+BUCKETS = 256
+
 
 def _generation(folder: str) -> int:
     merged = re.search(r"\.merged(\d+)-\w+$", folder)
@@ -38,9 +43,10 @@ def merge_small_folders(release: Release, name: str, count: int = FOLDERS_PER_ME
         generations = set(map(_generation, newest))
         if len(newest) < count or len(generations) > 1:
             return release
-        rows = StoredTable(table.columns, newest).read(store.spark).hint("rebalance")
+        rows = replace(table, folders=newest).read(store.spark).hint("rebalance")
+        rows = rows.sortWithinPartitions(BUCKET) if BUCKET in table.columns else rows
         merged = store.stage(f"{name}.merged{generations.pop() + 1}", rows)
-        release = release.with_tables({name: StoredTable(table.columns, [*older, *merged.folders])})
+        release = release.with_tables({name: replace(table, folders=[*older, *merged.folders])})
 
 
 @dataclass(frozen=True)
@@ -48,24 +54,36 @@ class UpsertTable:
     """A table with one current row per ``key``: the last one by ``order``.
 
     An upsert appends only the changed rows, so it costs as much as the batch, not the table.
-    After ``max_folders`` upserts the outdated rows are folded away.
+    Readers see only current rows, and outdated ones go when their folders are merged.
     """
 
     name: str
     columns: ColumnTypes
     key: Sequence[str]
     order: Sequence[str]
-    max_folders: int = FOLDERS_PER_MERGE - 1
+
+    @property
+    def empty(self) -> StoredTable:
+        """The table before its first upsert."""
+        values = (name for name in self.columns if name not in self.key)
+        latest = {name: f"max_by({name}, struct({', '.join(self.order)}))" for name in values}
+        return StoredTable({**self.columns, BUCKET: "int"}, totals=latest)
+
+    def _bucket(self) -> Column:
+        return F.pmod(F.hash(*self.key), F.lit(BUCKETS)).alias(BUCKET)
 
     def read(self, release: Release) -> DataFrame:
         """The current row of every key."""
-        return keep_last(release.read(self.name), self.key, self.order)
+        return release.read(self.name).drop(BUCKET)
+
+    def rows_for(self, release: Release, batch: DataFrame) -> DataFrame:
+        """The current rows of the keys in a batch. Parquet skips the pages of other buckets."""
+        buckets = batch.agg(F.collect_set(self._bucket())).first()[0]
+        candidates = release.read(self.name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
+        return lookup(candidates, batch.select(*self.key).distinct(), self.key, "left_semi")
 
     def upsert(self, release: Release, rows: DataFrame) -> Release:
         """Stage the rows and return the draft release in which they count."""
-        store = release.store
-        changes = store.stage(self.name, rows.select(*self.columns))
-        draft = release.with_appended({self.name: changes})
-        if len(draft.tables[self.name].folders) <= self.max_folders:
-            return draft
-        return draft.with_tables({self.name: store.stage(self.name, self.read(draft))})
+        bucketed = rows.select(*self.columns, self._bucket()).sortWithinPartitions(BUCKET)
+        changes = replace(release.store.stage(self.name, bucketed), totals=self.empty.totals)
+        return release.with_appended({self.name: changes})

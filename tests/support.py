@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayline.frames import ColumnTypes, ddl
 from quayline.schema.feeds import FEED_COLUMNS, REGISTER_COLUMNS, ROW_SEQ
+from quayline.schema.tables import TABLES
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -70,6 +71,12 @@ def register_of(spark: SparkSession, *records: dict) -> DataFrame:
     return numbered(spark, REGISTER_COLUMNS, *records)
 
 
+def table_of(spark: SparkSession, table: str, given: str, *rows: Sequence[object]) -> DataFrame:
+    """A store table from values for the ``given`` columns, parted by spaces; the rest is null."""
+    records = (dict(zip(given.split(), row)) for row in rows)
+    return numbered(spark, TABLES[table].columns, *records).drop(ROW_SEQ)
+
+
 def tuples(rows: DataFrame, *columns: str) -> list[tuple]:
     """The rows, or some columns of them, in the frame's own order."""
     return [tuple(row) for row in (rows.select(*columns) if columns else rows).collect()]

@@ -78,7 +78,7 @@ def test_appending_a_file_twice_adds_its_rows_once(spark, tmp_path, capsys):
 def test_an_export_can_keep_the_order_of_its_source(spark, data_dirs, sources, tmp_path):
     options = ["--out", tmp_path, "--in-source-order"]
     assert quayline("export", "vendor_order_data", *sources, *options) == 0
-    written = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("vendor_order_data/*/*.csv"))))
+    written = pd.concat(map(pd.read_csv, sorted(tmp_path.glob("vendor_order_data/*.csv"))))
     expected = ask_duckdb(data_dirs["small"], extracts_sql.VENDOR_ORDER_ENRICHMENT).to_pandas()
     assert list(written.po_id.fillna("")) == list(expected.sort_values("row_seq").po_id.fillna(""))
 

@@ -3,6 +3,8 @@
 The files here are made up for the tests, and some are damaged on purpose.
 """
 
+import csv
+import gzip
 from datetime import date, datetime
 
 import pytest
@@ -11,6 +13,7 @@ from hypothesis import strategies as st
 from pyspark.errors import PySparkException
 
 from quayline.plans import ingest
+from quayline.plans.standardize import standardize
 from quayline.sources import raw_files
 from quayline.sources.csv_files import read_csv
 from quayline.sources.csv_tables import CsvFolder, UnfinishedTable
@@ -45,27 +48,39 @@ def test_order_is_recovered_across_many_files(tuned, tmp_path):
     session = tuned({"spark.sql.adaptive.coalescePartitions.enabled": False})
     folder = CsvFolder(session, str(tmp_path))
     folder.overwrite("numbers", session.range(500).selectExpr("-id AS seq", "id"), ["seq"])
-    assert len(list(tmp_path.glob("numbers/*/*.csv"))) > 1
+    assert len(list(tmp_path.glob("numbers/*.csv"))) > 1
     ids = [number for (number,) in tuples(folder.read("numbers").orderBy("row_seq"), "id")]
     assert ids == list(reversed(range(500)))
 
 
 def test_a_stopped_write_is_never_read_and_a_rerun_replaces_the_table(spark, tmp_path):
-    def leave_unfinished(edition):
-        (tmp_path / "ids" / edition).mkdir(parents=True)
-        (tmp_path / "ids" / edition / "part-00000-x.csv").write_text("id\nhalf\n")
+    def stop_a_write():
+        failing = spark.range(8).selectExpr("if(id < 7, 'half', raise_error('stopped')) AS id")
+        with pytest.raises(PySparkException, match="stopped"):
+            folder.overwrite("ids", failing)
+
+    def any_reader_sees():
+        path = str(tmp_path / "ids")
+        return tuples(spark.read.csv(path, header=True, recursiveFileLookup=True))
 
     folder = CsvFolder(spark, str(tmp_path))
     assert folder.read_optional("ids") is None
-    leave_unfinished("edition-000001")
+    stop_a_write()
     with pytest.raises(UnfinishedTable):
         folder.read_optional("ids")
 
     folder.overwrite("ids", frame(spark, "id string", [("old",)]))
-    leave_unfinished("edition-000003")
-    assert tuples(folder.read("ids"), "id") == [("old",)]
+    stop_a_write()
+    assert tuples(folder.read("ids"), "id") == any_reader_sees() == [("old",)]
     folder.overwrite("ids", frame(spark, "id string", [("new",)]))
-    assert tuples(folder.read("ids"), "id") == [("new",)]
+    assert tuples(folder.read("ids"), "id") == any_reader_sees() == [("new",)]
+    assert any("old" in part.read_text() for part in tmp_path.glob("_editions/ids/*/*.csv"))
+
+
+def test_a_folder_from_elsewhere_is_never_replaced(spark, tmp_path):
+    (tmp_path / "ids").mkdir()
+    with pytest.raises(FileExistsError):
+        CsvFolder(spark, str(tmp_path)).overwrite("ids", spark.range(1))
 
 
 class TestFilesFromOtherTools:
@@ -76,23 +91,60 @@ class TestFilesFromOtherTools:
         return str(tmp_path / "sheet.csv")
 
     def test_types_are_inferred_from_all_values(self, spark, path):
-        rows = read_csv(spark, path, parse_dates=["sent"]).drop("row_seq")
+        rows = read_csv(spark, path, parse_dates=["sent"]).orderBy("row_seq").drop("row_seq")
         kinds = ["bigint", "double", "string", "timestamp_ntz"]
         assert rows.dtypes == list(zip(["No.", "gaps", "note", "sent"], kinds))
         first = (1, 7.0, 'a "b",\nc', datetime(2021, 1, 2, 10, 30))
         assert tuples(rows) == [first, (2, None, None, None)]
 
     def test_declared_types_apply_by_name_and_a_misfit_fails(self, spark, path):
-        assert tuples(read_csv(spark, path, {"gaps": "bigint"}), "gaps") == [(7,), (None,)]
+        rows = read_csv(spark, path, {"gaps": "bigint"}).orderBy("row_seq")
+        assert tuples(rows, "gaps") == [(7,), (None,)]
         with pytest.raises(PySparkException, match="Unreadable value in note"):
             read_csv(spark, path, {"note": "double"}).collect()
 
     def test_a_split_file_is_numbered_in_file_order(self, tuned, tmp_path):
         path = tmp_path / "feed.csv"
         path.write_text("line\n" + "".join(f"{number}\n" for number in range(1, 400)))
-        rows = read_source(tuned(TINY_SPLITS), str(path), {"line": "bigint"}, multiline=False)
+        rows = read_source(tuned(TINY_SPLITS), str(path), {"line": "bigint"})
         assert_rows(rows, [(number, number) for number in range(1, 400)])
 
+    @pytest.mark.parametrize("line_end", ["\n", "\r\n"])
+    def test_a_file_with_quoted_line_breaks_is_split_too(self, tuned, tmp_path, line_end):
+        notes = [*filter(None, ODD_TEXT), '"\n"', "a\n\n\nb", "c\r\nd\re", 'x,"y"\n' * 90] * 3
+        with open(tmp_path / "notes", "w", newline="") as file:
+            writer = csv.writer(file, lineterminator=line_end, quoting=csv.QUOTE_NONNUMERIC)
+            writer.writerows([("line", "note"), *enumerate(notes, start=1)])
+        rows = read_csv(tuned(TINY_SPLITS), file.name, {"line": "bigint"}, missing_tokens=[""])
+        assert rows.select("row_seq.split").distinct().count() > 3
+        assert tuples(rows.orderBy("row_seq"), "line", "note") == list(enumerate(notes, start=1))
+
+    def test_stray_quotes_join_no_lines(self, spark, tmp_path):
+        (tmp_path / "pipes").write_text('size,note\n5" pipe,a\nplain,"b\nc"\n7",d\n')
+        rows = read_csv(spark, str(tmp_path / "pipes"), {}).drop("row_seq")
+        assert tuples(rows) == [('5" pipe', "a"), ("plain", "b\nc"), ('7"', "d")]
+
+    def test_a_folder_is_read_in_path_order_with_its_date_pattern(self, spark, tmp_path):
+        names = ["a b/feed.csv.gz", "a!/feed.csv.gz", "a/feed.csv.gz", "b/a.gz", "c.gz"]
+        for number, name in enumerate(names, start=1):
+            (tmp_path / name).parent.mkdir(exist_ok=True)
+            text = "day,time\n" + f"0{number}/03/2021,14/03/2021 02:30:00\n" * number
+            (tmp_path / name).write_bytes(gzip.compress(text.encode()))
+        types = {"day": "date", "time": "timestamp_ntz"}
+        days = [date(2021, 3, number) for number in range(1, 6) for _ in range(number)]
+        assert_rows(
+            read_source(spark, str(tmp_path), types, "dd/MM/yyyy"),
+            [(*row, datetime(2021, 3, 14, 2, 30)) for row in enumerate(days, start=1)],
+        )
+
+    @pytest.mark.parametrize("misfit", ["31/02/2021", "2021-02-01"])
+    def test_a_date_that_misfits_its_pattern_stops_standardizing(self, spark, tmp_path, misfit):
+        (tmp_path / "sent").write_text(f"day\n01/02/2021\n{misfit}\n")
+        target = CsvFolder(spark, str(tmp_path))
+        with pytest.raises(PySparkException, match=misfit):
+            standardize(str(tmp_path / "sent"), {"day": "date"}, "dd/MM/yyyy", target, "days")
+        assert target.read_optional("days") is None
+
 
 def test_landed_files_keep_their_header_and_line_numbers_across_splits(tuned, tmp_path):
     lines = ["units_sold,sku_id", *(f"{number},ART-1" for number in range(2, 150))]

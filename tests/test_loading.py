@@ -12,7 +12,7 @@ from quayline.plans.deletion import delete_rows
 from quayline.plans.inspection import row_counts
 from quayline.plans.loading import LoadOptions
 from quayline.plans.staging import quarantine_name
-from quayline.queries import loads_sql, upkeep
+from quayline.queries import extracts_sql, loads_sql, upkeep
 from quayline.schema.tables import DEMAND, PRODUCT, TABLES
 from quayline.sources.csv_tables import CsvFolder
 from quayline.sources.store import Store
@@ -196,6 +196,44 @@ def test_a_check_records_a_count_for_every_rule(run):
     assert (len(counts), sum(counts)) == (22, len(run.rows))
 
 
+@runs_of("check_required_values", "check_primary_keys", "check_foreign_keys", data=["small"])
+def test_a_check_writes_every_order_row_that_it_counts(spark, run):
+    (folder,) = run.out_dir.glob("findings-*/purchase_order")
+    counted = json.loads((folder / checks.COUNTS_FILE).read_text())["violations"]
+    written = spark.read.parquet(str(folder))
+    faults = [rule for (rules,) in tuples(written, "broken_rules") for rule in rules.split(",")]
+    assert faults and {rule: faults.count(rule) for rule in counted} == counted
+    assert extracts.STANDS_FOR not in written.columns
+
+
+@runs_of("rebuild_store", "load_all", "load_purchase_order", data=["awkward"])
+def test_every_job_writes_the_whole_order_extract(spark, run):
+    written = CsvFolder(spark, f"{run.out_dir}/extracts").read("purchase_order_data")
+    expected = ask_duckdb(run.data_dir, extracts_sql.EXTRACT_PURCHASE_ORDERS)
+    unnumbered = expected.drop_columns(["row_seq", "feed_seq"])
+    assert_same_table(written.drop("row_seq").toArrow(), unnumbered)
+
+
+def test_a_missing_file_is_skipped_and_duplicates_are_shown_whole(loaded, tmp_path, caplog):
+    before = loaded.current().number
+    assert not loading.load_csv(loaded, "demand", str(tmp_path / "sales.csv")).published
+    assert "Skipped demand" in caplog.text and loaded.current().number == before
+    deliver(tmp_path, sales="date,sku_id,units_sold\n2021-01-02,A,1\n2021-01-02,A,2\n")
+    report = loading.load_csv(loaded, "demand", str(tmp_path / "sales.csv"))
+    assert report.duplicates == {"demand": [{"date": "2021-01-02", "sku_id": "A", "units_sold": 2}]}
+    assert "'units_sold': 2" in caplog.text
+
+
+def test_a_resumed_load_stages_changed_extracts_again(spark, store, tmp_path):
+    deliver(tmp_path, **DELIVERY)
+    stopping = LoadOptions(load_id="week", may_finish=lambda table: table != "demand")
+    with pytest.raises(loading.LoadStopped):
+        loading.load_store(spark, str(tmp_path), store.root, stopping)
+    deliver(tmp_path, products_data=DELIVERY["products_data"] + "toys,C\n")
+    report = loading.load_store(spark, str(tmp_path), store.root, LoadOptions(load_id="week"))
+    assert report.after.read("product").count() == 3
+
+
 class TestExports:
     @runs_of("vendor_order_enrichment", data=["awkward"])
     def test_the_written_orders_equal_the_returned_ones(self, spark, run):

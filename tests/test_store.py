@@ -1,11 +1,13 @@
 """Releases are all or nothing, and a store can be looked into whatever state it is in."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from quayline.operators.shaping import ColumnMismatch
 from quayline.plans import incremental, inspection
+from quayline.queries import upkeep
 from quayline.schema.tables import PRODUCT
-from quayline.sources.store import PublishConflict, StoredTable
+from quayline.sources.store import PublishConflict, Store, StoredTable
 from quayline.workspace import output_folder
 from tests.support import assert_rows, frame, tuples
 
@@ -72,3 +74,29 @@ def test_scratch_output_goes_to_the_shared_folder_of_the_session(spark):
     shared = spark.conf.get("spark.checkpoint.dir")
     assert output_folder(spark).startswith(f"{shared}/")
     assert output_folder(spark) != output_folder(spark)
+
+
+def test_sql_sees_only_its_own_store_and_spares_the_callers_views(tuned, tmp_path):
+    spark = tuned({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    full, bare = (Store(spark, str(tmp_path / name)) for name in ("full", "bare"))
+    full.replace_table("things", ids(spark, "stored"))
+    ids(spark, "own").createTempView("things")
+    answer = full.current().sql("SELECT id, current_timezone() FROM things")
+    assert tuples(answer) == [("stored", "Asia/Tokyo")]
+    assert tuples(spark.table("things")) == [("own",)]
+    with pytest.raises(AnalysisException, match="TABLE_OR_VIEW_NOT_FOUND"):
+        bare.current().sql("SELECT * FROM things")
+
+
+def test_inspection_reports_the_files_that_are_really_there(spark, tmp_path):
+    ids(spark, "stray").write.parquet(str(tmp_path / "stored_extra.parquet"))
+    ids(spark, "A").toDF("sku_id").write.parquet(str(tmp_path / "stored_product.parquet"))
+    (tmp_path / "stored_vendor.parquet").write_text("damaged on purpose for the test")
+    assert_rows(
+        upkeep.store_inspection(spark, str(tmp_path)),
+        [
+            ("extra", 1, "stray", None, 1, "extra (id string)"),
+            ("product", 1, "A", None, 1, "product (sku_id string)"),
+            ("vendor", 0, None, None, None, "vendor ()"),
+        ],
+    )

@@ -1,23 +1,32 @@
 """Streams survive crashes, and their results do not depend on how the rows were batched."""
 
 import os
+from contextlib import contextmanager
+from datetime import date, timedelta
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from quayline.learning import live_rates
+from quayline.queries import streams_sql
+from quayline.schema.tables import TABLES
+from quayline.sources.inputs import Inputs
 from quayline.sources.store import Release, Store
 from quayline.streaming import (
     carrier_delays,
     csv_ingest,
+    demand_load,
     feed_validation,
     feedback,
     order_matching,
+    reorder_alerts,
     shipment_tracking,
 )
+from quayline.streaming.backfill import Inbox, backfill
 from quayline.streaming.runner import feed_stream, register_stream
 from quayline.streaming.state import UpsertTable, merge_small_folders
 from tests.support import (
+    ask_duckdb,
     assert_rows,
     assert_same_table,
     day,
@@ -26,6 +35,7 @@ from tests.support import (
     noon,
     register_of,
     runs_of,
+    table_of,
     tuples,
 )
 
@@ -40,16 +50,9 @@ def land(rows, folder):
     return str(folder)
 
 
-@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
-@pytest.mark.parametrize(
-    ("job", "table"),
-    [
-        (feed_validation, feed_validation.QUARANTINE),
-        (shipment_tracking, shipment_tracking.TRACKING.name),
-    ],
-    ids=["stateless", "stateful"],
-)
-def test_a_crashed_batch_takes_effect_once(spark, store, tmp_path, job, table, published):
+@contextmanager
+def crashing(store, published):
+    """Fail the next batch of a store's stream, just before or after it is published."""
     publish = Release.publish
 
     def crash(draft, **report):
@@ -59,14 +62,63 @@ def test_a_crashed_batch_takes_effect_once(spark, store, tmp_path, job, table, p
             publish(draft, **report)
         raise OSError("a crash made up for the test")
 
-    feed = feed_stream(spark, land(feed_of(spark, event(1)), tmp_path / "feed"))
     with pytest.MonkeyPatch.context() as patch, pytest.raises(StreamingQueryException):
         patch.setattr(Release, "publish", crash)
+        yield
+
+
+@pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
+@pytest.mark.parametrize(
+    ("job", "table"),
+    [
+        (feed_validation, feed_validation.QUARANTINE),
+        (shipment_tracking, shipment_tracking.TRACKING),
+    ],
+    ids=["stateless", "stateful"],
+)
+def test_a_crashed_batch_takes_effect_once(spark, store, tmp_path, job, table, published):
+    feed = feed_stream(spark, land(feed_of(spark, event(1)), tmp_path / "feed"))
+    with crashing(store, published):
         job.start(feed, store).awaitTermination()
     job.start(feed, store).awaitTermination()
     assert tuples(store.current().read(table), "shipment_id") == [("S",)]
 
 
+@pytest.mark.parametrize("deliveries", [1, 7])
+@pytest.mark.parametrize(
+    ("job", "table", "statement"),
+    [
+        (demand_load, demand_load.TABLE, streams_sql.STREAM_DEMAND_LOAD),
+        (reorder_alerts, reorder_alerts.ALERTS, streams_sql.STREAM_REORDER_ALERTS),
+    ],
+    ids=["demand", "alerts"],
+)
+def test_batching_and_a_crash_change_nothing(
+    spark, data_dirs, tmp_path, job, table, statement, deliveries
+):
+    inputs = Inputs(spark, data_dirs["small"])
+    store = inputs.copy_store(str(tmp_path / "store"), "product")
+    inbox = Inbox.of_rows(inputs.feed().select(*job.FEED_INPUT), str(tmp_path / "in"), deliveries)
+    feed = feed_stream(spark, inbox.path)
+    with crashing(store, published=deliveries > 1):
+        backfill(lambda: job.start(feed, store), inbox)
+    backfill(lambda: job.start(feed, store), inbox)
+    expected = ask_duckdb(data_dirs["small"], statement)
+    assert list(store.current().progress.values()) == [deliveries - 1]
+    assert_same_table(store.current().read(table).select(expected.column_names).toArrow(), expected)
+
+
+def test_small_batches_give_sql_one_row_per_shipment(spark, store, tmp_path):
+    for number, status in ((3, "delivered"), (1, None), (2, "delayed")):
+        folder = land(feed_of(spark, event(number, status)), tmp_path / "feed")
+    shipment_tracking.start(feed_stream(spark, folder, batch_bytes=1), store).awaitTermination()
+    release, asked = store.current(), "status, first_event, last_event, ever_delayed"
+    assert release.progress == {"shipment_tracking": 2}
+    assert release.table_names() == ["shipment_tracking"]
+    tracked = release.sql(f"SELECT {asked} FROM shipment_tracking")
+    assert tuples(tracked) == [("delivered", noon(1), noon(3), True)]
+
+
 def test_a_late_event_changes_only_its_own_windows(spark, store, tmp_path):
     folder = land(feed_of(spark, event(10)), tmp_path / "feed")
     query = carrier_delays.start(feed_stream(spark, folder), store, "0 seconds", window_days=2)
@@ -103,12 +155,14 @@ def test_a_file_that_lands_long_after_it_was_written_is_ingested(store, tmp_path
 
 
 def test_an_upsert_table_folds_outdated_rows_away(spark, store):
-    table = UpsertTable("_t", {"id": "string", "age": "bigint"}, ["id"], ["age"], max_folders=2)
+    table = UpsertTable("_t", {"id": "string", "age": "bigint"}, ["id"], ["age"])
     release = store.current()
     for rows in ([("a", 1), ("b", 1)], [("a", 3)], [("a", 2)]):
         release = table.upsert(release, frame(spark, "id string, age bigint", rows))
-    assert len(release.tables["_t"].folders) == 1
-    assert_rows(release.read("_t"), [("a", 3), ("b", 1)])
+    assert_rows(table.read(release), [("a", 3), ("b", 1)])
+    assert_rows(table.rows_for(release, frame(spark, "id string", [("a",)])), [("a", 3)])
+    (merged,) = merge_small_folders(release, "_t", count=3).tables["_t"].folders
+    assert_rows(spark.read.parquet(merged).select("id", "age"), [("a", 3), ("b", 1)])
 
 
 def test_appended_folders_are_merged_by_generation_without_losing_rows(spark, store):
@@ -121,9 +175,12 @@ def test_appended_folders_are_merged_by_generation_without_losing_rows(spark, st
     assert_rows(release.read("t"), [(number,) for number in range(5)])
 
 
+BUFFER = "warehouse_id sku_id safety_stock"
+
+
 def decisions_from(feed):
     model = live_rates.learn(live_rates.observations(live_rates.reported_facts(feed)))
-    inventory = frame(feed.sparkSession, "sku_id string, safety_stock bigint", [("A", 1)])
+    inventory = table_of(feed.sparkSession, "inventory", BUFFER, ("W", "A", 1))
     return sorted(tuples(live_rates.decide(model, inventory), "decision", "subject", "advice"))
 
 
@@ -137,11 +194,14 @@ class TestLearningLoop:
 
     @runs_of("learning_feedback_loop")
     def test_a_forecast_is_the_fading_mean_of_each_first_reading(self, run):
-        expected = run.ask("""
+        # The awkward tables end in June 2020, but for a stray date in the next year.
+        plausible = "date < '2021-01-01'" if "awkward" in run.data_dir.name else "true"
+        expected = run.ask(f"""
             WITH sales AS (
                 SELECT sku_id, date, first(units_sold ORDER BY row_seq NULLS FIRST) AS units
                 FROM (FROM stored_demand UNION ALL BY NAME FROM supply_feed)
-                WHERE units_sold >= 0 AND sku_id IS NOT NULL AND date IS NOT NULL GROUP BY ALL)
+                WHERE units_sold >= 0 AND sku_id IS NOT NULL AND date IS NOT NULL AND {plausible}
+                GROUP BY ALL)
             SELECT sku_id, sum(weight * units) / sum(weight) AS mean
             FROM (SELECT *, 0.5 ^ ((max(date) OVER (PARTITION BY sku_id) - date) / 60) AS weight
                   FROM sales)
@@ -180,3 +240,52 @@ class TestLearningLoop:
             for n in range(9)
         ]
         assert decisions_from(feed_of(spark, *failures)) == [("vendor_alert", "current", "quality")]
+
+    @pytest.mark.parametrize("orders, alerts", [(1, []), (9, [("vendor_alert", "V", "late")])])
+    def test_lateness_counts_orders_and_not_parcels(self, spark, orders, alerts):
+        order = {"vendor_id": "V", "po_date": day(1), "promised_delivery_date": day(5)}
+        parcels = [
+            {**order, "po_id": f"P{number}", "status": "delivered", "actual_delivery_date": day(n)}
+            for number in range(orders)
+            for n in range(5, 15)
+        ]
+        assert decisions_from(feed_of(spark, *parcels)) == alerts
+
+    @pytest.mark.parametrize("held, advice", [(None, "raise"), (25, "keep"), (90, "lower")])
+    def test_the_advice_follows_the_safety_stock_last_reported(self, spark, held, advice):
+        order = {"po_id": "P", "po_date": day(1), "promised_delivery_date": day(10)}
+        readings = [
+            {"date": day(1), "units_sold": 0, "safety_stock": held and 1},
+            {"date": day(2), "units_sold": 10, "safety_stock": held},
+        ]
+        rows = [{**order, **row, "sku_id": "A", "warehouse_id": "W"} for row in readings]
+        assert ("safety_buffer", "A", advice) in decisions_from(feed_of(spark, *rows))
+
+    def test_a_batch_holds_a_mistyped_year_back_and_writes_only_its_series(
+        self, spark, store, tmp_path
+    ):
+        sales = [(sku, day(1) - timedelta(age), 10) for sku in "ABC" for age in range(100)]
+        store.current().with_created(TABLES.values()).publish()
+        store.replace_table("demand", table_of(spark, "demand", "sku_id date units_sold", *sales))
+        feedback.learn_from_history(store)
+        before = store.current()
+        mistyped = {"sku_id": "A", "date": date(2031, 1, 1), "units_sold": 500}
+        rows = feed_of(spark, mistyped, {"sku_id": "D", "date": day(1), "units_sold": 7})
+        feedback.start(feed_stream(spark, land(rows, tmp_path / "feed")), store).awaitTermination()
+
+        after = store.current()
+        forecasts = dict(tuples(feedback.current_decisions(after), "subject", "value"))
+        assert forecasts == pytest.approx({"A": 10, "B": 10, "C": 10, "D": 7})
+        assert tuples(after.read(feedback.HELD_BACK), "value") == [(500,)]
+        written = spark.read.parquet(after.tables[feedback.MODEL.name].folders[-1])
+        assert tuples(written, "subject") == [("D",)]
+        assert after.tables[feedback.DECISIONS] == before.tables[feedback.DECISIONS]
+
+    def test_forecasts_beat_the_last_reading_on_later_days(self, spark, data_dirs):
+        facts = live_rates.reported_facts(Inputs(spark, data_dirs["medium"]).feed())
+        sales = live_rates.observations(facts).where("topic = 'sales'")
+        model = live_rates.learn(sales.where("day < '2021-06-01'"))
+        later = sales.where("day >= '2021-06-01'").join(model, "subject")
+        errors = "avg(abs(value - total / weight))", "avg(abs(value - latest))"
+        learned, naive = later.selectExpr(*errors).first()
+        assert learned < 0.95 * naive
