@@ -27,7 +27,8 @@ def fit_classifier(examples: DataFrame, features: FeatureSet, label: str, path:
     """
     prior = small_frame(examples.sparkSession, [(True,), (False,)], {label: "boolean"}).coalesce(1)
     known = drop_nulls(examples, [label]).unionByName(prior, allowMissingColumns=True)
-    training = features.add_to(known).select(FEATURES, F.col(label).cast("double").alias("label"))
+    vectors = features.sized_for(known).add_to(known)
+    training = vectors.select(FEATURES, F.col(label).cast("double").alias("label"))
     regression = LogisticRegression(
         family="binomial", regParam=RIDGE_PENALTY, tol=CONVERGENCE_TOLERANCE
     )
@@ -36,7 +37,8 @@ def fit_classifier(examples: DataFrame, features: FeatureSet, label: str, path:
 
 def with_probability(rows: DataFrame, features: FeatureSet, path: str, name: str) -> DataFrame:
     """Add the probability that the model saved at ``path`` gives each row."""
-    scored = LogisticRegressionModel.load(path).transform(features.add_to(rows))
+    model = LogisticRegressionModel.load(path)
+    scored = model.transform(features.of_width(model.numFeatures).add_to(rows))
     return scored.select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 

@@ -60,7 +60,7 @@ def _day_features() -> FeatureSet:
     )
 
 
-def _with_features(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
+def _with_profiles(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
     """Give each day its SKU's profile, or that of all SKUs together for a new one."""
     spark = days.sparkSession
     overall = Folder(spark, model_dir).read_json("overall_profile.json")
@@ -68,7 +68,7 @@ def _with_features(days: DataFrame, products: DataFrame, model_dir: str) -> Data
     profiles = spark.read.schema(schema).parquet(f"{model_dir}/sku_profiles")
     skus = profiles.join(products.select("sku_id", "product_type"), "sku_id", "full")
     fallbacks = {name: usual or 0.0 for name, usual in overall.items()}
-    return _day_features().add_to(lookup(days, skus, ["sku_id"]).fillna(fallbacks))
+    return lookup(days, skus, ["sku_id"]).fillna(fallbacks)
 
 
 def fit(demand: DataFrame, products: DataFrame, model_dir: str) -> None:
@@ -82,13 +82,13 @@ def fit(demand: DataFrame, products: DataFrame, model_dir: str) -> None:
     if overall["baseline_units"] is None:
         # A regression cannot be fitted to nothing. One blank day gives a model that predicts 0.
         history = history.unionByName(spark.range(1).select(), allowMissingColumns=True)
-    examples = _with_features(history, products, model_dir).select(
-        FEATURES, (_log_sales() - F.col("usual_sales")).alias("label")
-    )
+    profiled = _with_profiles(history, products, model_dir)
+    vectors = _day_features().sized_for(profiled).add_to(profiled)
+    examples = vectors.select(FEATURES, (_log_sales() - F.col("usual_sales")).alias("label"))
     # Spark ML reads the examples twice, for the fit and for its summary.
     examples.persist()
     try:
-        model = LinearRegression(solver="normal", regParam=RIDGE_PENALTY).fit(examples)
+        model = LinearRegression(solver="l-bfgs", regParam=RIDGE_PENALTY).fit(examples)
     finally:
         examples.unpersist()
     model.save(f"{model_dir}/regression")
@@ -99,7 +99,8 @@ def predict(days: DataFrame, products: DataFrame, model_dir: str) -> DataFrame:
     model = LinearRegressionModel.load(f"{model_dir}/regression")
     log_sales = F.least(F.col("usual_sales") + F.col("prediction"), F.lit(MAX_LOG_SALES))
     predicted = F.greatest(F.expm1(log_sales), F.lit(0)).alias("predicted_units")
-    scored = model.transform(_with_features(days, products, model_dir))
+    features = _day_features().of_width(model.numFeatures)
+    scored = model.transform(features.add_to(_with_profiles(days, products, model_dir)))
     return scored.select(*days.columns, "baseline_units", predicted)
 
 

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.ml.feature import FeatureHasher, VectorAssembler
 from pyspark.sql import Column, DataFrame
@@ -11,30 +12,39 @@ from pyspark.sql import functions as F
 
 FEATURES = "features"
 
-# Numbers are scaled to be near 0; the limit keeps one wild input from overflowing a prediction.
-NUMBER_LIMIT = 20
+# About one category in this many shares its slot with another, however many there are.
+SLOTS_PER_CATEGORY = 128
 
 
-def _tamed(number: Column) -> Column:
-    known = F.nanvl(F.zeroifnull(number.cast("double")), F.lit(0.0))
-    return F.greatest(F.least(known, F.lit(NUMBER_LIMIT)), F.lit(-NUMBER_LIMIT))
+def _known(number: Column) -> Column:
+    value = number.cast("double")
+    return F.when(F.abs(value) < math.inf, value).otherwise(0.0)
 
 
 @dataclass(frozen=True, eq=False)
 class FeatureSet:
     """Named numeric and categorical expressions.
 
-    Nothing here is fitted. A null number counts as 0 and categories are hashed into
-    ``category_slots`` columns, so null inputs and unseen categories need no special handling.
+    A number that is null or not finite counts as 0, and categories are hashed into
+    ``category_slots`` columns. So null inputs and unseen categories need no special handling.
     """
 
     numbers: Mapping[str, Column]
     categories: Mapping[str, Column]
-    category_slots: int = 1024
+    category_slots: int = SLOTS_PER_CATEGORY
+
+    def sized_for(self, examples: DataFrame) -> FeatureSet:
+        """With enough slots for the categories that occur in the examples."""
+        counts = examples.agg(*map(F.approx_count_distinct, self.categories.values())).first()
+        return replace(self, category_slots=SLOTS_PER_CATEGORY * max(sum(counts), 1))
+
+    def of_width(self, feature_count: int) -> FeatureSet:
+        """With the slots that a model of this many features was fitted with."""
+        return replace(self, category_slots=feature_count - len(self.numbers))
 
     def add_to(self, rows: DataFrame) -> DataFrame:
         """Add the ``features`` vector."""
-        numbers = {f"_number_{name}": _tamed(value) for name, value in self.numbers.items()}
+        numbers = {f"_number_{name}": _known(value) for name, value in self.numbers.items()}
         labels = {f"_is_{name}": value.cast("string") for name, value in self.categories.items()}
         hasher = FeatureHasher(
             inputCols=list(labels), outputCol="_hashed", numFeatures=self.category_slots
