@@ -67,6 +67,13 @@ def daily_series(demand: DataFrame) -> DataFrame:
     return days.withColumns(means).drop("total", "day_count")
 
 
+def sales_histories(demand: DataFrame) -> DataFrame:
+    """Each SKU's ``sales`` on all days of its ``daily_series``, with 0 for negative ones."""
+    day = F.struct("date", F.greatest("units_sold", F.lit(0)).alias("units"))
+    in_order = F.sort_array(F.collect_list(day))["units"]
+    return daily_series(demand).groupBy("sku_id").agg(in_order.alias("sales"))
+
+
 def seasonality(demand: DataFrame) -> DataFrame:
     """Each SKU's mean sales per weekday and per month, relative to its mean over all days."""
     days = drop_nulls(demand, ["units_sold"]).withColumns(

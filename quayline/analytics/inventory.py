@@ -33,12 +33,17 @@ def safety_stock(service_factor: float = SERVICE_FACTOR) -> Column:
     return service_factor * F.sqrt(from_demand + from_lead_time)
 
 
+def last_used_vendors(orders: DataFrame, vendors: DataFrame) -> DataFrame:
+    """The vendor of each SKU's latest order, ties going to the lowest id, with its lead time."""
+    latest_first = F.struct(-F.unix_date("po_date"), "vendor_id")
+    last_used = orders.groupBy("sku_id").agg(F.min(latest_first)["vendor_id"].alias("vendor_id"))
+    return lookup(last_used, vendors.select("vendor_id", "lead_time_days"), ["vendor_id"])
+
+
 def reorder_alerts(inventory: DataFrame, orders: DataFrame, vendors: DataFrame) -> DataFrame:
     """Stock positions at or below their reorder point, with the vendor last used for the SKU."""
     shortfall = F.col("reorder_point") - stock_position()
-    latest_first = F.struct(-F.unix_date("po_date"), "vendor_id")
-    last_used = orders.groupBy("sku_id").agg(F.min(latest_first)["vendor_id"].alias("vendor_id"))
-    suppliers = lookup(last_used, vendors.select("vendor_id", "lead_time_days"), ["vendor_id"])
+    suppliers = last_used_vendors(orders, vendors)
     return lookup(inventory.where(shortfall >= 0), suppliers, ["sku_id"]).select(
         *PAIR,
         stock_position().alias("stock_position"),

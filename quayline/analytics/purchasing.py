@@ -1,4 +1,7 @@
-"""How well the size and rhythm of purchase orders fit demand."""
+"""How well the size and rhythm of purchase orders fit demand.
+
+As in the daily demand series, a day without a row sold nothing.
+"""
 
 from __future__ import annotations
 
@@ -35,7 +38,8 @@ def order_quantity_plan(
             (holding_rate * F.sum("manufacturing_costs") / F.sum("po_qty")).alias("holding_cost"),
         )
     )
-    yearly_units = (F.avg("units_sold") * DAYS_PER_YEAR).alias("yearly_units")
+    days_on_sale = F.datediff(F.max("date"), F.min("date")) + 1
+    yearly_units = (F.sum("units_sold") / days_on_sale * DAYS_PER_YEAR).alias("yearly_units")
     sales = demand.groupBy("sku_id").agg(yearly_units)
     units, per_order, holding = map(F.col, ("yearly_units", "cost_per_order", "holding_cost"))
 

@@ -17,6 +17,8 @@ import math
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+ALPHA, BETA = 0.2, 0.05
+
 # Below this, the matrix counts as having one repeated eigenvalue.
 _TOLERANCE = 1e-14
 
@@ -55,7 +57,7 @@ def _final_states(demand: DataFrame, alpha: float, beta: float) -> DataFrame:
 
 
 def smoothed_forecast(
-    demand: DataFrame, alpha: float = 0.2, beta: float = 0.05, horizon_days: int = 7
+    demand: DataFrame, alpha: float = ALPHA, beta: float = BETA, horizon_days: int = 7
 ) -> DataFrame:
     """Project each SKU's next days; ``alpha`` and ``beta`` say how fast level and trend adapt."""
     ahead = F.col("horizon_days")

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from quayline.operators.joins import lookup
+from quayline.frames import union_all
+from quayline.operators.joins import ShardedTable, lookup
 from quayline.workspace import checkpoint
 
 _ENDS = ("source", "target")
@@ -71,21 +72,25 @@ def cheapest_paths(edges: DataFrame) -> DataFrame:
 
     This is Bellman-Ford from all sources at once: each step extends by one edge only the paths
     that the step before improved, until none does. Dead ends cannot shorten anything, so they are
-    left out until a last extension.
+    left out until a last extension, and a source without an improved path is set aside for good.
+    The edges out of a hub are sharded, so the paths into it are extended by many tasks.
     """
     edges = checkpoint(_without_loops(edges).select(*_ENDS, "cost"))
     senders = edges.select("source").distinct()
     onward, improved = _checkpoint_counting(
         lookup(edges, senders, {"target": "source"}, "left_semi")
     )
-    best = onward.withColumn("improved", F.lit(True))
+    best, finished, hops = onward.withColumn("improved", F.lit(True)), [], _as_hops(onward)
     while improved:
-        compared = _cheapest(best, _extend(best.where("improved"), onward), "known")
+        busy = best.where("improved").select("source").distinct()
+        finished.append(lookup(best, busy, ["source"], "left_anti"))
+        unfinished = lookup(best, busy, ["source"], "left_semi")
+        compared = _cheapest(unfinished, _extend(best.where("improved"), hops), "known")
         is_better = F.col("known").isNull() | (F.col("cost") < F.col("known"))
         best, improved = _checkpoint_counting(
             compared.select(*_ENDS, "cost", is_better.alias("improved")), F.col("improved")
         )
-    return _cheapest(edges, _extend(best, edges), "direct_cost")
+    return _cheapest(edges, _extend(union_all([*finished, best]), _as_hops(edges)), "direct_cost")
 
 
 def _cheapest(known: DataFrame, offers: DataFrame, known_cost: str) -> DataFrame:
@@ -98,9 +103,13 @@ def _cheapest(known: DataFrame, offers: DataFrame, known_cost: str) -> DataFrame
     )
 
 
-def _extend(paths: DataFrame, edges: DataFrame) -> DataFrame:
-    hops = edges.toDF("target", "next_stop", "hop_cost")
-    longer = lookup(paths, hops, ["target"], "inner").select(
+def _as_hops(edges: DataFrame) -> ShardedTable:
+    return ShardedTable.of(edges.toDF("target", "next_stop", "hop_cost"), ["target"])
+
+
+def _extend(paths: DataFrame, hops: ShardedTable) -> DataFrame:
+    """Every path one edge longer. One that ends nowhere is dropped with the loops."""
+    longer = hops.join_to(paths).select(
         "source",
         F.col("next_stop").alias("target"),
         (F.col("cost") + F.col("hop_cost")).alias("cost"),

@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from quayline.analytics import (
+    costing,
     demand,
+    forecast_trials,
     inventory,
     logistics,
+    planning,
     purchasing,
     replenishment,
     smoothing,
@@ -122,6 +126,33 @@ def order_bullwhip(spark: SparkSession, data_dir: str) -> DataFrame:
     return purchasing.bullwhip_ratios(*_stored(spark, data_dir, "demand", "purchase_order"))
 
 
+def replenishment_plan(
+    spark: SparkSession, data_dir: str, as_of: date = date(2020, 8, 31), weeks: int = 12
+) -> DataFrame:
+    """Each SKU's projected stock week by week, with what to buy, from whom and by when."""
+    tables = _stored(spark, data_dir, "inventory", "demand", "purchase_order", "vendor")
+    return planning.replenishment_plan(*tables, as_of, weeks)
+
+
+def reorder_policy_backtest(
+    spark: SparkSession, data_dir: str, safety_days: Sequence[int] = (0, 7, 14)
+) -> DataFrame:
+    """The sales that each SKU would have lost, and the stock it would have held, per buffer."""
+    tables = _stored(spark, data_dir, "demand", "purchase_order")
+    return planning.reorder_policy_backtest(*tables, safety_days)
+
+
+def forecast_method_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error of four forecasting methods on each SKU's unseen weeks, and the best of them."""
+    return forecast_trials.select_methods(*_stored(spark, data_dir, "demand"))
+
+
+def fifo_cost_of_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each SKU's monthly revenue beside the cost of the goods sold, oldest lots first."""
+    tables = _stored(spark, data_dir, "demand", "purchase_order", "shipment")
+    return costing.fifo_cost_of_sales(*tables)
+
+
 def carrier_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each carrier's volume, punctuality, delay and cost by month."""
     return logistics.carrier_scorecard(*_stored(spark, data_dir, "shipment"))
@@ -134,12 +165,13 @@ def approx_shipping_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lane_costs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Carriers compared on each lane by distance, cost per kilometre and transit time."""
-    return logistics.lane_costs(*_stored(spark, data_dir, "shipment"))
+    return logistics.lane_costs(Inputs(spark, data_dir).stored("shipment", logistics.travels()))
 
 
 def cheapest_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cheapest chain of lanes between places, which shows where cross-docking pays."""
-    return logistics.cheapest_routes(*_stored(spark, data_dir, "shipment"))
+    shipments = Inputs(spark, data_dir).stored("shipment", logistics.travels())
+    return logistics.cheapest_routes(shipments)
 
 
 def shipment_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -182,7 +214,8 @@ def vendor_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def vendor_cost_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's unit cost for a SKU against its other vendors; sole sources stand out."""
-    return vendors.cost_benchmark(*_stored(spark, data_dir, "purchase_order"))
+    orders = Inputs(spark, data_dir).stored("purchase_order", vendors.is_costed())
+    return vendors.cost_benchmark(orders)
 
 
 def vendor_terms_history(

@@ -229,7 +229,8 @@ buying AS (
     FROM purchase_order WHERE po_qty > 0 AND manufacturing_costs > 0 GROUP BY sku_id)
 SELECT sku_id, yearly_units, usual_quantity, sqrt(2 * yearly_units * k / h) AS economic_quantity,
        h * (usual_quantity - economic_quantity) ^ 2 / (2 * usual_quantity) AS yearly_saving
-FROM (SELECT sku_id, 365 * avg(units_sold) AS yearly_units FROM demand GROUP BY sku_id)
+FROM (SELECT sku_id, 365 * sum(units_sold) / (max(date) - min(date) + 1) AS yearly_units
+      FROM demand GROUP BY sku_id)
 JOIN buying USING (sku_id) WHERE yearly_units > 0 AND k > 0
 """
 
@@ -411,3 +412,55 @@ SELECT *, count(*) FILTER (node_kind = 'vendor') OVER members AS cluster_vendors
        count(*) FILTER (node_kind = 'sku') OVER members AS cluster_skus
 FROM nodes WINDOW members AS (PARTITION BY cluster_id)
 """
+
+FIFO_COST_OF_SALES = f"""
+WITH {STORED},
+lots AS (
+    SELECT sku_id, actual_receipt_qty AS size,
+           manufacturing_costs + (SELECT coalesce(sum(shipping_cost), 0) FROM shipment
+               WHERE order_id = po_id AND shipping_cost > 0 AND status != 'cancelled') AS cost,
+           coalesce(sum(size) OVER (PARTITION BY sku_id ORDER BY promised_delivery_date, po_id
+               ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS start
+    FROM purchase_order WHERE actual_receipt_qty > 0 AND manufacturing_costs >= 0),
+sales AS (
+    SELECT *, sum(units_sold) OVER (PARTITION BY sku_id ORDER BY date) AS stop
+    FROM demand WHERE units_sold > 0),
+uses AS (
+    SELECT sku_id, date, sum(used) AS costed, sum(used / size * cost) AS spent
+    FROM (SELECT *, least(stop, start + size) - greatest(stop - units_sold, start) AS used
+          FROM sales JOIN lots USING (sku_id))
+    WHERE used > 0 GROUP BY ALL)
+SELECT sku_id, date_trunc('month', date)::DATE AS month_start,
+       sum(units_sold)::BIGINT AS units_sold,
+       sum(units_sold * price * (1 - coalesce(discount_percent, 0) / 100)) AS revenue,
+       coalesce(sum(spent), 0) AS cost_of_sales,
+       sum(units_sold - coalesce(costed, 0)) AS uncosted_units
+FROM sales LEFT JOIN uses USING (sku_id, date) GROUP BY ALL
+"""
+
+REPLENISHMENT_PLAN = f"""
+WITH RECURSIVE {STORED},
+skus AS (
+    SELECT sku_id, sum(greatest(stock_available, 0)) AS opening,
+           sum(greatest(safety_stock, 0))::BIGINT AS safety_stock,
+           (SELECT coalesce(sum(greatest(units_sold, 0)), 0) / 4 FROM demand d
+            WHERE d.sku_id = i.sku_id AND date BETWEEN '2020-08-04' AND '2020-08-31') AS demand_qty,
+           (SELECT first(vendor_id ORDER BY po_date DESC, vendor_id) FROM purchase_order o
+            WHERE o.sku_id = i.sku_id) AS vendor_id
+    FROM stored_inventory i GROUP BY sku_id),
+weeks AS (
+    SELECT *, (SELECT coalesce(sum(greatest(po_qty, 0)), 0) FROM purchase_order o
+               WHERE o.sku_id = w.sku_id AND actual_receipt_qty IS NULL
+                 AND promised_delivery_date - week_start BETWEEN 0 AND 6) AS due_qty
+    FROM (SELECT *, DATE '2020-09-01' + 7 * unnest(range(12))::INT AS week_start FROM skus) w),
+plan(sku_id, week_start, planned_qty, closing_stock) AS (
+    SELECT sku_id, DATE '2020-08-25', 0::DOUBLE, opening::DOUBLE FROM skus
+    UNION ALL
+    SELECT w.sku_id, w.week_start,
+           greatest(safety_stock - (closing_stock + due_qty - demand_qty), 0) AS needed,
+           closing_stock + due_qty + needed - demand_qty
+    FROM plan p JOIN weeks w ON w.sku_id = p.sku_id AND w.week_start = p.week_start + 7)
+SELECT sku_id, week_start, safety_stock, demand_qty, due_qty, planned_qty, closing_stock, vendor_id,
+       week_start - DATE '2020-08-31' - lead_time_days AS days_to_order
+FROM weeks JOIN plan USING (sku_id, week_start) LEFT JOIN stored_vendor USING (vendor_id)
+"""

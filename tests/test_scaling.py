@@ -6,7 +6,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.operators import dedup, joins, ordering
+from quayline.analytics.vendors import is_costed
+from quayline.operators import dedup, graph, joins, ordering
 from quayline.operators.pruning import DaySpans
 from quayline.plans import extracts
 from quayline.queries.catalog import all_queries
@@ -97,3 +98,26 @@ def test_scans_read_only_what_is_needed(spark, data_dirs, plan_of):
     assert "IsNotNull(order_id)" in plan_of(extracts.shipments(inputs.feed()), "formatted")
     recent = inputs.stored("demand").where(DaySpans([(0, 0), (18_000, 18_001)]).covers("date"))
     assert "GreaterThanOrEqual(date,2019-04-14)" in plan_of(recent, "formatted")
+
+
+def test_filters_on_fractions_reach_parquet(tuned, data_dirs, plan_of):
+    session, folder = tuned({"spark.sql.maxMetadataStringLength": 5_000}), str(data_dirs["small"])
+    costed = Inputs(session, folder).stored("purchase_order", is_costed())
+    assert "GreaterThan(po_qty,0.0)" in plan_of(costed, "formatted")
+    lanes = all_queries()["lane_costs"](session, folder)
+    assert "LessThanOrEqual(origin_lat,90.0)" in plan_of(lanes, "formatted")
+
+
+def test_orders_without_a_crowded_id_take_one_plain_join(tuned, plan_of):
+    session, orders = tuned(AS_IF_LARGE), [{"po_id": f"P{number}"} for number in range(50)]
+    joined = extracts.purchase_orders(feed_of(session, *orders), register_of(session, *orders))
+    assert plan_of(joined).count("Exchange") == 2
+
+
+def test_the_paths_through_a_hub_are_spread_over_tasks(tuned):
+    spokes = tuned({**AS_IF_LARGE, "spark.sql.adaptive.enabled": False}).range(1, 301)
+    inward = spokes.selectExpr("id AS source", "0L AS target", "1D AS cost")
+    star = inward.union(inward.select("target", "source", "cost"))
+    extended = graph._extend(inward, graph._as_hops(star))
+    sizes = [size for _, size in tuples(extended.groupBy(F.spark_partition_id()).count())]
+    assert sum(sizes) == 300 * 299 and max(sizes) < 0.25 * sum(sizes)
