@@ -81,7 +81,7 @@ def format_conversations(
     Turns are never cut: one that exceeds the budget has a window to itself and the system turn.
     Null roles and texts are empty, and null ids form one conversation. Turns without a number come
     last, those with the same number go by role and text, and a repeated row is a further turn.
-    Other columns are ignored.
+    Other columns are ignored, and no turns give no windows.
     """
     if tokens is None:
         tokens = F.ceil(F.octet_length(whole_text()) / 4)

@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from string import ascii_lowercase, ascii_uppercase
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +17,6 @@ def whole_text(column: Column | str = "text") -> Column:
     return F.make_valid_utf8(F.coalesce(value.cast("string"), F.lit("")))
 
 
-def lower_ascii(text: Column) -> Column:
-    """Lower-case A to Z and nothing else."""
-    # On pure ASCII the two agree, and lower() is many times faster.
-    is_ascii = F.octet_length(text) == F.length(text)
-    return F.when(is_ascii, F.lower(text)).otherwise(
-        F.translate(text, ascii_uppercase, ascii_lowercase)
-    )
-
-
 def _neutral_names(documents: DataFrame) -> list[str]:
     return [
         name if name in ("doc_id", "text") else f"_extra_{index}"

@@ -16,7 +16,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayline.llm.documents import ROW_KEY, keep_once, keyed, lower_ascii, whole_text
+from quayline.functions.text import lower_ascii
+from quayline.llm.documents import ROW_KEY, keep_once, keyed, whole_text
 from quayline.operators.joins import lookup
 from quayline.workspace import materialize
 
@@ -50,7 +51,8 @@ def find_copies(documents: DataFrame, options: MergeOptions = MergeOptions()) ->
 
     Exactly one row of every group of equal texts is ``kept``, even among rows that share the
     winning id. A null id wins only in a group without any other. Null and empty texts are one
-    group. The digest is that of the normalized text.
+    group. The digest is that of the whole normalized text. Other columns are ignored, and no
+    documents give no rows.
     """
     return _with_groups(documents, options).select(
         "doc_id",
@@ -62,7 +64,7 @@ def find_copies(documents: DataFrame, options: MergeOptions = MergeOptions()) ->
 
 
 def drop_copies(documents: DataFrame, options: MergeOptions = MergeOptions()) -> DataFrame:
-    """The one document of every group that ``find_copies`` keeps."""
+    """The one document of every group that ``find_copies`` keeps, with all its columns."""
     grouped = _with_groups(documents, options)
     winners = grouped.where(
         F.col("doc_id").eqNullSafe(F.col("keeper.doc_id"))

@@ -61,7 +61,9 @@ def with_comparisons(
 
     That holds the version's own ``fingerprint``, the sorted hex digests of the paragraphs that it
     ``removed`` and ``added``, and the ``attempts`` at peeling. Its ``likeness`` is the number of
-    shared paragraphs over that of all, and 1 if neither text has any. Null versions are empty.
+    shared paragraphs over that of all, and 1 if neither text has any. Null texts are empty,
+    and long ones count whole. Every row is compared on its own, repeated or not, and no rows give
+    none. Other columns stay, unless they have the name of a result.
     """
     inputs = [whole_text(named(name)) for name in ("text", *versions)]
     results = {"fingerprint": "string", **{f"versus_{name}": _COMPARISON for name in versions}}

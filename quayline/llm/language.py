@@ -105,7 +105,9 @@ def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
     """Add ``lang_pred`` and its probability as ``score``, both from the text alone.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text for a model
-    that learned no language. Of equally likely languages the one that sorts first wins.
+    that learned no language. Of equally likely languages the one that sorts first wins. Every row,
+    repeated or not, is judged on its whole text, and no rows give none. Other columns stay, unless
+    they have the name of a result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     results = {"lang_pred": "string", "score": "double"}

@@ -84,7 +84,8 @@ def pack_documents(documents: DataFrame, encoder: Encoder, options: PackingOptio
 
     A null or empty text is the end id alone, and a repeated row is packed as often as it occurs.
     Ties go by the hash of id and text. So the result does not depend on the order or partitioning
-    of the input, and a task that runs again gives the same rows.
+    of the input, and a task that runs again gives the same rows. A text of any length is packed
+    whole. Other columns are ignored, and no documents give no pieces.
     """
     rows = documents.select("doc_id", whole_text().alias("text"))
     total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1

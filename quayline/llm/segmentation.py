@@ -41,7 +41,9 @@ def with_segmentations(documents: DataFrame, vocabulary: PieceVocabulary, n_best
     spells them out. ``round_trip`` tells whether decoding the best gives the text back.
 
     A null or empty text has no ids, the score 0 and no alternative. Of equally good paths, the
-    best is the one whose last pieces are shortest. Control pieces are never produced.
+    best is the one whose last pieces are shortest. Control pieces are never produced. Every row,
+    repeated or not, is encoded whole, and no rows give none. Other columns stay, unless they have
+    the name of a result.
     """
     if n_best < 1:
         raise ValueError("n_best must be at least 1")

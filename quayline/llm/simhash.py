@@ -71,7 +71,9 @@ def find_near_copies(documents: DataFrame, options: SimHashOptions = SimHashOpti
     """Per document: ``doc_id``, its ``fingerprint`` in hex, and a ``component_id``.
 
     That is the smallest id that a chain of links leads to, and null only if all of them are. Texts
-    without words share the fingerprint 0 and are linked like any others.
+    without words share the fingerprint 0 and are linked like any others. Texts count whole, and
+    a repeated row gives a repeated result. Other columns are ignored, and no documents give no
+    rows.
     """
     return _with_keepers(documents, options).select(
         "doc_id",
@@ -81,7 +83,10 @@ def find_near_copies(documents: DataFrame, options: SimHashOptions = SimHashOpti
 
 
 def drop_near_copies(documents: DataFrame, options: SimHashOptions = SimHashOptions()) -> DataFrame:
-    """Keep one document of every component of ``find_near_copies``, one with the smallest id."""
+    """Keep one whole row of every component of ``find_near_copies``.
+
+    It is one with the smallest id and, among several, with the smallest hash of its text.
+    """
     winners = _with_keepers(documents, options).where(
         F.col("doc_id").eqNullSafe(F.col("keeper.doc_id"))
         & (F.col("text_hash") == F.col("keeper.text_hash"))

@@ -78,7 +78,8 @@ def find_repeats(documents: DataFrame, options: RepeatOptions = RepeatOptions())
     maximal ranges of words, counted from 0, that lie in a repeat. Every occurrence counts, the
     first too, and the other one may be in the same document or in a repeated row. ``kept_text``
     lacks those words and the white space after each, and is otherwise unchanged. A null text is
-    empty, and a text shorter than ``min_words`` never loses anything.
+    empty, and a text shorter than ``min_words`` never loses anything. Texts of any length count
+    whole. Other columns are ignored, and no documents give no rows.
     """
     return _with_outcome(documents.select("doc_id", "text"), options).select("doc_id", *_OUTCOME)
 

@@ -111,7 +111,9 @@ def with_toxicity(documents: DataFrame, model: ToxicityModel = ToxicityModel())
 
     ``clauses`` has the ``start``, ``length`` in code points and ``weight`` of every matched
     clause; ``worst`` and ``density`` are the features that the score follows. All texts without a
-    match, null and empty ones too, tie at the lowest score.
+    match, null and empty ones too, tie at the lowest score. Every row, repeated or not, is judged
+    on its whole text, and no rows give none. Other columns stay, unless they have the name of a
+    result.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
     clauses = "array<struct<start: int, length: int, weight: double>>"

@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayline.concurrency import side_by_side
+from quayline.functions.text import lower_ascii
 from quayline.llm.bloom_cascade import BloomCascade
-from quayline.llm.documents import lower_ascii, whole_text
+from quayline.llm.documents import whole_text
 from quayline.workspace import checkpoint, materialize
 
 ALLOW, BLOCK = "allow", "block"
@@ -42,7 +43,9 @@ def with_verdict(
     a null path has an empty one, and one without host or verdict is ignored.
 
     Where no rule fits, ``rule`` is null and the verdict is ``default``. That includes URLs that
-    are null or lack ``://``, whose host and path are empty. Repeated pages are judged alike.
+    are null or lack ``://``, whose host and path are empty. URLs of any length and repeated
+    pages are judged alike, and no pages give no rows. Other columns stay, unless they have the
+    name of a result.
 
     Every URL is expanded to the rules that could fit it. These keys, over all pages, are the
     universe of a Bloom cascade that tells which are listed, and a second cascade over the listed
@@ -67,7 +70,7 @@ def with_verdict(
 
 
 def keep_allowed(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> DataFrame:
-    """The pages that ``with_verdict`` allows."""
+    """The pages that ``with_verdict`` allows, with exactly their own columns."""
     judged = with_verdict(pages.select("url", F.struct("*").alias("page")), rules, default)
     return judged.where(F.col("verdict") == ALLOW).select("page.*")
 
