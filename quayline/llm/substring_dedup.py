@@ -110,7 +110,8 @@ def _with_outcome(documents: DataFrame, options: RepeatOptions) -> DataFrame:
     seeds = seeds.agg(F.collect_set(seed).alias("seeds"))
 
     # Both joins take ``rows`` with all its columns, so that they share one shuffle of the texts.
-    seeded = lookup(rows, seeds, ROW_KEY, "inner", match_nulls=True)
+    # A merge join also fixes their order, so that a task that runs again passes on the same rows.
+    seeded = lookup(rows, seeds.hint("merge"), ROW_KEY, "inner", match_nulls=True)
     surround = partial(_surround_seeds, options=options)
     occurrences = map_batches(
         seeded.withColumn("text", whole_text()), surround, {**key, **_OCCURRENCE}
