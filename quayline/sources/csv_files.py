@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayline.frames import ColumnTypes
@@ -78,15 +78,22 @@ def _infer_types(text: DataFrame, names: Sequence[str]) -> dict[str, str]:
 def to_numbered_table(scanned: DataFrame) -> DataFrame:
     """Parse the result of ``read_csv`` once, into Parquet, and turn ``row_seq`` into a number.
 
-    Jobs then scan only their own columns instead of parsing the text again. Nothing is sorted:
-    the rows of a file split have consecutive ids, so one offset per split numbers them all.
+    Jobs then scan only their own columns instead of parsing the text again. The rows of a file
+    split have consecutive ids, so one offset per split numbers them all. Only where records span
+    lines must each split be sorted first, to close the gaps.
     """
     saved = materialize(scanned)
     if dict(saved.dtypes)[ROW_SEQ] == "bigint":
         return saved
     position = F.col(ROW_SEQ)
     rows = saved.withColumns({"_split": position["split"], "_id": position["row_id"]})
-    splits = rows.groupBy("_split").agg(F.count("*").alias("size"), F.min("_id").alias("first_id"))
+    splits = rows.groupBy("_split").agg(
+        F.count("*").alias("size"), F.min("_id").alias("first_id"), F.max("_id").alias("last_id")
+    )
+    if not splits.where("last_id - first_id >= size").isEmpty():
+        in_split = Window.partitionBy("_split").orderBy("_id")
+        closed_up = F.min("_id").over(in_split) + F.row_number().over(in_split) - 1
+        rows = rows.withColumn("_id", closed_up)
     by_file = splits.withColumn(BLOCK, F.col("_split.file"))
     placed = accumulate_earlier(by_file, [], ["_split"], before=running_sum(F.col("size")))
     offsets = placed.select("_split", (F.col("before") - F.col("first_id") + 1).alias("_shift"))

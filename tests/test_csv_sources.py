@@ -15,7 +15,7 @@ from pyspark.errors import PySparkException
 from quayline.plans import ingest
 from quayline.plans.standardize import standardize
 from quayline.sources import raw_files
-from quayline.sources.csv_files import read_csv
+from quayline.sources.csv_files import read_csv, to_numbered_table
 from quayline.sources.csv_tables import CsvFolder, UnfinishedTable
 from quayline.sources.inputs import read_source
 from tests.awkward_tables import ODD_TEXT
@@ -117,7 +117,7 @@ class TestFilesFromOtherTools:
             writer.writerows([("line", "note"), *enumerate(notes, start=1)])
         rows = read_csv(tuned(TINY_SPLITS), file.name, {"line": "bigint"}, missing_tokens=[""])
         assert rows.select("row_seq.split").distinct().count() > 3
-        assert tuples(rows.orderBy("row_seq"), "line", "note") == list(enumerate(notes, start=1))
+        assert_rows(to_numbered_table(rows), [(n, n, note) for n, note in enumerate(notes, 1)])
 
     def test_stray_quotes_join_no_lines(self, spark, tmp_path):
         (tmp_path / "pipes").write_text('size,note\n5" pipe,a\nplain,"b\nc"\n7",d\n')
