@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from array import array
-
 import numpy as np
 import pyarrow as pa
 from tokenizers import Tokenizer
@@ -14,8 +12,11 @@ from quayline.llm.words import Words, bytes_of
 REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED_WORD = 40
 
+WORDS_PER_CALL = 128
+
 _ID_BYTES = 4
-_PROBE = " Two  words,\nthen\t3 more. "
+_SEPARATOR = b"~ "
+_PROBE = b" Two  words,\nthen\t3 more. "
 
 
 class Encoder:
@@ -30,7 +31,8 @@ class Encoder:
         self._tokenizer.no_padding()
         self._tokenizer.no_truncation()
         self._remembered: dict[bytes, bytes] = {}
-        if by_word and self._packed([_PROBE]) != [b"".join(self._packed(_PROBE.split()))]:
+        self._separator_ids = self._ids(_SEPARATOR.decode())
+        if by_word and self._one_by_one([_PROBE]) != [b"".join(self._one_by_one(_PROBE.split()))]:
             raise ValueError(f"{tokenizer_file} encodes white space, so it cannot go by word")
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -38,22 +40,38 @@ class Encoder:
         if self._by_word:
             words = Words(texts)
             vocabulary, codes = words.vocabulary()
-            data, offsets = bytes_of(self._of_words(vocabulary.to_pylist()).take(codes))
+            distinct = vocabulary.to_numpy(zero_copy_only=False).tolist()
+            data, offsets = bytes_of(self._of_words(distinct).take(codes))
             offsets = offsets[words.bounds]
         else:
-            data, offsets = bytes_of(pa.array(self._packed(texts.to_pylist()), pa.large_binary()))
+            packed = self._one_by_one(texts.cast(pa.large_binary()).to_pylist())
+            data, offsets = bytes_of(pa.array(packed, pa.large_binary()))
         return data.view(np.uint32), offsets // _ID_BYTES
 
-    def _packed(self, texts: list[str]) -> list[bytes]:
-        encodings = self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [array("I", encoding.ids).tobytes() for encoding in encodings]
+    def _ids(self, text: str) -> np.ndarray:
+        (encoding,) = self._tokenizer.encode_batch_fast([text], add_special_tokens=False)
+        return np.array(encoding.ids, np.uint32)
+
+    def _one_by_one(self, texts: list[bytes]) -> list[bytes]:
+        return [self._ids(text.decode()).tobytes() for text in texts]
+
+    def _together(self, words: list[bytes]) -> list[bytes]:
+        """Encode words as one text with a separator after each, which costs half as much."""
+        ids = self._ids((_SEPARATOR.join(words) + _SEPARATOR).decode())
+        ends = (np.nonzero(ids[:, None] == self._separator_ids)[0] * _ID_BYTES).tolist()
+        if len(ends) != len(words):
+            return self._one_by_one(words)
+        packed, starts = ids.tobytes(), [0, *(end + _ID_BYTES for end in ends)]
+        return [packed[start:end] for start, end in zip(starts, ends)]
 
     def _of_words(self, words: list[bytes]) -> pa.Array:
         packed = list(map(self._remembered.get, words))
         unknown = [place for place, ids in enumerate(packed) if ids is None]
-        for place, ids in zip(unknown, self._packed([words[at][:-1].decode() for at in unknown])):
-            packed[place] = ids
+        for first in range(0, len(unknown), WORDS_PER_CALL):
+            places = unknown[first : first + WORDS_PER_CALL]
             has_room = len(self._remembered) < REMEMBERED_WORDS
-            if has_room and len(words[place]) <= LONGEST_REMEMBERED_WORD:
-                self._remembered[words[place]] = ids
+            for place, ids in zip(places, self._together([words[place] for place in places])):
+                packed[place] = ids
+                if has_room and len(words[place]) <= LONGEST_REMEMBERED_WORD:
+                    self._remembered[words[place]] = ids
         return pa.array(packed, pa.large_binary())

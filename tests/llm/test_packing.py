@@ -43,7 +43,7 @@ def ids_of(tokenizer, text):
 
 
 @settings(deadline=None, max_examples=300)
-@given(st.lists(st.text(" \t\n\x0b\x1c\x85 ́'sΣİé1.<|>") | st.text(), min_size=1))
+@given(st.lists(st.text(" \t\n\x0b\x1c\x85 ́'sΣİé1.<|>~") | st.text(), min_size=1))
 def test_going_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     texts = [*texts, "a<|endoftext|>b it's"]
     ids, offsets = encoder.encode(pa.array(texts))
