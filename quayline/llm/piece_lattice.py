@@ -12,6 +12,11 @@ import pyarrow as pa
 from quayline.llm.piece_vocabulary import NO_PIECE, PieceVocabulary
 from quayline.llm.words import bytes_of
 
+# With fewer stretches than this left to score, a plain loop is faster than array operations.
+FEW_STRETCHES = 8
+
+_NO_WAY = (-np.inf, 1, NO_PIECE)
+
 
 class Lattice:
     """All ways to cut each of many stretches of UTF-8 text into pieces.
@@ -35,7 +40,8 @@ class Lattice:
         """Score the best path to every node, going through all stretches a byte at a time."""
         sizes = np.diff(self._offsets)
         longest_first = self._offsets[:-1][np.argsort(-sizes, kind="stable")]
-        still_running = len(sizes) - np.bincount(sizes).cumsum()[:-1]
+        still_running = len(sizes) - np.bincount(sizes).cumsum()
+        still_running = still_running[still_running >= FEW_STRETCHES]
         last_lengths = np.zeros(len(self._forward), np.int64)
         margins = np.full(len(self._forward), np.inf)
         for depth, running in enumerate(still_running.tolist(), start=1):
@@ -51,8 +57,24 @@ class Lattice:
             # A node inside a character is not reached, and has no margin.
             margin = np.where(best > -np.inf, best, np.inf) - totals.max(axis=1)
             margins[nodes] = np.minimum(margin, inherited)
+
+        for stretch in np.flatnonzero(sizes > len(still_running)):
+            start, end = self._offsets[stretch : stretch + 2].tolist()
+            for node in range(start + len(still_running) + 1, end + 1):
+                ways = sorted(self._ways_into(node, start), key=lambda way: -way[0])
+                (best, length, _), (second, _, _), *_ = *ways, _NO_WAY, _NO_WAY
+                inherited = margins.item(node - length) if node - length > start else np.inf
+                self._forward[node], last_lengths[node] = best, length
+                margins[node] = min(inherited, best - second)
         return last_lengths, margins
 
+    def _ways_into(self, node: int, start: int) -> Iterator[tuple[float, int, int]]:
+        """For each piece that ends at a node: the best score through it, its length and its id."""
+        for length, piece in enumerate(self._pieces[node].tolist(), start=1):
+            if piece != NO_PIECE:
+                before = self._forward.item(node - length) if node - length > start else 0.0
+                yield before + self._scores.item(piece), length, piece
+
     def _trace_back(self, last_lengths: np.ndarray) -> pa.ListArray:
         on_path = np.zeros(len(self._forward), bool)
         starts, nodes = self._offsets[:-1], self._offsets[1:]
@@ -82,13 +104,9 @@ class Lattice:
                     yield loss, _unchain(later, len(ends))
                     continue
                 stretch, node = stretch - 1, ends[stretch - 1]
-            loss += self._forward.item(node)
-            for length, piece in enumerate(self._pieces[node].tolist(), start=1):
-                if piece != NO_PIECE:
-                    earlier = node - length
-                    ahead = self._forward.item(earlier) if earlier > starts[stretch] else 0.0
-                    priority = (loss - ahead - self._scores.item(piece), next(newest_first))
-                    heappush(agenda, (*priority, stretch, earlier, (stretch, piece, later)))
+            for score, length, piece in self._ways_into(node, starts[stretch]):
+                priority = loss + self._forward.item(node) - score, next(newest_first)
+                heappush(agenda, (*priority, stretch, node - length, (stretch, piece, later)))
 
 
 def _unchain(chain: tuple | None, stretch_count: int) -> list[list[int]]:
