@@ -30,7 +30,9 @@ TODAY_QUANTILE = 0.99
 # Observations dated more than this after today are taken for mistyped.
 MAX_DAYS_AHEAD = 90
 # Today is a day with this share of a usual day's observations, and the third such within a month.
-BUSY_SHARE, BUSY_DAYS, BUSY_WITHIN_DAYS = 0.05, 3, 31
+BUSY_SHARE, BUSY_DAYS, BUSY_WITHIN_DAYS = 0.01, 3, 31
+# A usual day is the one of this rank by size, which neither a few huge days nor many strays move.
+USUAL_DAY_RANK = 7
 # A carrier's record on a lane is blended with this many deliveries of its record on all lanes.
 LANE_PRIOR_DELIVERIES = 5
 # A buffer within this share of the planned one is left alone.
@@ -103,7 +105,7 @@ def plausible_today(observations_per_day: Mapping[int, int]) -> int:
     is too short to tell, it is the busiest day.
     """
     counts = observations_per_day
-    usual = sum(count * count for count in counts.values()) / max(sum(counts.values()), 1)
+    usual = min(sorted(counts.values())[-USUAL_DAY_RANK:], default=0)
     busy = sorted(day for day, count in counts.items() if count >= BUSY_SHARE * usual)
     runs = zip(busy, busy[BUSY_DAYS - 1 :])
     running = (last for first, last in runs if last - first <= BUSY_WITHIN_DAYS)

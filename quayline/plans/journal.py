@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import re
 from collections.abc import Iterable, Mapping
 from dataclasses import asdict, replace
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quayline.operators.integrity import audit_time
 from quayline.plans.staging import StagedTable
@@ -15,6 +16,9 @@ from quayline.schema.tables import TABLES
 from quayline.sources.files import Folder
 from quayline.sources.store import Release, SplitOutput
 
+# Spark names its files after the job that wrote them, so for these the name is enough.
+_SPARK_PART = re.compile(r"/part-\d+-[0-9a-f-]{36}[^/]*$")
+
 
 def fingerprint(extracts: Mapping[str, DataFrame], *settings: object) -> str:
     """A digest of the settings and of the name, size and time of each file behind the extracts.
@@ -22,9 +26,15 @@ def fingerprint(extracts: Mapping[str, DataFrame], *settings: object) -> str:
     An extract that is not read straight from files is known only by its plan, within one session.
     """
 
+    def version(spark: SparkSession, path: str) -> object:
+        if _SPARK_PART.search(path):
+            return path
+        file = Folder(spark, unquote(path))
+        return path, file.size(), file.modified()
+
     def identity(rows: DataFrame) -> object:
-        files = (Folder(rows.sparkSession, unquote(path)) for path in sorted(rows.inputFiles()))
-        return [(file.path, file.size(), file.modified()) for file in files] or rows.semanticHash()
+        files = sorted(rows.inputFiles())
+        return [version(rows.sparkSession, path) for path in files] or rows.semanticHash()
 
     described = [(table, identity(extracts[table])) for table in sorted(extracts)]
     return hashlib.sha256(repr((described, settings)).encode()).hexdigest()[:16]

@@ -88,7 +88,7 @@ def read_if_present(location: Folder, types: ColumnTypes | None = None) -> DataF
     """
     if not location.holds():
         return None
-    if not location.holds(EDITION_RECORD):
+    if location.is_file() or not location.holds(EDITION_RECORD):
         return read_csv(location.spark, location.path, types)
     written = location.read_json(EDITION_RECORD)["columns"]
     columns = {column: (types or {}).get(column, kind) for column, kind in written.items()}

@@ -41,6 +41,10 @@ class Folder:
         names = (entry.getPath().getName() for entry in entries)
         return sorted(name for name in names if not name.startswith((".", "_")))
 
+    def is_file(self) -> bool:
+        """Whether this path, which must exist, names a file rather than a folder."""
+        return self._file_system.getFileStatus(self._child(".")).isFile()
+
     def size(self) -> int:
         """The bytes of all files at or below this path."""
         return self._file_system.getContentSummary(self._child(".")).getLength()

@@ -10,6 +10,8 @@ that the feed advances. ``current_decisions`` draws them at any moment.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -25,6 +27,8 @@ from quayline.streaming.runner import start_job
 from quayline.streaming.state import UpsertTable
 from quayline.workspace import scratch_table
 
+log = logging.getLogger(__name__)
+
 DECISIONS = "decisions"
 OBSERVATIONS = "_seen_observations"
 HELD_BACK = "_rejected_observations"
@@ -57,6 +61,8 @@ def _absorb(release: Release, observations: DataFrame) -> Release:
         waiting = new.unionByName(release.read(HELD_BACK))
         judged = waiting.withColumn(OUTCOME, F.when(is_due, "due").otherwise("early"))
         staged = store.stage_by_outcome(OBSERVATIONS, judged, ["due", "early"], sort_by=["day"])
+    if staged.counts["early"]:
+        log.warning("%d observations are dated too far ahead", staged.counts["early"])
 
     due = staged.table("due").read(spark)
     learned = live_rates.learn(due, MODEL.rows_for(release, due).drop("version"))

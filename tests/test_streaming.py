@@ -281,6 +281,10 @@ class TestLearningLoop:
         assert tuples(written, "subject") == [("D",)]
         assert after.tables[feedback.DECISIONS] == before.tables[feedback.DECISIONS]
 
+    def test_neither_a_huge_day_nor_stray_dates_move_today(self):
+        year, strays = dict.fromkeys(range(365), 900), dict.fromkeys(range(3_000, 4_000), 1)
+        assert live_rates.plausible_today({**year, 9: 10**9, **strays}) == 364
+
     def test_forecasts_beat_the_last_reading_on_later_days(self, spark, data_dirs):
         facts = live_rates.reported_facts(Inputs(spark, data_dirs["medium"]).feed())
         sales = live_rates.observations(facts).where("topic = 'sales'")
