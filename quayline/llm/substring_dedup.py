@@ -27,11 +27,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
+from quayline.frames import ColumnTypes
 from quayline.llm.documents import ROW_KEY, keyed, restored, whole_text
 from quayline.llm.tasks import Columns, annotate, chunks, map_batches
 from quayline.llm.words import Words, cut_bytes, offsets_of
 from quayline.operators.joins import lookup
-from quayline.workspace import materialize
+from quayline.workspace import materialize, scratch_table
 
 # A task forgets the windows it has passed on when it holds this many, which only costs traffic.
 REMEMBERED_WINDOWS = 500_000
@@ -39,6 +40,7 @@ REMEMBERED_WINDOWS = 500_000
 # 2 ** 64 divided by the golden ratio, the usual factor of multiplicative hashing.
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
+_ANCHOR = {"word": "int", "anchor": "bigint"}
 _SPAN = {"start": "int", "stop": "int"}
 _OCCURRENCE = {**_SPAN, "meeting": "bigint", "lead": "int", "phrase": "string"}
 _OUTCOME = {
@@ -97,17 +99,21 @@ def remove_repeats(documents: DataFrame, options: RepeatOptions = RepeatOptions(
     return restored(left.withColumn("text", text), documents)
 
 
+def _find_seeds(rows: DataFrame, key: ColumnTypes, options: RepeatOptions) -> DataFrame:
+    """The ``seeds`` of every document that has any. All other anchors are gone afterwards."""
+    texts, columns = rows.select(*ROW_KEY, whole_text().alias("text")), {**key, **_ANCHOR}
+    winnowed = map_batches(texts, partial(_list_anchors, options=options), columns)
+    seed = F.struct("word", (F.col("count") > options.crowd).alias("crowded"))
+    with scratch_table(winnowed) as anchors:
+        shared = anchors.groupBy("anchor").count().where(F.col("count") > 1)
+        per_document = lookup(anchors, shared, ["anchor"], "inner").groupBy(*ROW_KEY)
+        return materialize(per_document.agg(F.collect_set(seed).alias("seeds")))
+
+
 def _with_outcome(documents: DataFrame, options: RepeatOptions) -> DataFrame:
     rows = keyed(documents)
-    key = {name: kind for name, kind in rows.select(*ROW_KEY).dtypes}
-
-    texts = rows.select(*ROW_KEY, whole_text().alias("text"))
-    winnow = partial(_list_anchors, options=options)
-    anchors = materialize(map_batches(texts, winnow, {**key, "word": "int", "anchor": "bigint"}))
-    shared = anchors.groupBy("anchor").count().where(F.col("count") > 1)
-    seed = F.struct("word", (F.col("count") > options.crowd).alias("crowded"))
-    seeds = lookup(anchors, shared, ["anchor"], "inner").groupBy(*ROW_KEY)
-    seeds = seeds.agg(F.collect_set(seed).alias("seeds"))
+    key = dict(rows.select(*ROW_KEY).dtypes)
+    seeds = _find_seeds(rows, key, options)
 
     # Both joins take ``rows`` with all its columns, so that they share one shuffle of the texts.
     # A merge join also fixes their order, so that a task that runs again passes on the same rows.
