@@ -93,7 +93,8 @@ def _with_groups(documents: DataFrame, options: MergeOptions) -> DataFrame:
     while leaves_below <= (last_leaf or 0):
         leaves_below *= options.fan_in
         runs = _merge_round(runs, leaves_below, options)
-    groups = runs.select(F.inline("run")).select("text.*", "keeper", "group_size")
+    # No run is empty, but before a plain inline Spark would repeat the last merge to make sure.
+    groups = runs.select(F.inline_outer("run")).select("text.*", "keeper", "group_size")
     return lookup(digests, groups, _IDENTITY)
 
 
