@@ -97,6 +97,12 @@ def stockout_losses(spark: SparkSession, data_dir: str) -> DataFrame:
     return replenishment.stockout_losses(Inputs(spark, data_dir).feed())
 
 
+def nearest_spare_stock(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each stock below its reorder point, the nearest warehouse that could cover it."""
+    inputs = Inputs(spark, data_dir)
+    return replenishment.nearest_spare_stock(inputs.stored("inventory"), inputs.warehouse_sites())
+
+
 def stock_rebalancing(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transfers between warehouses that cover shortfalls from spare stock, before buying more."""
     return replenishment.rebalancing_transfers(*_stored(spark, data_dir, "inventory"))

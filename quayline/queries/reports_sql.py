@@ -464,3 +464,23 @@ SELECT sku_id, week_start, safety_stock, demand_qty, due_qty, planned_qty, closi
        week_start - DATE '2020-08-31' - lead_time_days AS days_to_order
 FROM weeks JOIN plan USING (sku_id, week_start) LEFT JOIN stored_vendor USING (vendor_id)
 """
+
+NEAREST_SPARE_STOCK = """
+WITH points AS (
+    SELECT warehouse_id, radians(lat) AS y, radians(lng) AS x FROM warehouse_sites
+    QUALIFY row_seq = max(row_seq) OVER (PARTITION BY warehouse_id)
+        AND abs(lat) <= 90 AND abs(lng) <= 180),
+stocks AS (
+    SELECT *, reorder_point - stock_available - in_transit_qty AS shortfall,
+           least(stock_available, -shortfall - safety_stock) AS spare
+    FROM stored_inventory LEFT JOIN points USING (warehouse_id))
+SELECT a.warehouse_id, a.sku_id, a.shortfall,
+       2 * 6371 * asin(sqrt(sin((a.y - b.y) / 2) ^ 2
+           + cos(a.y) * cos(b.y) * sin((a.x - b.x) / 2) ^ 2)) AS distance_km,
+       b.warehouse_id AS from_warehouse, b.spare AS spare_units
+FROM stocks a LEFT JOIN stocks b
+  ON a.sku_id = b.sku_id AND b.spare >= a.shortfall AND a.x + b.x IS NOT NULL
+WHERE a.shortfall > 0
+QUALIFY row_number() OVER (
+    PARTITION BY a.warehouse_id, a.sku_id ORDER BY distance_km, from_warehouse) = 1
+"""

@@ -80,6 +80,10 @@ class Inputs:
         """The raw product sheet."""
         return read_source(self.spark, self.path(SKU_SHEET))
 
+    def warehouse_sites(self) -> DataFrame:
+        """Where the warehouses are, with corrections as later rows."""
+        return read_source(self.spark, self.path("warehouse_sites"))
+
     def raw_lines(self) -> DataFrame:
         """The archive of senders' CSV files, one row per line."""
         return self.spark.read.schema(ddl(RAW_LINE_COLUMNS)).parquet(self.path("csv_lines"))

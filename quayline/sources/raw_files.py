@@ -17,7 +17,7 @@ from pyspark.sql.streaming import DataStreamReader
 from quayline.functions.columns import aliased
 from quayline.functions.csv_text import part_number, split_fields, unescaped_path, without_return
 from quayline.operators.ordering import BLOCK, with_blocks
-from quayline.workspace import checkpoint, materialize
+from quayline.workspace import checkpoint
 
 FILE_KEY = ["source_name", "file_name"]
 
@@ -128,7 +128,7 @@ def from_scan(scan: DataFrame) -> RawFiles:
     A task reads each split's lines in order and gives them consecutive ids. The ids are
     written down because Spark may cut other splits when it scans again on other executors.
     """
-    lines = materialize(scan.withColumn("line_id", F.monotonically_increasing_id()))
+    lines = checkpoint(scan.withColumn("line_id", F.monotonically_increasing_id()))
     source, parts_folder, leaf = (
         unescaped_path(F.regexp_extract("piece.path", _PATH_PATTERN, group)) for group in (1, 2, 3)
     )

@@ -57,6 +57,7 @@ WORDS = {
     "status": ("delivered", "delivered", "pending", "in_transit", "delayed", "cancelled"),
     "inspection_results": ("pass", "fail", "pending"),
 }
+SITE_COLUMNS = {"warehouse_id": "string", "lat": "double", "lng": "double"}
 SHEET_COLUMNS = {
     **dict.fromkeys(("sku", "product_type", "supplier_name", "location"), "string"),
     **dict.fromkeys(("inspection_results", "transportation_modes", "routes"), "string"),
@@ -157,6 +158,7 @@ def write(folder: Path, seed: int = 3, empty: bool = False) -> Path:
     for name, spec in TABLES.items():
         count = 600 if spec.parents else 30
         tables[f"stored_{name}"] = spec.stored_columns, make.stored(spec, count)
+    tables["warehouse_sites"] = position | SITE_COLUMNS, make.source(SITE_COLUMNS, 30)
     for name, (columns, records) in tables.items():
         pq.write_table(arrow_table(columns, [] if empty else records), folder / f"{name}.parquet")
     return folder

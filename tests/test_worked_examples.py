@@ -8,7 +8,7 @@ from quayline.analytics import purchasing, replenishment, vendors
 from quayline.operators.profiling import distribution_shift
 from quayline.plans import checks, cleaning, diagnostics
 from quayline.schema.tables import TABLES
-from tests.support import assert_rows, day, feed_of, table_of, tuples
+from tests.support import assert_rows, day, feed_of, frame, table_of, tuples
 
 SALES = "sku_id date units_sold price"
 ORDERS = "po_id sku_id vendor_id po_date po_qty manufacturing_costs"
@@ -34,6 +34,22 @@ def test_the_greatest_need_is_served_first_from_spare_stock(spark):
     assert_rows(replenishment.rebalancing_transfers(inventory), transfers)
 
 
+def test_the_nearest_warehouse_with_enough_to_spare_is_named(spark):
+    columns = "warehouse_id sku_id stock_available in_transit_qty reorder_point safety_stock"
+    stock = {"short": 5, "poor": 14, "moved": 40, "rich": 15, "lost": 0}
+    rows = ((warehouse, "A", units, 0, 10, 0) for warehouse, units in stock.items())
+    places = [("short", 0.0), ("poor", 0.1), ("moved", 0.2), ("rich", 1.0), ("moved", 3.0)]
+    sites = [(number, name, 0.0, lng) for number, (name, lng) in enumerate(places)]
+    nearest = replenishment.nearest_spare_stock(
+        table_of(spark, "inventory", columns, *rows),
+        frame(spark, "row_seq bigint, warehouse_id string, lat double, lng double", sites),
+    )
+    assert tuples(nearest.orderBy("warehouse_id")) == [
+        ("lost", "A", 10, None, None, None),
+        ("short", "A", 5, pytest.approx(6371 * math.pi / 180), "rich", 5),
+    ]
+
+
 def test_days_without_stock_lose_the_usual_sales(spark):
     pair = {"warehouse_id": "W", "sku_id": "A", "price": 2.0}
     readings = [
