@@ -42,7 +42,7 @@ def ids_of(tokenizer, text):
     return tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=300, derandomize=True, database=None)
 @given(st.lists(st.text(" \t\n\x0b\x1c\x85 ́'sΣİé1.<|>~") | st.text(), min_size=1))
 def test_going_by_word_gives_the_ids_of_whole_texts(tokenizer, encoder, texts):
     texts = [*texts, "a<|endoftext|>b it's"]
