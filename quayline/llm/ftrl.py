@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -45,21 +46,21 @@ class Ftrl:
     epochs: int = 2
 
     def fit(
-        self, rows: SparseRows, labels: np.ndarray, chosen: np.ndarray, shape: tuple[int, int]
+        self, examples: Sequence[tuple[SparseRows, int]], slot_count: int, class_count: int
     ) -> SparseWeights:
-        """Learn from the ``chosen`` rows, in that order. ``shape`` counts slots and classes."""
-        slot_count, class_count = shape
-        used = np.bincount(rows.slots, minlength=slot_count) > 0
+        """Learn from single rows with their classes, in the given order."""
+        used = np.zeros(slot_count, bool)
+        for row, _ in examples:
+            used[row.slots] = True
         place_of = used.cumsum() - 1
         evidence, squares = np.zeros((2, used.sum(), class_count))
-        for row in np.tile(chosen, self.epochs):
-            own = slice(rows.offsets[row], rows.offsets[row + 1])
-            places, values = place_of[rows.slots[own]], rows.values[own]
+        for row, label in [*examples] * self.epochs:
+            places, values = place_of[row.slots], row.values
             own_evidence, own_squares = evidence.take(places, 0), squares.take(places, 0)
             roots = np.sqrt(own_squares)
             weights = self._leader(own_evidence, roots)
             errors = softmax(values @ weights)
-            errors[labels[row]] -= 1
+            errors[label] -= 1
             gradient = np.outer(values, errors)
             own_squares += gradient * gradient
             own_evidence += gradient - (np.sqrt(own_squares) - roots) / self.rate * weights

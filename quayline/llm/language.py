@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Collection, Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -87,18 +88,19 @@ def fit_language_model(
     if not sizes:
         return LanguageModel(options, (), idf)
 
-    names, counts = _sample(rows, sizes, options)
-    if not names:
+    sample = list(_sample(rows, sizes, options))
+    if not sample:
         raise ValueError("The sample is too small to hold a text; raise its bounds")
-    languages, labels = np.unique(np.array(names, object), return_inverse=True)
-    features, calibrates = tf_idf(counts, idf), np.zeros(len(labels), bool)
-    for label in range(len(languages)):
-        period = options.calibration_period
-        calibrates[np.flatnonzero(labels == label)[period - 1 :: period]] = True
-    shape = (len(idf), len(languages))
-    weights = options.optimizer.fit(features, labels, np.flatnonzero(~calibrates), shape)
-    temperature = fit_temperature(weights.logits(features)[calibrates], labels[calibrates])
-    return LanguageModel(options, tuple(languages), idf, weights, temperature)
+    languages = tuple(sorted({language for language, _ in sample}))
+    seen, training, calibration = Counter(), [], []
+    for language, counts in sample:
+        seen[language] += 1
+        share = training if seen[language] % options.calibration_period else calibration
+        share.append((tf_idf(counts, idf), languages.index(language)))
+    weights = options.optimizer.fit(training, len(idf), len(languages))
+    logits = np.reshape([weights.logits(row) for row, _ in calibration], (-1, len(languages)))
+    temperature = fit_temperature(logits, np.array([label for _, label in calibration]))
+    return LanguageModel(options, languages, idf, weights, temperature)
 
 
 def with_language(documents: DataFrame, model: LanguageModel) -> DataFrame:
@@ -166,8 +168,8 @@ def _tally_slots(batches: Iterator[pa.RecordBatch], options: LanguageOptions) ->
 
 def _sample(
     rows: DataFrame, sizes: list[Row], options: LanguageOptions
-) -> tuple[list[str], SparseRows]:
-    """The languages and n-gram counts of the sampled texts, with the languages mixed."""
+) -> Iterator[tuple[str, SparseRows]]:
+    """The language and the n-gram counts of each sampled text, with the languages mixed."""
     rates = [
         (language, min(options.sample_rows, options.sample_bytes / size) / len(sizes) / texts)
         for language, _, texts, size in sizes
@@ -179,9 +181,9 @@ def _sample(
     counted = annotate(drawn, [F.col("text")], partial(_counts_as_lists, options=options), lists)
     distinct = counted.select("draw", "lang", "slots", "counts").dropDuplicates(["draw", "lang"])
     sample = distinct.orderBy("draw", "lang").limit(options.sample_rows).toArrow()
-    slots, counts = (sample[name].combine_chunks() for name in ("slots", "counts"))
-    parts = (slots.offsets, slots.values, counts.values)
-    return sample["lang"].to_pylist(), SparseRows(*(part.to_numpy() for part in parts))
+    for language, slots, counts in zip(sample["lang"], sample["slots"], sample["counts"]):
+        views = slots.values.to_numpy(), counts.values.to_numpy()
+        yield language.as_py(), SparseRows(np.array([0, len(slots)]), *views)
 
 
 def _counts_as_lists(texts: pa.Array, options: LanguageOptions) -> Columns:

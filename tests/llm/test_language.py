@@ -50,7 +50,7 @@ def test_tf_idf_of_a_row_worked_by_hand():
 def test_one_step_worked_by_hand_leaves_weak_evidence_at_zero():
     row = SparseRows(np.array([0, 2]), np.array([0, 2]), np.array([1.0, 0.1]))
     optimizer = Ftrl(rate=2.0, smoothing=1.5, l1=0.1, l2=1.0, epochs=1)
-    weights = optimizer.fit(row, np.array([1]), np.array([0]), (3, 2))
+    weights = optimizer.fit([(row, 1)], slot_count=3, class_count=2)
     assert weights.places.tolist() == [1, 0, 0]
     assert weights.by_class[:, 1] == pytest.approx([-0.2, 0.2])
 
