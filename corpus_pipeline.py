@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from quayline.llm import exact_dedup, language, packing, queries, simhash, substring_dedup
 from quayline.llm.token_ids import Encoder
+from quayline.operators.shaping import project
 from quayline.workspace import output_folder, write_and_reread
 
 
@@ -40,10 +41,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     ``n_chars`` is counted anew, as 0 for a null text.
     """
-    left = substring_dedup.remove_repeats(docs, queries.REPEATS)
-    if "n_chars" not in docs.columns:
-        return left
-    return left.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
+    # The operator shares one shuffle of the texts only if all the columns it is given are used.
+    left = substring_dedup.remove_repeats(docs.drop("n_chars"), queries.REPEATS)
+    counted = left.withColumn("n_chars", F.coalesce(F.length("text"), F.lit(0)).cast("bigint"))
+    return project(counted, docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

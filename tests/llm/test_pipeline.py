@@ -55,3 +55,11 @@ def test_an_empty_corpus(spark, data_dirs, tmp_path):
     documents = queries.read_table(spark, data_dirs["small"], "documents")
     documents.limit(0).write.parquet(str(tmp_path / "documents.parquet"))
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
+
+
+def test_cutting_passages_shuffles_the_texts_once(tuned, data_dirs):
+    spark = tuned({"spark.sql.autoBroadcastJoinThreshold": -1})
+    documents = queries.read_table(spark, data_dirs["small"], "documents")
+    left = corpus_pipeline.cut_repeated_passages(spark, documents, "")
+    assert left.collect()
+    assert "ReusedExchange [doc_id" in left._jdf.queryExecution().executedPlan().toString()
