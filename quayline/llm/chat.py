@@ -10,11 +10,14 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quayline.frames import union_all
 from quayline.llm.documents import whole_text
+from quayline.operators.joins import lookup
 from quayline.operators.ordering import BLOCK, accumulate_earlier, running_min, running_sum
+from quayline.workspace import materialize
 
 TURN_MARK, TEXT_MARK, END_MARK = "<|turn|>", "<|text|>", "<|end|>\n"
 
@@ -83,20 +86,39 @@ def format_conversations(
     last, those with the same number go by role and text, and a repeated row is a further turn.
     Other columns are ignored, and no turns give no windows.
     """
+    return union_all(format_by_length(turns, options, tokens))
+
+
+def format_by_length(
+    turns: DataFrame, options: WindowOptions = WindowOptions(), tokens: Column | None = None
+) -> list[DataFrame]:
+    """The rows of ``format_conversations``, in frames that share no conversation.
+
+    The first has the conversations that fit one section. Their texts are shuffled once, and stay
+    partitioned by ``conv_id``, so that grouping their windows again costs nothing. If there are
+    longer ones they follow in a second frame, each spread over many tasks.
+    """
     if tokens is None:
         tokens = F.ceil(F.octet_length(whole_text()) / 4)
-    windows = _cut_windows(_gather_sections(_with_prefix_sums(turns, tokens), options), options)
-    own, first = F.col("turns"), F.col("first_turn")
-    return windows.select(
+    counted = turns.select(
         "conv_id",
-        first,
-        F.size(F.filter(own["position"], lambda position: position < first)).alias("n_repeated"),
-        F.aggregate(own["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_tokens"),
-        F.array_join(F.transform(own, _written), "").alias("text"),
-        _loss_spans(
-            own, lambda turn: (turn["position"] >= first) & (turn["role"] == options.target_role)
-        ).alias("loss_spans"),
+        F.col("turn").isNull().alias("unnumbered"),
+        F.col("turn").cast("bigint"),
+        whole_text("role").alias("role"),
+        whole_text().alias("text"),
+        (F.greatest(tokens.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
     )
+    totals = counted.groupBy("conv_id").agg(F.sum("tokens").alias("tokens"))
+    long_ids = materialize(totals.where(F.col("tokens") > options.section_tokens).drop("tokens"))
+    short, long = (
+        lookup(counted, long_ids, ["conv_id"], how, match_nulls=True)
+        for how in ("left_anti", "left_semi")
+    )
+    summed = [_sum_at_once(short)] + ([] if long_ids.isEmpty() else [_sum_in_blocks(long)])
+    return [
+        _write_windows(_cut_windows(_gather_sections(part, options), options), options)
+        for part in summed
+    ]
 
 
 def read_back(windows: DataFrame) -> DataFrame:
@@ -123,22 +145,32 @@ def read_back(windows: DataFrame) -> DataFrame:
     )
 
 
-def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
-    """Escape each turn; add its ``position``, the tokens ``before`` it and the ``system`` turn."""
-    number = F.col("turn").cast("bigint")
-    turns = turns.select(
-        "conv_id",
-        number.isNull().alias("unnumbered"),
-        number.alias("turn"),
-        escape(whole_text("role")).alias("role"),
-        escape(whole_text()).alias("text"),
-        (F.greatest(tokens.cast("bigint"), F.lit(0)) + TEMPLATE_TOKENS).alias("tokens"),
-        F.coalesce(F.floor(number / TURNS_PER_BLOCK), F.lit(2**62)).alias(BLOCK),
+def _as_system() -> Column:
+    """The turn, escaped, if it is the system's."""
+    turn = F.struct("tokens", "role", escape(F.col("text")).alias("text"))
+    return F.when(F.col("role") == "system", turn)
+
+
+def _sum_at_once(turns: DataFrame) -> DataFrame:
+    """Add each turn's ``position``, the tokens ``before`` it and the opening ``system`` turn."""
+    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return turns.withColumns(
+        {
+            "position": F.count("*").over(so_far) - 1,
+            "before": F.sum("tokens").over(so_far) - F.col("tokens"),
+            "system": F.first(_as_system()).over(so_far),
+        }
     )
-    as_system = F.when(F.col("role") == "system", F.struct("tokens", "role", "text"))
-    itself = F.struct("unnumbered", "turn", "role", as_system["text"], as_system.alias("system"))
+
+
+def _sum_in_blocks(turns: DataFrame) -> DataFrame:
+    """The same as ``_sum_at_once``, for conversations that no single task should hold."""
+    block = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**62))
+    system = _as_system()
+    itself = F.struct("unnumbered", "turn", "role", system["text"], system.alias("system"))
     summed = accumulate_earlier(
-        turns.withColumn("itself", itself),
+        turns.withColumns({"itself": itself, BLOCK: block}),
         ["conv_id"],
         _TURN_ORDER,
         position=running_sum(F.lit(1)),
@@ -149,11 +181,12 @@ def _with_prefix_sums(turns: DataFrame, tokens: Column) -> DataFrame:
 
 
 def _gather_sections(turns: DataFrame, options: WindowOptions) -> DataFrame:
-    """Each section's ``turns``, led by those before it that could serve as its history."""
+    """Each section's escaped ``turns``, led by those before it that could serve as its history."""
     home, reached = (
         F.expr(f"(before + {ahead}) div {options.section_tokens}") for ahead in (0, options.history)
     )
-    dealt = turns.withColumn("section", F.explode(F.sequence(home, reached)))
+    escaped = turns.withColumns({name: escape(F.col(name)) for name in ("role", "text")})
+    dealt = escaped.withColumn("section", F.explode(F.sequence(home, reached)))
     system, zero = F.col("system"), F.lit(0).cast("bigint")
     opening = F.struct(zero.alias("position"), zero.alias("before"), "system.*")
     return dealt.groupBy("conv_id", "section").agg(
@@ -201,6 +234,20 @@ def _cut_windows(sections: DataFrame, options: WindowOptions) -> DataFrame:
     return cut.select("conv_id", F.inline(F.transform(cuts, window)))
 
 
+def _write_windows(windows: DataFrame, options: WindowOptions) -> DataFrame:
+    own, first = F.col("turns"), F.col("first_turn")
+    return windows.select(
+        "conv_id",
+        first,
+        F.size(F.filter(own["position"], lambda position: position < first)).alias("n_repeated"),
+        F.aggregate(own["tokens"], F.lit(0).cast("bigint"), lambda a, b: a + b).alias("n_tokens"),
+        F.array_join(F.transform(own, _written), "").alias("text"),
+        _loss_spans(
+            own, lambda turn: (turn["position"] >= first) & (turn["role"] == options.target_role)
+        ).alias("loss_spans"),
+    )
+
+
 def _written(turn: Column) -> Column:
     return F.concat(F.lit(TURN_MARK), turn["role"], F.lit(TEXT_MARK), turn["text"], F.lit(END_MARK))
 

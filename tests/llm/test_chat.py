@@ -7,7 +7,14 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
-from quayline.llm.chat import WindowOptions, escape, format_conversations, read_back, unescape
+from quayline.llm.chat import (
+    WindowOptions,
+    escape,
+    format_by_length,
+    format_conversations,
+    read_back,
+    unescape,
+)
 from tests.llm.corpus import cluttered
 from tests.support import frame, tuples
 
@@ -75,6 +82,13 @@ def test_every_turn_and_target_comes_back_once(spark, options):
     assert found == expected
 
 
+def test_short_conversations_are_shuffled_once_even_if_grouped_again(spark):
+    (windows,) = format_by_length(frame(spark, TURNS, [(at, 0, "user", "hi") for at in range(9)]))
+    regrouped = windows.groupBy("conv_id").agg(F.collect_list("text"))
+    plan = regrouped._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
+
+
 def test_no_turns_and_no_python(spark):
     assert format_conversations(frame(spark, TURNS, [])).isEmpty()
     windows = format_conversations(frame(spark, TURNS, [(1, 0, "user", "hi")]))
