@@ -16,7 +16,13 @@ from pyspark.sql import functions as F
 from quayline.frames import union_all
 from quayline.llm.documents import whole_text
 from quayline.operators.joins import lookup
-from quayline.operators.ordering import BLOCK, accumulate_earlier, running_min, running_sum
+from quayline.operators.ordering import (
+    BLOCK,
+    accumulate_earlier,
+    running_min,
+    running_sum,
+    with_position,
+)
 from quayline.workspace import materialize
 
 TURN_MARK, TEXT_MARK, END_MARK = "<|turn|>", "<|text|>", "<|end|>\n"
@@ -24,14 +30,14 @@ TURN_MARK, TEXT_MARK, END_MARK = "<|turn|>", "<|text|>", "<|end|>\n"
 # The three marks and the role.
 TEMPLATE_TOKENS = 4
 
-# Prefix sums are taken within ranges of this many turn numbers, and then across the ranges.
+# A long conversation is summed within blocks of this many turns, and then across the blocks.
 TURNS_PER_BLOCK = 4096
 
 # The first character of a control string, ours or another common template's, after which any
 # number of backslashes may stand: <|...  <s>  </s>  <<SYS>>  <</SYS>>  [INST]  [/INST]
 _CONTROL_START = r"(<(?=\\*(?:\||/?s>|/?SYS>>))|\[(?=\\*/?INST\]))"
 
-_TURN_ORDER = ("unnumbered", "turn", "role", "text")
+_TURN_ORDER = ("turn", "role", "text")
 _TURN_FIELDS = ("position", "before", "tokens", "role", "text")
 
 
@@ -102,7 +108,6 @@ def format_by_length(
         tokens = F.ceil(F.octet_length(whole_text()) / 4)
     counted = turns.select(
         "conv_id",
-        F.col("turn").isNull().alias("unnumbered"),
         F.col("turn").cast("bigint"),
         whole_text("role").alias("role"),
         whole_text().alias("text"),
@@ -153,7 +158,7 @@ def _as_system() -> Column:
 
 def _sum_at_once(turns: DataFrame) -> DataFrame:
     """Add each turn's ``position``, the tokens ``before`` it and the opening ``system`` turn."""
-    in_order = Window.partitionBy("conv_id").orderBy(*_TURN_ORDER)
+    in_order = Window.partitionBy("conv_id").orderBy(*map(F.asc_nulls_last, _TURN_ORDER))
     so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     return turns.withColumns(
         {
@@ -165,14 +170,18 @@ def _sum_at_once(turns: DataFrame) -> DataFrame:
 
 
 def _sum_in_blocks(turns: DataFrame) -> DataFrame:
-    """The same as ``_sum_at_once``, for conversations that no single task should hold."""
-    block = F.coalesce(F.floor(F.col("turn") / TURNS_PER_BLOCK), F.lit(2**62))
-    system = _as_system()
-    itself = F.struct("unnumbered", "turn", "role", system["text"], system.alias("system"))
+    """The same as ``_sum_at_once``, for conversations that no single task should hold.
+
+    Blocks follow the turns' ranks, since their numbers may be null, tied or far apart.
+    """
+    # Equal rows may swap places, so their origin can keep the sort from sending all to one task.
+    salted = turns.withColumn("origin", F.spark_partition_id())
+    ranked = with_position(salted, ["conv_id", *_TURN_ORDER, "origin"], "rank")
+    itself = F.struct("rank", _as_system().alias("system"))
     summed = accumulate_earlier(
-        turns.withColumns({"itself": itself, BLOCK: block}),
+        ranked.withColumns({"itself": itself, BLOCK: F.expr(f"rank div {TURNS_PER_BLOCK}")}),
         ["conv_id"],
-        _TURN_ORDER,
+        ["rank"],
         position=running_sum(F.lit(1)),
         before=running_sum(F.col("tokens")),
         opening=running_min(F.col("itself")),

@@ -1,7 +1,7 @@
 """Windows keep their budget, and give every turn back once. All chat turns here are made up."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import product
 
 import pytest
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from quayline.llm.chat import (
     WindowOptions,
+    _sum_in_blocks,
     escape,
     format_by_length,
     format_conversations,
@@ -82,6 +83,16 @@ def test_every_turn_and_target_comes_back_once(spark, options):
     assert found == expected
 
 
+@pytest.mark.parametrize("number", ["NULL", "7", "id * 1000000"])
+def test_a_long_conversation_is_even_blocks_whatever_its_turn_numbers(tuned, number):
+    spark, count = tuned({"spark.sql.adaptive.coalescePartitions.enabled": False}), 30_000
+    said = ("bigint(NULL) AS conv_id", "'user' AS role", "'again' AS text", "5L AS tokens")
+    summed = _sum_in_blocks(spark.range(count).selectExpr(f"bigint({number}) AS turn", *said))
+    found = tuples(summed.select("position", "before", F.spark_partition_id().alias("task")))
+    assert sorted(row[:2] for row in found) == [(at, 5 * at) for at in range(count)]
+    assert max(Counter(task for *_, task in found).values()) < 0.6 * count
+
+
 def test_short_conversations_are_shuffled_once_even_if_grouped_again(spark):
     (windows,) = format_by_length(frame(spark, TURNS, [(at, 0, "user", "hi") for at in range(9)]))
     regrouped = windows.groupBy("conv_id").agg(F.collect_list("text"))
