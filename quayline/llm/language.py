@@ -10,7 +10,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from quayline.concurrency import side_by_side
@@ -34,8 +34,9 @@ class LanguageOptions:
     """The features, and the sample of labelled texts that the weights are fitted on.
 
     The sample has at most ``sample_rows`` whole, distinct texts and about ``sample_bytes`` of
-    them, and each language may take an equal share of both. Every ``calibration_period``-th text
-    of a language fits the temperature instead of the weights.
+    them. Each language may take an equal share of both, and one text in any case. Only n-gram
+    counts are collected, so a text is charged no more bytes than there are slots. Every
+    ``calibration_period``-th text of a language fits the temperature instead of the weights.
     """
 
     longest_ngram: int = 3
@@ -45,6 +46,10 @@ class LanguageOptions:
     calibration_period: int = 5
     optimizer: Ftrl = Ftrl()
 
+    def __post_init__(self) -> None:
+        if min(self.sample_rows, self.sample_bytes) < 1:
+            raise ValueError("The sample must have room for a text")
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -81,7 +86,9 @@ def fit_language_model(
     rows = labelled.select(whole_text().alias("text"), F.col("lang").cast("string"))
     rows = rows.where(F.col("lang").isNotNull() & F.col("text").rlike(_LETTER))
     sizes, frequencies = side_by_side(
-        rows.sparkSession, lambda: _language_sizes(rows), lambda: _frequencies(rows, options)
+        rows.sparkSession,
+        lambda: _language_sizes(rows, options),
+        lambda: _frequencies(rows, options),
     )
     row_count = sum(language.rows for language in sizes)
     idf = (np.log((1 + row_count) / (1 + frequencies)) + 1).astype(np.float32)
@@ -89,8 +96,6 @@ def fit_language_model(
         return LanguageModel(options, (), idf)
 
     sample = list(_sample(rows, sizes, options))
-    if not sample:
-        raise ValueError("The sample is too small to hold a text; raise its bounds")
     languages = tuple(sorted({language for language, _ in sample}))
     seen, training, calibration = Counter(), [], []
     for language, counts in sample:
@@ -134,12 +139,20 @@ def keep_identified(
     return restored(judged.where(accepted), documents)
 
 
-def _language_sizes(rows: DataFrame) -> list[Row]:
-    """Each ``lang`` with its ``rows``, about how many distinct ``texts``, and mean ``size``."""
-    sizes = rows.groupBy("lang").agg(
+def _lot() -> Column:
+    """A number from 0 to 1 that copies of a labelled text share."""
+    return F.pmod(F.xxhash64("text", "lang"), F.lit(_DRAWS)) / _DRAWS
+
+
+def _language_sizes(rows: DataFrame, options: LanguageOptions) -> list[Row]:
+    """Each ``lang`` with its ``rows``, distinct ``texts``, mean ``size`` and ``lowest`` lot."""
+    size = F.least(F.octet_length("text"), F.lit(2**options.slot_bits))
+    by_language = rows.withColumn("lot", _lot()).groupBy("lang")
+    sizes = by_language.agg(
         F.count("*").alias("rows"),
-        F.approx_count_distinct("text").alias("texts"),
-        F.avg(F.octet_length("text")).alias("size"),
+        F.approx_count_distinct("lot").alias("texts"),
+        F.avg(size).alias("size"),
+        F.min("lot").alias("lowest"),
     )
     found = sizes.take(MAX_LANGUAGES + 1)
     if len(found) > MAX_LANGUAGES:
@@ -171,11 +184,12 @@ def _sample(
 ) -> Iterator[tuple[str, SparseRows]]:
     """The language and the n-gram counts of each sampled text, with the languages mixed."""
     rates = [
-        (language, min(options.sample_rows, options.sample_bytes / size) / len(sizes) / texts)
-        for language, _, texts, size in sizes
+        (lang, lowest, min(options.sample_rows, options.sample_bytes / size) / len(sizes) / texts)
+        for lang, _, texts, size, lowest in sizes
     ]
-    rates = small_frame(rows.sparkSession, rates, {"lang": "string", "rate": "double"})
-    draw = F.pmod(F.xxhash64("text", "lang"), F.lit(_DRAWS)) / _DRAWS / F.least("rate", F.lit(1.0))
+    columns = {"lang": "string", "lowest": "double", "rate": "double"}
+    rates = small_frame(rows.sparkSession, rates, columns)
+    draw = (_lot() - F.col("lowest")) / F.least("rate", F.lit(1.0))
     drawn = rows.join(F.broadcast(rates), "lang").withColumn("draw", draw).where("draw < 1")
     lists = {"slots": "array<int>", "counts": "array<int>"}
     counted = annotate(drawn, [F.col("text")], partial(_counts_as_lists, options=options), lists)

@@ -17,7 +17,7 @@ from quayline.llm.language import (
 )
 from quayline.llm.ngrams import SparseRows, count_ngrams, tf_idf
 from tests.llm.corpus import CLASHING_NAMES, ODD_ROWS, cluttered, documents_of
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, frame, tuples
 
 SMALL_SAMPLE = LanguageOptions(sample_rows=200)
 
@@ -74,6 +74,14 @@ def test_the_model_does_not_depend_on_the_partitioning(labelled, model):
     assert np.array_equal(again.weights.by_class, model.weights.by_class)
 
 
+def test_a_language_is_learned_even_if_all_its_texts_outweigh_the_sample(spark):
+    # Made-up languages.
+    rows = [(f"{word} " * 20_000 + str(at), word) for word in ("ab", "cd", "ef") for at in range(3)]
+    labelled = frame(spark, "text string, lang string", rows)
+    model = fit_language_model(labelled, LanguageOptions(sample_bytes=100))
+    assert with_language(labelled, model).where("lang_pred = lang").count() == len(rows)
+
+
 def test_odd_rows_and_no_rows(spark, model):
     documents = cluttered(documents_of(spark, [*ODD_ROWS, (1, "12 + 3 = 15 \U0001f600")]))
     judged = tuples(with_language(documents, model), "text", "lang_pred", "score")
