@@ -19,7 +19,7 @@ import math
 from bisect import bisect_left, insort
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from itertools import count, groupby
+from itertools import count, groupby, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -30,10 +30,15 @@ from pyspark.sql import functions as F
 from quayline.llm.documents import whole_text
 from quayline.llm.tasks import Columns, chunks, map_batches
 from quayline.llm.token_ids import Encoder
+from quayline.operators.joins import lookup
+from quayline.workspace import materialize, scratch_table
 
 # What a row weighs besides its text, so that a pool of empty texts is bounded too.
 ROW_BYTES = 64
 
+# The repeats of a row that would overfill a pool are dealt in shares, this many to a pool's size.
+SHARES_PER_POOL = 2
+
 _PIECE = {
     "start": "bigint",
     "length": "bigint",
@@ -88,10 +93,7 @@ def pack_documents(documents: DataFrame, encoder: Encoder, options: PackingOptio
     whole. Other columns are ignored, and no documents give no pieces.
     """
     rows = documents.select("doc_id", whole_text().alias("text"))
-    total_bytes = rows.agg(F.sum(F.octet_length("text") + ROW_BYTES)).first()[0] or 1
-    pool_count = math.ceil(total_bytes / options.pool_bytes)
-    drawn = rows.withColumn("draw", F.xxhash64("doc_id", "text"))
-    pools = drawn.withColumn("pool", F.pmod("draw", F.lit(pool_count))).repartition("pool")
+    pools = _deal(rows, options.pool_bytes).repartition("pool")
     shared = documents.sparkSession.sparkContext.broadcast(encoder)
     return map_batches(
         pools.sortWithinPartitions("pool", "draw", "doc_id"),
@@ -148,6 +150,31 @@ def balance_steps(
         yield list(zip(there_and_back, by_cost[first : first + per_rank * ranks]))
 
 
+def _deal(rows: DataFrame, pool_bytes: int) -> DataFrame:
+    """Give each row its ``pool``, the ``draw`` that orders it there, and its number of ``copies``.
+
+    The repeats of a row share a draw. Where they would overfill a pool, they are counted instead,
+    and the count is cut into shares that each draw anew.
+    """
+    weight, copies = F.octet_length("text") + ROW_BYTES, F.count("*").alias("copies")
+    drawn = rows.withColumns({"draw": F.xxhash64("doc_id", "text"), "copies": F.lit(1)})
+    with scratch_table(drawn.groupBy("draw").agg(copies, F.sum(weight).alias("bytes"))) as draws:
+        total_bytes = draws.agg(F.sum("bytes")).first()[0] or 1
+        overfills = (F.col("copies") > 1) & (F.col("bytes") > pool_bytes)
+        hot = materialize(draws.where(overfills).select("draw"))
+    if not hot.isEmpty():
+        repeated = lookup(drawn, hot, ["draw"], "left_semi").groupBy("doc_id", "text", "draw")
+        per_share = F.ceil(pool_bytes / SHARES_PER_POOL / weight)
+        firsts = F.explode(F.sequence(F.lit(0), F.col("copies") - 1, per_share))
+        own = {
+            "draw": F.xxhash64("draw", "first"),
+            "copies": F.least(per_share, F.col("copies") - F.col("first")),
+        }
+        shares = repeated.agg(copies).withColumn("first", firsts).withColumns(own).drop("first")
+        drawn = lookup(drawn, hot, ["draw"], "left_anti").unionByName(shares)
+    return drawn.withColumn("pool", F.pmod("draw", F.lit(math.ceil(total_bytes / pool_bytes))))
+
+
 class _Encoded(NamedTuple):
     pool: int
     doc_id: object
@@ -159,11 +186,13 @@ def _encode(batches: Iterator[pa.RecordBatch], encoder: Encoder, end_id: int) ->
         ids, offsets = encoder.encode(chunk["text"])
         ended = np.insert(ids, offsets[1:], end_id).astype("<u4", copy=False)
         each = np.split(ended, offsets[1:-1] + np.arange(1, chunk.num_rows))
-        yield from map(_Encoded, chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist(), each)
+        documents = map(_Encoded, chunk["pool"].to_pylist(), chunk["doc_id"].to_pylist(), each)
+        for document, copies in zip(documents, chunk["copies"].to_pylist()):
+            yield from repeat(document, copies)
 
 
 def _portions(pool: Iterable[_Encoded], most_ids: int) -> Iterator[list[_Encoded]]:
-    """The whole pool, unless a row is repeated so often that it outgrows its expected size."""
+    """The whole pool, unless huge texts or many shares have made it outgrow its expected size."""
     portion, held = [], 0
     for document in pool:
         if held > most_ids:

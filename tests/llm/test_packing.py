@@ -92,6 +92,12 @@ def test_every_id_lies_in_one_piece_of_a_gapless_sequence(spark, tokenizer, enco
     assert dict(tuples(assemble_sequences(packed), "sequence_id", "ids")) == sequences
 
 
+def test_the_repeats_of_one_row_are_spread_over_the_pools(spark, encoder):
+    packed = pack_documents(documents_of(spark, [(None, None)] * 9_001), encoder, SMALL_POOLS)
+    per_pool = Counter(sequence_id >> 32 for (sequence_id,) in tuples(packed, "sequence_id"))
+    assert per_pool.total() == 9_001 and max(per_pool.values()) < 1_500
+
+
 def test_the_partitioning_does_not_matter(spark, encoder):
     one, other = documents_of(spark, ROWS), documents_of(spark, ROWS[::-1]).repartition(5)
     expected = tuples(pack_documents(one, encoder, SMALL_POOLS))
