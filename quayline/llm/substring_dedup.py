@@ -187,13 +187,24 @@ def _in_words(words: Words, lists: pa.Array, field: str) -> np.ndarray:
     return lists.flatten().field(field).to_numpy() + np.repeat(words.bounds[:-1], sizes)
 
 
+def _at_most_twice(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Skip a row that has the key of both rows before it.
+
+    Two copies show all of a text to repeat, and the matches go back to every row of their key.
+    """
+    keys: list[tuple | None] = [None, None]
+    for batch in batches:
+        keys = [*keys[-2:], *zip(*(batch[name].to_pylist() for name in ROW_KEY))]
+        yield batch.filter([len(set(three)) > 1 for three in zip(keys, keys[1:], keys[2:])])
+
+
 def _surround_seeds(batches: Iterator[pa.RecordBatch], options: RepeatOptions) -> Iterator[Columns]:
     """Give each seed the ``phrase`` that its windows cover, of which ``lead`` words precede it.
 
     A row without a phrase is a span that is already known to repeat.
     """
     passed_on: Counter[int] = Counter()
-    for chunk in chunks(batches):
+    for chunk in filter(len, _at_most_twice(chunks(batches))):
         texts = _Winnowed(chunk, options)
         seeds = _in_words(texts.words, chunk["seeds"], "word")
         crowded = chunk["seeds"].flatten().field("crowded").to_numpy(zero_copy_only=False)

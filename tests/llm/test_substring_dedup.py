@@ -4,10 +4,11 @@ import random
 from collections import Counter
 from itertools import groupby
 
+import pyarrow as pa
 import pytest
 
 from quayline.llm import queries, queries_sql
-from quayline.llm.substring_dedup import RepeatOptions, find_repeats, remove_repeats
+from quayline.llm.substring_dedup import RepeatOptions, _at_most_twice, find_repeats, remove_repeats
 from tests.llm.corpus import (
     CLASHING_NAMES,
     ODD_ROWS,
@@ -70,6 +71,23 @@ def test_random_texts_of_two_words(tuned, options):
     assert_like_counting(tuned({"spark.sql.execution.arrow.maxRecordsPerBatch": 7}), rows, options)
 
 
+@pytest.mark.parametrize("crowd", [1000, 5])
+def test_a_row_that_is_repeated_under_one_id(tuned, crowd):
+    rows = [(None, prose(1, 60))] * 50 + [(2, prose(2, 40))] * 3 + [(2, prose(3, 40))]
+    rows.append((4, f"{prose(4, 20)} {prose(1, 36)}"))
+    spark = tuned({"spark.sql.execution.arrow.maxRecordsPerBatch": 7})
+    assert_like_counting(spark, rows, RepeatOptions(crowd=crowd))
+
+
+def test_only_two_repeats_of_a_row_are_extended():
+    batches = [
+        pa.record_batch({"doc_id": ids, "text_hash": [0] * len(ids)})
+        for ids in ([1], [1, 1], [1, 1], [1, 2, None, None, None])
+    ]
+    kept = [batch["doc_id"].to_pylist() for batch in _at_most_twice(iter(batches))]
+    assert kept == [[1], [1], [], [2, None, None]]
+
+
 def test_removal_keeps_the_layout_and_the_other_columns(spark):
     rows = [(1, " keep\tthis\na b  c\nand this\n"), (2, "a b c"), (3, "a b\n"), (4, None)]
     left = remove_repeats(cluttered(documents_of(spark, rows)), RepeatOptions(3, 2))
