@@ -16,7 +16,7 @@ from quayline.plans import ingest
 from quayline.plans.standardize import standardize
 from quayline.sources import raw_files
 from quayline.sources.csv_files import read_csv, to_numbered_table
-from quayline.sources.csv_tables import CsvFolder, UnfinishedTable
+from quayline.sources.csv_tables import CsvFolder, UnfinishedTable, with_record_numbers
 from quayline.sources.inputs import read_source
 from tests.awkward_tables import ODD_TEXT
 from tests.support import assert_rows, frame, tuples
@@ -146,6 +146,42 @@ class TestFilesFromOtherTools:
         assert target.read_optional("days") is None
 
 
+class TestStandardizing:
+    def test_records_with_line_breaks_stay_in_the_task_of_their_split(self, tuned, tmp_path):
+        (tmp_path / "sent").write_text("note\n" + 'plain\n"two\nlines"\n' * 60)
+        rows = read_csv(tuned(TINY_SPLITS), str(tmp_path / "sent"), {})
+        places = set(tuples(rows.selectExpr("row_seq.split.start", "spark_partition_id()")))
+        assert len(places) == len(dict(places)) > 3
+
+    def test_any_reader_finds_the_records_in_order(self, tuned, tmp_path):
+        notes = ["plain", 'a "b",\nc', "d\n\ne", "long\n" * 120, "last"] * 4
+        records = [[str(number), note] for number, note in enumerate(notes, start=1)]
+        for name, share in (("a", records[:3]), ("b", []), ("c", records[3:])):
+            (tmp_path / "sent" / name).mkdir(parents=True)
+            with open(tmp_path / "sent" / name / "notes", "w", newline="") as file:
+                csv.writer(file).writerows([("line", "note"), *share])
+        target = CsvFolder(tuned(TINY_SPLITS), str(tmp_path))
+        columns = {"line": "bigint", "note": "string"}
+        assert standardize(str(tmp_path / "sent"), columns, None, target, "notes") == len(notes)
+
+        found, parts = [], sorted(tmp_path.glob("notes/*.csv"))
+        for part in parts:
+            with open(part, newline="") as file:
+                found += list(csv.reader(file))[1:]
+        assert found == records and len(parts) > 3
+        numbered = with_record_numbers(target.read("notes"), "number")
+        assert_rows(numbered.select("number", "line"), [(n, n) for n in range(1, len(notes) + 1)])
+
+    @pytest.mark.parametrize(
+        "text, notes", [("note\n", []), ("row_seq,note\n2,b\n1,a\n", [("a",), ("b",)])]
+    )
+    def test_a_bare_header_and_a_senders_own_numbers_hold(self, spark, tmp_path, text, notes):
+        (tmp_path / "sent").write_text(text)
+        target = CsvFolder(spark, str(tmp_path))
+        standardize(str(tmp_path / "sent"), {"note": "string"}, None, target, "notes")
+        assert tuples(target.read("notes").orderBy("row_seq"), "note") == notes
+
+
 def test_landed_files_keep_their_header_and_line_numbers_across_splits(tuned, tmp_path):
     lines = ["units_sold,sku_id", *(f"{number},ART-1" for number in range(2, 150))]
     lines[40], lines[99], lines[140] = "", "many,ART-1", "141"
