@@ -85,6 +85,14 @@ def test_blocks_are_even_however_the_positions_cluster(spark):
     assert len(sizes) == 20 and max(sizes) <= 1_250
 
 
+def test_the_subtotals_of_blocks_are_never_held_whole_by_a_task(spark, plan_of):
+    rows = ordering.with_blocks(skewed(spark), F.col("id"), blocks=30)
+    counted = ordering.accumulate_earlier(rows, ["key"], ["id"], n=ordering.running_sum(F.lit(1)))
+    hot = counted.where("key = 'hot'").agg(F.max("n"))
+    assert tuples(hot) == [(9_999,)]
+    assert "Broadcast" not in plan_of(hot)
+
+
 def test_the_folded_order_extract_does_not_multiply_a_frequent_id(spark):
     feed = feed_of(spark, *({"manufacturing_costs": cost} for cost in range(300)))
     folded = extracts.folded_purchase_orders(feed, register_of(spark, *[{}] * 200))
