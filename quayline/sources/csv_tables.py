@@ -38,6 +38,9 @@ _FORMAT = {"header": True, "lineSep": "\n", **QUOTING}
 # ``monotonically_increasing_id`` counts the rows of a task in this many low bits.
 _ROW_ID_BITS = 33
 
+# Text may hold line breaks, so one task reads a file whole. This makes one some tens of megabytes.
+FIELDS_PER_FILE = 2_000_000
+
 _SPLIT = "_split"
 
 
@@ -48,7 +51,7 @@ class UnfinishedTable(RuntimeError):
 def _writer(rows: DataFrame) -> DataFrameWriter:
     return rows.write.options(
         **_FORMAT,
-        maxRecordsPerFile=0,
+        maxRecordsPerFile=FIELDS_PER_FILE // len(rows.columns),
         timestampFormat="yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
         timestampNTZFormat="yyyy-MM-dd HH:mm:ss.SSSSSS",
         ignoreLeadingWhiteSpace=False,
@@ -63,7 +66,7 @@ def _file_counter(name: str) -> int:
 
 
 def write_csv(rows: DataFrame, path: str, order: Sequence[str] = ()) -> int:
-    """Write a new folder with one header CSV file per task, and return the row count.
+    """Write a new folder of header CSV files of bounded length, and return the row count.
 
     The ``order`` columns are not written. The rows are sorted by them across the files instead,
     so that reading the files in turn recovers the order.
@@ -115,7 +118,11 @@ def _read_written(spark: SparkSession, path: str, columns: ColumnTypes) -> DataF
     rows = reader.csv(path)
     if ROW_SEQ in columns:
         return rows
-    part = part_number(F.col("_metadata.file_name"))
+    name, files = F.col("_metadata.file_name"), rows.inputFiles()
+    part, files_per_task = part_number(name), 1 + max(map(_file_counter, files), default=0)
+    if files_per_task > 1:
+        counter = F.substring_index(F.substring_index(name, "-c", -1), ".", 1).cast("bigint")
+        part = part * files_per_task + counter
     row_id = F.monotonically_increasing_id().bitwiseAND(2**_ROW_ID_BITS - 1)
     return rows.select((F.shiftleft(part, _ROW_ID_BITS) + row_id).alias(ROW_SEQ), "*")
 

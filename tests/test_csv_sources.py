@@ -53,6 +53,15 @@ def test_order_is_recovered_across_many_files(tuned, tmp_path):
     assert ids == list(reversed(range(500)))
 
 
+def test_a_large_partition_is_read_back_by_several_tasks_in_order(spark, tmp_path):
+    padding = (f"string(null) AS blank_{number}" for number in range(49))
+    folder = CsvFolder(spark, str(tmp_path))
+    folder.overwrite("wide", spark.range(0, 100_000, numPartitions=2).selectExpr("id", *padding))
+    back = folder.read("wide").select("row_seq", "id")
+    assert back.rdd.getNumPartitions() > 2
+    assert with_record_numbers(back, "number").where("number = id + 1").count() == 100_000
+
+
 def test_a_stopped_write_is_never_read_and_a_rerun_replaces_the_table(spark, tmp_path):
     def stop_a_write():
         failing = spark.range(8).selectExpr("if(id < 7, 'half', raise_error('stopped')) AS id")
