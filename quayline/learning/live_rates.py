@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayline.analytics.inventory import safety_stock
 from quayline.analytics.logistics import is_late, travels
 from quayline.analytics.vendors import RISK_MIN_BAD_SHARE, RISK_MIN_ORDERS, failed_inspection
-from quayline.frames import union_labelled
+from quayline.frames import union_all, union_labelled
 from quayline.functions.geo import grid_cell
 from quayline.operators.dedup import keep_first, keep_last
 from quayline.operators.joins import lookup
@@ -93,9 +93,16 @@ def reported_facts(rows: DataFrame) -> DataFrame:
     return drop_nulls(reported, OBSERVATION).where(F.col("value") >= 0)
 
 
-def observations(facts: DataFrame) -> DataFrame:
-    """One row per observation. One that is reported again keeps its first ``value``."""
-    return facts.groupBy(*OBSERVATION).agg(F.min_by("value", ROW_SEQ).alias("value"))
+def observations(facts: DataFrame, seen: DataFrame | None = None) -> DataFrame:
+    """One row per observation not ``seen`` before. One reported again keeps its first ``value``."""
+    first_value = F.min_by("value", ROW_SEQ).alias("value")
+    if seen is None:
+        return facts.groupBy(*OBSERVATION).agg(first_value)
+    # Grouping both together spares an anti join its second shuffle and its two sorts.
+    known = seen.select(*OBSERVATION, F.lit(True).alias("seen"))
+    reports = union_all([facts.withColumn("seen", F.lit(False)), known])
+    merged = reports.groupBy(*OBSERVATION).agg(first_value, F.bool_or("seen").alias("seen"))
+    return merged.where(~F.col("seen")).drop("seen")
 
 
 def plausible_today(observations_per_day: Mapping[int, int]) -> int:
@@ -127,12 +134,14 @@ def learn(new_observations: DataFrame, model: DataFrame | None = None) -> DataFr
     )
     if model is not None:
         days = days.unionByName(model)
+    # Spark sorts quickly only by the first column, so a hash goes before the few topics.
+    days, series = days.withColumn("_hash", F.xxhash64(*SERIES)), ["_hash", *SERIES]
     # By now a series has one row per day, so the calendar bounds this window.
-    age = F.datediff(F.max("day").over(Window.partitionBy(*SERIES)), "day")
+    aged = days.withColumn("age", F.datediff(F.max("day").over(Window.partitionBy(*series)), "day"))
     faded_sums = (F.sum(F.col("fade") * F.col(name)).alias(name) for name in _SUMS)
-    faded = days.withColumn("fade", _fade(age))
-    latest = F.max(F.struct("day", "latest"))["latest"].alias("latest")
-    return faded.groupBy(*SERIES).agg(F.max("day").alias("day"), *faded_sums, latest)
+    faded = aged.withColumn("fade", _fade(F.col("age")))
+    latest = F.max(F.when(F.col("age") == 0, F.col("latest"))).alias("latest")
+    return faded.groupBy(*series).agg(F.max("day").alias("day"), *faded_sums, latest).drop("_hash")
 
 
 def _present_rates(model: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ that the feed advances. ``current_decisions`` draws them at any moment.
 from __future__ import annotations
 
 import logging
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,7 +26,6 @@ from quayline.schema.feeds import ROW_SEQ
 from quayline.sources.store import OUTCOME, Release, Store, StoredTable
 from quayline.streaming.runner import start_job
 from quayline.streaming.state import UpsertTable
-from quayline.workspace import scratch_table
 
 log = logging.getLogger(__name__)
 
@@ -50,26 +50,40 @@ def _today(calendar: DataFrame) -> int:
     return live_rates.plausible_today(dict(calendar.collect()))
 
 
-def _absorb(release: Release, observations: DataFrame) -> Release:
-    """Stage new observations, the series that they change and, on a new day, the decisions."""
+def _due_and_early(
+    release: Release, new: StoredTable, today: int
+) -> tuple[StoredTable, StoredTable]:
+    """Part new and held-back observations. The new ones are rewritten only if some are early."""
     store, spark = release.store, release.store.spark
-    with scratch_table(observations) as new:
-        days = release.read(_CALENDAR).union(new.select(F.unix_date("day"), F.lit(1)))
-        calendar = store.stage(_CALENDAR, days.groupBy("day").agg(F.sum("count").alias("count")))
-        today = _today(calendar.read(spark))
-        is_due = F.unix_date("day") <= today + live_rates.MAX_DAYS_AHEAD
-        waiting = new.unionByName(release.read(HELD_BACK))
-        judged = waiting.withColumn(OUTCOME, F.when(is_due, "due").otherwise("early"))
-        staged = store.stage_by_outcome(OBSERVATIONS, judged, ["due", "early"], sort_by=["day"])
+    is_due = F.col("day") <= F.date_from_unix_date(F.lit(today + live_rates.MAX_DAYS_AHEAD))
+    due, waiting = new.folders, release.tables[HELD_BACK].folders
+    if not new.read(spark).where(~is_due).isEmpty():
+        due, waiting = [], [*due, *waiting]
+    if not waiting:
+        return new, release.tables[HELD_BACK]
+    rows = replace(new, folders=waiting).read(spark)
+    judged = rows.withColumn(OUTCOME, F.when(is_due, "due").otherwise("early"))
+    staged = store.stage_by_outcome(OBSERVATIONS, judged, ["due", "early"], sort_by=["day"])
     if staged.counts["early"]:
         log.warning("%d observations are dated too far ahead", staged.counts["early"])
+    return replace(new, folders=[*due, *staged.table("due").folders]), staged.table("early")
+
+
+def _absorb(release: Release, observations: DataFrame) -> Release:
+    """Stage new observations, the series that they change and, on a new day, the decisions."""
+    store, spark = release.store, release.store.spark
+    new = store.stage(OBSERVATIONS, observations.sortWithinPartitions("day"))
+    days = release.read(_CALENDAR).union(new.read(spark).select(F.unix_date("day"), F.lit(1)))
+    calendar = store.stage(_CALENDAR, days.groupBy("day").agg(F.sum("count").alias("count")))
+    today = _today(calendar.read(spark))
+    accepted, early = _due_and_early(release, new, today)
 
-    due = staged.table("due").read(spark)
+    due = accepted.read(spark)
     learned = live_rates.learn(due, MODEL.rows_for(release, due).drop("version"))
     draft = (
         MODEL.upsert(release, learned.withColumn("version", F.lit(release.number)))
-        .with_appended({OBSERVATIONS: staged.table("due")})
-        .with_tables({HELD_BACK: staged.table("early"), _CALENDAR: calendar})
+        .with_appended({OBSERVATIONS: accepted})
+        .with_tables({HELD_BACK: early, _CALENDAR: calendar})
     )
     if DECISIONS in release.tables and today == _today(release.read(_CALENDAR)):
         return draft
@@ -102,8 +116,7 @@ def _update(facts: DataFrame, release: Release) -> Release:
     if days is None:
         return release
     seen = release.read(OBSERVATIONS).unionByName(release.read(HELD_BACK)).where(days.covers("day"))
-    unseen = lookup(live_rates.observations(facts), seen, live_rates.OBSERVATION, "left_anti")
-    return _absorb(release, unseen)
+    return _absorb(release, live_rates.observations(facts, seen))
 
 
 def start(feed: DataFrame, store: Store, interval: str | None = None) -> StreamingQuery:

@@ -51,7 +51,7 @@ def merge_small_folders(release: Release, name: str, count: int = FOLDERS_PER_ME
 
 @dataclass(frozen=True)
 class UpsertTable:
-    """A table with one current row per ``key``: the last one by ``order``.
+    """A table with one current row per ``key``: the last one by ``order``, which is never null.
 
     An upsert appends only the changed rows, so it costs as much as the batch, not the table.
     Readers see only current rows, and outdated ones go when their folders are merged.
@@ -66,7 +66,9 @@ class UpsertTable:
     def empty(self) -> StoredTable:
         """The table before its first upsert."""
         values = (name for name in self.columns if name not in self.key)
-        latest = {name: f"max_by({name}, struct({', '.join(self.order)}))" for name in values}
+        # Comparing structs makes Spark sort the table, where it could hash it.
+        age = self.order[0] if len(self.order) == 1 else f"struct({', '.join(self.order)})"
+        latest = {name: f"max_by({name}, {age})" for name in values}
         return StoredTable({**self.columns, BUCKET: "int"}, totals=latest)
 
     def _bucket(self) -> Column:
@@ -78,7 +80,9 @@ class UpsertTable:
 
     def rows_for(self, release: Release, batch: DataFrame) -> DataFrame:
         """The current rows of the keys in a batch. Parquet skips the pages of other buckets."""
-        buckets = batch.agg(F.collect_set(self._bucket())).first()[0]
+        if not release.has_files(self.name):
+            return self.read(release)
+        buckets = [bucket for (bucket,) in batch.select(self._bucket()).distinct().collect()]
         candidates = release.read(self.name).where(F.col(BUCKET).isin(buckets)).drop(BUCKET)
         return lookup(candidates, batch.select(*self.key).distinct(), self.key, "left_semi")
 

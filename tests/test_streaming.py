@@ -281,6 +281,27 @@ class TestLearningLoop:
         assert tuples(written, "subject") == [("D",)]
         assert after.tables[feedback.DECISIONS] == before.tables[feedback.DECISIONS]
 
+    def test_seen_observations_are_dropped_in_one_shuffle_without_a_sort(self, spark, capsys):
+        sales = [{"sku_id": "A", "date": day(n // 10), "units_sold": n} for n in (10, 11, 20, 21)]
+        seen = live_rates.reported_facts(feed_of(spark, sales[0]))
+        unseen = live_rates.observations(live_rates.reported_facts(feed_of(spark, *sales)), seen)
+        unseen.explain()
+        plan = capsys.readouterr().out
+        assert plan.count("Exchange") == 1 and "Sort" not in plan
+        assert tuples(unseen, "day", "value") == [(day(2), 20)]
+
+    def test_held_back_observations_join_the_new_ones_once_due(self, spark, store):
+        def staged(*days):
+            return store.stage("days", frame(spark, "day date", [(one,) for one in days]))
+
+        far = date(2031, 1, 1)
+        release = store.current().with_tables({feedback.HELD_BACK: staged(day(2), far)})
+        new, today = staged(day(1)), (day(1) - date(1970, 1, 1)).days
+        due, early = feedback._due_and_early(release, new, today)
+        assert set(new.folders) < set(due.folders)
+        assert_rows(due.read(spark), [(day(1),), (day(2),)])
+        assert_rows(early.read(spark), [(far,)])
+
     def test_neither_a_huge_day_nor_stray_dates_move_today(self):
         year, strays = dict.fromkeys(range(365), 900), dict.fromkeys(range(3_000, 4_000), 1)
         assert live_rates.plausible_today({**year, 9: 10**9, **strays}) == 364
